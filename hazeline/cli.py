@@ -20,7 +20,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name: the documented functions of ``(spark, data_dir, …)`` that return a DataFrame."""
     listings = (pkgutil.walk_packages(package.__path__, f"{package.__name__}.") for package in (plans, streaming))
     modules = [importlib.import_module(entry.name) for listing in listings for entry in listing]
-    return dict(sorted(job for module in modules for job in inspect.getmembers(module, _is_job) if job[1].__module__ == module.__name__))
+    jobs = {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
+    return dict(sorted(jobs.items()))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -58,5 +59,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _is_job(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_") or not member.__doc__:
         return False
+    if not member.__module__.startswith((plans.__name__, streaming.__name__)):
+        return False
     signature = inspect.signature(member)
     return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame

@@ -1,50 +1,48 @@
 """Strict reading of JSON text.
 
-Spark's parser is lenient: it ignores whatever follows the first value and coerces between types. Here a document
-must be exactly one well-formed value, and leaves are declared as ``variant`` so that ``8.4`` and ``"8.4"`` differ.
+Spark's parser is lenient: it ignores whatever follows the first value, carries on after errors and coerces between
+types. Here a document must be exactly one well-formed object, and numbers are declared as ``variant`` so that ``8.4``
+and ``"8.4"`` differ.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazeline.functions.numbers import finite
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt"}
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_SEAL = "_seal"
 
+def parse_object(text: Column, fields: str) -> Column:
+    """The declared fields if ``text`` is exactly one well-formed JSON object of that shape, else null.
 
-def parse_fields(text: Column, fields: str) -> Column:
-    """Read the declared fields from a part of a document that is known to be well-formed."""
-    return F.from_json(text, f"struct<{fields}>", _STRICT)
-
+    The text is parsed between two seals that hold its hash. They only come out as its two neighbours if it is one
+    whole value.
+    """
+    digest = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    parsed = F.from_json(sealed, f"items array<struct<{fields}, _seal string>>, _corrupt string", _STRICT)
 
-def parse_sealed(text: Column, fields: str) -> Column:
-    """Parse ``[text, seal]``, where the seal is a hash of the text; :func:`unseal` takes the document out.
+    def is_intact(outcome: Column) -> Column:
+        seals = outcome["items"]["_seal"]
+        enclosed = (F.size(seals) == 3) & (F.get(seals, 0) == digest) & (F.get(seals, 2) == digest)
+        return outcome["_corrupt"].isNull() & enclosed
 
-    The parser only finds the seal in second place if the text is one whole value. The result is a generator, which
-    keeps the optimizer from copying the parse into each later filter and projection.
-    """
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
-    return F.explode(F.array(F.from_json(sealed, f"array<struct<{fields}, {_SEAL} bigint>>", _STRICT)))
+    return F.get(F.get(F.filter(F.array(parsed), is_intact), 0)["items"], 1)
 
 
-def unseal(parsed: Column, text: Column) -> Column:
-    """The declared fields if ``text`` is exactly one JSON object, else null."""
-    intact = (F.size(parsed) == 2) & (F.get(parsed, 1)[_SEAL] == F.xxhash64(text))
-    return F.when(intact, F.get(parsed, 0))
+def parse_each(texts: Column, fields: str) -> Column:
+    """Read an array's elements one by one, so that a misshapen element does not spoil those beside it."""
+    return F.transform(texts, lambda text: F.from_json(text, f"struct<{fields}>", _STRICT))
 
 
 def json_number(leaf: Column) -> Column:
-    """A finite JSON number as a double; null for anything else, quoted numbers included."""
-    return F.when(~F.schema_of_variant(leaf).isin("STRING", "BOOLEAN"), finite(leaf.try_cast("double")))
+    """A finite JSON number as a double; null for anything else. Strings and infinities are rendered in quotes."""
+    return F.to_json(leaf).try_cast("double")
 
 
 def json_integer(leaf: Column) -> Column:
-    return F.when(F.schema_of_variant(leaf) == "BIGINT", leaf.try_cast("bigint"))
-
-
-def json_string(leaf: Column) -> Column:
-    return F.when(F.schema_of_variant(leaf) == "STRING", leaf.try_cast("string"))
+    """A JSON number without fraction or exponent; null for anything else."""
+    return F.when(F.schema_of_variant(leaf) == "BIGINT", F.to_json(leaf).try_cast("bigint"))
 
 
 def is_given(leaf: Column) -> Column:

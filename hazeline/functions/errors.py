@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazeline.functions.numbers import all_finite, sum_of
+from hazeline.functions.columns import sum_of
+from hazeline.functions.numbers import all_finite
 from hazeline.schemas import POLLUTANTS
 
 FORECAST_VALUES = ("pm25_predicted", "pm10_predicted", "pm25_actual", "pm10_actual")

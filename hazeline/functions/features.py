@@ -1,10 +1,15 @@
-"""The lagged measures that forecasts are made from, and the linear formula over them."""
+"""The lagged measures that forecasts are made from, and the linear formula over them.
 
-from collections.abc import Sequence
+Features travel as one array, which keeps rows narrow and generated code small. :func:`feature_columns` names them.
+"""
+
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hazeline.functions.columns import sum_of
+from hazeline.functions.numbers import all_finite, is_finite
 from hazeline.schemas import MEASURES
 
 LOOKBACK = 6
@@ -19,22 +24,26 @@ def feature_names(lookback: int = LOOKBACK) -> list[str]:
     return [f"{measure}_lag{lag}" for measure, lag in lagged_measures(lookback)]
 
 
-def feature_columns(readings: Sequence[str]) -> dict[str, Column]:
-    """The features held by struct columns of measures, given newest reading first."""
-    lookback = len(readings)
-    values = (F.col(f"{readings[lag - 1]}.{measure}") for measure, lag in lagged_measures(lookback))
-    return dict(zip(feature_names(lookback), values))
+FEATURES = feature_names()
 
 
-def linear_formula(coefficients: Sequence[str], features: Sequence[str]) -> str:
-    """SQL for an intercept plus the weighted features, each given as SQL."""
-    intercept, *weights = coefficients
-    return " + ".join([intercept, *(f"{weight} * {feature}" for weight, feature in zip(weights, features, strict=True))])
+def measure_array() -> Column:
+    """A reading's measures as an array; null unless all of them are finite."""
+    return F.when(all_finite(MEASURES), F.array(*MEASURES))
 
 
-def linear_forecast(coefficients: str, features: Sequence[str]) -> Column:
-    """Apply the coefficients in an array column to feature columns."""
-    return F.expr(linear_formula([f"{coefficients}[{place}]" for place in range(len(features) + 1)], features))
+def feature_array(measure_arrays: Sequence[Column | str]) -> Column:
+    """The features held by consecutive readings, given newest first; null if any of the readings is."""
+    return F.concat(*reversed(measure_arrays))
 
 
-FEATURES = feature_names()
+def feature_columns(features: str = "features", lookback: int = LOOKBACK) -> dict[str, Column]:
+    """The elements of a feature array under their names, for ``withColumns``."""
+    return {name: F.get(features, place) for place, name in enumerate(feature_names(lookback))}
+
+
+def linear_forecast(coefficients: str, features: Iterable[Column]) -> Column:
+    """The first number of an array column plus the features weighted by its other numbers."""
+    terms = (F.get(coefficients, place) * feature for place, feature in enumerate(features, 1))
+    # The lambda keeps this long sum out of the stage's one generated method, which would get too large for the JIT.
+    return F.when(F.exists(coefficients, is_finite), sum_of([F.get(coefficients, 0), *terms]))

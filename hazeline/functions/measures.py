@@ -6,7 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazeline.functions.numbers import all_finite, any_of, finite
+from hazeline.functions.columns import any_of, translate
+from hazeline.functions.numbers import all_finite, finite
 from hazeline.schemas import MEASURES, PARTICLE_MASSES
 
 # The feed's parameter names and the reading columns they fill.
@@ -44,11 +45,6 @@ DEFAULT_LEVELS = {
 }
 
 
-def translate(key: Column, table: Mapping[object, object]) -> Column:
-    """Look ``key`` up in a handful of constants; null if it is not among them."""
-    return F.coalesce(*[F.when(key == known, value) for known, value in table.items()])
-
-
 def observed(measure: str, names: Mapping[str, str] = STORED_NAMES) -> Column:
     """An observation's ``value`` if its ``parameter`` is one of the measure's names, else null."""
     return F.when(F.col("parameter").isin([name for name in names if names[name] == measure]), F.col("value"))

@@ -1,14 +1,14 @@
 """Finite-value guards, and means and percentages whose rounding does not depend on the order of rows."""
 
 import math
-import operator
 from collections.abc import Iterable, Mapping
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+from hazeline.functions.columns import all_of, as_column
+
 MEAN_PLACES = 4
 
 # Doubles from this size on no longer resolve four decimal places, so they are summed as doubles.
@@ -17,10 +17,6 @@ _DECIMAL_TYPE = "decimal(28, 17)"
 _QUANTILE_ACCURACY = 1000
 
 
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def is_finite(value: Column | str) -> Column:
     """False for NaN and the infinities, null for null. Spark orders NaN above infinity."""
     return F.abs(value) < math.inf
@@ -36,31 +32,10 @@ def finite_columns(names: Iterable[str]) -> dict[str, Column]:
     return {name: finite(name) for name in names}
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions)
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
-
-
-def sum_of(terms: Iterable[Column]) -> Column:
-    return reduce(operator.add, terms)
-
-
 def all_finite(names: Iterable[str]) -> Column:
     return all_of(is_finite(name) for name in names)
 
 
-def all_present(names: Iterable[str]) -> Column:
-    """Whether no named column is null.
-
-    For many renamed columns use this and not ``dropna``: from its single predicate the optimizer derives one
-    constraint per combination of old and new names.
-    """
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
-
-
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Exact integer division, truncated toward zero; null for a divisor of zero."""
     return F.call_function("div", dividend, F.nullifzero(F.lit(divisor)))
@@ -76,10 +51,10 @@ def population_std(value: Column | str) -> Column:
     return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value))
 
 
-def quantiles(value: Column | str, fractions: Mapping[str, float]) -> Column:
-    """Aggregate: a struct of named quantiles from one mergeable sketch, each within 0.1% of its rank."""
+def quantiles(value: Column | str, fractions: Mapping[str, float]) -> list[Column]:
+    """Aggregates: named quantiles from one mergeable sketch, each within 0.1% of its rank."""
     estimates = F.percentile_approx(value, list(fractions.values()), _QUANTILE_ACCURACY)
-    return F.struct(*[estimates[place].alias(name) for place, name in enumerate(fractions)])
+    return [estimates[place].alias(name) for place, name in enumerate(fractions)]
 
 
 def tally(value: Column | str) -> Column:

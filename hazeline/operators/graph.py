@@ -10,11 +10,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.functions.columns import all_of
 from hazeline.operators.ranking import with_ids_above
-from hazeline.operators.reuse import checkpointed, side_by_side, written
+from hazeline.operators.reuse import checkpointed, written
 from hazeline.operators.skew import fanout_join, hot_key_share, hot_keys, lookup_join
 
-_STEPS_PER_CHECKPOINT = 4
+_STEPS_PER_CHECKPOINT = 3
+_SCRAMBLES = 6
 _CANDIDATES_PER_KNOWN_PATH = 4
 
 
@@ -37,34 +39,45 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         reach += stride
 
 
+def with_numbered_vertices(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each vertex ``name`` a positive ``vertex`` number, and return these with the distinct edges between them.
+
+    The numbers follow a scrambled order, so that a long path does not meet them in rising or falling order.
+    """
+    names = _vertices(edges).toDF("name").withColumn("_hash", F.xxhash64("name"))
+    numbers = checkpointed(with_ids_above(names, ["_hash", "name"], 0, "vertex").drop("_hash"))
+    return numbers, checkpointed(_relabelled(edges.distinct(), numbers))
+
+
 def strong_components(edges: DataFrame) -> DataFrame:
-    """Every ``vertex`` with a ``component`` number that it shares with just the vertices it reaches and is reached by.
+    """Every numbered ``vertex`` with a ``component`` that it shares with just those it reaches and is reached by.
 
-    Vertices get numbers in a scrambled order, and each learns the lowest number upstream and downstream of it. If
-    the two are the same, it is in that vertex's component. An edge whose ends learnt different numbers is on no
-    cycle and is dropped; the rest is treated again. No step holds more than one row per edge.
+    Each vertex learns the lowest number upstream and the lowest downstream of it. If the two are the same, it is in
+    that vertex's component. An edge whose ends learnt different numbers is on no cycle and is dropped; the rest is
+    treated again. No step holds more than a few rows per edge.
     """
-    scrambled = _vertices(edges).withColumn("_hash", F.xxhash64("vertex"))
-    numbers = checkpointed(with_ids_above(scrambled, ["_hash", "vertex"], 0, "value").drop("_hash"))
-    assignments, undecided = [numbers], checkpointed(_without_loops(edges))
+    members = [_vertices(edges).withColumn("component", F.col("vertex"))]
+    undecided = checkpointed(edges.where(F.col("source") != F.col("target")))
     while not undecided.isEmpty():
-        colours = _colours(undecided, numbers)
-        upstream, downstream = F.col("colour.upstream"), F.col("colour.downstream")
-        assignments.append(colours.where(upstream == downstream).select("vertex", upstream))
-        coloured = _at_both_ends(undecided, colours.where(upstream != downstream))
-        undecided = checkpointed(coloured.where(F.col("at_source") == F.col("at_target")).select("source", "target"))
-    return checkpointed(reduce(DataFrame.union, assignments).groupBy("vertex").agg(F.min("value").alias("component")))
+        colours = _colours(undecided)
+        upstream, downstream = F.col("upstream")[0], F.col("downstream")[0]
+        members.append(colours.where(upstream == downstream).select("vertex", upstream))
+        others = colours.where(upstream != downstream).select("vertex", F.concat("upstream", "downstream"))
+        kept = _at_both_ends(undecided, others).where(F.col("at_source") == F.col("at_target"))
+        undecided = checkpointed(kept.select("source", "target"))
+    return checkpointed(reduce(DataFrame.union, members).groupBy("vertex").agg(F.min("component").alias("component")))
 
 
 def condense(edges: DataFrame, components: DataFrame) -> DataFrame:
     """The edges between different components, which form a graph without cycles."""
-    return _without_loops(_at_both_ends(edges.distinct(), components).select("at_source", "at_target").toDF(*edges.columns))
+    return _without_loops(_relabelled(edges, components))
 
 
 def depths(acyclic_edges: DataFrame) -> DataFrame:
-    """Every ``vertex`` of a graph without cycles, with the number of edges on the longest path to it as ``value``."""
+    """Every ``vertex`` of a graph without cycles, with the number of edges on the longest path to it as ``depth``."""
     edges = checkpointed(acyclic_edges)
-    return _propagate(_vertices(edges).withColumn("value", F.lit(0)), edges, F.max, cost=1)
+    seeds = _vertices(edges).withColumn("depth", F.lit(0))
+    return _propagate(seeds, edges, lambda depth: F.max(depth + F.col("edges_crossed")))
 
 
 def _vertices(edges: DataFrame) -> DataFrame:
@@ -81,6 +94,10 @@ def _at_both_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
     return lookup_join(from_source, values.toDF("target", "at_target"), ["target"], spread_by="source")
 
 
+def _relabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    return _at_both_ends(edges, labels).select("at_source", "at_target").toDF("source", "target")
+
+
 def _affordable_stride(tips: DataFrame, onward: DataFrame) -> tuple[int, int]:
     """The longest onward paths that the next join may use, and the number of rows that it will then produce."""
     arriving = tips.groupBy("via").agg(F.count("*").alias("arriving"))
@@ -92,49 +109,55 @@ def _affordable_stride(tips: DataFrame, onward: DataFrame) -> tuple[int, int]:
     return max(((hops, rows) for hops, rows in strides if hops == 1 or rows <= budget), default=(0, 0))
 
 
-def _colours(edges: DataFrame, numbers: DataFrame) -> DataFrame:
-    """Per vertex of ``edges``, the lowest number among the vertices that reach it and among those it reaches."""
-    seeds = checkpointed(numbers.join(_vertices(edges), "vertex", "left_semi"))
-    backwards = edges.select("target", "source").toDF("source", "target")
-    upstream, downstream = side_by_side(
-        edges.sparkSession,
-        lambda: _propagate(seeds, edges, F.min).toDF("vertex", "upstream"),
-        lambda: _propagate(seeds, backwards, F.min).toDF("vertex", "downstream"),
-    )
-    colour = F.struct("upstream", "downstream").alias("colour")
-    return checkpointed(upstream.join(downstream, "vertex").select("vertex", colour))
-
-
-def _propagate(seeds: DataFrame, edges: DataFrame, best: Callable[[Column], Column], cost: int = 0) -> DataFrame:
-    """Pass each vertex's ``value``, plus ``cost``, along its edges and keep the ``best``, until nothing changes."""
-    links = _links(edges, cost)
-    relays = links.where(F.col("to_relay") > 0).select("to_vertex", "to_relay")
-    state = seeds.select("vertex", F.lit(0).alias("relay"), "value")
-    nodes = state.select("vertex", "relay").union(relays)
-    links = links.union(nodes.select("vertex", "relay", "vertex", "relay", F.lit(0)))
-    own_value = F.when((F.col("vertex") == F.col("to_vertex")) & (F.col("relay") == F.col("to_relay")), F.col("value"))
-    update = best(F.col("value") + F.col("cost")), F.max(own_value)
+def _colours(edges: DataFrame) -> DataFrame:
+    """Per vertex, the lowest number ``upstream`` and ``downstream``, each followed by the lowest of a few hashes.
+
+    The numbers alone would do; every hash sets more vertices of a path apart, which saves iterations. Both directions
+    are followed at once, the reversed graph under negated numbers.
+    """
+    vertex, number = F.col("vertex"), F.abs("vertex")
+    both_ways = edges.union(edges.select(-F.col("target"), -F.col("source")))
+    labels = {"number": number} | {f"hash{seed}": F.xxhash64(number, F.lit(seed)) for seed in range(_SCRAMBLES)}
+    lowest = _propagate(_vertices(both_ways).withColumns(labels), both_ways, F.min)
+    sides = [
+        F.array(*[F.min(F.when(is_side, F.col(label))) for label in labels]).alias(side)
+        for side, is_side in {"upstream": vertex > 0, "downstream": vertex < 0}.items()
+    ]
+    return checkpointed(lowest.groupBy(number.alias("vertex")).agg(*sides))
+
+
+def _propagate(seeds: DataFrame, edges: DataFrame, best: Callable[[Column], Column]) -> DataFrame:
+    """Pass the values of each ``vertex`` along its edges and keep the ``best`` of each, until nothing changes."""
+    values, links = seeds.columns[1:], _links(edges)
+    state = seeds.withColumns({"relay": F.lit(0), "changed": F.lit(True)})
+    nodes = state.select("vertex", "relay").union(links.where(F.col("to_relay") > 0).select("to_vertex", "to_relay"))
+    # Through a link to itself a node keeps its values, so that a step reads the state only once.
+    links = checkpointed(links.union(nodes.select("vertex", "relay", "vertex", "relay", F.lit(0))))
+    is_own = (F.col("edges_crossed") == 0) & (F.col("relay") == F.col("to_relay"))
+    updated = [best(F.col(value)) for value in values]
+    changed = ~all_of(new.eqNullSafe(F.max(F.when(is_own, F.col(old)))) for new, old in zip(updated, values))
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            received = links.join(state, ["vertex", "relay"]).groupBy("to_vertex", "to_relay")
-            state = received.agg(*update).toDF("vertex", "relay", "value", "before")
+            received = links.join(state, ["vertex", "relay"]).where(is_own | F.col("changed"))
+            combined = received.groupBy("to_vertex", "to_relay").agg(changed, *updated)
+            state = combined.toDF("vertex", "relay", "changed", *values)
         state = checkpointed(state)
-        if state.where(~F.col("value").eqNullSafe(F.col("before"))).isEmpty():
-            return state.where(F.col("relay") == 0).select("vertex", "value")
+        if state.where("changed").isEmpty():
+            return state.where(F.col("relay") == 0).select("vertex", *values)
 
 
-def _links(edges: DataFrame, cost: int) -> DataFrame:
+def _links(edges: DataFrame) -> DataFrame:
     """The edges between nodes ``(vertex, relay)``, where relay 0 is the vertex itself.
 
-    A hub passes its value to several relays at no cost, and each serves a share of its edges from another task.
+    A hub passes its values to several relays, and each serves a share of its edges from another task.
     """
-    names = "vertex", "relay", "to_vertex", "to_relay", "cost"
+    names = "vertex", "relay", "to_vertex", "to_relay", "edges_crossed"
     itself = F.lit(0)
     share = hot_key_share(edges, ["source"])
     if share is None:
-        return edges.select("source", itself, "target", itself, F.lit(cost)).toDF(*names)
+        return edges.select("source", itself, "target", itself, F.lit(1)).toDF(*names)
     hubs = hot_keys(edges, ["source"], share)
     relay = F.coalesce(F.pmod(F.xxhash64("target"), "_salts") + 1, itself).cast("int")
-    served = edges.join(hubs, "source", "left").select("source", relay, "target", itself, F.lit(cost))
+    served = edges.join(hubs, "source", "left").select("source", relay, "target", itself, F.lit(1))
     relays = hubs.withColumn("relay", F.explode(F.sequence(F.lit(1), F.col("_salts").cast("int"))))
     return served.union(relays.select("source", itself, "source", "relay", F.lit(0))).toDF(*names)

@@ -3,8 +3,10 @@
 A window partitioned by station sorts all of a station's rows in one task. :class:`Series` cuts oversized keys into
 *slices* at sampled quantiles of the sort order, so slices are even however the rows cluster in time. Each
 calculation runs as a window within the slice and is then corrected with a few values from the key's other slices.
-Results are exact, and a whole chain of calculations shuffles the rows once. When no key is oversized the plan is
-the plain window.
+Results are exact. The windows of a whole chain of calculations share one shuffle, and each correction costs a
+further pass over the oversized keys. When no key is oversized the plan is the plain window.
+
+Only cuts and corrections are broadcast. They have one row per slice, and ``skew.MAX_SHARES`` bounds the slices.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,6 +16,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hazeline.functions.columns import computed_once
 from hazeline.operators.ranking import top_per_key
 from hazeline.operators.reuse import checkpointed
 from hazeline.operators.skew import hot_key_share
@@ -77,7 +80,8 @@ class Series:
             return local
         passed = self._across(backward).rowsBetween(Window.unboundedPreceding, -1)
         totals = self._per_slice({name: self._slice_total(fold, value, backward) for name, value in values.items()})
-        return local._corrected(totals, {name: fold.aggregate(F.col(name)).over(passed) for name in values}, fold.combine)
+        outside = {name: fold.aggregate(F.col(name)).over(passed) for name in values}
+        return local._corrected(totals, outside, fold.combine)
 
     def numbered(self, position: str, length: str | None = None, weight: Column | None = None) -> Self:
         """Add each row's ``position`` from 1 and, if named, its key's ``length``. A row may count ``weight`` times."""
@@ -95,17 +99,17 @@ class Series:
 
     def neighbours(self, value: Column, names: Sequence[str], ahead: bool = False) -> Self:
         """Add the ``value`` of the preceding rows, or of those ``ahead``: one column per name, nearest row first."""
-        shift, window = F.lead if ahead else F.lag, self._within()
-        shifted = {name: shift("_own", distance).over(window) for distance, name in enumerate(names, 1)}
+        shift, window, distances = F.lead if ahead else F.lag, self._within(), range(1, len(names) + 1)
+        valued = self.with_columns({"_own": value})
+        shifted = {name: shift("_own", distance).over(window) for name, distance in zip(names, distances)}
         if not self.sliced:
-            return self.with_columns({"_own": value}).with_columns(shifted).drop("_own")
-        # Boxed, so that a neighbour with a null value differs from one that lies beyond the slice.
-        boxed = self.with_columns({"_own": F.struct(value.alias("value"))})
-        beyond = F.broadcast(checkpointed(boxed._values_beyond_slices("_own", len(names), ahead)))
-        found = sum(F.col(name).isNotNull().cast("int") for name in names)
-        values = {name: F.coalesce(name, F.get("_beyond", place - found))["value"] for place, name in enumerate(names)}
-        completed = boxed.frame.withColumns(shifted).join(beyond, [*self.keys, _SLICE], "left").withColumns(values)
-        return replace(self, frame=completed.select(*self.frame.columns, *names))
+            return valued.with_columns(shifted).drop("_own")
+        in_slice = sum(shift(_SLICE, distance).over(window).isNotNull().cast("int") for distance in distances)
+        beyond = F.broadcast(checkpointed(valued._values_beyond_slices("_own", len(names), ahead)))
+        joined = valued.frame.withColumns(shifted | {"_found": in_slice}).join(beyond, [*self.keys, _SLICE], "left")
+        # For a neighbour within the slice the index is negative, so a null value stays null.
+        values = [F.coalesce(name, F.get("_beyond", no - F.col("_found"))).alias(name) for no, name in enumerate(names)]
+        return replace(self, frame=joined.select(*self.frame.columns, *values))
 
     def nearest_at_other_time(self, name: str, value: Column, ahead: bool = False) -> Self:
         """Add the nearest non-null ``value`` at a strictly earlier time, or a strictly later one if ``ahead``.
@@ -184,8 +188,10 @@ def _with_slices(rows: DataFrame, keys: list[str], order: list[str], share: int)
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).collect()[0][0] or 0
 
     # A binary search for the number of cuts at or before the row, unrolled so that it stays in generated code.
-    sliced = rows.join(F.broadcast(cuts), keys, "left").withColumn(_SLICE, F.when(F.col("_cuts").isNotNull(), 0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        farther = F.col(_SLICE) + 2**bit
-        sliced = sliced.withColumn(_SLICE, F.when(F.get("_cuts", farther - 1) <= place, farther).otherwise(F.col(_SLICE)))
-    return sliced.select(*rows.columns, _SLICE)
+    passed = F.col("_passed")
+    start = {"_place": place, "_passed": F.when(F.col("_cuts").isNotNull(), 0)}
+    searched = rows.join(F.broadcast(cuts), keys, "left").withColumns(start)
+    for stride in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
+        reaches = F.get("_cuts", passed + (stride - 1)) <= F.col("_place")
+        searched = searched.withColumn("_passed", F.when(reaches, passed + stride).otherwise(passed))
+    return searched.select(*rows.columns, computed_once(passed).alias(_SLICE))

@@ -1,4 +1,4 @@
-"""Finding keys that are too large for one task, and joins that spread them."""
+"""Spreading work evenly: finding keys that are too large for one task, and joins that split them."""
 
 import math
 from collections.abc import Sequence
@@ -14,14 +14,27 @@ BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES = "spark.hazeline.maxBroadcastB
 
 MAX_SHARES = 100_000
 
+_SHARES_PER_PARTITION = 4
+_MOST_TASKS_PER_SPLIT = 8
+
+
+def across_cores(scanned: DataFrame) -> DataFrame:
+    """Deal freshly read rows to more tasks if cores would otherwise idle. Large inputs are left as they are.
+
+    Spark splits files by their size on disk, but compressed text is far more work to parse than its size suggests.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    splits = cores if scanned.isStreaming else scanned.rdd.getNumPartitions()
+    return scanned.repartition(min(cores, splits * _MOST_TASKS_PER_SPLIT)) if 0 < 2 * splits <= cores else scanned
+
 
 def share_of(spark: SparkSession, total_rows: int) -> int:
-    """How many rows of one key a task should take: half an average shuffle partition.
+    """How many rows of one key a task should take: a quarter of an average shuffle partition.
 
     There are never more than ``MAX_SHARES`` shares. Anything that has one row per share is therefore small enough
     to broadcast, whatever the size of the data.
     """
-    shares = min(2 * _shuffle_partitions(spark), MAX_SHARES)
+    shares = min(_SHARES_PER_PARTITION * _shuffle_partitions(spark), MAX_SHARES)
     return max(int(spark.conf.get(SPLIT_ROWS_SETTING, str(DEFAULT_SPLIT_ROWS))), math.ceil(total_rows / shares))
 
 

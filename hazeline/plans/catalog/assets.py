@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from hazeline.functions.numbers import finite, sum_of
+from hazeline.functions.columns import sum_of
+from hazeline.functions.numbers import finite
 from hazeline.functions.times import instant, seconds, utc_now
 from hazeline.operators.reuse import checkpointed, side_by_side
 from hazeline.sources.inputs import literal_table, read_input
@@ -51,7 +52,9 @@ COLUMN_DESCRIPTIONS = {
 }
 FRESH_MINUTES = 60
 
-CATALOG_ASSETS = TableSpec("catalog_assets", "name string, type string, description string", ("name",), stamp="created_at")
+CATALOG_ASSETS = TableSpec(
+    "catalog_assets", "name string, type string, description string", key=("name",), stamp="created_at"
+)
 CATALOG_COLUMNS = TableSpec(
     "catalog_columns",
     """asset_name string, column_name string, column_no int, data_type string, unit string, null_rows bigint,

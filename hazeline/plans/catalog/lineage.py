@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.operators.graph import condense, depths, shortest_paths, strong_components
+from hazeline.operators.graph import condense, depths, shortest_paths, strong_components, with_numbered_vertices
 from hazeline.operators.ranking import first_copies
 from hazeline.operators.reuse import checkpointed
 from hazeline.operators.skew import lookup_join
@@ -20,27 +20,29 @@ LINEAGE = TableSpec(
 
 
 def downstream_assets(lineage: DataFrame) -> DataFrame:
+    """One row per asset and other asset that it feeds, directly or not, with the ``hops`` of the shortest path."""
     return shortest_paths(_edges(lineage)).toDF("asset", "downstream_asset", "hops")
 
 
 def rebuild_waves(lineage: DataFrame) -> DataFrame:
     """Per asset, its group of mutually dependent assets and the ``wave`` in which that group can be rebuilt."""
-    edges = _edges(lineage)
-    members = strong_components(edges)
-    loops = edges.where(F.col("source") == F.col("target")).select(F.col("source").alias("vertex"), "target").distinct()
+    names, edges = with_numbered_vertices(_edges(lineage))
+    components = strong_components(edges)
+    members = names.join(components, "vertex")
+    loops = edges.where(F.col("source") == F.col("target")).toDF("vertex", "loop")
     groups = (
         members.join(loops, "vertex", "left")
         .groupBy("component")
         .agg(
-            F.min("vertex").alias("group_name"),
+            F.min("name").alias("group_name"),
             F.count("*").alias("group_size"),
-            ((F.count("*") > 1) | (F.count("target") > 0)).alias("circular"),
+            ((F.count("*") > 1) | (F.count("loop") > 0)).alias("circular"),
         )
     )
-    waves = depths(condense(edges, members)).toDF("component", "wave")
+    waves = depths(condense(edges, components)).toDF("component", "wave")
     ordered = checkpointed(groups.join(waves, "component", "left"))
     return lookup_join(members, ordered, ["component"], spread_by="vertex").select(
-        F.col("vertex").alias("asset"), "group_name", "group_size", "circular", F.zeroifnull("wave").alias("wave")
+        F.col("name").alias("asset"), "group_name", "group_size", "circular", F.zeroifnull("wave").alias("wave")
     )
 
 

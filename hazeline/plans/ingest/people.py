@@ -1,6 +1,6 @@
 """A log-to-log relay on person records, for trying out a messaging setup before sensor data flows through it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.operators.reuse import cached, side_by_side
@@ -10,7 +10,9 @@ PERSON_FIELDS = "name string, age int, city string"
 ADULT_AGE = 18
 
 ADULT_MESSAGES = TableSpec("adult_messages", f"{PERSON_FIELDS}, message string", format="json")
-RELAY_COUNTS = TableSpec("relay_counts", "input_count bigint, output_count bigint, filtered_count bigint", stamp="ran_at")
+RELAY_COUNTS = TableSpec(
+    "relay_counts", "input_count bigint, output_count bigint, filtered_count bigint", stamp="ran_at"
+)
 
 
 def relay_adults(messages: DataFrame, store: Store) -> DataFrame:
@@ -31,3 +33,8 @@ def relay_adults(messages: DataFrame, store: Store) -> DataFrame:
             lambda: store[RELAY_COUNTS].append(counts),
         )
     return store[ADULT_MESSAGES].read()
+
+
+def filter_enrich_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Relay the adults in the log ``person_messages``, a folder of files with one JSON message per line."""
+    return relay_adults(spark.read.text(f"{data_dir}/person_messages"), Store(spark, out_dir))

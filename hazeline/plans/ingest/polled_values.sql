@@ -1,6 +1,7 @@
 -- Every entry of every accepted poll, with what became of it.
 WITH polls AS (
-    SELECT DISTINCT poll_id, station_id, polled_at, CASE WHEN json_valid(body) THEN body -> '$.results[*]' END AS results
+    SELECT DISTINCT poll_id, station_id, polled_at,
+           CASE WHEN json_valid(body) THEN body -> '$.results[*]' END AS results
     FROM latest_payloads
 ),
 lists AS (
@@ -19,7 +20,8 @@ typed AS (
                 THEN CAST(entry ->> 'value' AS DOUBLE) END AS value
     FROM entries
 )
-SELECT station_id, polled_at AS measured_at, poll_id, place AS position, typed.sensor_id, parameter_name, measure, value,
+SELECT station_id, polled_at AS measured_at, poll_id, place AS position, typed.sensor_id, parameter_name, measure,
+       value,
        CASE WHEN sensor IS NULL THEN 'no_sensor_id'
             WHEN typed.fetch_id IS NULL THEN 'no_sensor_list'
             WHEN listed.sensor_id IS NULL THEN 'unlisted_sensor'

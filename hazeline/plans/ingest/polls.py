@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.documents import is_given, json_integer, json_number, parse_fields, parse_sealed, unseal
-from hazeline.functions.measures import FEED_NAMES, translate
+from hazeline.functions.columns import computed_once, translate
+from hazeline.functions.documents import is_given, json_integer, json_number, parse_each, parse_object
+from hazeline.functions.measures import FEED_NAMES
 from hazeline.operators.asof import asof_join
 from hazeline.operators.reuse import checkpointed, side_by_side
-from hazeline.plans.ingest.sensors import ANSWER_FIELDS, sensor_lists
-from hazeline.schemas import MEASURE_COLUMNS, MEASURES
+from hazeline.operators.skew import across_cores
+from hazeline.plans.ingest.sensors import answer_results, sensor_lists
+from hazeline.schemas import MEASURES, MEASURE_COLUMNS
 from hazeline.sources.inputs import read_input
 from hazeline.sources.store import Store, TableSpec
 
@@ -33,16 +35,16 @@ _POLL = ["station_id", "measured_at", "poll_id"]
 
 def parse_polls(latest_payloads: DataFrame) -> DataFrame:
     """One row per distinct poll: its ``entries``, or else the ``reason`` why it has none, with its ``body``."""
-    body, answer, results = F.col("body"), F.col("answer"), F.col("answer.results")
-    reason = (
-        F.when(answer.isNull(), "malformed").when(results.isNull(), "no_results").when(F.size(results) == 0, "empty")
-    )
-    entries = F.transform(F.transform(results, lambda text: parse_fields(text, RESULT_FIELDS)), _entry)
-    parsed = latest_payloads.withColumn("parsed", parse_sealed(body, ANSWER_FIELDS))
-    described = parsed.withColumn("answer", unseal(F.col("parsed"), body)).withColumns(
-        {"entries": entries, "reason": reason, "body": F.when(reason.isNotNull(), body)}
+    body, entries = F.col("body"), F.col("entries")
+    missing = F.when(parse_object(body, "results string").isNull(), "malformed").otherwise("no_results")
+    reason = F.when(entries.isNull(), missing).when(F.size(entries) == 0, "empty")
+    return (
+        across_cores(latest_payloads)
+        .withColumn("entries", computed_once(_entries(body)))
+        .withColumn("reason", reason)
+        .withColumn("body", F.when(F.col("reason").isNotNull(), body))
+        .distinct()
     )
-    return described.drop("parsed", "answer").distinct()
 
 
 def parse_payloads(latest_payloads: DataFrame, location_payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -131,12 +133,23 @@ def dropped_sensor_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.agg(F.count("*").alias("entries"), F.count_distinct("poll_id").alias("polls"))
 
 
-def _entry(result: Column) -> Column:
+def _entries(body: Column) -> Column:
+    """One parse reads a regular answer. Only an irregular one is read again, entry by entry."""
+    regular = answer_results(body, f"struct<{RESULT_FIELDS}>")
+    results = F.coalesce(regular, parse_each(answer_results(body), RESULT_FIELDS))
+    return F.transform(F.transform(results, _with_sensor), _typed)
+
+
+def _with_sensor(result: Column) -> Column:
     """The feed names the sensor in ``sensorsId``; where that is missing or 0 it uses ``sensorId``."""
-    preferred = result["sensorsId"]
-    sensor = F.when(is_given(preferred) & ~json_number(preferred).eqNullSafe(0), preferred).otherwise(result["sensorId"])
+    preferred, fallback = result["sensorsId"], result["sensorId"]
+    sensor = F.when(is_given(preferred) & ~json_number(preferred).eqNullSafe(0), preferred).otherwise(fallback)
+    return F.struct(sensor.alias("sensor"), result["value"].alias("value"))
+
+
+def _typed(entry: Column) -> Column:
     return F.struct(
-        is_given(sensor).alias("names_sensor"),
-        json_integer(sensor).alias("sensor_id"),
-        json_number(result["value"]).alias("value"),
+        is_given(entry["sensor"]).alias("names_sensor"),
+        json_integer(entry["sensor"]).alias("sensor_id"),
+        json_number(entry["value"]).alias("value"),
     )

@@ -1,19 +1,23 @@
 """The stored readings and anomalies: appending to them, compacting them and reading back their recent part."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.functions.columns import any_of
 from hazeline.functions.measures import ANOMALOUS, CLEAN, is_complete
-from hazeline.functions.numbers import any_of, finite_columns
+from hazeline.functions.numbers import finite_columns
 from hazeline.functions.times import date_of
 from hazeline.operators.ranking import first_copies
 from hazeline.operators.reuse import checkpointed, side_by_side
 from hazeline.operators.series import Series
 from hazeline.operators.skew import lookup_join
 from hazeline.plans.ingest.messages import read_decoded, routed_readings
-from hazeline.schemas import INPUT_SCHEMAS, MEASURE_COLUMNS, MEASURES, READING_KEY
+from hazeline.plans.ingest.routing import ROUTE_LOGS
+from hazeline.schemas import INPUT_SCHEMAS, MEASURES, MEASURE_COLUMNS, READING_KEY
 from hazeline.sources.inputs import read_input
-from hazeline.sources.store import Store, TableSpec, distinct_dates
+from hazeline.sources.store import Store, Table, TableSpec, distinct_dates
 
 READINGS = TableSpec("processed_readings", INPUT_SCHEMAS["processed_readings"], READING_KEY, dated_by="measured_at")
 ANOMALIES = TableSpec(
@@ -33,6 +37,8 @@ READING_DAYS = TableSpec(
     "reading_days", "station_id bigint, date date, complete boolean", key=("station_id", "date", "complete")
 )
 
+_TABLES = {CLEAN: READINGS, ANOMALOUS: ANOMALIES}
+
 
 def station_series(readings: DataFrame) -> Series:
     """Each station's readings in time order; the id orders repeats of a time."""
@@ -51,14 +57,14 @@ def seed_readings(existing: DataFrame, store: Store) -> None:
 
 def append_routed(readings: DataFrame, store: Store) -> None:
     """Append clean readings to the readings table and anomalous ones to the anomalies table; stored rows win."""
-    no_details = dict.fromkeys(("failed_parameter", "value", "threshold", "severity"), F.lit(None))
-    clean = readings.where(F.col("route") == CLEAN)
-    anomalous = readings.where(F.col("route") == ANOMALOUS).withColumns(no_details)
-    side_by_side(
-        store.spark,
-        lambda: store[READINGS].insert_absent_with_ids(clean),
-        lambda: store[ANOMALIES].insert_absent_with_ids(anomalous),
-    )
+    writes = [partial(_append, store[spec], readings.where(F.col("route") == name)) for name, spec in _TABLES.items()]
+    side_by_side(store.spark, *writes)
+
+
+def store_published(store: Store) -> None:
+    """Like :func:`append_routed`, for whatever the clean and anomalous logs have gained since the last call."""
+    pairs = [(store[spec], store[ROUTE_LOGS[name]]) for name, spec in _TABLES.items()]
+    side_by_side(store.spark, *[partial(table.follow, log, partial(_append, table)) for table, log in pairs])
 
 
 def earliest_changes(added: DataFrame) -> DataFrame:
@@ -125,3 +131,9 @@ def compact_readings(spark: SparkSession, data_dir: str, out_dir: str | None = N
     compacted = Store(spark, out_dir)[COMPACTED_READINGS]
     compacted.rewrite(without_repeats(read_input(spark, data_dir, "processed_readings")))
     return compacted.read()
+
+
+def _append(table: Table, readings: DataFrame, label: str | None = None) -> None:
+    """Routing does not say which measure failed, so an anomaly's details stay null; ``anomaly_details`` lists them."""
+    no_details = dict.fromkeys(("failed_parameter", "value", "threshold", "severity"), F.lit(None))
+    table.insert_absent_with_ids(readings.withColumns(no_details), label)

@@ -3,16 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.functions.documents import json_integer, json_string, parse_fields, parse_sealed, unseal
-from hazeline.functions.measures import FEED_NAMES, translate
+from hazeline.functions.columns import computed_once, translate
+from hazeline.functions.documents import json_integer, parse_each, parse_object
+from hazeline.functions.measures import FEED_NAMES
 from hazeline.operators.ranking import first_per_key
+from hazeline.operators.reuse import checkpointed
 from hazeline.operators.series import Series
+from hazeline.operators.skew import across_cores
 from hazeline.sources.inputs import read_input
 
-# Each level is declared on its own, so that one misshapen entry does not spoil those beside it.
-ANSWER_FIELDS = "results array<string>"
-LOCATION_FIELDS = "sensors array<string>"
-SENSOR_FIELDS = "id variant, parameter struct<name variant>"
+SENSOR_FIELDS = "id variant, parameter struct<name string>"
+
+
+def answer_results(body: Column, element_type: str = "string") -> Column:
+    """The ``results`` array of an answer of the feed, by default as JSON texts; null if it has another shape."""
+    return parse_object(body, f"results array<{element_type}>")["results"]
 
 
 def sensor_lists(location_payloads: DataFrame) -> DataFrame:
@@ -20,18 +25,17 @@ def sensor_lists(location_payloads: DataFrame) -> DataFrame:
 
     Entries without an integer id are skipped, and the last entry of a repeated id counts.
     """
-    body = F.col("body")
-    first_result = F.get(unseal(F.col("parsed"), body)["results"], 0)
+    entries = F.col("entries")
     return (
-        location_payloads.withColumn("parsed", parse_sealed(body, ANSWER_FIELDS))
-        .withColumn("entries", parse_fields(first_result, LOCATION_FIELDS)["sensors"])
-        .where(F.col("entries").isNotNull())
-        .withColumn("entries", _identified_entries(F.col("entries")))
-        .select("fetch_id", "station_id", "fetched_at", _last_name_per_id(F.col("entries")).alias("sensors"))
+        across_cores(location_payloads)
+        .withColumn("entries", computed_once(_identified(_sensor_entries(F.col("body")))))
+        .where(entries.isNotNull())
+        .select("fetch_id", "station_id", "fetched_at", _last_name_per_id(entries).alias("sensors"))
     )
 
 
 def current_sensors(location_payloads: DataFrame) -> DataFrame:
+    """One row per sensor of each station's newest list. A newer answer that is broken does not hide that list."""
     newest = first_per_key(sensor_lists(location_payloads), ["station_id"], [F.desc("fetched_at"), F.desc("fetch_id")])
     listed = newest.select("*", F.explode("sensors").alias("sensor_id", "parameter_name"))
     measure = translate(F.col("parameter_name"), FEED_NAMES)
@@ -41,7 +45,7 @@ def current_sensors(location_payloads: DataFrame) -> DataFrame:
 def sensor_periods(location_payloads: DataFrame) -> DataFrame:
     """One row per run of a station's consecutive lists that hold a sensor under the same name."""
     lists = first_per_key(sensor_lists(location_payloads), ["station_id", "fetched_at"], [F.desc("fetch_id")])
-    in_turn = Series.of(lists, ["station_id"], ["fetched_at"]).numbered("list_no")
+    in_turn = Series.of(checkpointed(lists), ["station_id"], ["fetched_at"]).numbered("list_no")
     listed = in_turn.neighbours(F.col("fetched_at"), ["next_at"], ahead=True).rows.select(
         "station_id", "fetched_at", "list_no", "next_at", F.explode("sensors").alias("sensor_id", "parameter_name")
     )
@@ -69,12 +73,18 @@ def sensor_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_periods(read_input(spark, data_dir, "location_payloads"))
 
 
-def _identified_entries(texts: Column) -> Column:
+def _sensor_entries(body: Column) -> Column:
+    """One parse reads a regular answer. Only an irregular one is read again, level by level."""
+    regular = F.get(answer_results(body, f"struct<sensors array<struct<{SENSOR_FIELDS}>>>"), 0)
+    irregular = F.get(parse_each(answer_results(body), "sensors array<string>"), 0)
+    return F.coalesce(regular["sensors"], parse_each(irregular["sensors"], SENSOR_FIELDS))
+
+
+def _identified(entries: Column) -> Column:
     def identify(entry: Column) -> Column:
-        return F.struct(json_integer(entry["id"]).alias("id"), json_string(entry["parameter"]["name"]).alias("name"))
+        return F.struct(json_integer(entry["id"]).alias("id"), entry["parameter"]["name"].alias("name"))
 
-    entries = F.transform(F.transform(texts, lambda text: parse_fields(text, SENSOR_FIELDS)), identify)
-    return F.filter(entries, lambda entry: entry["id"].isNotNull())
+    return F.filter(F.transform(entries, identify), lambda entry: entry["id"].isNotNull())
 
 
 def _last_name_per_id(entries: Column) -> Column:

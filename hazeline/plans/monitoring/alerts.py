@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.functions.measures import DEFAULT_LEVELS, AlertLevels, level_columns, severity
+from hazeline.functions.measures import DEFAULT_LEVELS, AlertLevels, severity
 from hazeline.operators.series import NEAREST
 from hazeline.plans.ingest.messages import read_decoded, routed_readings
 from hazeline.plans.ingest.readings import station_series, with_finite_measures
@@ -20,8 +20,9 @@ Levels = Mapping[str, AlertLevels]
 
 def alert_levels(thresholds: DataFrame) -> Levels:
     """The levels of the six measures: the operator's where they are set, else the defaults."""
-    chosen = thresholds.where(F.col("parameter").isin(*MEASURES)).collect()
-    return DEFAULT_LEVELS | {row.parameter: AlertLevels(row.warning_level, row.danger_level, row.units) for row in chosen}
+    chosen = thresholds.where(F.col("parameter").isin(*MEASURES))
+    rows = chosen.select("parameter", "warning_level", "danger_level", "units").collect()
+    return DEFAULT_LEVELS | {measure: AlertLevels(*levels) for measure, *levels in rows}
 
 
 def read_levels(spark: SparkSession, data_dir: str) -> Levels:
@@ -30,11 +31,14 @@ def read_levels(spark: SparkSession, data_dir: str) -> Levels:
 
 def level_breaches(readings: DataFrame, levels: Levels) -> DataFrame:
     """One row per reading and measure that reaches a level, with the graver of the levels it reaches."""
-    value = F.col("value")
-    warning, danger = level_columns(F.col("failed_parameter"), levels)
-    values = readings.unpivot(list(READING_KEY), list(MEASURES), "failed_parameter", "value")
-    return values.where((value >= warning) | (value >= danger)).withColumns(
-        {"threshold": F.when(value >= danger, danger).otherwise(warning), "severity": severity(value, warning, danger)}
+    value, warning, danger = F.col("value"), F.col("warning"), F.col("danger")
+    values = readings.select(*READING_KEY, F.inline(F.array(*[_with_levels(name, levels) for name in MEASURES])))
+    return values.where((value >= warning) | (value >= danger)).select(
+        *READING_KEY,
+        F.col("measure").alias("failed_parameter"),
+        value,
+        F.when(value >= danger, danger).otherwise(warning).alias("threshold"),
+        severity(value, warning, danger).alias("severity"),
     )
 
 
@@ -43,33 +47,37 @@ def warning_periods(readings: DataFrame, levels: Levels) -> DataFrame:
 
     The rows of a run are those that the same later reading clears, so all six measures share one pass.
     """
-    place = F.struct("measured_at", "id")
-    clearing = {f"{name}_cleared": F.when(F.col(name) < levels[name].warning, place) for name in MEASURES}
+    place = ["measured_at", "id"]
+    clearing = {
+        f"{name}_cleared_{part}": F.when(F.col(name) < levels[name].warning, F.col(part))
+        for name in MEASURES
+        for part in place
+    }
     marked = station_series(with_finite_measures(readings)).running(NEAREST, clearing, backward=True).rows
 
-    def stacked(name: str) -> list[Column]:
-        return [F.lit(name), F.col(name), F.col(f"{name}_cleared")]
+    def with_clearing(name: str) -> Column:
+        cleared = F.col(f"{name}_cleared_measured_at").alias("cleared_at"), F.col(f"{name}_cleared_id").alias("run")
+        return _with_levels(name, levels, *cleared)
 
-    measures = F.stack(F.lit(len(MEASURES)), *[part for name in MEASURES for part in stacked(name)])
-    warning, danger = level_columns(F.col("measure"), levels)
-    values = marked.select(*READING_KEY, "id", measures.alias("measure", "value", "cleared"))
-    runs = values.where(F.col("value") >= warning).groupBy("station_id", "measure", "cleared")
-    periods = runs.agg(
-        F.min_by("id", place).alias("first_id"),
+    values = marked.select(*READING_KEY, "id", F.inline(F.array(*map(with_clearing, MEASURES))))
+    runs = values.where(F.col("value") >= F.col("warning")).groupBy("station_id", "measure", "run")
+    return runs.agg(
+        F.min_by("id", F.struct(*place)).alias("first_id"),
         F.min("measured_at").alias("started_at"),
         F.max("measured_at").alias("ended_at"),
-        F.col("cleared.measured_at").alias("cleared_at"),
+        F.max("cleared_at").alias("cleared_at"),
         F.count("*").alias("readings"),
         F.max("value").alias("peak_value"),
-    )
-    return periods.drop("cleared").withColumn("severity", severity(F.col("peak_value"), warning, danger))
+        severity(F.max("value"), F.max("warning"), F.max("danger")).alias("severity"),
+    ).drop("run")
 
 
 def seed_thresholds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Complete the operator's alert levels with a default for each measure that has none."""
     table = Store(spark, out_dir)[THRESHOLDS]
     chosen = read_input(spark, data_dir, "thresholds").withColumn("inserted", F.lit(False))
-    defaults = literal_table(spark, [(name, *level, True) for name, level in DEFAULT_LEVELS.items()], THRESHOLDS.columns)
+    offered = [(measure, *levels, True) for measure, levels in DEFAULT_LEVELS.items()]
+    defaults = literal_table(spark, offered, THRESHOLDS.columns)
     table.insert_absent(chosen.union(defaults.join(chosen, "parameter", "left_anti")))
     return table.read()
 
@@ -82,3 +90,9 @@ def anomaly_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def warning_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the periods in which a measure stayed at or above its warning level, with their peaks."""
     return warning_periods(read_input(spark, data_dir, "processed_readings"), read_levels(spark, data_dir))
+
+
+def _with_levels(measure: str, levels: Levels, *extras: Column) -> Column:
+    constants = {"measure": measure, "warning": levels[measure].warning, "danger": levels[measure].danger}
+    fields = [F.lit(constant).alias(name) for name, constant in constants.items()]
+    return F.struct(F.col(measure).alias("value"), *fields, *extras)

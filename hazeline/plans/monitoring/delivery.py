@@ -14,7 +14,7 @@ from hazeline.sources.inputs import read_input
 BEAT = timedelta(minutes=2)
 DAY = timedelta(days=1)
 
-# 2**14 registers keep the standard error of a distinct count below one percent.
+# A sketch keeps the 2**14 lowest hashes, whatever the order of the rows, for a standard error below one percent.
 _SKETCH_BITS = 14
 
 
@@ -54,8 +54,8 @@ def network_activity(observations: DataFrame) -> DataFrame:
     days = dated(observations.where(is_finite("value"))).groupBy("date")
     sketches = days.agg(
         F.count("*").alias("observations"),
-        F.hll_sketch_agg("station_id", _SKETCH_BITS).alias("stations"),
-        F.hll_sketch_agg(F.xxhash64("station_id", "measured_at"), _SKETCH_BITS).alias("readings"),
+        F.theta_sketch_agg("station_id", _SKETCH_BITS).alias("stations"),
+        F.theta_sketch_agg(F.xxhash64("station_id", "measured_at"), _SKETCH_BITS).alias("readings"),
     )
     weeks = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
 
@@ -64,9 +64,9 @@ def network_activity(observations: DataFrame) -> DataFrame:
 
     counts = weeks.groupBy(F.date_add("date", "age").alias("date")).agg(
         on_the_day(F.col("observations")).alias("observations"),
-        on_the_day(F.hll_sketch_estimate("stations")).alias("stations"),
-        on_the_day(F.hll_sketch_estimate("readings")).alias("readings"),
-        F.hll_sketch_estimate(F.hll_union_agg("stations")).alias("stations_7d"),
+        on_the_day(F.theta_sketch_estimate("stations")).alias("stations"),
+        on_the_day(F.theta_sketch_estimate("readings")).alias("readings"),
+        F.theta_sketch_estimate(F.theta_union_agg("stations")).alias("stations_7d"),
     )
     return counts.dropna(subset="observations")
 

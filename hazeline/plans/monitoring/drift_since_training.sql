@@ -13,7 +13,8 @@ baseline AS (
     GROUP BY station_id, measure
 )
 SELECT station_id, measure, old_count, count(*) AS new_count, old_mean, avg(value) AS new_mean, old_std,
-       (new_mean - old_mean) / nullif(old_std, 0) AS shift, count(*) FILTER (value < low OR value > high) AS outside_range
+       (new_mean - old_mean) / nullif(old_std, 0) AS shift,
+       count(*) FILTER (value < low OR value > high) AS outside_range
 FROM aged JOIN baseline USING (station_id, measure)
 WHERE is_new
 GROUP BY station_id, measure, old_count, old_mean, old_std

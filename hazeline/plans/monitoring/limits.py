@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.aqi import banded_index
+from hazeline.functions.columns import sum_of
 from hazeline.functions.measures import CLEAN, ROUTING_LIMITS, breaches
-from hazeline.functions.numbers import sum_of, tally, tally_mean
+from hazeline.functions.numbers import tally, tally_mean
 from hazeline.functions.times import date_of
 from hazeline.plans.ingest.messages import read_decoded, routed_readings
 from hazeline.plans.monitoring.alerts import Levels, read_levels

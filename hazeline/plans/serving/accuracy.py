@@ -63,8 +63,7 @@ def error_bands(predictions: DataFrame) -> DataFrame:
     labelled = with_errors(predictions.where(is_scorable())).dropna(subset="aqi_category")
     residuals = [(F.col(f"{name}_actual") - F.col(f"{name}_predicted")).alias(name) for name in POLLUTANTS]
     groups = labelled.unpivot("aqi_category", residuals, "target", "residual").groupBy("target", "aqi_category")
-    bands = groups.agg(F.count("*").alias("forecasts"), quantiles("residual", ERROR_BAND).alias("band"))
-    return bands.select("target", "aqi_category", "forecasts", "band.*")
+    return groups.agg(F.count("*").alias("forecasts"), *quantiles("residual", ERROR_BAND))
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The distribution of each measure over the whole history, and how the measures move together."""
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.numbers import is_finite, population_std, quantiles
 from hazeline.plans.ingest.readings import with_finite_measures
 from hazeline.schemas import MEASURES
-from hazeline.sources.inputs import literal_table, read_input
+from hazeline.sources.inputs import read_input
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p98": 0.98}
 
@@ -16,30 +17,26 @@ PERCENTILES = {"p50": 0.5, "p90": 0.9, "p98": 0.98}
 def describe_measures(readings: DataFrame) -> DataFrame:
     """Counts, range, mean and deviation per measure, for each station and, with a null station, for the network."""
 
-    def description(measure: str) -> Column:
-        return F.struct(
-            F.lit(measure).alias("measure"),
-            F.count("reading").alias("row_count"),
+    def statistics(measure: str) -> list[Column]:
+        return [
+            F.count("*").alias("row_count"),
             F.count(measure).alias("value_count"),
             F.min(measure).alias("min_value"),
             F.max(measure).alias("max_value"),
             F.avg(measure).alias("mean_value"),
             population_std(measure).alias("std_value"),
-        )
+        ]
 
-    scopes = F.explode(F.array("station_id", F.lit(None))).alias("station_id")
-    scoped = with_finite_measures(readings).select(scopes, F.lit(True).alias("reading"), *MEASURES)
-    # This row counts for nothing; it makes the network appear even when there are no readings.
-    network = literal_table(readings.sparkSession, [(None,)], "station_id bigint")
-    groups = scoped.unionByName(network, allowMissingColumns=True).groupBy("station_id")
-    return groups.agg(F.array(*map(description, MEASURES)).alias("all")).select("station_id", F.inline("all"))
+    return _per_station_and_network(readings, statistics)
 
 
 def estimate_percentiles(readings: DataFrame) -> DataFrame:
-    values = readings.unpivot("station_id", list(MEASURES), "measure", "value").where(is_finite("value"))
-    groups = values.groupingSets([["station_id", "measure"], ["measure"]], "station_id", "measure")
-    estimates = groups.agg(F.count("*").alias("value_count"), quantiles("value", PERCENTILES).alias("estimates"))
-    return estimates.select("station_id", "measure", "value_count", "estimates.*")
+    """Sketched percentiles per measure, for each station and, with a null station, for the network."""
+
+    def estimates(measure: str) -> list[Column]:
+        return [F.count(measure).alias("value_count"), *quantiles(measure, PERCENTILES)]
+
+    return _per_station_and_network(readings, estimates).where(F.col("value_count") > 0)
 
 
 def correlate_measures(readings: DataFrame) -> DataFrame:
@@ -56,9 +53,8 @@ def correlate_measures(readings: DataFrame) -> DataFrame:
     )
     names = F.get(F.lit([list(pair) for pair in pairs]), "pair_no")
     bounded = F.when(is_finite("correlation"), F.least(F.greatest("correlation", F.lit(-1.0)), F.lit(1.0)))
-    return moments.select(
-        "station_id", names[0].alias("measure_a"), names[1].alias("measure_b"), "pair_rows", bounded.alias("correlation")
-    )
+    named = names[0].alias("measure_a"), names[1].alias("measure_b")
+    return moments.select("station_id", *named, "pair_rows", bounded.alias("correlation"))
 
 
 def measure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +70,11 @@ def approx_measure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the measures of each station, which exposes sensors that disagree or merely track humidity."""
     return correlate_measures(read_input(spark, data_dir, "processed_readings"))
+
+
+def _per_station_and_network(readings: DataFrame, aggregates: Callable[[str], list[Column]]) -> DataFrame:
+    """Aggregate the finite values of all measures side by side, and only then make a row of each."""
+    measures = F.array(*[F.struct(F.lit(name).alias("measure"), *aggregates(name)) for name in MEASURES]).alias("all")
+    values = with_finite_measures(readings)
+    scopes = values.groupBy("station_id").agg(measures).unionByName(values.agg(measures), allowMissingColumns=True)
+    return scopes.select("station_id", F.inline("all"))

@@ -5,7 +5,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.functions.numbers import all_finite, population_std, sum_of
+from hazeline.functions.columns import sum_of
+from hazeline.functions.numbers import all_finite, population_std
 from hazeline.operators.reuse import checkpointed
 from hazeline.plans.ingest.readings import with_finite_measures
 from hazeline.schemas import MEASURES
@@ -38,7 +39,8 @@ def assign_clusters(points: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     # K-means can leave a cluster empty. The point that fits its own cluster worst then founds it.
     for number in set(range(clusters)) - occupied:
         founder = F.col("station_id") == assigned.agg(F.max_by("station_id", "distance")).collect()[0][0]
-        assigned = _with_distances(assigned.withColumn("cluster_no", F.when(founder, number).otherwise(F.col("cluster_no"))))
+        moved = assigned.withColumn("cluster_no", F.when(founder, number).otherwise(F.col("cluster_no")))
+        assigned = checkpointed(_with_distances(moved))
     return assigned
 
 
@@ -54,6 +56,7 @@ def _mean(measure: str) -> Column:
 
 
 def _with_distances(assigned: DataFrame) -> DataFrame:
+    """Measure each point against its cluster's mean. The broadcast has one row per cluster."""
     centre = F.struct(*[_mean(measure).alias(measure) for measure in MEASURES])
     centres = F.broadcast(assigned.groupBy("cluster_no").agg(centre.alias("centre")))
     distance = F.sqrt(sum_of((F.col(measure) - F.col(f"centre.{measure}")) ** 2 for measure in MEASURES))

@@ -7,15 +7,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.functions.features import FEATURES, LOOKBACK
+from hazeline.functions.features import FEATURES, LOOKBACK, feature_columns
 from hazeline.functions.measures import ANOMALOUS, INCOMPLETE, ROUTING_LIMITS
-from hazeline.functions.numbers import all_present
 from hazeline.operators.reuse import checkpointed
 from hazeline.operators.series import Series
 from hazeline.plans.ingest.messages import read_decoded, routed_readings
-from hazeline.plans.training.models import training_set
-from hazeline.plans.training.samples import TEST, split_in_time, with_features
-from hazeline.schemas import MEASURES, READING_KEY
+from hazeline.plans.training.samples import TEST, TRAIN, split_in_time, with_features
+from hazeline.schemas import READING_KEY
 
 # Only the neighbourhood of the limit is informative; clamping also tames error codes and smoke peaks.
 _LOWEST_CLOSENESS, _HIGHEST_CLOSENESS = 0.5, 1.5
@@ -25,8 +23,9 @@ _PENALTY = 1e-3
 def breach_samples(readings: DataFrame) -> DataFrame:
     """The clean and anomalous readings that follow six readings with every measure, labelled and split in time."""
     lagged = with_features(Series.of(readings, ["station_id"], ["measured_at"]))
-    samples = lagged.where((F.col("route") != INCOMPLETE) & all_present(FEATURES)).drop(*MEASURES)
-    return split_in_time(samples).withColumn("anomalous", F.col("route") == ANOMALOUS)
+    samples = split_in_time(lagged.where((F.col("route") != INCOMPLETE) & F.col("features").isNotNull()))
+    label = (F.col("route") == ANOMALOUS).alias("anomalous")
+    return samples.withColumns(feature_columns()).select(*READING_KEY, *FEATURES, label, "split")
 
 
 def breach_probabilities(samples: DataFrame) -> DataFrame:
@@ -34,8 +33,8 @@ def breach_probabilities(samples: DataFrame) -> DataFrame:
     closeness = {f"closeness{lag}": _closeness(lag) for lag in range(1, LOOKBACK + 1)}
     described = samples.withColumns({"label": F.col("anomalous").cast("double"), **closeness})
     samples = checkpointed(described.drop(*FEATURES))
-    train, test = training_set(samples, ["label", *closeness]), samples.where(F.col("split") == TEST)
-    rate = 0.0 if train is None else train.agg(F.avg("label")).collect()[0][0]
+    train, test = (samples.where(F.col("split") == split) for split in (TRAIN, TEST))
+    rate = train.agg(F.avg("label")).first()[0] or 0.0
     if rate in (0.0, 1.0):
         return test.select(*READING_KEY, "anomalous", F.lit(rate).alias("probability"))
     stages = [VectorAssembler(inputCols=list(closeness), outputCol="features"), LogisticRegression(regParam=_PENALTY)]

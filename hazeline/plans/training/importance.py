@@ -1,19 +1,17 @@
 """Which inputs the tree forecasts rely on."""
 
 from collections.abc import Iterator
-from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.features import FEATURES, lagged_measures
-from hazeline.operators.reuse import checkpointed, side_by_side
-from hazeline.plans.training.models import BOOSTED, DEFAULT_TREES, FOREST, TreeSettings, fit_model, training_set
+from hazeline.operators.reuse import checkpointed
+from hazeline.plans.training.models import BOOSTED, DEFAULT_TREES, FOREST, TreeSettings, fit_models
 from hazeline.plans.training.samples import NEXT_STEP, target_names, training_samples
 from hazeline.sources.inputs import literal_table
 
-_ENSEMBLES = (FOREST, BOOSTED)
 _COLUMNS = "algorithm string, target string, feature string, measure string, lag int, importance double"
 
 
@@ -23,13 +21,10 @@ def feature_importances(samples: DataFrame, trees: TreeSettings = DEFAULT_TREES)
     ``place`` ranks a model's features; ``measure_importance`` and ``lag_importance`` add up the shares of all
     features with the same measure or lag.
     """
-    spark, targets = samples.sparkSession, target_names(NEXT_STEP)
-    train = training_set(checkpointed(samples), [*FEATURES, *targets])
-    fits = [partial(fit_model, algorithm, train, targets, trees) for algorithm in _ENSEMBLES]
-    models = [] if train is None else side_by_side(spark, *fits)
-    rows = [row for algorithm, model in zip(_ENSEMBLES, models) for row in _shares(algorithm, model)]
+    models = fit_models([FOREST, BOOSTED], checkpointed(samples), target_names(NEXT_STEP), trees)
+    rows = [row for algorithm, model in models.items() for row in _shares(algorithm, model)]
     one_model = ("algorithm", "target")
-    return literal_table(spark, rows, _COLUMNS).withColumns(
+    return literal_table(samples.sparkSession, rows, _COLUMNS).withColumns(
         {
             "place": F.row_number().over(Window.partitionBy(*one_model).orderBy(F.desc("importance"), "feature")),
             "measure_importance": F.sum("importance").over(Window.partitionBy(*one_model, "measure")),

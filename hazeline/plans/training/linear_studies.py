@@ -1,17 +1,19 @@
 """Many least-squares fits at the price of one: per station, per night and per lookback, each from shared factors."""
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hazeline.functions.errors import pooled_mae, pooled_rmse
-from hazeline.functions.features import FEATURES, LOOKBACK, feature_names, linear_forecast
+from hazeline.functions.features import FEATURES, LOOKBACK, linear_forecast
 from hazeline.functions.times import date_of, instant, utc_now
-from hazeline.operators.least_squares import factorise, rmse, row_count, solve
+from hazeline.operators.least_squares import Factor, factorise
 from hazeline.operators.ranking import first_per_key
 from hazeline.operators.reuse import checkpointed
 from hazeline.plans.training.samples import NEXT_STEP, TEST, TRAIN, target_names, training_samples
-from hazeline.schemas import INPUT_SCHEMAS, POLLUTANTS
+from hazeline.schemas import INPUT_SCHEMAS, MEASURES, POLLUTANTS
 from hazeline.sources.inputs import literal_table
 from hazeline.sources.store import Store, TableSpec
 
@@ -27,18 +29,18 @@ _SCORES = "train_rows bigint, test_rows bigint, train_rmse double, test_rmse dou
 
 def fit_per_station(samples: DataFrame, min_train_samples: int = MIN_TRAIN_SAMPLES) -> DataFrame:
     """Each station's own coefficients and errors. However many samples it has, the solver sees only their factors."""
-    features, targets, splits = FEATURES, _TARGETS, (TRAIN, TEST)
+    schema = StructType.fromDDL(f"station_id bigint, {_SCORES}, {_COEFFICIENTS}")
 
-    def fit(key: tuple, factors: pd.DataFrame) -> pd.DataFrame:
-        parts = [factors[factors["split"] == split] for split in splits]
-        if row_count(parts[0]) < min_train_samples:
-            return pd.DataFrame()
-        coefficients = solve(parts[0], features, targets)
-        errors = [rmse(part, features, targets, coefficients) for part in parts]
-        return pd.DataFrame([(*key, *map(row_count, parts), *errors, *coefficients.T)])
+    def fit(rows: pa.Table) -> pa.Table:
+        train, test = (Factor.of(rows.filter(pc.equal(rows["split"], split))) for split in (TRAIN, TEST))
+        if train.samples < max(min_train_samples, 1):
+            return pa.table({})
+        coefficients = train.solve()
+        scores = train.samples, test.samples, train.rmse(coefficients), test.rmse(coefficients)
+        return pa.table([[value] for value in (rows["station_id"][0], *scores, *coefficients)], schema.names)
 
-    factors = factorise(samples, ["station_id", "split"], [*features, *targets])
-    return factors.groupBy("station_id").applyInPandas(fit, f"station_id bigint, {_SCORES}, {_COEFFICIENTS}")
+    factors = factorise(samples, ["station_id", "split"], FEATURES, _TARGETS)
+    return factors.groupBy("station_id").applyInArrow(fit, schema)
 
 
 def publish_station_models(fitted: DataFrame, store: Store) -> None:
@@ -46,13 +48,11 @@ def publish_station_models(fitted: DataFrame, store: Store) -> None:
     table = store[STATION_MODELS]
     coefficients = F.struct("pm25_coef", "pm10_coef")
     newest = first_per_key(table.read(), ["station_id"], [F.desc("model_version")])
-    compared = fitted.join(newest.select("station_id", "model_version", coefficients.alias("stored")), "station_id", "left")
+    stored = newest.select("station_id", "model_version", coefficients.alias("stored"))
+    changed = fitted.join(stored, "station_id", "left").where(~coefficients.eqNullSafe(F.col("stored")))
     version = F.zeroifnull("model_version") + 1
-    table.append(
-        compared.where(~coefficients.eqNullSafe(F.col("stored"))).withColumns(
-            {"model_id": F.xxhash64("station_id", version), "model_version": version, "promoted_at": instant(utc_now())}
-        )
-    )
+    identity = {"model_id": F.xxhash64("station_id", version), "model_version": version}
+    table.append(changed.withColumns(identity).withColumn("promoted_at", instant(utc_now())))
 
 
 def backtest_nightly(samples: DataFrame, min_train_samples: int = MIN_TRAIN_SAMPLES) -> DataFrame:
@@ -62,15 +62,14 @@ def backtest_nightly(samples: DataFrame, min_train_samples: int = MIN_TRAIN_SAMP
     them. Only those factors and models, a few kilobytes per calendar day, are collected and broadcast.
     """
     dated = samples.withColumn("date", date_of("measured_at"))
-    factors = factorise(dated, ["date"], [*FEATURES, *_TARGETS]).toPandas()
-    pasts = ((day, factors[factors["date"] < day]) for day in factors["date"].unique())
-    fits = [
-        (day, row_count(past), *solve(past, FEATURES, _TARGETS).T.tolist())
-        for day, past in pasts
-        if row_count(past) >= min_train_samples
-    ]
+    factors = factorise(dated, ["date"], FEATURES, _TARGETS).toArrow()
+    pasts = ((day, Factor.of(factors.filter(pc.field("date") < day))) for day in factors["date"].unique().to_pylist())
+    fits = [(day, past.samples, *past.solve().tolist()) for day, past in pasts if past.samples >= min_train_samples]
     models = literal_table(samples.sparkSession, fits, f"date date, train_rows bigint, {_COEFFICIENTS}")
-    errors = {f"{name}_error": linear_forecast(f"{name}_coef", FEATURES) - F.col(f"{name}_next1") for name in POLLUTANTS}
+    errors = {
+        f"{name}_error": linear_forecast(f"{name}_coef", map(F.col, FEATURES)) - F.col(f"{name}_next1")
+        for name in POLLUTANTS
+    }
     scored = dated.join(F.broadcast(models), "date").withColumns(errors)
     return scored.groupBy("date", "train_rows").agg(
         F.count("*").alias("test_rows"),
@@ -82,17 +81,17 @@ def backtest_nightly(samples: DataFrame, min_train_samples: int = MIN_TRAIN_SAMP
 
 def compare_lookbacks(samples: DataFrame) -> DataFrame:
     """The errors of the network-wide model for each lookback. Shorter ones are column subsets of the same factors."""
-    factors = factorise(samples, ["split"], [*FEATURES, *_TARGETS]).toPandas()
-    train, test = (factors[factors["split"] == split] for split in (TRAIN, TEST))
+    factors = factorise(samples, ["split"], FEATURES, _TARGETS).toArrow()
+    train, test = (Factor.of(factors.filter(pc.field("split") == split)) for split in (TRAIN, TEST))
 
-    def errors(lookback: int) -> tuple[float, ...]:
-        features = feature_names(lookback)
-        coefficients = solve(train, features, _TARGETS)
-        return tuple(rmse(part, features, _TARGETS, coefficients) for part in (train, test))
+    def errors(lookback: int) -> tuple[float, float]:
+        fitted, held_out = (part.with_last_features(lookback * len(MEASURES)) for part in (train, test))
+        coefficients = fitted.solve()
+        return fitted.rmse(coefficients), held_out.rmse(coefficients)
 
-    scores = {lookback: errors(lookback) for lookback in range(1, LOOKBACK + 1) if row_count(train)}
+    scores = {lookback: errors(lookback) for lookback in range(1, LOOKBACK + 1) if train.samples}
     best = min(scores, key=lambda lookback: scores[lookback][1], default=None)
-    rows = [(lookback, row_count(train), row_count(test), *score, lookback == best) for lookback, score in scores.items()]
+    rows = [(lookback, train.samples, test.samples, *score, lookback == best) for lookback, score in scores.items()]
     return literal_table(samples.sparkSession, rows, f"lookback int, {_SCORES}, is_best boolean")
 
 

@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.functions.features import FEATURES, linear_formula
-from hazeline.operators.least_squares import factorise, solve
+from hazeline.functions.features import FEATURES
+from hazeline.operators.least_squares import Factor, factorise
 from hazeline.operators.reuse import checkpointed, side_by_side
 from hazeline.plans.training.samples import NEXT_STEP, TEST, TRAIN, target_names, training_samples
 from hazeline.sources.inputs import literal_table
@@ -25,17 +25,24 @@ NETWORK_MODELS = TableSpec(
     "network_models", "algorithm string, model_path string", key=("algorithm",), stamp="saved_at", mutable=True
 )
 
-_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 20_000, 500_000
+_VECTOR = "feature_vector"
+_MOST_ROWS_PER_TASK = 500_000
+_FEWEST_ROWS_PER_BOOSTING_TASK = 40_000
+# Growing only a few trees per pass keeps their split statistics within the processor's cache.
+_FOREST_STATISTICS_MB = 16
 
 
 @dataclass(frozen=True)
 class TreeSettings:
+    """The size of the two ensembles. MLlib tries splits only at the edges of a feature's quantile ``bins``."""
+
     trees: int = 100
     forest_depth: int = 6
+    forest_bins: int = 64
     boosting_rounds: int = 100
     boosting_depth: int = 3
+    boosting_bins: int = 128
     learning_rate: float = 0.1
-    bins: int = 128
     seed: int = 42
 
 
@@ -46,31 +53,40 @@ def prediction_column(target: str) -> str:
     return f"{target}_predicted"
 
 
-def training_set(samples: DataFrame, columns: Sequence[str]) -> DataFrame | None:
-    """The train samples, stored in evenly filled partitions and in a repeatable order; ``None`` if there are none.
+def dealt_evenly(train: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Store some columns of the train samples in evenly filled partitions and in a repeatable order.
 
     Iterative fits make hundreds of passes, each as slow as the fullest partition, and they draw their bootstrap
     weights by position, so a partition must hold the same rows in the same order when it is read again.
     """
-    train = samples.where(F.col("split") == TRAIN)
-    rows = train.count()
-    if not rows:
-        return None
-    useful_tasks = min(math.ceil(rows / _FEWEST_ROWS_PER_TASK), samples.sparkSession.sparkContext.defaultParallelism)
-    tasks = max(useful_tasks, math.ceil(rows / _MOST_ROWS_PER_TASK))
+    tasks = max(train.sparkSession.sparkContext.defaultParallelism, math.ceil(train.count() / _MOST_ROWS_PER_TASK))
     dealt = train.select(F.xxhash64(*train.columns).alias("_place"), *columns).repartition(tasks, "_place")
     return checkpointed(dealt.sortWithinPartitions("_place").drop("_place"))
 
 
-def fit_model(
-    algorithm: str, train: DataFrame, targets: Sequence[str], trees: TreeSettings = DEFAULT_TREES
-) -> PipelineModel:
-    """Fit one independent regressor per target. Tree ensembles for different targets grow at the same time."""
-    if algorithm == LINEAR:
-        return _fit_linear(train, targets)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    fits = [partial(_ensemble(algorithm, target, trees).fit, assembler.transform(train)) for target in targets]
-    return PipelineModel([assembler, *side_by_side(train.sparkSession, *fits)])
+def fit_models(
+    algorithms: Sequence[str], samples: DataFrame, targets: Sequence[str], trees: TreeSettings = DEFAULT_TREES
+) -> dict[str, PipelineModel]:
+    """Fit each algorithm on the train samples, with an independent regressor per target; none without such samples.
+
+    All ensembles grow at the same time, since one alone leaves the cluster idle between its passes.
+    """
+    if unknown := set(algorithms) - set(ALGORITHMS):
+        raise ValueError(f"Unknown algorithms {sorted(unknown)}; choose from {ALGORITHMS}.")
+    spark, train = samples.sparkSession, samples.where(F.col("split") == TRAIN)
+    if train.isEmpty():
+        return {}
+    if set(algorithms) != {LINEAR}:
+        train = dealt_evenly(train, [*FEATURES, *targets])
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol=_VECTOR)
+
+    def fit(algorithm: str) -> PipelineModel:
+        if algorithm == LINEAR:
+            return _fit_linear(train, targets)
+        grow = partial(_fit_forest if algorithm == FOREST else _fit_boosted, assembler.transform(train), trees)
+        return PipelineModel([assembler, *side_by_side(spark, *[partial(grow, target) for target in targets])])
+
+    return dict(zip(algorithms, side_by_side(spark, *[partial(fit, algorithm) for algorithm in algorithms])))
 
 
 def save_model(model: PipelineModel, store: Store, *name: str) -> str:
@@ -93,11 +109,10 @@ def fit_network_model(
 ) -> DataFrame:
     """Fit and save one next-step model for all stations, and return its forecasts for the test samples."""
     samples, targets = checkpointed(samples), target_names(NEXT_STEP)
-    train = training_set(samples, [*FEATURES, *targets])
-    if train is None:
+    model = fit_models([algorithm], samples, targets, trees).get(algorithm)
+    if model is None:
         scored = samples.limit(0).withColumns({prediction_column(target): F.lit(0.0) for target in targets})
     else:
-        model = fit_model(algorithm, train, targets, trees)
         saved = [(algorithm, save_model(model, store, "network", algorithm))]
         store[NETWORK_MODELS].upsert(literal_table(store.spark, saved, NETWORK_MODELS.columns))
         scored = model.transform(samples.where(F.col("split") == TEST))
@@ -126,22 +141,41 @@ def fit_boosted_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _fit_linear(train: DataFrame, targets: Sequence[str]) -> PipelineModel:
     """One pass solves all targets, and unlike MLlib's normal equations it stays exact for dependent features."""
-    factor = factorise(train.withColumn("split", F.lit(TRAIN)), ["split"], [*FEATURES, *targets]).toPandas()
-    formulas = [
-        f"{linear_formula([f'{weight!r}D' for weight in weights], FEATURES)} AS {prediction_column(target)}"
-        for target, weights in zip(targets, solve(factor, FEATURES, targets).T.tolist())
-    ]
+    factor = Factor.of(factorise(train.withColumn("split", F.lit(TRAIN)), ["split"], FEATURES, targets).toArrow())
+
+    def formula(target: str, coefficients: Sequence[float]) -> str:
+        terms = (f"double('{weight!r}') * {feature}" for weight, feature in zip(coefficients, ["1", *FEATURES]))
+        return f"{' + '.join(terms)} AS {prediction_column(target)}"
+
+    formulas = map(formula, targets, factor.solve().tolist())
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {', '.join(formulas)} FROM __THIS__")])
 
 
-def _ensemble(algorithm: str, target: str, trees: TreeSettings) -> Estimator:
-    common = {"labelCol": target, "predictionCol": prediction_column(target), "maxBins": trees.bins, "seed": trees.seed}
-    if algorithm == FOREST:
-        return RandomForestRegressor(
-            numTrees=trees.trees, maxDepth=trees.forest_depth, featureSubsetStrategy="all", **common
-        )
-    if algorithm == BOOSTED:
-        return GBTRegressor(
-            maxIter=trees.boosting_rounds, maxDepth=trees.boosting_depth, stepSize=trees.learning_rate, **common
-        )
-    raise ValueError(f"Unknown algorithm {algorithm!r}; choose from {ALGORITHMS}.")
+def _fit_forest(train: DataFrame, trees: TreeSettings, target: str) -> Model:
+    forest = RandomForestRegressor(
+        featuresCol=_VECTOR,
+        labelCol=target,
+        predictionCol=prediction_column(target),
+        numTrees=trees.trees,
+        maxDepth=trees.forest_depth,
+        maxBins=trees.forest_bins,
+        featureSubsetStrategy="all",
+        maxMemoryInMB=_FOREST_STATISTICS_MB,
+        seed=trees.seed,
+    )
+    return forest.fit(train)
+
+
+def _fit_boosted(train: DataFrame, trees: TreeSettings, target: str) -> Model:
+    """Boosting makes hundreds of light passes, in which starting a small task costs more than running it."""
+    boosting = GBTRegressor(
+        featuresCol=_VECTOR,
+        labelCol=target,
+        predictionCol=prediction_column(target),
+        maxIter=trees.boosting_rounds,
+        maxDepth=trees.boosting_depth,
+        maxBins=trees.boosting_bins,
+        stepSize=trees.learning_rate,
+        seed=trees.seed,
+    )
+    return boosting.fit(train.coalesce(math.ceil(train.count() / _FEWEST_ROWS_PER_BOOSTING_TASK)))

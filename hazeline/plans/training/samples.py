@@ -6,13 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.functions.features import LOOKBACK, feature_columns, feature_names
+from hazeline.functions.columns import all_present
+from hazeline.functions.features import LOOKBACK, feature_array, feature_columns, measure_array
 from hazeline.functions.measures import is_complete
-from hazeline.functions.numbers import all_present
 from hazeline.operators.reuse import checkpointed
 from hazeline.operators.series import Series
 from hazeline.plans.ingest.observations import exported_history, exported_observations, open_exports
-from hazeline.plans.ingest.readings import station_series, with_finite_measures
+from hazeline.plans.ingest.readings import station_series
 from hazeline.plans.monitoring.gates import MIN_TRAINING_ROWS
 from hazeline.schemas import MEASURES
 from hazeline.sources.inputs import read_input
@@ -42,12 +42,13 @@ def target_names(targets: Sequence[Target]) -> list[str]:
 
 
 def with_features(series: Series, lookback: int = LOOKBACK) -> Series:
-    """Add the measures of the preceding rows. Lags count rows, not time."""
+    """Add the array ``features`` of the preceding rows' measures; null if one is missing. Lags count rows, not time."""
     earlier = [f"_earlier{lag}" for lag in range(1, lookback + 1)]
-    return series.neighbours(F.struct(*MEASURES), earlier).with_columns(feature_columns(earlier)).drop(*earlier)
+    return series.neighbours(measure_array(), earlier).with_columns({"features": feature_array(earlier)}).drop(*earlier)
 
 
 def with_targets(series: Series, targets: Sequence[Target]) -> Series:
+    """Add a column per target, taken from the row itself or from those that follow it."""
     own, *later = steps = [f"_step{step}" for step in range(1, max(target.step for target in targets) + 1)]
     series = series.with_columns({own: F.struct(*sorted({target.measure for target in targets}))})
     if later:
@@ -70,21 +71,23 @@ def build_samples(
 
     A station's newest row is held back: it is never a target.
     """
-    horizon = max(target.step for target in targets)
+    horizon, names = max(target.step for target in targets), target_names(targets)
     anchors = with_targets(with_features(series.numbered("_row_no", "_row_count"), lookback), targets)
     in_range = (F.col("_row_count") >= min_rows) & (F.col("_row_no") + horizon <= F.col("_row_count"))
-    whole = anchors.where(in_range & all_present([*feature_names(lookback), *target_names(targets)]))
-    return split_in_time(whole.drop("_row_no", "_row_count", *MEASURES), min_samples)
+    samples = split_in_time(anchors.where(in_range & all_present(["features", *names])), min_samples)
+    identity = [name for name in series.rows.columns if name not in MEASURES]
+    features = feature_columns(lookback=lookback)
+    return samples.withColumns(features).select(*identity, *features, *names, "split")
 
 
 def reading_samples(readings: DataFrame, min_samples: int = 1) -> DataFrame:
     """Next-step samples from the complete stored readings of stations that have enough of them."""
-    series = station_series(with_finite_measures(readings.where(is_complete())))
+    series = station_series(readings.where(is_complete()))
     return build_samples(series, NEXT_STEP, min_rows=MIN_TRAINING_ROWS, min_samples=min_samples)
 
 
 def history_samples(history: DataFrame, targets: Sequence[Target], min_samples: int = 1) -> DataFrame:
-    """Samples from the CSV history. Incomplete rows keep their place in the order and spoil the samples around them."""
+    """Samples from the CSV history. Incomplete rows keep their place and spoil the samples around them."""
     return build_samples(Series.of(history, ["station_id"], ["measured_at"]), targets, min_samples=min_samples)
 
 

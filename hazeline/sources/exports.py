@@ -10,13 +10,14 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.functions.columns import computed_once
 from hazeline.operators.reuse import checkpointed
-from hazeline.operators.skew import lookup_join
+from hazeline.operators.skew import across_cores, lookup_join
 
 # The header names of the three fields that are read.
 HEADER_NAMES = {"time": "datetimeUtc", "parameter": "parameter", "value": "value"}
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _FIELD_AFTER_COMMA = r',((?:"[^"]*+(?:""[^"]*+)*+"?)?[^,]*+)'
 
 
@@ -42,10 +43,7 @@ class Exports:
             F.col("_metadata.file_block_start").alias("block_start"),
             F.col("value").alias("line"),
         )
-        first_blocks = lines.where(F.col("block_start") == 0).withColumn("order", F.monotonically_increasing_id())
-        files = checkpointed(
-            first_blocks.groupBy("station_id", "file").agg(_places(F.min_by("line", "order")).alias("places"))
-        )
+        files = checkpointed(_headed_files(lines.where(F.col("block_start") == 0)))
         placed = lookup_join(lines.drop("block_start"), files.drop("station_id"), ["file"], spread_by="line")
         return cls(files, _data_lines(placed))
 
@@ -56,7 +54,7 @@ class Exports:
         files = history_files.select(
             "station_id", F.col("file_name").alias("file"), _places(header).alias("places"), "content"
         )
-        lines = files.withColumn("line", F.explode(F.split("content", "\n")))
+        lines = across_cores(files).withColumn("line", F.explode(F.split("content", "\n")))
         return cls(files.drop("content"), _data_lines(lines.drop("content")))
 
 
@@ -77,10 +75,19 @@ def _places(header: Column) -> Column:
     return F.when(F.least(*places.values()) >= 0, F.struct(*[place.alias(field) for field, place in places.items()]))
 
 
+def _headed_files(first_blocks: DataFrame) -> DataFrame:
+    """Each file with the places in its first line. One task reads a block, in order, so it can number the lines."""
+    line = F.col("line")
+    numbered = first_blocks.withColumn("line_no", F.monotonically_increasing_id())
+    # Lines that cannot be a header are counted as one, so that only a few per file are sorted.
+    candidate = F.when(line.contains(HEADER_NAMES["time"]), line).alias("line")
+    candidates = numbered.groupBy("station_id", "file", candidate).agg(F.min("line_no").alias("line_no"))
+    return candidates.groupBy("station_id", "file").agg(_places(F.min_by("line", "line_no")).alias("places"))
+
+
 def _data_lines(lines: DataFrame) -> DataFrame:
     cut = lines.where(F.col("places").isNotNull()).withColumn("fields", _fields(F.col("line")))
-    picked = [_unquoted(F.get("fields", F.col("places")[field])).alias(field) for field in HEADER_NAMES]
-    # As a generator's output the fields are cut once, rather than again in every filter on them.
-    named = cut.select("station_id", "file", "line", F.inline(F.array(F.struct(*picked))))
+    picked = F.struct(*[_unquoted(F.get("fields", F.col("places")[field])).alias(field) for field in HEADER_NAMES])
+    named = cut.withColumn("picked", computed_once(picked)).select("station_id", "file", "line", "picked.*")
     is_header = F.col("time").eqNullSafe(HEADER_NAMES["time"])
     return named.where(~is_header & ~F.col("line").isin("", "\r"))

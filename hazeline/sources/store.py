@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazeline.functions.numbers import all_of
+from hazeline.functions.columns import all_of
 from hazeline.functions.times import ISO_FORMAT, date_of, instant, utc_now
 from hazeline.operators.ranking import first_per_key, with_ids_above
 from hazeline.operators.reuse import cached
@@ -102,10 +102,10 @@ class Table:
         with cached(rows):
             self.append(self.absent(rows))
 
-    def insert_absent_with_ids(self, rows: DataFrame) -> None:
+    def insert_absent_with_ids(self, rows: DataFrame, label: str | None = None) -> None:
         """Like :meth:`insert_absent`, giving each new row an ``id`` above all stored ones."""
         with cached(rows):
-            self.append(with_ids_above(self.absent(rows), self.key, self._highest_id()))
+            self.append(with_ids_above(self.absent(rows), self.key, self._highest_id()), label)
 
     def follow(self, source: "Table", update: Callable[[DataFrame, str], None]) -> None:
         """Call ``update(added, label)`` with the rows that ``source`` has gained since this table last followed it.
@@ -211,9 +211,12 @@ class MutableTable(Table):
         return f"{super()._stored_columns()}, withdrawn boolean"
 
     def _current(self, revisions: Sequence[Revision], dates: Collection[date] | None) -> DataFrame:
-        rows = super()._current(revisions, dates)
+        rows = super()._current(revisions[:1], dates)
         if len(revisions) > 1:
-            rows = first_per_key(rows, self.key, [F.desc("revision")])
+            # The first revision holds the bulk of the rows. Only the changes since then need to be ranked.
+            changes = super()._current(revisions[1:], dates)
+            unchanged = rows.join(changes.select(self.key), self.key, "left_anti")
+            rows = unchanged.unionByName(first_per_key(changes, self.key, [F.desc("revision")]))
         return rows.where(~F.col("withdrawn"))
 
     def _conform(self, rows: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.functions.columns import translate
 from hazeline.functions.errors import forecast_errors, is_scorable, pooled_mae, pooled_rmse
-from hazeline.functions.measures import STORED_NAMES, level_columns, severity, translate
+from hazeline.functions.measures import STORED_NAMES, level_columns, severity
 from hazeline.functions.numbers import is_finite
 from hazeline.plans.monitoring.alerts import Levels, read_levels
 from hazeline.plans.summaries.daily import DAILY_METRICS, summarise_days

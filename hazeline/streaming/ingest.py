@@ -21,15 +21,17 @@ TYPED_MESSAGES = TableSpec(
 
 
 def start_ingest(messages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """Append each micro-batch's valid messages once, and quarantine the others."""
+
     def write(batch: DataFrame, label: str) -> None:
-        with cached(batch):
+        with cached(decode(batch)) as decoded:
             side_by_side(
                 store.spark,
-                lambda: store[TYPED_MESSAGES].append(valid_messages(batch), label),
-                lambda: store[QUARANTINE].insert_absent(invalid_messages(batch)),
+                lambda: store[TYPED_MESSAGES].append(valid_messages(decoded), label),
+                lambda: store[QUARANTINE].insert_absent(invalid_messages(decoded)),
             )
 
-    return start_batches(decode(messages), store, "ingest", write, every)
+    return start_batches(messages, store, "ingest", write, every)
 
 
 def start_fetch(polls: DataFrame, location_payloads: Lookup, store: Store, every: str | None = None) -> StreamingQuery:
@@ -47,7 +49,9 @@ def start_routing(messages: DataFrame, store: Store, every: str | None = None) -
     return start_batches(messages, store, "routing", lambda batch, _: route_and_publish(batch, store), every)
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Move new messages into a typed table, or into quarantine if they are invalid, each exactly once."""
     store = Store(spark, out_dir)
     start_ingest(stream_input(spark, data_dir, "raw_messages"), store, every).awaitTermination()
