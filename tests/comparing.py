@@ -1,12 +1,16 @@
 """Comparing a job's result with its SQL statement or with another result."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from hazeline.sql_specs import sql_spec
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with every table of the data folder as a view."""
@@ -27,6 +31,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert not differing, f"{differing} in {got}"
 
 
+def assert_matches_statement(actual: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
+    """Compare with one of the library's ``.sql`` files. Block statistics may round a half either way."""
+    tolerance = 1.001e-4 if statement == "block_metrics" else 1e-9
+    assert_same_rows(actual, run_sql(sql_spec(statement), data_dir), tolerance)
+
+
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 
