@@ -1,5 +1,7 @@
 """Groups of stations with similar conditions, which could share models and limits."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +22,7 @@ def station_points(readings: DataFrame) -> DataFrame:
     """Each station that has all six measures, described by their means in standard deviations from the network's."""
     stations = with_finite_measures(readings).groupBy("station_id")
     means = stations.agg(F.count("*").alias("readings"), *[_mean(measure).alias(measure) for measure in MEASURES])
-    means = checkpointed(means.where(all_finite(MEASURES)))
+    means = _near_one(checkpointed(means.where(all_finite(MEASURES))))
     moments = means.agg(*[F.array(F.avg(measure), population_std(measure)) for measure in MEASURES]).collect()[0]
     return means.withColumns(
         {name: (F.col(name) - mean) / std if std else F.lit(0.0) for name, (mean, std) in zip(MEASURES, moments)}
@@ -55,6 +57,13 @@ def _mean(measure: str) -> Column:
     return F.when(F.min(measure) == F.max(measure), F.min(measure)).otherwise(F.avg(measure))
 
 
+def _near_one(means: DataFrame) -> DataFrame:
+    """Scale each measure by a power of two. That changes no digit, and the squares of huge values stay finite."""
+    largest = means.agg(*[F.max(F.abs(measure)) for measure in MEASURES]).collect()[0]
+    units = (2.0 ** (math.frexp(value or 1.0)[1] - 1) for value in largest)
+    return means.withColumns({measure: F.col(measure) / unit for measure, unit in zip(MEASURES, units)})
+
+
 def _with_distances(assigned: DataFrame) -> DataFrame:
     """Measure each point against its cluster's mean. The broadcast has one row per cluster."""
     centre = F.struct(*[_mean(measure).alias(measure) for measure in MEASURES])
