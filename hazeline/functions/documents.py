@@ -5,9 +5,13 @@ types. Here a document must be exactly one well-formed object, and numbers are d
 and ``"8.4"`` differ.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hazeline.functions.numbers import finite
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt"}
 
 
@@ -30,6 +34,29 @@ def parse_object(text: Column, fields: str) -> Column:
     return F.get(F.get(F.filter(F.array(parsed), is_intact), 0)["items"], 1)
 
 
+def parse_record(text: Column, strings: Sequence[str], numbers: Sequence[str]) -> Column:
+    """Like :func:`parse_object` for plain fields. One of ``numbers`` is null unless it is a finite JSON number.
+
+    Nearly all records have one closing brace, at the end, and numbers that are numbers. Those need neither seals
+    nor variants, which halves the cost of reading them.
+    """
+
+    def fields(number_type: str) -> str:
+        return ", ".join([*(f"{name} string" for name in strings), *(f"{name} {number_type}" for name in numbers)])
+
+    def record(parsed: Column, is_sound: Callable[[Column], Column], number: Callable[[Column], Column]) -> Column:
+        def typed(found: Column) -> Column:
+            values = {name: found[name] for name in strings} | {name: number(found[name]) for name in numbers}
+            return F.when(is_sound(found), F.struct(*[value.alias(name) for name, value in values.items()]))
+
+        return F.get(F.transform(F.array(parsed), typed), 0)
+
+    is_flat = text.startswith("{") & (F.instr(text, "}") == F.length(text))
+    plainly = F.from_json(text, f"{fields('double')}, _corrupt string", _STRICT)
+    regular = F.when(is_flat, record(plainly, lambda found: found["_corrupt"].isNull(), finite))
+    return F.coalesce(regular, record(parse_object(text, fields("variant")), F.isnotnull, json_number))
+
+
 def parse_each(texts: Column, fields: str) -> Column:
     """Read an array's elements one by one, so that a misshapen element does not spoil those beside it."""
     return F.transform(texts, lambda text: F.from_json(text, f"struct<{fields}>", _STRICT))

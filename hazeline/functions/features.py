@@ -1,6 +1,6 @@
 """The lagged measures that forecasts are made from, and the linear formula over them.
 
-Features travel as one array, which keeps rows narrow and generated code small. :func:`feature_columns` names them.
+Through windows a reading's measures travel as one array, so that six lags do the work of thirty-six.
 """
 
 from collections.abc import Iterable, Sequence
@@ -32,9 +32,12 @@ def measure_array() -> Column:
     return F.when(all_finite(MEASURES), F.array(*MEASURES))
 
 
-def feature_array(measure_arrays: Sequence[Column | str]) -> Column:
-    """The features held by consecutive readings, given newest first; null if any of the readings is."""
-    return F.concat(*reversed(measure_arrays))
+def lag_columns(measure_arrays: Sequence[str]) -> dict[str, Column]:
+    """The features under their names, from columns that hold consecutive readings, newest first."""
+    return {
+        f"{measure}_lag{lag}": F.get(measure_arrays[lag - 1], MEASURES.index(measure))
+        for measure, lag in lagged_measures(len(measure_arrays))
+    }
 
 
 def feature_columns(features: str = "features", lookback: int = LOOKBACK) -> dict[str, Column]:

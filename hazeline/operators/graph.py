@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.columns import all_of
 from hazeline.operators.ranking import with_ids_above
 from hazeline.operators.reuse import checkpointed, written
-from hazeline.operators.skew import fanout_join, hot_key_share, hot_keys, lookup_join
+from hazeline.operators.skew import fanout_join, hot_keys, key_sizes, lookup_join
 
 _STEPS_PER_CHECKPOINT = 3
 _SCRAMBLES = 6
@@ -153,10 +153,10 @@ def _links(edges: DataFrame) -> DataFrame:
     """
     names = "vertex", "relay", "to_vertex", "to_relay", "edges_crossed"
     itself = F.lit(0)
-    share = hot_key_share(edges, ["source"])
-    if share is None:
+    sizes = key_sizes(edges, ["source"])
+    if not sizes.skewed:
         return edges.select("source", itself, "target", itself, F.lit(1)).toDF(*names)
-    hubs = hot_keys(edges, ["source"], share)
+    hubs = hot_keys(edges, ["source"], sizes.share)
     relay = F.coalesce(F.pmod(F.xxhash64("target"), "_salts") + 1, itself).cast("int")
     served = edges.join(hubs, "source", "left").select("source", relay, "target", itself, F.lit(1))
     relays = hubs.withColumn("relay", F.explode(F.sequence(F.lit(1), F.col("_salts").cast("int"))))

@@ -1,12 +1,12 @@
 """Ordered calculations per key that stay parallel when one key holds much of the data.
 
 A window partitioned by station sorts all of a station's rows in one task. :class:`Series` cuts oversized keys into
-*slices* at sampled quantiles of the sort order, so slices are even however the rows cluster in time. Each
-calculation runs as a window within the slice and is then corrected with a few values from the key's other slices.
-Results are exact. The windows of a whole chain of calculations share one shuffle, and each correction costs a
-further pass over the oversized keys. When no key is oversized the plan is the plain window.
+slices and runs its windows within those. Lags and leads find their rows in the overlap between slices. A running
+value is corrected with the totals of the key's other slices, which costs a further pass over the oversized keys.
+Results are exact, and a whole chain of calculations shares one shuffle. When no key is oversized the plan is the
+plain window.
 
-Only cuts and corrections are broadcast. They have one row per slice, and ``skew.MAX_SHARES`` bounds the slices.
+Only cuts and corrections are broadcast. They have a few rows per slice, and ``skew.MAX_SHARES`` bounds the slices.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -16,13 +16,10 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hazeline.functions.columns import computed_once
-from hazeline.operators.ranking import top_per_key
+from hazeline.functions.columns import any_of
 from hazeline.operators.reuse import checkpointed
-from hazeline.operators.skew import hot_key_share
-
-_SLICE = "_slice"
-_SAMPLES_PER_SLICE = 50
+from hazeline.operators.skew import key_sizes
+from hazeline.operators.slices import BORROWED, NO_REACH, OVERSIZED, SLICE, SLICE_COLUMNS, Reach, cut_into_slices, neighbour
 
 
 class Fold(NamedTuple):
@@ -38,6 +35,20 @@ MAX = Fold(F.max, F.greatest)
 NEAREST = Fold(lambda value: F.last(value, ignorenulls=True), F.coalesce)
 
 
+class Folded(NamedTuple):
+    """A value folded over a key's rows from the first, or from the last if ``backward``, up to a row's ``offset``."""
+
+    fold: Fold
+    value: Column
+    backward: bool = False
+    offset: int = 0
+
+
+def key_total(value: Column) -> Folded:
+    """The sum of a value over all rows of the key."""
+    return Folded(SUM, value, offset=Window.unboundedFollowing)
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows grouped by ``keys`` and ordered by the ascending, non-null columns ``order``. Start with :meth:`of`."""
@@ -45,71 +56,67 @@ class Series:
     frame: DataFrame
     keys: list[str]
     order: list[str]
-    sliced: bool
+    reach: Reach
+    slices: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: Reach = NO_REACH) -> Self:
         """Count the keys and slice the oversized ones. This reads ``rows``, so store costly input first."""
-        keys, order = list(keys), list(order)
-        share = hot_key_share(rows, keys)
-        if share is None:
-            return cls(rows, keys, order, sliced=False)
-        return cls(_with_slices(rows, keys, order, share), keys, order, sliced=True)
+        sizes = key_sizes(rows, keys)
+        frame, slices = cut_into_slices(rows, keys, order, sizes, reach) if sizes.skewed else (rows, None)
+        return cls(frame, list(keys), list(order), reach, slices)
+
+    @property
+    def sliced(self) -> bool:
+        return self.slices is not None
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop(_SLICE)
+        return self.frame.where(self._is_own()).drop(*SLICE_COLUMNS) if self.sliced else self.frame
 
     def where(self, condition: Column) -> Self:
-        """Keep some rows; later calculations no longer see the others."""
-        return replace(self, frame=self.frame.where(condition))
-
-    def with_columns(self, columns: Mapping[str, Column]) -> Self:
-        return replace(self, frame=self.frame.withColumns(dict(columns)))
+        """Keep some rows. Later calculations no longer see the others, so this uses up the reach."""
+        return replace(self, frame=self.frame.where(self._is_own() & condition), reach=NO_REACH)
 
     def drop(self, *names: str) -> Self:
         return replace(self, frame=self.frame.drop(*names))
 
-    def running(
-        self, fold: Fold, values: Mapping[str, Column], backward: bool = False, inclusive: bool = True
-    ) -> Self:
+    def with_columns(self, columns: Mapping[str, Column | Folded]) -> Self:
+        """Add columns. Those of one call share their window and their correction."""
+        folds = {name: column for name, column in columns.items() if isinstance(column, Folded)}
+        frame = self.frame.withColumns({**columns, **{name: self._within_slice(fold) for name, fold in folds.items()}})
+        if self.sliced and folds:
+            joined = frame.join(F.broadcast(checkpointed(self._corrections(folds))), [*self.keys, SLICE], "left")
+            corrected = {name: _corrected(name, fold) for name, fold in folds.items()}
+            frame = joined.withColumns(corrected).select(frame.columns)
+        return replace(self, frame=frame)
+
+    def shifted(self, value: Column, distance: int) -> Column:
+        """The ``value`` of the row ``distance`` rows on, or back if negative. It must follow from that row alone."""
+        if not -self.reach.before <= distance <= self.reach.after:
+            raise ValueError(f"A distance of {distance} rows is out of this series' reach.")
+        return neighbour(value, distance, self._within(), self.reach.among)
+
+    def running(self, fold: Fold, values: Mapping[str, Column], backward: bool = False, inclusive: bool = True) -> Self:
         """Add, for each value, its fold over the key's rows up to this one, or from the end if ``backward``."""
-        frame = self._within(backward).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        local = self.with_columns({name: fold.aggregate(value).over(frame) for name, value in values.items()})
-        if not self.sliced:
-            return local
-        passed = self._across(backward).rowsBetween(Window.unboundedPreceding, -1)
-        totals = self._per_slice({name: self._slice_total(fold, value, backward) for name, value in values.items()})
-        outside = {name: fold.aggregate(F.col(name)).over(passed) for name in values}
-        return local._corrected(totals, outside, fold.combine)
+        offset = 0 if inclusive else -1
+        return self.with_columns({name: Folded(fold, value, backward, offset) for name, value in values.items()})
 
     def numbered(self, position: str, length: str | None = None, weight: Column | None = None) -> Self:
         """Add each row's ``position`` from 1 and, if named, its key's ``length``. A row may count ``weight`` times."""
         weight = F.lit(1) if weight is None else weight
-        own = {position: F.sum(weight).over(self._within().rowsBetween(Window.unboundedPreceding, 0))}
-        others = {position: F.sum("_rows").over(self._across().rowsBetween(Window.unboundedPreceding, -1))}
-        if length:
-            everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-            own[length] = F.sum(weight).over(self._within().rowsBetween(*everything))
-            others[length] = F.sum("_rows").over(self._across().rowsBetween(*everything)) - F.col("_rows")
-        local = self.with_columns(own)
-        if not self.sliced:
-            return local
-        return local._corrected(self._per_slice({"_rows": F.sum(weight)}), others, SUM.combine)
+        return self.with_columns({position: Folded(SUM, weight)} | ({length: key_total(weight)} if length else {}))
 
     def neighbours(self, value: Column, names: Sequence[str], ahead: bool = False) -> Self:
-        """Add the ``value`` of the preceding rows, or of those ``ahead``: one column per name, nearest row first."""
-        shift, window, distances = F.lead if ahead else F.lag, self._within(), range(1, len(names) + 1)
-        valued = self.with_columns({"_own": value})
-        shifted = {name: shift("_own", distance).over(window) for name, distance in zip(names, distances)}
-        if not self.sliced:
-            return valued.with_columns(shifted).drop("_own")
-        in_slice = sum(shift(_SLICE, distance).over(window).isNotNull().cast("int") for distance in distances)
-        beyond = F.broadcast(checkpointed(valued._values_beyond_slices("_own", len(names), ahead)))
-        joined = valued.frame.withColumns(shifted | {"_found": in_slice}).join(beyond, [*self.keys, _SLICE], "left")
-        # For a neighbour within the slice the index is negative, so a null value stays null.
-        values = [F.coalesce(name, F.get("_beyond", no - F.col("_found"))).alias(name) for no, name in enumerate(names)]
-        return replace(self, frame=joined.select(*self.frame.columns, *values))
+        """Add the ``value`` of the preceding rows, or of those ``ahead``: one column per name, nearest row first.
+
+        Unlike :meth:`shifted` this needs no reach and takes any value, but each name costs a correction.
+        """
+        series = self
+        for name in names:
+            series = series.running(NEAREST, {name: F.struct(value.alias("value"))}, backward=ahead, inclusive=False)
+            series, value = series.with_columns({name: F.col(name)["value"]}), F.col(name)
+        return series
 
     def nearest_at_other_time(self, name: str, value: Column, ahead: bool = False) -> Self:
         """Add the nearest non-null ``value`` at a strictly earlier time, or a strictly later one if ``ahead``.
@@ -129,69 +136,45 @@ class Series:
         starts_run = ~values.eqNullSafe(F.col("_previous"))
         return self.neighbours(values, ["_previous"]).running(SUM, {name: starts_run.cast("int")}).drop("_previous")
 
+    def _is_own(self) -> Column:
+        return ~F.col(BORROWED) if self.sliced else F.lit(True)
+
+    def _counted(self, folded: Folded) -> Column:
+        return F.when(self._is_own(), folded.value)
+
     def _within(self, backward: bool = False) -> WindowSpec:
-        partition = [*self.keys, _SLICE] if self.sliced else self.keys
+        partition = [*self.keys, SLICE] if self.sliced else self.keys
         return Window.partitionBy(*partition).orderBy(*_directed(self.order, backward))
 
-    def _across(self, backward: bool = False) -> WindowSpec:
-        """A window over a frame that has one row per slice."""
-        return Window.partitionBy(*self.keys).orderBy(*_directed([_SLICE], backward))
-
-    def _sliced_rows(self) -> DataFrame:
-        return self.frame.where(F.col(_SLICE).isNotNull())
-
-    def _per_slice(self, aggregates: Mapping[str, Column]) -> DataFrame:
-        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        return self._sliced_rows().groupBy(*self.keys, _SLICE).agg(*named)
-
-    def _slice_total(self, fold: Fold, value: Column, backward: bool) -> Column:
-        if fold is not NEAREST:
-            return fold.aggregate(value)
-        return (F.min_by if backward else F.max_by)(value, F.when(value.isNotNull(), F.struct(*self.order)))
-
-    def _corrected(
-        self, totals: DataFrame, outside: Mapping[str, Column], combine: Callable[[Column, Column], Column]
-    ) -> Self:
-        """Combine columns computed within slices with what ``outside`` makes of the other slices' ``totals``."""
-        far = {name: f"_outside_{name}" for name in outside}
-        corrections = totals.select(*self.keys, _SLICE, *[value.alias(far[name]) for name, value in outside.items()])
-        joined = self.frame.join(F.broadcast(checkpointed(corrections)), [*self.keys, _SLICE], "left")
-        combined = joined.withColumns({name: combine(F.col(name), F.col(far[name])) for name in outside})
-        return replace(self, frame=combined.select(self.frame.columns))
-
-    def _values_beyond_slices(self, column: str, count: int, ahead: bool) -> DataFrame:
-        """Per slice, a column of the ``count`` rows before or after it, nearest first, across short slices too."""
-        outermost_first = _directed(self.order, not ahead)
-        edges = top_per_key(self._sliced_rows(), [*self.keys, _SLICE], outermost_first, count, "_distance")
-        edge = F.sort_array(F.collect_list(F.struct("_distance", column)))[column]
-        nearby = F.flatten(F.collect_list("_edge").over(self._across(not ahead).rowsBetween(1, count)))
-        per_slice = edges.groupBy(*self.keys, _SLICE).agg(edge.alias("_edge"))
-        return per_slice.select(*self.keys, _SLICE, F.slice(nearby, 1, count).alias("_beyond"))
+    def _within_slice(self, folded: Folded) -> Column:
+        frame = self._within(folded.backward).rowsBetween(Window.unboundedPreceding, folded.offset)
+        return folded.fold.aggregate(self._counted(folded)).over(frame)
 
+    def _slice_total(self, folded: Folded) -> Column:
+        value = self._counted(folded)
+        if folded.fold is not NEAREST:
+            return folded.fold.aggregate(value)
+        return (F.min_by if folded.backward else F.max_by)(value, F.when(value.isNotNull(), F.struct(*self.order)))
 
-def _directed(order: Sequence[str], backward: bool) -> list[Column]:
-    return [F.desc(name) if backward else F.asc(name) for name in order]
+    def _corrections(self, folds: Mapping[str, Folded]) -> DataFrame:
+        """Per slice, each fold over the slices that come before it, or over all slices for a key's total."""
+
+        def outside(name: str, folded: Folded) -> Column:
+            across = Window.partitionBy(*self.keys).orderBy(*_directed([SLICE], folded.backward))
+            frame = across.rowsBetween(Window.unboundedPreceding, folded.offset if folded.offset > 0 else -1)
+            return folded.fold.aggregate(F.col(name)).over(frame).alias(f"_outside_{name}")
 
+        valued = self.frame.where(F.col(OVERSIZED) & any_of(folded.value.isNotNull() for folded in folds.values()))
+        # A slice without any value still needs its correction.
+        slices = valued.unionByName(self.slices, allowMissingColumns=True).groupBy(*self.keys, SLICE)
+        totals = slices.agg(*[self._slice_total(folded).alias(name) for name, folded in folds.items()])
+        return totals.select(*self.keys, SLICE, *[outside(name, folded) for name, folded in folds.items()])
 
-def _with_slices(rows: DataFrame, keys: list[str], order: list[str], share: int) -> DataFrame:
-    """Add each row's slice of about ``share`` rows; null for keys that stay whole.
-
-    The sample only places the cuts and never affects a result. It has a fixed number of rows per share, and the cuts
-    are checkpointed so that a recomputed task puts every row in the same slice again.
-    """
-    step = min(_SAMPLES_PER_SLICE, share)
-    place = F.struct(*order)
-    sample = rows.select(*keys, place.alias("_cut")).sample(fraction=step / share, seed=0)
-    numbered = sample.withColumn("_number", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
-    chosen = numbered.where(F.col("_number") % step == 0)
-    cuts = checkpointed(chosen.groupBy(*keys).agg(F.sort_array(F.collect_list("_cut")).alias("_cuts")))
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).collect()[0][0] or 0
-
-    # A binary search for the number of cuts at or before the row, unrolled so that it stays in generated code.
-    passed = F.col("_passed")
-    start = {"_place": place, "_passed": F.when(F.col("_cuts").isNotNull(), 0)}
-    searched = rows.join(F.broadcast(cuts), keys, "left").withColumns(start)
-    for stride in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
-        reaches = F.get("_cuts", passed + (stride - 1)) <= F.col("_place")
-        searched = searched.withColumn("_passed", F.when(reaches, passed + stride).otherwise(passed))
-    return searched.select(*rows.columns, computed_once(passed).alias(_SLICE))
+
+def _corrected(name: str, folded: Folded) -> Column:
+    inside, outside = F.col(name), F.col(f"_outside_{name}")
+    return F.coalesce(outside, inside) if folded.offset > 0 else folded.fold.combine(inside, outside)
+
+
+def _directed(order: Sequence[str], backward: bool) -> list[Column]:
+    return [F.desc(name) if backward else F.asc(name) for name in order]

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,17 @@ _SHARES_PER_PARTITION = 4
 _MOST_TASKS_PER_SPLIT = 8
 
 
+class KeySizes(NamedTuple):
+    """The rows of the ``largest`` key, and the ``share`` of one key's rows that a task should take."""
+
+    largest: int
+    share: int
+
+    @property
+    def skewed(self) -> bool:
+        return self.largest > self.share
+
+
 def across_cores(scanned: DataFrame) -> DataFrame:
     """Deal freshly read rows to more tasks if cores would otherwise idle. Large inputs are left as they are.
 
@@ -38,13 +50,9 @@ def share_of(spark: SparkSession, total_rows: int) -> int:
     return max(int(spark.conf.get(SPLIT_ROWS_SETTING, str(DEFAULT_SPLIT_ROWS))), math.ceil(total_rows / shares))
 
 
-def hot_key_share(rows: DataFrame, keys: Sequence[str]) -> int | None:
-    """The size of a share of ``rows`` if some key is larger than that, else ``None``."""
+def key_sizes(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
     total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).collect()[0]
-    if not total:
-        return None
-    share = share_of(rows.sparkSession, total)
-    return share if largest > share else None
+    return KeySizes(largest or 0, share_of(rows.sparkSession, total or 0))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], share: int) -> DataFrame:
@@ -64,10 +72,10 @@ def lookup_join(
     keys = list(keys)
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    share = hot_key_share(rows, keys)
-    if share is None:
+    sizes = key_sizes(rows, keys)
+    if not sizes.skewed:
         return rows.join(lookup, keys, how)
-    hot = hot_keys(rows, keys, share)
+    hot = hot_keys(rows, keys, sizes.share)
     salted = rows.join(hot, keys, "left").withColumn("_salt", _one_salt(spread_by)).drop("_salts")
     copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(_all_salts())).drop("_salts")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

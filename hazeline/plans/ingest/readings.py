@@ -13,6 +13,7 @@ from hazeline.operators.ranking import first_copies
 from hazeline.operators.reuse import checkpointed, side_by_side
 from hazeline.operators.series import Series
 from hazeline.operators.skew import lookup_join
+from hazeline.operators.slices import NO_REACH, Reach
 from hazeline.plans.ingest.messages import read_decoded, routed_readings
 from hazeline.plans.ingest.routing import ROUTE_LOGS
 from hazeline.schemas import INPUT_SCHEMAS, MEASURES, MEASURE_COLUMNS, READING_KEY
@@ -40,9 +41,9 @@ READING_DAYS = TableSpec(
 _TABLES = {CLEAN: READINGS, ANOMALOUS: ANOMALIES}
 
 
-def station_series(readings: DataFrame) -> Series:
+def station_series(readings: DataFrame, reach: Reach = NO_REACH) -> Series:
     """Each station's readings in time order; the id orders repeats of a time."""
-    return Series.of(readings, ["station_id"], ["measured_at", "id"])
+    return Series.of(readings, ["station_id"], ["measured_at", "id"], reach)
 
 
 def with_finite_measures(readings: DataFrame) -> DataFrame:
@@ -98,7 +99,9 @@ def readings_since(starts: DataFrame, store: Store) -> DataFrame:
 
 def without_repeats(readings: DataFrame) -> DataFrame:
     """The first stored copy of each reading, numbered in time order, with how many copies there were."""
-    numbered = station_series(with_finite_measures(readings)).runs("reading_no", ["measured_at"]).rows
+    series, time = station_series(with_finite_measures(readings), Reach(before=1)), F.col("measured_at")
+    marked = series.with_columns({"is_first": ~time.eqNullSafe(series.shifted(time, -1))})
+    numbered = marked.numbered("reading_no", weight=F.col("is_first").cast("int")).rows.drop("is_first")
     copies = F.count("*")
     conflicting = any_of(
         (F.count(measure) > 0) & ((F.count(measure) < copies) | (F.min(measure) != F.max(measure)))

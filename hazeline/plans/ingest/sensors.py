@@ -8,8 +8,9 @@ from hazeline.functions.documents import json_integer, parse_each, parse_object
 from hazeline.functions.measures import FEED_NAMES
 from hazeline.operators.ranking import first_per_key
 from hazeline.operators.reuse import checkpointed
-from hazeline.operators.series import Series
+from hazeline.operators.series import SUM, Folded, Series
 from hazeline.operators.skew import across_cores
+from hazeline.operators.slices import Reach
 from hazeline.sources.inputs import read_input
 
 SENSOR_FIELDS = "id variant, parameter struct<name string>"
@@ -45,8 +46,9 @@ def current_sensors(location_payloads: DataFrame) -> DataFrame:
 def sensor_periods(location_payloads: DataFrame) -> DataFrame:
     """One row per run of a station's consecutive lists that hold a sensor under the same name."""
     lists = first_per_key(sensor_lists(location_payloads), ["station_id", "fetched_at"], [F.desc("fetch_id")])
-    in_turn = Series.of(checkpointed(lists), ["station_id"], ["fetched_at"]).numbered("list_no")
-    listed = in_turn.neighbours(F.col("fetched_at"), ["next_at"], ahead=True).rows.select(
+    in_turn = Series.of(checkpointed(lists), ["station_id"], ["fetched_at"], Reach(after=1))
+    links = {"list_no": Folded(SUM, F.lit(1)), "next_at": in_turn.shifted(F.col("fetched_at"), 1)}
+    listed = in_turn.with_columns(links).rows.select(
         "station_id", "fetched_at", "list_no", "next_at", F.explode("sensors").alias("sensor_id", "parameter_name")
     )
     periods = (

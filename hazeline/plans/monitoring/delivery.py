@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.numbers import is_finite
 from hazeline.functions.times import day_start, seconds, slot_of_day
 from hazeline.operators.series import MAX, Series
+from hazeline.operators.slices import Reach
 from hazeline.plans.summaries.daily import DAY_KEY, dated, missed_nightly_run
 from hazeline.sources.inputs import read_input
 
@@ -20,8 +21,9 @@ _SKETCH_BITS = 14
 
 def daily_coverage(readings: DataFrame) -> DataFrame:
     times = dated(readings.select("id", "station_id", "measured_at"))
-    linked = Series.of(times, DAY_KEY, ["measured_at", "id"]).neighbours(F.col("measured_at"), ["previous_at"]).rows
     time, previous, midnight = F.col("measured_at"), F.col("previous_at"), day_start("date")
+    series = Series.of(times, DAY_KEY, ["measured_at", "id"], Reach(before=1))
+    linked = series.with_columns({"previous_at": series.shifted(time, -1)}).rows
     slots = F.count_if(~slot_of_day(time, BEAT).eqNullSafe(slot_of_day(previous, BEAT)))
     longest_gap = F.greatest(F.max(time - F.coalesce(previous, midnight)), midnight + DAY - F.max(time))
     return linked.groupBy(*DAY_KEY).agg(

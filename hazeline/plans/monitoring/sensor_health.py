@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from hazeline.functions.measures import is_complete
 from hazeline.functions.numbers import population_std
 from hazeline.operators.reuse import checkpointed
+from hazeline.operators.series import MAX
 from hazeline.operators.skew import lookup_join
+from hazeline.operators.slices import Reach
 from hazeline.plans.ingest.readings import station_series, with_finite_measures
 from hazeline.plans.monitoring.gates import is_new_reading, last_trainings
 from hazeline.schemas import MEASURES, PARTICLE_MASSES
@@ -17,19 +19,23 @@ MIN_FROZEN_ROWS = 6
 
 def frozen_runs(readings: DataFrame, min_rows: int = MIN_FROZEN_ROWS) -> DataFrame:
     """Runs of complete readings with the very same particle masses. A repeated time counts once."""
+    time, masses, starts_run = F.col("measured_at"), F.struct(*PARTICLE_MASSES), F.col("starts_run")
+    series = station_series(readings.where(is_complete()), Reach(before=1))
     runs = (
-        station_series(readings.where(is_complete()))
-        .neighbours(F.col("measured_at"), ["previous_at"])
-        .where(~F.col("previous_at").eqNullSafe(F.col("measured_at")))
-        .runs("run", PARTICLE_MASSES)
+        series.with_columns({"previous_at": series.shifted(time, -1)})
+        .where(~F.col("previous_at").eqNullSafe(time))
+        .neighbours(masses, ["previous_masses"])
+        .with_columns({"starts_run": ~masses.eqNullSafe(F.col("previous_masses"))})
+        .running(MAX, {"started_at": F.when(starts_run, time)})
     )
-    summary = runs.rows.groupBy("station_id", "run").agg(
-        F.min("measured_at").alias("started_at"),
-        F.max("measured_at").alias("ended_at"),
-        F.count("*").alias("readings"),
+    # Nearly every reading is a run of its own. The rows that continue a run tell all about the longer ones.
+    telling = runs.rows.where(~starts_run) if min_rows > 1 else runs.rows
+    summary = telling.groupBy("station_id", "started_at").agg(
+        F.max(time).alias("ended_at"),
+        (F.count_if(~starts_run) + 1).alias("readings"),
         *[F.min(mass).alias(mass) for mass in PARTICLE_MASSES],
     )
-    return summary.where(F.col("readings") >= min_rows).drop("run")
+    return summary.where(F.col("readings") >= min_rows)
 
 
 def drift_since_training(readings: DataFrame, training_log: DataFrame) -> DataFrame:

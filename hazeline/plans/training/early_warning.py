@@ -7,12 +7,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.functions.features import FEATURES, LOOKBACK, feature_columns
+from hazeline.functions.features import FEATURES, LOOKBACK
 from hazeline.functions.measures import ANOMALOUS, INCOMPLETE, ROUTING_LIMITS
 from hazeline.operators.reuse import checkpointed
 from hazeline.operators.series import Series
+from hazeline.operators.slices import Reach
 from hazeline.plans.ingest.messages import read_decoded, routed_readings
-from hazeline.plans.training.samples import TEST, TRAIN, split_in_time, with_features
+from hazeline.plans.training.samples import TEST, TRAIN, lagged_samples
 from hazeline.schemas import READING_KEY
 
 # Only the neighbourhood of the limit is informative; clamping also tames error codes and smoke peaks.
@@ -22,10 +23,9 @@ _PENALTY = 1e-3
 
 def breach_samples(readings: DataFrame) -> DataFrame:
     """The clean and anomalous readings that follow six readings with every measure, labelled and split in time."""
-    lagged = with_features(Series.of(readings, ["station_id"], ["measured_at"]))
-    samples = split_in_time(lagged.where((F.col("route") != INCOMPLETE) & F.col("features").isNotNull()))
-    label = (F.col("route") == ANOMALOUS).alias("anomalous")
-    return samples.withColumns(feature_columns()).select(*READING_KEY, *FEATURES, label, "split")
+    series = Series.of(readings, ["station_id"], ["measured_at"], Reach(before=LOOKBACK))
+    samples = lagged_samples(series, F.col("route") != INCOMPLETE, {"anomalous": F.col("route") == ANOMALOUS})
+    return samples.select(*READING_KEY, *FEATURES, "anomalous", "split")
 
 
 def breach_probabilities(samples: DataFrame) -> DataFrame:

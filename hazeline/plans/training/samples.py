@@ -1,18 +1,19 @@
 """Supervised samples: a station's preceding readings as features, its next values as targets."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.functions.columns import all_present
-from hazeline.functions.features import LOOKBACK, feature_array, feature_columns, measure_array
+from hazeline.functions.columns import all_of
+from hazeline.functions.features import LOOKBACK, lag_columns, measure_array
 from hazeline.functions.measures import is_complete
+from hazeline.functions.numbers import all_finite
 from hazeline.operators.reuse import checkpointed
-from hazeline.operators.series import Series
+from hazeline.operators.series import SUM, Folded, Series, key_total
+from hazeline.operators.slices import Reach
 from hazeline.plans.ingest.observations import exported_history, exported_observations, open_exports
-from hazeline.plans.ingest.readings import station_series
 from hazeline.plans.monitoring.gates import MIN_TRAINING_ROWS
 from hazeline.schemas import MEASURES
 from hazeline.sources.inputs import read_input
@@ -41,54 +42,58 @@ def target_names(targets: Sequence[Target]) -> list[str]:
     return [target.name for target in targets]
 
 
-def with_features(series: Series, lookback: int = LOOKBACK) -> Series:
-    """Add the array ``features`` of the preceding rows' measures; null if one is missing. Lags count rows, not time."""
-    earlier = [f"_earlier{lag}" for lag in range(1, lookback + 1)]
-    return series.neighbours(measure_array(), earlier).with_columns({"features": feature_array(earlier)}).drop(*earlier)
-
-
-def with_targets(series: Series, targets: Sequence[Target]) -> Series:
-    """Add a column per target, taken from the row itself or from those that follow it."""
-    own, *later = steps = [f"_step{step}" for step in range(1, max(target.step for target in targets) + 1)]
-    series = series.with_columns({own: F.struct(*sorted({target.measure for target in targets}))})
-    if later:
-        series = series.neighbours(F.col(own), later, ahead=True)
-    values = {target.name: F.col(steps[target.step - 1])[target.measure] for target in targets}
-    return series.with_columns(values).drop(*steps)
-
+def lagged_samples(
+    series: Series, is_anchor: Column, labels: Mapping[str, Column], min_rows: int = 0, min_samples: int = 1
+) -> DataFrame:
+    """The anchor rows whose predecessors within the series' reach have every measure, with those as features.
 
-def split_in_time(samples: Series, min_samples: int = 1) -> DataFrame:
-    """Label the last fifth of each station's samples, rounded up, as ``test`` and the rest as ``train``."""
-    numbered = samples.numbered("_sample", "_samples").where(F.col("_samples") >= min_samples).rows
-    is_test = (F.col("_samples") - F.col("_sample")) * SAMPLES_PER_TEST_SAMPLE < F.col("_samples")
-    return numbered.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN)).drop("_sample", "_samples")
+    Lags count rows, not time. The last fifth of a station's samples, rounded up, has the ``split`` ``test`` and the
+    rest ``train``. Stations with fewer than ``min_rows`` rows or ``min_samples`` samples are left out.
+    """
+    lags = range(1, series.reach.before + 1)
+    has_features = all_of(series.shifted(all_finite(MEASURES), -lag) for lag in lags)
+    usable, number, samples = F.col("_usable"), F.col("_sample"), F.col("_samples")
+    counts = {"_sample": Folded(SUM, usable), "_samples": key_total(usable), "_rows": key_total(F.lit(1))}
+    earlier = {f"_earlier{lag}": series.shifted(measure_array(), -lag) for lag in lags}
+    # The features come with the second window, so that neither has to buffer wide rows.
+    marked = series.with_columns({"_usable": F.when(is_anchor & has_features, 1)})
+    lagged = marked.with_columns({**counts, **earlier, **labels})
+    kept = lagged.rows.where(usable.isNotNull() & (samples >= min_samples) & (F.col("_rows") >= min_rows))
+    split = F.when((samples - number) * SAMPLES_PER_TEST_SAMPLE < samples, TEST).otherwise(TRAIN)
+    identity = [name for name in series.rows.columns if name not in MEASURES]
+    features = [feature.alias(name) for name, feature in lag_columns(list(earlier)).items()]
+    return kept.select(*identity, *features, *labels, split.alias("split"))
 
 
 def build_samples(
-    series: Series, targets: Sequence[Target], lookback: int = LOOKBACK, min_rows: int = 0, min_samples: int = 1
+    readings: DataFrame,
+    order: Sequence[str],
+    targets: Sequence[Target],
+    lookback: int = LOOKBACK,
+    min_rows: int = 0,
+    min_samples: int = 1,
 ) -> DataFrame:
     """The samples without nulls of stations that have ``min_rows`` rows and ``min_samples`` such samples.
 
     A station's newest row is held back: it is never a target.
     """
-    horizon, names = max(target.step for target in targets), target_names(targets)
-    anchors = with_targets(with_features(series.numbered("_row_no", "_row_count"), lookback), targets)
-    in_range = (F.col("_row_count") >= min_rows) & (F.col("_row_no") + horizon <= F.col("_row_count"))
-    samples = split_in_time(anchors.where(in_range & all_present(["features", *names])), min_samples)
-    identity = [name for name in series.rows.columns if name not in MEASURES]
-    features = feature_columns(lookback=lookback)
-    return samples.withColumns(features).select(*identity, *features, *names, "split")
+    horizon = max(target.step for target in targets)
+    series = Series.of(readings, ["station_id"], order, Reach(before=lookback, after=horizon))
+    labels = {target.name: series.shifted(F.col(target.measure), target.step - 1) for target in targets}
+    is_followed = series.shifted(F.col("station_id"), horizon).isNotNull()
+    is_anchor = is_followed & all_of(label.isNotNull() for label in labels.values())
+    return lagged_samples(series, is_anchor, labels, min_rows, min_samples)
 
 
 def reading_samples(readings: DataFrame, min_samples: int = 1) -> DataFrame:
     """Next-step samples from the complete stored readings of stations that have enough of them."""
-    series = station_series(readings.where(is_complete()))
-    return build_samples(series, NEXT_STEP, min_rows=MIN_TRAINING_ROWS, min_samples=min_samples)
+    complete, order = readings.where(is_complete()), ["measured_at", "id"]
+    return build_samples(complete, order, NEXT_STEP, min_rows=MIN_TRAINING_ROWS, min_samples=min_samples)
 
 
 def history_samples(history: DataFrame, targets: Sequence[Target], min_samples: int = 1) -> DataFrame:
     """Samples from the CSV history. Incomplete rows keep their place and spoil the samples around them."""
-    return build_samples(Series.of(history, ["station_id"], ["measured_at"]), targets, min_samples=min_samples)
+    return build_samples(history, ["measured_at"], targets, min_samples=min_samples)
 
 
 def training_samples(spark: SparkSession, data_dir: str) -> DataFrame:

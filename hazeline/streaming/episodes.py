@@ -15,6 +15,7 @@ from hazeline.functions.times import seconds
 from hazeline.operators.reuse import checkpointed
 from hazeline.operators.series import Series
 from hazeline.operators.skew import lookup_join
+from hazeline.operators.slices import Reach
 from hazeline.operators.spans import merge_spans, short_spans
 from hazeline.plans.ingest.messages import decode, routed_readings
 from hazeline.schemas import READING_KEY
@@ -64,8 +65,9 @@ def start_silence_watch(messages: DataFrame, store: Store, gap: timedelta, every
         new = checkpointed(short_spans(batch, ["station_id"], "appended_at", gap, {}))
         touched = _within_reach(spans, new, F.col("resumed_at"))
         merged = merge_spans(new.unionByName(touched.drop("resumed_at")), ["station_id"], gap, {})
-        in_turn = Series.of(merged, ["station_id"], ["started_at"])
-        spans.replace(touched, in_turn.neighbours(F.col("started_at"), ["resumed_at"], ahead=True).rows, label)
+        in_turn = Series.of(merged, ["station_id"], ["started_at"], Reach(after=1))
+        linked = in_turn.with_columns({"resumed_at": in_turn.shifted(F.col("started_at"), 1)})
+        spans.replace(touched, linked.rows, label)
 
     return start_batches(messages.select("station_id", "appended_at"), store, "silent_stations", absorb, every)
 

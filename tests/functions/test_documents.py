@@ -6,7 +6,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from hazeline.functions.documents import json_integer, json_number, parse_object
+from hazeline.functions.documents import json_integer, json_number, parse_object, parse_record
 from tests.rows import evaluate
 
 HANDWRITTEN = [
@@ -33,6 +33,10 @@ HANDWRITTEN = [
     '{"A": 1}',
     '{"\\u0061": 3}',
     '{"a": true}',
+    '{"a": ""}',
+    '{"a": "NaN"}',
+    '{"a": 1, "a": null}',
+    '{"a": 1, "b": "}',
     '{"a": 1e400}',
     '{"a": -1e400}',
     '{"a": 1.5E-3}',
@@ -41,10 +45,12 @@ HANDWRITTEN = [
     '{"b": "tab\there"}',
     '\ufeff{"a": 1}',
 ]
+NESTED = '{"b": {"c": [1, "x\\"y", null]}, "a": -8.25e1, "d": true}'
+FLAT = '{"b": [1, "x\\"y", null], "a": -8.25e1, "d": true}'
 
 
-def damaged_documents(count: int) -> list[str]:
-    dice, sound = Random(1), '{"b": {"c": [1, "x\\"y", null]}, "a": -8.25e1, "d": true}'
+def damaged_documents(sound: str, count: int) -> list[str]:
+    dice = Random(1)
 
     def damaged() -> str:
         cut = dice.randrange(len(sound))
@@ -72,7 +78,17 @@ def test_agrees_with_python_on_damaged_documents(spark):
         document = parse_object(text, "a variant")
         return F.struct(document.isNotNull(), json_number(document["a"]))
 
-    texts = HANDWRITTEN + damaged_documents(1500)
+    texts = HANDWRITTEN + damaged_documents(NESTED, 1500)
+    results = evaluate(spark, read, "string", texts)
+    assert dict(zip(texts, map(tuple, results))) == {text: read_with_python(text) for text in texts}
+
+
+def test_the_shortcut_for_flat_records_is_just_as_strict(spark):
+    def read(text):
+        record = parse_record(text, ["b"], ["a"])
+        return F.struct(record.isNotNull(), record["a"])
+
+    texts = HANDWRITTEN + damaged_documents(FLAT, 1500) + damaged_documents(NESTED, 500)
     results = evaluate(spark, read, "string", texts)
     assert dict(zip(texts, map(tuple, results))) == {text: read_with_python(text) for text in texts}
 

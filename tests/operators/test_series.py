@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.asof import asof_join
 from hazeline.operators.series import MAX, MIN, NEAREST, SUM, Series
+from hazeline.operators.slices import Reach
 from hazeline.sources.inputs import literal_table
 from tests.rows import listed
 from tests.settings import changed_settings
@@ -73,6 +74,38 @@ def test_neighbours_keep_null_values_and_reach_across_short_slices(series, direc
     assert by_id(series.neighbours(F.col("value"), names, ahead=direction > 0), *names) == expected(neighbours)
 
 
+@pytest.mark.parametrize("spacing", [1, 3, 70])
+def test_overlapping_slices_give_the_true_neighbours_and_count_each_row_once(spark, either_size, spacing):
+    def around(rows, place):
+        sides = rows[:place], rows[place + 1 :]
+        before, after = ([row[3] for row in side if row[2] % spacing == 0] for side in sides)
+        return *(before[::-1] + [None] * 25)[:25], *(after + [None] * 2)[:2], place + 1, len(rows)
+
+    among = F.col("id") % spacing == 0 if spacing > 1 else None
+    series = Series.of(literal_table(spark, random_rows(), COLUMNS), ["key"], ["time", "id"], Reach(25, 2, among))
+    shifts = {f"shift{no}": series.shifted(F.col("value"), by) for no, by in enumerate([*range(-1, -26, -1), 1, 2])}
+    linked = series.numbered("position", "length").with_columns(shifts)
+    assert by_id(linked, *shifts, "position", "length") == expected(around)
+
+
+def test_a_shift_beyond_the_reach_is_refused_whatever_the_size_of_the_data(spark):
+    series = Series.of(literal_table(spark, random_rows(), COLUMNS), ["key"], ["time", "id"], Reach(before=1))
+    for limited, distance in ((series, -2), (series, 1), (series.where(F.col("value") > 0), -1)):
+        with pytest.raises(ValueError, match="reach"):
+            limited.shifted(F.col("value"), distance)
+
+
+def test_neighbours_are_found_even_if_the_sample_misses_them(spark, as_if_huge):
+    rows, rare = spark.range(60_000).select(F.lit(0).alias("key"), "id"), F.col("id") % 9_000 == 0
+    series = Series.of(rows, ["key"], ["id"], Reach(2, 1, among=rare))
+    distances = {"second_last": -2, "last": -1, "next": 1}
+    linked = series.with_columns({name: series.shifted(F.col("id"), by) for name, by in distances.items()}).rows
+    assert linked.count() == 60_000
+    around = [None, *range(0, 60_000, 9_000), None]
+    found = listed(linked.where(~rare).select(*distances).distinct(), *distances)
+    assert found == list(zip(around, around[1:], around[2:]))
+
+
 def test_nearest_value_at_another_time(series):
     def nearest(rows, place):
         earlier = values([row for row in rows if row[1] < rows[place][1]])
@@ -104,7 +137,8 @@ def test_a_hot_key_is_spread_over_the_tasks_even_if_its_rows_share_one_time(spar
 def test_thousands_of_slices_keep_the_plan_small(spark, as_if_huge):
     rows = spark.range(30_000).select((F.col("id") % 2).alias("key"), "id")
     with changed_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
-        linked = Series.of(rows, ["key"], ["id"]).neighbours(F.col("id"), ["previous"]).rows
+        series = Series.of(rows, ["key"], ["id"], Reach(before=1))
+        linked = series.with_columns({"previous": series.shifted(F.col("id"), -1)}).rows
         assert linked.where(F.col("previous") == F.col("id") - 2).count() == 29_998
 
 

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from hazeline.operators.skew import across_cores, fanout_join, hot_key_share, lookup_join
+from hazeline.operators.skew import across_cores, fanout_join, key_sizes, lookup_join
 from tests.comparing import assert_same_rows, physical_plan
 from tests.settings import changed_settings
 
@@ -31,9 +31,10 @@ def test_fanout_join_equals_the_plain_join_whichever_side_is_hot(spark, rows, ei
 
 
 def test_only_a_key_above_its_share_is_hot(rows, as_if_huge):
-    assert hot_key_share(rows, ["key"]) < 400
-    assert hot_key_share(rows, ["id"]) is None
-    assert hot_key_share(rows.limit(0), ["key"]) is None
+    assert key_sizes(rows, ["key"]).skewed
+    assert key_sizes(rows, ["key"]).share < 400
+    assert not key_sizes(rows, ["id"]).skewed
+    assert not key_sizes(rows.limit(0), ["key"]).skewed
 
 
 def test_only_inputs_with_few_splits_are_dealt_across_the_cores(spark):
