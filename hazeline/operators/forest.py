@@ -1,0 +1,64 @@
+"""One random forest for several targets, at the price of one.
+
+MLlib grows trees for a single label. Here that label is a blend of the targets, and one further pass gives every leaf
+the mean of each target over its rows. A forecast is the average of a row's leaves, as in any forest.
+"""
+
+import json
+from collections.abc import Mapping
+
+from pyspark.ml import Transformer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Param, Params
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hazeline.functions.columns import sum_of
+
+_BLEND, _LEAVES = "_blend", "_leaves"
+
+
+class LeafMeans(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """A pipeline stage that turns the leaves which a row reaches into one forecast per target."""
+
+    means = Param(Params._dummy(), "means", "per output column, the mean of each leaf of each tree")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        def forecast(means: list[list[float]]) -> Column:
+            trees = F.from_json(F.lit(json.dumps(means)), "array<array<double>>")
+            reached = F.zip_with(trees, _leaves(), lambda tree, leaf: F.get(tree, leaf))
+            average = F.aggregate(reached, F.lit(0.0), lambda total, mean: total + mean / len(means))
+            return _within(average, F.lit(min(map(min, means))), F.lit(max(map(max, means))))
+
+        forecasts = {name: forecast(means) for name, means in self.getOrDefault(self.means).items()}
+        return dataset.withColumns(forecasts).drop(_LEAVES)
+
+
+def fit_shared_forest(forest: RandomForestRegressor, train: DataFrame, outputs: Mapping[str, str]) -> list[Transformer]:
+    """The pipeline stages that forecast each target of ``outputs`` in the column that it maps to.
+
+    The blend is on a near-logarithmic scale, so that no target's unit or outliers decide the splits for the others.
+    """
+    blended = train.withColumn(_BLEND, sum_of(F.asinh(target) for target in outputs))
+    grown = forest.copy().setParams(labelCol=_BLEND, leafCol=_LEAVES, predictionCol="").fit(blended)
+    reached = grown.transform(train).select(F.posexplode(_leaves()).alias("tree", "leaf"), *outputs)
+    aggregates = [_within(F.avg(target), F.min(target), F.max(target)).alias(target) for target in outputs]
+    means = {name: [[] for _ in range(grown.getNumTrees)] for name in outputs.values()}
+    # One row per leaf, so this is as large as the model, whatever the number of samples.
+    for leaf in sorted(reached.groupBy("tree", "leaf").agg(*aggregates).collect()):
+        for target, name in outputs.items():
+            means[name][leaf.tree].append(leaf[target])
+    stage = LeafMeans()
+    stage.set(stage.means, means)
+    return [grown, stage]
+
+
+def _leaves() -> Column:
+    return vector_to_array(F.col(_LEAVES)).cast("array<int>")
+
+
+def _within(mean: Column, lowest: Column, highest: Column) -> Column:
+    """Keep rounding and overflow from carrying a mean past the values it was taken of."""
+    return F.least(F.greatest(mean, lowest), highest)

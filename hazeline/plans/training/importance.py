@@ -1,6 +1,6 @@
 """Which inputs the tree forecasts rely on."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,23 +8,32 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.features import FEATURES, lagged_measures
 from hazeline.operators.reuse import checkpointed
-from hazeline.plans.training.models import BOOSTED, DEFAULT_TREES, FOREST, TreeSettings, fit_models
+from hazeline.plans.training.models import (
+    BOOSTED,
+    DEFAULT_TREES,
+    FOREST,
+    TreeSettings,
+    fit_models,
+    saved_network_models,
+)
 from hazeline.plans.training.samples import NEXT_STEP, target_names, training_samples
 from hazeline.sources.inputs import literal_table
+from hazeline.sources.store import Store
+
+ENSEMBLES = (FOREST, BOOSTED)
 
 _COLUMNS = "algorithm string, target string, feature string, measure string, lag int, importance double"
 
 
-def feature_importances(samples: DataFrame, trees: TreeSettings = DEFAULT_TREES) -> DataFrame:
+def explain_ensembles(spark: SparkSession, models: Mapping[str, PipelineModel]) -> DataFrame:
     """Per ensemble, target and feature, its share of the error that the trees' splits removed.
 
     ``place`` ranks a model's features; ``measure_importance`` and ``lag_importance`` add up the shares of all
     features with the same measure or lag.
     """
-    models = fit_models([FOREST, BOOSTED], checkpointed(samples), target_names(NEXT_STEP), trees)
     rows = [row for algorithm, model in models.items() for row in _shares(algorithm, model)]
     one_model = ("algorithm", "target")
-    return literal_table(samples.sparkSession, rows, _COLUMNS).withColumns(
+    return literal_table(spark, rows, _COLUMNS).withColumns(
         {
             "place": F.row_number().over(Window.partitionBy(*one_model).orderBy(F.desc("importance"), "feature")),
             "measure_importance": F.sum("importance").over(Window.partitionBy(*one_model, "measure")),
@@ -33,12 +42,26 @@ def feature_importances(samples: DataFrame, trees: TreeSettings = DEFAULT_TREES)
     )
 
 
-def forecast_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the forest and the boosted trees on the whole network and rank the measures and lags they use."""
+def feature_importances(samples: DataFrame, trees: TreeSettings = DEFAULT_TREES) -> DataFrame:
+    """Fit both ensembles on next-step samples and explain them."""
+    models = fit_models(ENSEMBLES, checkpointed(samples), target_names(NEXT_STEP), trees)
+    return explain_ensembles(samples.sparkSession, models)
+
+
+def forecast_feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rank the measures and lags that the network-wide forest and boosted trees use.
+
+    The models saved in ``out_dir`` are explained if both are there. Otherwise they are fitted for the purpose.
+    """
+    saved = saved_network_models(Store(spark, out_dir))
+    if saved.keys() >= set(ENSEMBLES):
+        return explain_ensembles(spark, {algorithm: PipelineModel.load(saved[algorithm]) for algorithm in ENSEMBLES})
     return feature_importances(training_samples(spark, data_dir))
 
 
 def _shares(algorithm: str, model: PipelineModel) -> Iterator[tuple]:
-    for target, ensemble in zip(NEXT_STEP, model.stages[1:], strict=True):
+    for place, target in enumerate(NEXT_STEP, 1):
+        # The targets share the forest's splits, but each has boosted trees of its own.
+        ensemble = model.stages[1 if algorithm == FOREST else place]
         for feature, (measure, lag), share in zip(FEATURES, lagged_measures(), ensemble.featureImportances.toArray()):
             yield algorithm, target.measure, feature, measure, lag, float(share)

@@ -6,13 +6,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Model, PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.features import FEATURES
+from hazeline.operators.forest import fit_shared_forest
 from hazeline.operators.least_squares import Factor, factorise
 from hazeline.operators.reuse import checkpointed, side_by_side
 from hazeline.plans.training.samples import NEXT_STEP, TEST, TRAIN, target_names, training_samples
@@ -67,7 +68,7 @@ def dealt_evenly(train: DataFrame, columns: Sequence[str]) -> DataFrame:
 def fit_models(
     algorithms: Sequence[str], samples: DataFrame, targets: Sequence[str], trees: TreeSettings = DEFAULT_TREES
 ) -> dict[str, PipelineModel]:
-    """Fit each algorithm on the train samples, with an independent regressor per target; none without such samples.
+    """Fit each algorithm on the train samples; without such samples there are no models.
 
     All ensembles grow at the same time, since one alone leaves the cluster idle between its passes.
     """
@@ -83,8 +84,8 @@ def fit_models(
     def fit(algorithm: str) -> PipelineModel:
         if algorithm == LINEAR:
             return _fit_linear(train, targets)
-        grow = partial(_fit_forest if algorithm == FOREST else _fit_boosted, assembler.transform(train), trees)
-        return PipelineModel([assembler, *side_by_side(spark, *[partial(grow, target) for target in targets])])
+        grow = _fit_forest if algorithm == FOREST else _fit_boosted
+        return PipelineModel([assembler, *grow(assembler.transform(train), targets, trees)])
 
     return dict(zip(algorithms, side_by_side(spark, *[partial(fit, algorithm) for algorithm in algorithms])))
 
@@ -96,12 +97,15 @@ def save_model(model: PipelineModel, store: Store, *name: str) -> str:
     return path
 
 
+def saved_network_models(store: Store) -> dict[str, str]:
+    """By algorithm, the path of the model that its latest network-wide fit saved in this store."""
+    return dict(store[NETWORK_MODELS].read().collect())
+
+
 def load_network_model(store: Store, algorithm: str) -> PipelineModel:
-    """The model that the latest network-wide fit of ``algorithm`` saved in this store."""
-    saved = store[NETWORK_MODELS].read().where(F.col("algorithm") == algorithm).first()
-    if saved is None:
-        raise LookupError(f"No {algorithm} model has been saved under {store.folder}.")
-    return PipelineModel.load(saved.model_path)
+    if path := saved_network_models(store).get(algorithm):
+        return PipelineModel.load(path)
+    raise LookupError(f"No {algorithm} model has been saved under {store.folder}.")
 
 
 def fit_network_model(
@@ -151,11 +155,9 @@ def _fit_linear(train: DataFrame, targets: Sequence[str]) -> PipelineModel:
     return PipelineModel([SQLTransformer(statement=f"SELECT *, {', '.join(formulas)} FROM __THIS__")])
 
 
-def _fit_forest(train: DataFrame, trees: TreeSettings, target: str) -> Model:
+def _fit_forest(train: DataFrame, targets: Sequence[str], trees: TreeSettings) -> list[Transformer]:
     forest = RandomForestRegressor(
         featuresCol=_VECTOR,
-        labelCol=target,
-        predictionCol=prediction_column(target),
         numTrees=trees.trees,
         maxDepth=trees.forest_depth,
         maxBins=trees.forest_bins,
@@ -163,12 +165,17 @@ def _fit_forest(train: DataFrame, trees: TreeSettings, target: str) -> Model:
         maxMemoryInMB=_FOREST_STATISTICS_MB,
         seed=trees.seed,
     )
-    return forest.fit(train)
+    return fit_shared_forest(forest, train, {target: prediction_column(target) for target in targets})
+
+
+def _fit_boosted(train: DataFrame, targets: Sequence[str], trees: TreeSettings) -> list[Transformer]:
+    """One ensemble per target. Its hundreds of passes are light: starting a small task costs more than running it."""
+    train = train.coalesce(math.ceil(train.count() / _FEWEST_ROWS_PER_BOOSTING_TASK))
+    return side_by_side(train.sparkSession, *[partial(_boosting(target, trees).fit, train) for target in targets])
 
 
-def _fit_boosted(train: DataFrame, trees: TreeSettings, target: str) -> Model:
-    """Boosting makes hundreds of light passes, in which starting a small task costs more than running it."""
-    boosting = GBTRegressor(
+def _boosting(target: str, trees: TreeSettings) -> GBTRegressor:
+    return GBTRegressor(
         featuresCol=_VECTOR,
         labelCol=target,
         predictionCol=prediction_column(target),
@@ -178,4 +185,3 @@ def _fit_boosted(train: DataFrame, trees: TreeSettings, target: str) -> Model:
         stepSize=trees.learning_rate,
         seed=trees.seed,
     )
-    return boosting.fit(train.coalesce(math.ceil(train.count() / _FEWEST_ROWS_PER_BOOSTING_TASK)))

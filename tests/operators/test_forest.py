@@ -1,0 +1,41 @@
+"""The shared forest against the means of its leaves worked out by hand, and on targets that have nothing in common."""
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
+
+from hazeline.operators.forest import fit_shared_forest
+
+OUTPUTS = {"small": "small_predicted", "spiky": "spiky_predicted", "constant": "constant_predicted"}
+
+
+@pytest.fixture(scope="module")
+def train(spark):
+    rows = pd.DataFrame(np.random.default_rng(0).uniform(1, 9, size=(800, 3)), columns=["a", "b", "noise"])
+    rows = rows.assign(small=rows.a, spiky=1000 * rows.b, constant=0.1)
+    rows.loc[0, "spiky"] = 1e12
+    return VectorAssembler(inputCols=["a", "b", "noise"], outputCol="features").transform(spark.createDataFrame(rows))
+
+
+@pytest.fixture(scope="module")
+def stages(train):
+    forest = RandomForestRegressor(numTrees=7, maxDepth=6, featureSubsetStrategy="all", seed=1)
+    return fit_shared_forest(forest, train, OUTPUTS)
+
+
+def test_a_forecast_is_the_average_of_the_means_of_its_leaves(train, stages):
+    scored = PipelineModel(stages).transform(train).drop("features").toPandas()
+    leaves = np.array([vector for (vector,) in stages[0].transform(train).select(stages[0].getLeafCol()).collect()])
+    for target, output in OUTPUTS.items():
+        per_tree = [scored[target].groupby(tree).transform("mean") for tree in leaves.T]
+        assert list(scored[output]) == pytest.approx(np.mean(per_tree, axis=0))
+        assert scored[output].between(scored[target].min(), scored[target].max()).all()
+
+
+def test_the_unit_and_outliers_of_one_target_do_not_spoil_another(train, stages):
+    scored = PipelineModel(stages).transform(train).drop("features").toPandas()
+    error_of_mean = (scored.small - scored.small.mean()).abs().mean()
+    assert (scored.small - scored.small_predicted).abs().mean() < 0.25 * error_of_mean

@@ -9,7 +9,7 @@ from hazeline.functions.features import FEATURES, feature_names
 from hazeline.plans.serving.forecasts import resolve_production
 from hazeline.plans.training.clusters import cluster_stations
 from hazeline.plans.training.early_warning import breach_early_warning
-from hazeline.plans.training.importance import feature_importances
+from hazeline.plans.training.importance import ENSEMBLES, feature_importances, forecast_feature_importance
 from hazeline.plans.training.linear_studies import (
     STATION_MODELS,
     fit_station_models,
@@ -23,6 +23,7 @@ from hazeline.plans.training.models import (
     fit_forest_forecast,
     fit_linear_forecast,
     fit_models,
+    fit_network_model,
     load_network_model,
     prediction_column,
 )
@@ -116,7 +117,8 @@ def test_ensembles_beat_the_mean_and_forecast_the_same_when_loaded(spark, medium
 
     loaded = load_network_model(store, algorithm)
     again = loaded.transform(training_samples(spark, medium_dir).where("split = 'test'")).orderBy("id")
-    assert [ensemble.getNumTrees for ensemble in loaded.stages[1:]] == [100, 100]
+    sizes = [stage.getNumTrees for stage in loaded.stages if hasattr(stage, "getNumTrees")]
+    assert sizes == {"forest": [100], "boosted": [100, 100]}[algorithm]
     assert again.select(*map(prediction_column, TARGETS)).toPandas().to_numpy() == pytest.approx(forecasts)
 
 
@@ -142,6 +144,13 @@ def test_importance_finds_the_only_feature_that_matters(spark, data_dir):
     assert list(shares.groupby(["algorithm", "target"]).importance.sum()) == pytest.approx([1] * 4)
 
 
+def test_saved_ensembles_are_explained_without_another_fit(spark, odd_dir, data_dir, out_dir, store):
+    samples = training_samples(spark, odd_dir)
+    for algorithm in ENSEMBLES:
+        fit_network_model(algorithm, samples, store, FEW_TREES)
+    assert_same_rows(forecast_feature_importance(spark, data_dir, out_dir), feature_importances(samples, FEW_TREES))
+
+
 def test_the_early_warning_ranks_breaches_above_clean_readings(spark, medium_dir):
     scored = breach_early_warning(spark, medium_dir).toPandas()
     breaches, clean = (scored.probability[scored.anomalous == label].to_numpy() for label in (True, False))
