@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and run inside the JVM."""
+"""Column expressions. All are built from Spark's own functions and run inside the JVM.
+
+Long formulas take column names and are written as SQL. Built operator by operator they would cost thousands of round
+trips to the JVM, which a stream pays again for every micro-batch.
+"""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazeline.functions.numbers import is_finite
+from hazeline.functions.numbers import finite_sql
 
 Band = tuple[float, float]
 
@@ -24,41 +24,40 @@ RATIO_CEILING = 500.0
 UNKNOWN_CATEGORY = "Unknown"
 
 
-def sub_index(concentration: Column, bands: Sequence[Band], index_bands: Sequence[Band] = INDEX_BANDS) -> Column:
+def sub_index(concentration: str, bands: Sequence[Band], index_bands: Sequence[Band] = INDEX_BANDS) -> Column:
     """Interpolate within the closed band that holds the concentration and round half to even.
 
     The bands leave gaps (12.05 µg/m³ of pm25 lies in none); a value in a gap or off the scale has no sub-index.
     """
-    lines = [
-        F.when(concentration.between(low, high), (concentration - low) * ((top - bottom) / (high - low)) + bottom)
+    lines = (
+        f"""WHEN {concentration} >= {low}D AND {concentration} <= {high}D
+        THEN ({top} - {bottom}) / ({high}D - {low}D) * ({concentration} - {low}D) + {bottom}"""
         for (low, high), (bottom, top) in zip(bands, index_bands, strict=True)
-    ]
-    return F.rint(F.coalesce(*lines)).cast("int")
+    )
+    return F.expr(f"int(rint(CASE {' '.join(lines)} END))")
 
 
-def sub_indices(pm25: Column, pm10: Column) -> tuple[Column, Column]:
+def sub_indices(pm25: str, pm10: str) -> tuple[Column, Column]:
     return sub_index(pm25, CONCENTRATION_BANDS["pm25"]), sub_index(pm10, CONCENTRATION_BANDS["pm10"])
 
 
-def banded_index(pm25: Column, pm10: Column) -> Column:
+def banded_index(pm25: str, pm10: str) -> Column:
     """The larger of the two sub-indices; null only if neither exists."""
     return F.greatest(*sub_indices(pm25, pm10))
 
 
-def is_unbanded(concentration: Column, index: Column) -> Column:
+def is_unbanded(concentration: str, index: str) -> Column:
     """Whether a concentration was measured but got no sub-index, so that the index may understate it."""
-    return is_finite(concentration).eqNullSafe(True) & index.isNull()
+    return F.expr(f"({finite_sql(concentration)}) IS TRUE AND {index} IS NULL")
 
 
-def ratio_index(pm25: Column, pm10: Column) -> Column:
+def ratio_index(pm25: str, pm10: str) -> Column:
     """The larger concentration as a percentage of its base, truncated and capped; it needs both and has no floor."""
-    percent = F.greatest(pm25 / RATIO_BASES["pm25"] * 100, pm10 / RATIO_BASES["pm10"] * 100)
-    return F.when(is_finite(pm25) & is_finite(pm10), F.least(percent, F.lit(RATIO_CEILING)).try_cast("int"))
+    percent = f"greatest({pm25} / {RATIO_BASES['pm25']}D * 100, {pm10} / {RATIO_BASES['pm10']}D * 100)"
+    return F.expr(f"if({finite_sql(pm25, pm10)}, try_cast(least({percent}, {RATIO_CEILING}D) AS int), NULL)")
 
 
-def category(index: Column, missing: str | None = None) -> Column:
+def category(index: str, missing: str | None = None) -> Column:
     """The label of an index on either scale; a null index is labelled ``missing``."""
-    label = F.when(index.isNull(), F.lit(missing).cast("string"))
-    for name, (_, top) in zip(CATEGORIES[:-1], INDEX_BANDS):
-        label = label.when(index <= top, name)
-    return label.otherwise(CATEGORIES[-1])
+    lower = " ".join(f"WHEN {index} <= {top} THEN '{name}'" for name, (_, top) in zip(CATEGORIES[:-1], INDEX_BANDS))
+    return F.coalesce(F.expr(f"CASE {lower} WHEN {index} IS NOT NULL THEN '{CATEGORIES[-1]}' END"), F.lit(missing))

@@ -5,13 +5,12 @@ types. Here a document must be exactly one well-formed object, and numbers are d
 and ``"8.4"`` differ.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazeline.functions.numbers import finite
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt"}
 
 
@@ -53,7 +52,7 @@ def parse_record(text: Column, strings: Sequence[str], numbers: Sequence[str]) -
 
     is_flat = text.startswith("{") & (F.instr(text, "}") == F.length(text))
     plainly = F.from_json(text, f"{fields('double')}, _corrupt string", _STRICT)
-    regular = F.when(is_flat, record(plainly, lambda found: found["_corrupt"].isNull(), finite))
+    regular = F.when(is_flat, record(plainly, lambda found: found["_corrupt"].isNull(), in_range))
     return F.coalesce(regular, record(parse_object(text, fields("variant")), F.isnotnull, json_number))
 
 
@@ -62,6 +61,11 @@ def parse_each(texts: Column, fields: str) -> Column:
     return F.transform(texts, lambda text: F.from_json(text, f"struct<{fields}>", _STRICT))
 
 
+def in_range(number: Column) -> Column:
+    """A number that was read as a double; null if it was too large for one."""
+    return F.when(F.abs(number) < math.inf, number)
+
+
 def json_number(leaf: Column) -> Column:
     """A finite JSON number as a double; null for anything else. Strings and infinities are rendered in quotes."""
     return F.to_json(leaf).try_cast("double")

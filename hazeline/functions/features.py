@@ -8,8 +8,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazeline.functions.columns import sum_of
-from hazeline.functions.numbers import all_finite, is_finite
+from hazeline.functions.numbers import finite_sql
 from hazeline.schemas import MEASURES
 
 LOOKBACK = 6
@@ -29,24 +28,22 @@ FEATURES = feature_names()
 
 def measure_array() -> Column:
     """A reading's measures as an array; null unless all of them are finite."""
-    return F.when(all_finite(MEASURES), F.array(*MEASURES))
+    return F.expr(f"if({finite_sql(*MEASURES)}, array({', '.join(MEASURES)}), NULL)")
 
 
-def lag_columns(measure_arrays: Sequence[str]) -> dict[str, Column]:
-    """The features under their names, from columns that hold consecutive readings, newest first."""
-    return {
-        f"{measure}_lag{lag}": F.get(measure_arrays[lag - 1], MEASURES.index(measure))
-        for measure, lag in lagged_measures(len(measure_arrays))
-    }
+def lag_columns(measure_arrays: Sequence[str]) -> list[str]:
+    """For ``selectExpr``: the named features in columns that hold consecutive readings, given newest first."""
+    elements = (f"get({name}, {place})" for name in reversed(measure_arrays) for place in range(len(MEASURES)))
+    return [f"{element} AS {name}" for element, name in zip(elements, feature_names(len(measure_arrays)))]
 
 
-def feature_columns(features: str = "features", lookback: int = LOOKBACK) -> dict[str, Column]:
-    """The elements of a feature array under their names, for ``withColumns``."""
-    return {name: F.get(features, place) for place, name in enumerate(feature_names(lookback))}
+def feature_columns(features: str) -> list[str]:
+    """For ``selectExpr``: the named features in one array that holds them all."""
+    return [f"get({features}, {place}) AS {name}" for place, name in enumerate(FEATURES)]
 
 
-def linear_forecast(coefficients: str, features: Iterable[Column]) -> Column:
-    """The first number of an array column plus the features weighted by its other numbers."""
-    terms = (F.get(coefficients, place) * feature for place, feature in enumerate(features, 1))
+def linear_formula(coefficients: str, features: Iterable[str] = FEATURES) -> str:
+    """As SQL: the first number of an array column plus the features weighted by its other numbers."""
+    terms = " + ".join(f"get({coefficients}, {place}) * {feature}" for place, feature in enumerate([1, *features]))
     # The lambda keeps this long sum out of the stage's one generated method, which would get too large for the JIT.
-    return F.when(F.exists(coefficients, is_finite), sum_of([F.get(coefficients, 0), *terms]))
+    return f"if(exists({coefficients}, weight -> weight IS NOT NULL), {terms}, NULL)"

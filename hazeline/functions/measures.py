@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazeline.functions.columns import any_of, translate
-from hazeline.functions.numbers import all_finite, finite
+from hazeline.functions.columns import translate
+from hazeline.functions.numbers import all_finite, finite_sql
 from hazeline.schemas import MEASURES, PARTICLE_MASSES
 
 # The feed's parameter names and the reading columns they fill.
@@ -57,12 +57,13 @@ def is_complete() -> Column:
 
 def breaches(limits: Mapping[str, float] = ROUTING_LIMITS) -> dict[str, Column]:
     """Per measure, whether the reading reaches its limit. A missing value reaches nothing."""
-    return {measure: (finite(measure) >= limit).eqNullSafe(True) for measure, limit in limits.items()}
+    return {measure: F.expr(_breach_sql(measure, limit)) for measure, limit in limits.items()}
 
 
 def route(limits: Mapping[str, float] = ROUTING_LIMITS) -> Column:
     """A reading's route: one breach makes it anomalous, and only a reading with every measure can be clean."""
-    return F.when(any_of(breaches(limits).values()), ANOMALOUS).when(all_finite(limits), CLEAN).otherwise(INCOMPLETE)
+    any_breach = " OR ".join(_breach_sql(measure, limit) for measure, limit in limits.items())
+    return F.expr(f"if({any_breach}, '{ANOMALOUS}', if({finite_sql(*limits)}, '{CLEAN}', '{INCOMPLETE}'))")
 
 
 def level_columns(measure: Column, levels: Mapping[str, AlertLevels]) -> tuple[Column, Column]:
@@ -75,3 +76,7 @@ def level_columns(measure: Column, levels: Mapping[str, AlertLevels]) -> tuple[C
 
 def severity(value: Column, warning: Column, danger: Column) -> Column:
     return F.when(value >= danger, "danger").when(value >= warning, "warning").otherwise("ok")
+
+
+def _breach_sql(measure: str, limit: float) -> str:
+    return f"({measure} >= {limit}D AND {finite_sql(measure)}) IS TRUE"

@@ -1,30 +1,31 @@
 """Finite-value guards, and means and percentages whose rounding does not depend on the order of rows."""
 
-import math
 from collections.abc import Iterable, Mapping
-from decimal import Decimal
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from hazeline.functions.columns import all_of, as_column
-
 MEAN_PLACES = 4
 
 # Doubles from this size on no longer resolve four decimal places, so they are summed as doubles.
-_DECIMAL_LIMIT = 1e11
-_DECIMAL_TYPE = "decimal(28, 17)"
+_DECIMAL_LIMIT = "1e11"
+_TALLY_PARTS = ("count", "wholes", "millionths", "long_decimals", "outsized")
 _QUANTILE_ACCURACY = 1000
 
 
-def is_finite(value: Column | str) -> Column:
-    """False for NaN and the infinities, null for null. Spark orders NaN above infinity."""
-    return F.abs(value) < math.inf
+def finite_sql(*names: str) -> str:
+    """The SQL condition that all the columns are finite. Spark orders NaN above infinity."""
+    return " AND ".join(f"abs({name}) < double('inf')" for name in names)
+
 
+def is_finite(name: str) -> Column:
+    """False for NaN and the infinities, null for null."""
+    return F.expr(finite_sql(name))
 
-def finite(value: Column | str) -> Column:
+
+def finite(name: str) -> Column:
     """The value, with NaN and the infinities turned into null."""
-    return F.when(is_finite(value), as_column(value))
+    return F.expr(f"if({finite_sql(name)}, {name}, NULL)")
 
 
 def finite_columns(names: Iterable[str]) -> dict[str, Column]:
@@ -33,7 +34,7 @@ def finite_columns(names: Iterable[str]) -> dict[str, Column]:
 
 
 def all_finite(names: Iterable[str]) -> Column:
-    return all_of(is_finite(name) for name in names)
+    return F.expr(finite_sql(*names))
 
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:
@@ -57,27 +58,39 @@ def quantiles(value: Column | str, fractions: Mapping[str, float]) -> list[Colum
     return [estimates[place].alias(name) for place, name in enumerate(fractions)]
 
 
-def tally(value: Column | str) -> Column:
-    """Aggregate: the count and the decimal sum of the finite values, for :func:`tally_mean`."""
-    value = finite(value)
-    fits = F.abs(value) < _DECIMAL_LIMIT
-    return F.struct(
-        F.count(value).alias("values"),
-        F.sum(F.when(fits, value).cast(_DECIMAL_TYPE)).alias("total"),
-        F.sum(F.when(~fits, value)).alias("outsized"),
+def tally(name: str) -> Column:
+    """Aggregate: the count and the exact decimal sum of a column's finite values, for :func:`tally_mean`.
+
+    Sensors report few digits. Such values are summed as two integers, which is much faster than Spark's decimals
+    and holds trillions of rows.
+    """
+    is_short = f"(abs({name}) < 1e6 AND rint({name} * 1e6) / 1e6 = {name})"
+    fits = f"abs({name}) < {_DECIMAL_LIMIT}"
+    return F.expr(
+        f"""struct(
+            count_if({finite_sql(name)}) AS count,
+            sum(if({is_short}, bigint({name}), 0)) AS wholes,
+            sum(if({is_short}, bigint(rint({name} * 1e6)) % 1000000, 0)) AS millionths,
+            sum(if({fits} AND NOT {is_short}, cast({name} AS decimal(28, 17)), NULL)) AS long_decimals,
+            sum(if({finite_sql(name)} AND NOT {fits}, {name}, NULL)) AS outsized
+        )"""
     )
 
 
-def tally_over(tallies: Column, window: WindowSpec) -> Column:
-    """Add up the tallies in a window frame."""
-    return F.struct(*[F.sum(tallies[part]).over(window).alias(part) for part in ("values", "total", "outsized")])
+def tally_over(name: str, window: WindowSpec) -> Column:
+    """Add up a column's tallies in a window frame."""
+    return F.struct(*[F.sum(f"{name}.{part}").over(window).alias(part) for part in _TALLY_PARTS])
 
 
-def tally_mean(tallied: Column) -> Column:
-    """The exact mean of a tally, rounded half away from zero to four places; null without values."""
-    values, total, outsized = tallied["values"], tallied["total"], tallied["outsized"]
-    half_unit = Decimal(5).scaleb(-MEAN_PLACES - 1)
-    half_units = quotient(total, values * F.lit(half_unit))
-    exact = (half_units - quotient(half_units, 2)) / 10**MEAN_PLACES
-    approximate = F.round((F.zeroifnull(total.cast("double")) + outsized) / values, MEAN_PLACES)
-    return F.when(outsized.isNull(), exact).otherwise(approximate)
+def tally_mean(name: str) -> Column:
+    """The exact mean of a column's tally, rounded half away from zero to four places; null without values."""
+    count, wholes, millionths, long_decimals, outsized = (f"{name}.{part}" for part in _TALLY_PARTS)
+    total = f"({wholes} + {millionths} * 0.000001 + cast(coalesce({long_decimals}, 0) AS decimal(37, 17)))"
+    half_units = f"({total} div (nullif({count}, 0) * {0.5 / 10**MEAN_PLACES:f}))"
+    return F.expr(
+        f"""if(
+            {outsized} IS NULL,
+            ({half_units} - {half_units} div 2) / {10**MEAN_PLACES},
+            round((double({total}) + {outsized}) / {count}, {MEAN_PLACES})
+        )"""
+    )

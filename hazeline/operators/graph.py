@@ -138,7 +138,8 @@ def _propagate(seeds: DataFrame, edges: DataFrame, best: Callable[[Column], Colu
     changed = ~all_of(new.eqNullSafe(F.max(F.when(is_own, F.col(old)))) for new, old in zip(updated, values))
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            received = links.join(state, ["vertex", "relay"]).where(is_own | F.col("changed"))
+            # The previous step left the state partitioned by node, so this join moves nothing.
+            received = links.join(state.hint("shuffle_hash"), ["vertex", "relay"]).where(is_own | F.col("changed"))
             combined = received.groupBy("to_vertex", "to_relay").agg(changed, *updated)
             state = combined.toDF("vertex", "relay", "changed", *values)
         state = checkpointed(state)

@@ -28,10 +28,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, *partition_by: str) -> DataFrame:
+def written(rows: DataFrame, scratch: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet: reads prune columns, and the optimizer learns the true size."""
-    folder = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(folder, partitionBy=list(partition_by))
+    folder = f"{scratch or scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

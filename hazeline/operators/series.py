@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 from hazeline.functions.columns import any_of
 from hazeline.operators.reuse import checkpointed
 from hazeline.operators.skew import key_sizes
-from hazeline.operators.slices import BORROWED, NO_REACH, OVERSIZED, SLICE, SLICE_COLUMNS, Reach, cut_into_slices, neighbour
+from hazeline.operators.slices import (
+    BORROWED,
+    NO_REACH,
+    OVERSIZED,
+    SLICE,
+    SLICE_COLUMNS,
+    Reach,
+    cut_into_slices,
+    neighbour,
+)
 
 
 class Fold(NamedTuple):

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.columns import computed_once, translate
-from hazeline.functions.documents import is_given, json_integer, json_number, parse_each, parse_object
+from hazeline.functions.documents import in_range, is_given, json_integer, json_number, parse_each, parse_object
 from hazeline.functions.measures import FEED_NAMES
 from hazeline.operators.asof import asof_join
 from hazeline.operators.reuse import checkpointed, side_by_side
@@ -14,7 +14,8 @@ from hazeline.schemas import MEASURES, MEASURE_COLUMNS
 from hazeline.sources.inputs import read_input
 from hazeline.sources.store import Store, TableSpec
 
-RESULT_FIELDS = "sensorsId variant, sensorId variant, value variant"
+RESULT_FIELDS = "sensorsId bigint, sensorId bigint, value double"
+UNTYPED_RESULT_FIELDS = "sensorsId variant, sensorId variant, value variant"
 
 POLLED_READINGS = TableSpec(
     "polled_messages",
@@ -135,21 +136,22 @@ def dropped_sensor_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _entries(body: Column) -> Column:
     """One parse reads a regular answer. Only an irregular one is read again, entry by entry."""
-    regular = answer_results(body, f"struct<{RESULT_FIELDS}>")
-    results = F.coalesce(regular, parse_each(answer_results(body), RESULT_FIELDS))
-    return F.transform(F.transform(results, _with_sensor), _typed)
+    regular = F.transform(answer_results(body, f"struct<{RESULT_FIELDS}>"), _regular_entry)
+    return F.coalesce(regular, F.transform(parse_each(answer_results(body), UNTYPED_RESULT_FIELDS), _irregular_entry))
 
 
-def _with_sensor(result: Column) -> Column:
+def _regular_entry(result: Column) -> Column:
     """The feed names the sensor in ``sensorsId``; where that is missing or 0 it uses ``sensorId``."""
+    sensor = F.when(result["sensorsId"] != 0, result["sensorsId"]).otherwise(result["sensorId"])
+    return _entry(sensor.isNotNull(), sensor, in_range(result["value"]))
+
+
+def _irregular_entry(result: Column) -> Column:
+    """The same rule for fields that may hold any JSON value."""
     preferred, fallback = result["sensorsId"], result["sensorId"]
     sensor = F.when(is_given(preferred) & ~json_number(preferred).eqNullSafe(0), preferred).otherwise(fallback)
-    return F.struct(sensor.alias("sensor"), result["value"].alias("value"))
+    return _entry(is_given(sensor), json_integer(sensor), json_number(result["value"]))
 
 
-def _typed(entry: Column) -> Column:
-    return F.struct(
-        is_given(entry["sensor"]).alias("names_sensor"),
-        json_integer(entry["sensor"]).alias("sensor_id"),
-        json_number(entry["value"]).alias("value"),
-    )
+def _entry(names_sensor: Column, sensor_id: Column, value: Column) -> Column:
+    return F.struct(names_sensor.alias("names_sensor"), sensor_id.alias("sensor_id"), value.alias("value"))

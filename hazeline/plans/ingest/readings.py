@@ -5,11 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.functions.columns import any_of
 from hazeline.functions.measures import ANOMALOUS, CLEAN, is_complete
 from hazeline.functions.numbers import finite_columns
 from hazeline.functions.times import date_of
-from hazeline.operators.ranking import first_copies
 from hazeline.operators.reuse import checkpointed, side_by_side
 from hazeline.operators.series import Series
 from hazeline.operators.skew import lookup_join
@@ -99,16 +97,16 @@ def readings_since(starts: DataFrame, store: Store) -> DataFrame:
 
 def without_repeats(readings: DataFrame) -> DataFrame:
     """The first stored copy of each reading, numbered in time order, with how many copies there were."""
-    series, time = station_series(with_finite_measures(readings), Reach(before=1)), F.col("measured_at")
-    marked = series.with_columns({"is_first": ~time.eqNullSafe(series.shifted(time, -1))})
-    numbered = marked.numbered("reading_no", weight=F.col("is_first").cast("int")).rows.drop("is_first")
-    copies = F.count("*")
-    conflicting = any_of(
-        (F.count(measure) > 0) & ((F.count(measure) < copies) | (F.min(measure) != F.max(measure)))
-        for measure in MEASURES
+    series = station_series(with_finite_measures(readings), Reach(before=1))
+    time, measures = F.col("measured_at"), F.struct(*MEASURES)
+    repeats = time.eqNullSafe(series.shifted(time, -1))
+    flags = {"is_first": ~repeats, "conflicting": repeats & ~measures.eqNullSafe(series.shifted(measures, -1))}
+    numbered = series.with_columns(flags).numbered("reading_no", weight=F.col("is_first").cast("int")).rows
+    return numbered.groupBy(*READING_KEY, "reading_no").agg(
+        *[F.max(F.when(F.col("is_first"), F.col(name))).alias(name) for name in ("id", *MEASURES)],
+        F.count("*").alias("copies"),
+        F.bool_or("conflicting").alias("conflicting"),
     )
-    extras = copies.alias("copies"), conflicting.alias("conflicting")
-    return first_copies(numbered, [*READING_KEY, "reading_no"], "id", *extras)
 
 
 def store_routed_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -37,13 +37,14 @@ def compare_clean_with_all(readings: DataFrame) -> DataFrame:
     """Daily means and index over the readings of every route, beside those over the clean ones."""
     scopes = {"all": F.lit(True), "clean": F.col("route") == CLEAN}
     values = {f"{scope}_{name}": F.when(counts, F.col(name)) for scope, counts in scopes.items() for name in POLLUTANTS}
-    days = readings.groupBy("station_id", date_of("measured_at").alias("date")).agg(
+    scoped = readings.withColumns({"date": date_of("measured_at"), **values})
+    days = scoped.groupBy("station_id", "date").agg(
         *[F.count_if(counts).alias(f"{scope}_rows") for scope, counts in scopes.items()],
-        *[tally(value).alias(name) for name, value in values.items()],
+        *[tally(name).alias(name) for name in values],
     )
     return (
-        days.withColumns({name: tally_mean(F.col(name)) for name in values})
-        .withColumns({f"{scope}_aqi": banded_index(F.col(f"{scope}_pm25"), F.col(f"{scope}_pm10")) for scope in scopes})
+        days.withColumns({name: tally_mean(name) for name in values})
+        .withColumns({f"{scope}_aqi": banded_index(f"{scope}_pm25", f"{scope}_pm10") for scope in scopes})
         .withColumn("understated_by", F.col("all_aqi") - F.col("clean_aqi"))
     )
 

@@ -43,7 +43,7 @@ def skill_over_persistence(predictions: DataFrame) -> DataFrame:
 def category_confusion(predictions: DataFrame) -> DataFrame:
     indexed = with_errors(predictions).dropna(subset=["aqi_predicted", "aqi_actual"])
     pairs = indexed.groupBy(
-        category(F.col("aqi_actual")).alias("actual_category"), F.col("aqi_category").alias("predicted_category")
+        category("aqi_actual").alias("actual_category"), F.col("aqi_category").alias("predicted_category")
     )
     cells = pairs.agg(F.count("*").alias("forecasts"), F.count_distinct("station_id").alias("stations"))
     with_same_actual = F.sum("forecasts").over(Window.partitionBy("actual_category"))

@@ -19,13 +19,11 @@ _DETAILS = ("predicted_at", "measured_at", *FORECAST_VALUES, *_DERIVED, "model_v
 def with_errors(predictions: DataFrame) -> DataFrame:
     """Add the absolute errors, the ratio index of the forecast and of the actual, and the forecast's category."""
     errors = {f"{name}_error": F.abs(error) for name, error in zip(POLLUTANTS, forecast_errors())}
-    indices = {
-        f"aqi_{kind}": ratio_index(F.col(f"pm25_{kind}"), F.col(f"pm10_{kind}")) for kind in ("predicted", "actual")
-    }
+    indices = {f"aqi_{kind}": ratio_index(f"pm25_{kind}", f"pm10_{kind}") for kind in ("predicted", "actual")}
     return (
         predictions.withColumns(finite_columns(FORECAST_VALUES))
         .withColumns(errors | indices)
-        .withColumn("aqi_category", category(F.col("aqi_predicted")))
+        .withColumn("aqi_category", category("aqi_predicted"))
     )
 
 

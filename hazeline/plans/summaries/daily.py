@@ -47,9 +47,9 @@ def dated(observations: DataFrame) -> DataFrame:
 
 def summarise_days(observations: DataFrame, *extras: Column) -> DataFrame:
     """One row per station and date, with any further aggregates. A single aggregation, so it works on streams."""
-    tallies = [tally(observed(measure)).alias(name) for name, measure in DAILY_MEANS.items()]
-    tallied = dated(observations).groupBy(*DAY_KEY).agg(*tallies, *extras)
-    means = tallied.withColumns({name: tally_mean(F.col(name)) for name in DAILY_MEANS})
+    values = dated(observations).withColumns({name: observed(measure) for name, measure in DAILY_MEANS.items()})
+    tallied = values.groupBy(*DAY_KEY).agg(*[tally(name).alias(name) for name in DAILY_MEANS], *extras)
+    means = tallied.withColumns({name: tally_mean(name) for name in DAILY_MEANS})
     return with_aqi(means, "avg_pm25", "avg_pm10").drop("pm25_index", "pm10_index")
 
 
@@ -100,4 +100,5 @@ def daily_metrics_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
 def daily_parameter_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average every parameter per station and day under the name it was sent with, foreign ones included."""
     days = dated(read_input(spark, data_dir, "raw_readings")).groupBy(*DAY_KEY, "parameter")
-    return days.agg(F.count("*").alias("observations"), tally_mean(tally("value")).alias("mean_value"))
+    tallied = days.agg(F.count("*").alias("observations"), tally("value").alias("mean_value"))
+    return tallied.withColumn("mean_value", tally_mean("mean_value"))

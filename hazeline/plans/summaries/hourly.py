@@ -19,9 +19,9 @@ def trailing_aqi(readings: DataFrame, period_hours: int = TRAILING_HOURS) -> Dat
     hourly = _per_hour(readings, *[tally(name).alias(name) for name in POLLUTANTS])
     period = Window.partitionBy("station_id").orderBy("hour_no").rangeBetween(1 - period_hours, 0)
     totals = hourly.withColumns(
-        {"readings": F.sum("readings").over(period), **{name: tally_over(F.col(name), period) for name in POLLUTANTS}}
+        {"readings": F.sum("readings").over(period), **{name: tally_over(name, period) for name in POLLUTANTS}}
     )
-    means = totals.withColumns({f"mean_{name}": tally_mean(F.col(name)) for name in POLLUTANTS})
+    means = totals.withColumns({f"mean_{name}": tally_mean(name) for name in POLLUTANTS})
     return with_aqi(means, "mean_pm25", "mean_pm10").select(
         "station_id", "hour_start", "readings", "mean_pm25", "mean_pm10", "aqi", "aqi_category"
     )

@@ -4,24 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.aqi import UNKNOWN_CATEGORY, banded_index, category, is_unbanded, ratio_index, sub_indices
+from hazeline.functions.columns import computed_once
+from hazeline.schemas import POLLUTANTS
 from hazeline.sources.inputs import read_input
 
 
 def with_aqi(rows: DataFrame, pm25: str = "pm25", pm10: str = "pm10") -> DataFrame:
     """Add ``pm25_index``, ``pm10_index``, ``aqi``, ``aqi_category`` and ``aqi_partial`` for two concentrations."""
-    fine, coarse = sub_indices(F.col(pm25), F.col(pm10))
-    partial = is_unbanded(F.col(pm25), F.col("pm25_index")) | is_unbanded(F.col(pm10), F.col("pm10_index"))
+    fine, coarse = sub_indices(pm25, pm10)
+    partial = is_unbanded(pm25, "pm25_index") | is_unbanded(pm10, "pm10_index")
     return (
         rows.withColumns({"pm25_index": fine, "pm10_index": coarse})
-        .withColumn("aqi", F.greatest("pm25_index", "pm10_index"))
-        .withColumns({"aqi_category": category(F.col("aqi")), "aqi_partial": partial})
+        .withColumn("aqi", computed_once(F.greatest("pm25_index", "pm10_index")))
+        .withColumns({"aqi_category": category("aqi"), "aqi_partial": partial})
     )
 
 
 def compare_scales(readings: DataFrame) -> DataFrame:
-    pm25, pm10 = F.col("pm25"), F.col("pm10")
-    indexed = readings.select(banded_index(pm25, pm10).alias("banded"), ratio_index(pm25, pm10).alias("serving"))
-    labels = [category(F.col(scale), UNKNOWN_CATEGORY).alias(f"{scale}_category") for scale in indexed.columns]
+    indexed = readings.select(banded_index(*POLLUTANTS).alias("banded"), ratio_index(*POLLUTANTS).alias("serving"))
+    labels = [category(scale, UNKNOWN_CATEGORY).alias(f"{scale}_category") for scale in indexed.columns]
     gap = F.abs(F.col("banded").cast("bigint") - F.col("serving"))
     return indexed.groupBy(*labels).agg(
         F.count("*").alias("readings"), F.avg(gap).alias("mean_gap"), F.max(gap).alias("max_gap")

@@ -49,5 +49,5 @@ def breach_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _closeness(lag: int) -> Column:
     """The highest ratio of a measure to its limit in one preceding reading."""
-    ratio = F.greatest(*[F.col(f"{measure}_lag{lag}") / limit for measure, limit in ROUTING_LIMITS.items()])
-    return F.least(F.greatest(ratio, F.lit(_LOWEST_CLOSENESS)), F.lit(_HIGHEST_CLOSENESS))
+    ratios = ", ".join(f"{measure}_lag{lag} / {limit}" for measure, limit in ROUTING_LIMITS.items())
+    return F.expr(f"least(greatest({ratios}, {_LOWEST_CLOSENESS}), {_HIGHEST_CLOSENESS})")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazeline.functions.errors import pooled_mae, pooled_rmse
-from hazeline.functions.features import FEATURES, LOOKBACK, linear_forecast
+from hazeline.functions.features import FEATURES, LOOKBACK, linear_formula
 from hazeline.functions.times import date_of, instant, utc_now
 from hazeline.operators.least_squares import Factor, factorise
 from hazeline.operators.ranking import first_per_key
@@ -66,10 +66,7 @@ def backtest_nightly(samples: DataFrame, min_train_samples: int = MIN_TRAIN_SAMP
     pasts = ((day, Factor.of(factors.filter(pc.field("date") < day))) for day in factors["date"].unique().to_pylist())
     fits = [(day, past.samples, *past.solve().tolist()) for day, past in pasts if past.samples >= min_train_samples]
     models = literal_table(samples.sparkSession, fits, f"date date, train_rows bigint, {_COEFFICIENTS}")
-    errors = {
-        f"{name}_error": linear_forecast(f"{name}_coef", map(F.col, FEATURES)) - F.col(f"{name}_next1")
-        for name in POLLUTANTS
-    }
+    errors = {f"{name}_error": F.expr(f"{linear_formula(f'{name}_coef')} - {name}_next1") for name in POLLUTANTS}
     scored = dated.join(F.broadcast(models), "date").withColumns(errors)
     return scored.groupBy("date", "train_rows").agg(
         F.count("*").alias("test_rows"),

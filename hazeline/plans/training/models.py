@@ -54,15 +54,15 @@ def prediction_column(target: str) -> str:
     return f"{target}_predicted"
 
 
-def dealt_evenly(train: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Store some columns of the train samples in evenly filled partitions and in a repeatable order.
+def dealt_evenly(train: DataFrame, assembler: VectorAssembler, targets: Sequence[str]) -> DataFrame:
+    """Store the train samples' vectors and targets in evenly filled partitions and in a repeatable order.
 
     Iterative fits make hundreds of passes, each as slow as the fullest partition, and they draw their bootstrap
     weights by position, so a partition must hold the same rows in the same order when it is read again.
     """
     tasks = max(train.sparkSession.sparkContext.defaultParallelism, math.ceil(train.count() / _MOST_ROWS_PER_TASK))
-    dealt = train.select(F.xxhash64(*train.columns).alias("_place"), *columns).repartition(tasks, "_place")
-    return checkpointed(dealt.sortWithinPartitions("_place").drop("_place"))
+    dealt = train.select(F.xxhash64("*").alias("_place"), *FEATURES, *targets).repartition(tasks, "_place")
+    return checkpointed(assembler.transform(dealt.sortWithinPartitions("_place")).select(_VECTOR, *targets))
 
 
 def fit_models(
@@ -77,15 +77,14 @@ def fit_models(
     spark, train = samples.sparkSession, samples.where(F.col("split") == TRAIN)
     if train.isEmpty():
         return {}
-    if set(algorithms) != {LINEAR}:
-        train = dealt_evenly(train, [*FEATURES, *targets])
     assembler = VectorAssembler(inputCols=FEATURES, outputCol=_VECTOR)
+    vectors = dealt_evenly(train, assembler, targets) if set(algorithms) - {LINEAR} else None
 
     def fit(algorithm: str) -> PipelineModel:
         if algorithm == LINEAR:
             return _fit_linear(train, targets)
         grow = _fit_forest if algorithm == FOREST else _fit_boosted
-        return PipelineModel([assembler, *grow(assembler.transform(train), targets, trees)])
+        return PipelineModel([assembler, *grow(vectors, targets, trees)])
 
     return dict(zip(algorithms, side_by_side(spark, *[partial(fit, algorithm) for algorithm in algorithms])))
 

@@ -50,19 +50,18 @@ def lagged_samples(
     Lags count rows, not time. The last fifth of a station's samples, rounded up, has the ``split`` ``test`` and the
     rest ``train``. Stations with fewer than ``min_rows`` rows or ``min_samples`` samples are left out.
     """
-    lags = range(1, series.reach.before + 1)
-    has_features = all_of(series.shifted(all_finite(MEASURES), -lag) for lag in lags)
+    lags, has_measures, measures = range(1, series.reach.before + 1), all_finite(MEASURES), measure_array()
+    has_features = all_of(series.shifted(has_measures, -lag) for lag in lags)
     usable, number, samples = F.col("_usable"), F.col("_sample"), F.col("_samples")
     counts = {"_sample": Folded(SUM, usable), "_samples": key_total(usable), "_rows": key_total(F.lit(1))}
-    earlier = {f"_earlier{lag}": series.shifted(measure_array(), -lag) for lag in lags}
+    earlier = {f"_earlier{lag}": series.shifted(measures, -lag) for lag in lags}
     # The features come with the second window, so that neither has to buffer wide rows.
     marked = series.with_columns({"_usable": F.when(is_anchor & has_features, 1)})
     lagged = marked.with_columns({**counts, **earlier, **labels})
     kept = lagged.rows.where(usable.isNotNull() & (samples >= min_samples) & (F.col("_rows") >= min_rows))
     split = F.when((samples - number) * SAMPLES_PER_TEST_SAMPLE < samples, TEST).otherwise(TRAIN)
     identity = [name for name in series.rows.columns if name not in MEASURES]
-    features = [feature.alias(name) for name, feature in lag_columns(list(earlier)).items()]
-    return kept.select(*identity, *features, *labels, split.alias("split"))
+    return kept.withColumn("split", split).selectExpr(*identity, *lag_columns(list(earlier)), *labels, "split")
 
 
 def build_samples(

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A scratch folder that lasts only for a block, for work that an endless stream repeats."""
+    folder = scratch_folder(spark)
+    file_system, path = _resolve(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, path = _resolve(spark, pattern)

@@ -29,7 +29,7 @@ INDICES = [
 
 def test_both_indices_at_edges_gaps_and_off_the_scale(spark):
     cases = literal_table(spark, [case[:2] for case in INDICES], "pm25 double, pm10 double")
-    indices = cases.select(banded_index(cases.pm25, cases.pm10), ratio_index(cases.pm25, cases.pm10))
+    indices = cases.select(banded_index("pm25", "pm10"), ratio_index("pm25", "pm10"))
     assert [tuple(row) for row in indices.collect()] == [case[2:] for case in INDICES]
 
 
@@ -45,14 +45,12 @@ def test_categories_include_their_upper_edge(spark):
         301: "Hazardous",
         None: None,
     }
-    assert evaluate(spark, category, "int", expected) == list(expected.values())
+    assert evaluate(spark, lambda _: category("input"), "int", expected) == list(expected.values())
 
 
 def test_other_bands_can_be_given(spark):
-    def own_scale(value):
-        return sub_index(value, [(0.0, 10.0)], [(100, 200)])
-
-    assert evaluate(spark, own_scale, "double", [0.0, 5.0, 11.0]) == [100, 150, None]
+    own_scale = sub_index("input", [(0.0, 10.0)], [(100, 200)])
+    assert evaluate(spark, lambda _: own_scale, "double", [0.0, 5.0, 11.0]) == [100, 150, None]
 
 
 def test_a_value_in_no_band_makes_the_index_partial(spark):

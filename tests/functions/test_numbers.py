@@ -8,25 +8,30 @@ from hazeline.functions.numbers import population_std, rounded_percent, tally, t
 from hazeline.sources.inputs import literal_table
 
 FIVE_PLACES = st.integers(-(10**9), 10**9).map(lambda units: units / 10**5)
+NINE_PLACES = st.integers(-(10**14), 10**14).map(lambda units: units / 10**9)
+
+
+def means_per_key(spark, rows: list[tuple]) -> dict:
+    tallied = literal_table(spark, rows, "key int, value double").groupBy("key").agg(tally("value").alias("tally"))
+    return dict(tallied.select("key", tally_mean("tally")).collect())
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(FIVE_PLACES, min_size=1, max_size=8), min_size=20, max_size=40))
+@given(st.lists(st.lists(FIVE_PLACES | NINE_PLACES, min_size=1, max_size=8), min_size=20, max_size=40))
 @example([[0.00015], [-0.00015], [0.0001, 0.0002], [1.00005, 1.00005], [0.1, 0.2, -0.3]])
+@example([[0.0000499999, 0.0000500001], [0.0000499999], [999999.99995, -1000000.00005], [-1.5, 2.7501]])
 def test_means_are_decimal_and_round_halves_away_from_zero(spark, groups):
     def exact(values: list[float]) -> float:
         mean = sum(Decimal(repr(value)) for value in values) / len(values)
         return float(mean.quantize(Decimal("0.0001"), ROUND_HALF_UP))
 
     rows = [(key, value) for key, values in enumerate(groups) for value in values]
-    means = literal_table(spark, rows, "key int, value double").groupBy("key").agg(tally_mean(tally("value")))
-    assert dict(means.collect()) == dict(enumerate(map(exact, groups)))
+    assert means_per_key(spark, rows) == dict(enumerate(map(exact, groups)))
 
 
 def test_means_skip_non_finite_values_and_survive_huge_ones(spark):
     rows = [(1, 2.0), (1, math.nan), (1, math.inf), (2, None), (3, 1e300), (3, 1.0)]
-    means = literal_table(spark, rows, "key int, value double").groupBy("key").agg(tally_mean(tally("value")))
-    assert dict(means.collect()) == {1: 2.0, 2: None, 3: 5e299}
+    assert means_per_key(spark, rows) == {1: 2.0, 2: None, 3: 5e299}
 
 
 def test_percentages_round_the_exact_fraction_half_up(spark):

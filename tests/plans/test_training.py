@@ -53,7 +53,8 @@ def assert_fair_contest(report: pd.DataFrame, earlier_runs: list[dict], model_na
     assert (report.mae <= report.rmse).all()
     for station, own in report.groupby("station_id"):
         runs = own.set_index("algorithm").loc[list(ALGORITHMS)]
-        rivals = [row["rmse"] for row in earlier_runs if (row["station_id"], row["model_name"]) == (station, model_name)]
+        model = station, model_name
+        rivals = [row["rmse"] for row in earlier_runs if (row["station_id"], row["model_name"]) == model]
         bar = min((rmse for rmse in rivals if rmse is not None and np.isfinite(rmse)), default=np.inf)
         assert list(runs.index[runs.is_best]) == [runs.rmse.idxmin()]
         assert list(runs.promoted) == list(runs.is_best & (runs.rmse < bar))

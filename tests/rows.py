@@ -66,7 +66,7 @@ def stored_rows(data_dir: str, table: str) -> list[dict]:
 
 
 def evaluate(spark: SparkSession, expression: Callable[[Column], Column], kind: str, values: Iterable) -> list:
-    """What an expression makes of each of some values of one SQL type."""
+    """What an expression makes of each of some values of one SQL type, held in the column ``input``."""
     inputs = literal_table(spark, [(value,) for value in values], f"input {kind}")
     return [result for (result,) in inputs.coalesce(1).select(expression(inputs["input"])).collect()]
 
