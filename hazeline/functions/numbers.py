@@ -90,7 +90,7 @@ def tally_mean(name: str) -> Column:
     return F.expr(
         f"""if(
             {outsized} IS NULL,
-            ({half_units} - {half_units} div 2) / {10**MEAN_PLACES},
+            round({half_units} / 2) / {10**MEAN_PLACES},
             round((double({total}) + {outsized}) / {count}, {MEAN_PLACES})
         )"""
     )
