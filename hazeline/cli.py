@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
@@ -17,7 +18,7 @@ _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name: the documented functions of ``(spark, data_dir, …)`` that return a DataFrame."""
+    """All jobs by name: the documented functions of ``(spark, data_dir, …)`` that return a DataFrame, readers aside."""
     listings = (pkgutil.walk_packages(package.__path__, f"{package.__name__}.") for package in (plans, streaming))
     modules = [importlib.import_module(entry.name) for listing in listings for entry in listing]
     jobs = {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
@@ -49,6 +50,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, result_dir = arguments.pop("job"), arguments.pop("result_dir")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("hazeline").setLevel(logging.INFO)
     result = job(build_session(), **arguments)
     if result_dir:
         result.write.parquet(result_dir)
@@ -57,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _is_job(member: object) -> bool:
-    if not inspect.isfunction(member) or member.__name__.startswith("_") or not member.__doc__:
+    if not inspect.isfunction(member) or member.__name__.startswith(("_", "read_")) or not member.__doc__:
         return False
     if not member.__module__.startswith((plans.__name__, streaming.__name__)):
         return False

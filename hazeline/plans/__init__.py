@@ -1,5 +1,6 @@
 """The batch jobs.
 
 Each module has transformations from DataFrames to DataFrames, and *jobs* that wire them to storage. A job takes
-``(spark, data_dir)``, plus ``out_dir`` if it stores anything, and returns its result as a DataFrame.
+``(spark, data_dir)`` and returns its result as a DataFrame. ``out_dir`` is where it stores its tables, and where it
+finds the readings and models that earlier jobs stored.
 """

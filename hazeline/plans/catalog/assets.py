@@ -13,6 +13,7 @@ from hazeline.functions.columns import sum_of
 from hazeline.functions.numbers import finite
 from hazeline.functions.times import instant, seconds, utc_now
 from hazeline.operators.reuse import checkpointed, side_by_side
+from hazeline.plans.ingest.readings import read_readings
 from hazeline.sources.inputs import literal_table, read_input
 from hazeline.sources.store import Store, TableSpec
 
@@ -122,7 +123,7 @@ def register_catalog_columns(spark: SparkSession, data_dir: str, out_dir: str |
     """Enter the stored tables and their columns in the catalog, and return the columns with today's null counts."""
     store = Store(spark, out_dir)
     assets = [(name, "table", asset.description) for name, asset in ASSETS.items()]
-    described = describe_columns(_read_assets(spark, data_dir), read_input(spark, data_dir, "thresholds"))
+    described = describe_columns(_read_assets(spark, data_dir, out_dir), read_input(spark, data_dir, "thresholds"))
     columns, _ = side_by_side(
         spark,
         lambda: checkpointed(described.select(store[CATALOG_COLUMNS].columns)),
@@ -142,12 +143,13 @@ def quality_snapshot(
     """Record how large, complete and fresh each stored table is for each station, by default as of now."""
     checked_at = checked_at or utc_now()
     quality = Store(spark, out_dir)[CATALOG_QUALITY]
-    quality.insert_absent(take_snapshot(_read_assets(spark, data_dir), checked_at, fresh_minutes))
+    quality.insert_absent(take_snapshot(_read_assets(spark, data_dir, out_dir), checked_at, fresh_minutes))
     return quality.read().where(F.col("checked_at") == instant(checked_at))
 
 
-def _read_assets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_input(spark, data_dir, name) for name in ASSETS}
+def _read_assets(spark: SparkSession, data_dir: str, out_dir: str | None) -> dict[str, DataFrame]:
+    inputs = {name: read_input(spark, data_dir, name) for name in ASSETS}
+    return inputs | {"processed_readings": read_readings(spark, data_dir, out_dir)}
 
 
 def _is_missing(field: StructField) -> Column:

@@ -16,7 +16,7 @@ from hazeline.plans.ingest.messages import read_decoded, routed_readings
 from hazeline.plans.ingest.routing import ROUTE_LOGS
 from hazeline.schemas import INPUT_SCHEMAS, MEASURES, MEASURE_COLUMNS, READING_KEY
 from hazeline.sources.inputs import read_input
-from hazeline.sources.store import Store, Table, TableSpec, distinct_dates
+from hazeline.sources.store import Store, Table, TableSpec, distinct_dates, read_latest
 
 READINGS = TableSpec("processed_readings", INPUT_SCHEMAS["processed_readings"], READING_KEY, dated_by="measured_at")
 ANOMALIES = TableSpec(
@@ -39,6 +39,11 @@ READING_DAYS = TableSpec(
 _TABLES = {CLEAN: READINGS, ANOMALOUS: ANOMALIES}
 
 
+def read_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored readings, including those that ingest has added in ``out_dir``."""
+    return read_latest(spark, data_dir, out_dir, READINGS)
+
+
 def station_series(readings: DataFrame, reach: Reach = NO_REACH) -> Series:
     """Each station's readings in time order; the id orders repeats of a time."""
     return Series.of(readings, ["station_id"], ["measured_at", "id"], reach)
@@ -130,7 +135,7 @@ def store_routed_readings(spark: SparkSession, data_dir: str, out_dir: str | Non
 def compact_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the stored readings by date and in time order, without the repeats that reruns have left."""
     compacted = Store(spark, out_dir)[COMPACTED_READINGS]
-    compacted.rewrite(without_repeats(read_input(spark, data_dir, "processed_readings")))
+    compacted.rewrite(without_repeats(read_readings(spark, data_dir, out_dir)))
     return compacted.read()
 
 

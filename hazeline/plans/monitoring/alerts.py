@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.measures import DEFAULT_LEVELS, AlertLevels, severity
 from hazeline.operators.series import NEAREST
 from hazeline.plans.ingest.messages import read_decoded, routed_readings
-from hazeline.plans.ingest.readings import station_series, with_finite_measures
+from hazeline.plans.ingest.readings import read_readings, station_series, with_finite_measures
 from hazeline.schemas import INPUT_SCHEMAS, MEASURES, READING_KEY
 from hazeline.sources.inputs import literal_table, read_input
 from hazeline.sources.store import Store, TableSpec
@@ -87,9 +87,9 @@ def anomaly_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_breaches(routed_readings(read_decoded(spark, data_dir)), read_levels(spark, data_dir))
 
 
-def warning_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def warning_episodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the periods in which a measure stayed at or above its warning level, with their peaks."""
-    return warning_periods(read_input(spark, data_dir, "processed_readings"), read_levels(spark, data_dir))
+    return warning_periods(read_readings(spark, data_dir, out_dir), read_levels(spark, data_dir))
 
 
 def _with_levels(measure: str, levels: Levels, *extras: Column) -> Column:

@@ -9,6 +9,7 @@ from hazeline.functions.numbers import is_finite
 from hazeline.functions.times import day_start, seconds, slot_of_day
 from hazeline.operators.series import MAX, Series
 from hazeline.operators.slices import Reach
+from hazeline.plans.ingest.readings import read_readings
 from hazeline.plans.summaries.daily import DAY_KEY, dated, missed_nightly_run
 from hazeline.sources.inputs import read_input
 
@@ -73,9 +74,9 @@ def network_activity(observations: DataFrame) -> DataFrame:
     return counts.dropna(subset="observations")
 
 
-def reading_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_coverage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show what share of each day's two-minute slots a station filled, and its longest time without a reading."""
-    return daily_coverage(read_input(spark, data_dir, "processed_readings"))
+    return daily_coverage(read_readings(spark, data_dir, out_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,21 @@ from hazeline.functions.measures import is_complete
 from hazeline.functions.numbers import finite, rounded_percent
 from hazeline.functions.times import within_dates
 from hazeline.operators.skew import lookup_join
+from hazeline.plans.ingest.readings import read_readings
 from hazeline.sources.inputs import read_input
+from hazeline.sources.store import Store, TableSpec
 
 MAX_NULL_PERCENT = 50
 MIN_TRAINING_ROWS = 100
 MIN_NEW_ROWS = 2
 READY = "ready"
 
+TRAINING_LOG = TableSpec(
+    "training_log",
+    "training_id bigint, station_id bigint, trained_at timestamp_ntz, rows_used bigint",
+    key=("training_id", "station_id"),
+)
+
 
 def check_quality(readings: DataFrame) -> DataFrame:
     """Null rates per station, with the ``reason`` why it fails, if it does, and its number of complete rows."""
@@ -44,6 +52,16 @@ def too_few_rows(min_rows: int) -> Column:
     return F.when(F.col("complete_rows") < min_rows, "too_few_rows")
 
 
+def with_logged_trainings(earlier_log: DataFrame, store: Store) -> DataFrame:
+    return earlier_log.unionByName(store[TRAINING_LOG].read(), allowMissingColumns=True)
+
+
+def read_training_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The finished trainings, including those that were logged in ``out_dir``."""
+    log = read_input(spark, data_dir, "training_log")
+    return with_logged_trainings(log, Store(spark, out_dir)) if out_dir else log
+
+
 def last_trainings(training_log: DataFrame) -> DataFrame:
     return training_log.groupBy("station_id").agg(F.max("trained_at").alias("last_trained_at"))
 
@@ -62,19 +80,23 @@ def check_new_rows(readings: DataFrame, training_log: DataFrame, min_new_rows: i
     return stations.agg(F.count_if("new").alias("new_rows")).withColumn("due", F.col("new_rows") >= min_new_rows)
 
 
-def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pass or fail each station for training, by how often its pm25 and pm10 are missing."""
-    return check_quality(read_input(spark, data_dir, "processed_readings")).drop("complete_rows")
+    return check_quality(read_readings(spark, data_dir, out_dir)).drop("complete_rows")
 
 
-def backfill_gate(spark: SparkSession, data_dir: str, *, start: date, end: date) -> DataFrame:
+def backfill_gate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, start: date, end: date
+) -> DataFrame:
     """Tell which stations have enough usable readings between two dates to be retrained on them."""
-    return check_range(read_input(spark, data_dir, "processed_readings"), start, end)
+    return check_range(read_readings(spark, data_dir, out_dir), start, end)
 
 
-def retrain_due(spark: SparkSession, data_dir: str, min_new_rows: int = MIN_NEW_ROWS) -> DataFrame:
+def retrain_due(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_new_rows: int = MIN_NEW_ROWS
+) -> DataFrame:
     """Tell which stations have received enough readings since they were last trained."""
-    readings, log = (read_input(spark, data_dir, name) for name in ("processed_readings", "training_log"))
+    readings, log = read_readings(spark, data_dir, out_dir), read_training_log(spark, data_dir, out_dir)
     return check_new_rows(readings, log, min_new_rows)
 
 

@@ -9,10 +9,9 @@ from hazeline.operators.reuse import checkpointed
 from hazeline.operators.series import MAX
 from hazeline.operators.skew import lookup_join
 from hazeline.operators.slices import Reach
-from hazeline.plans.ingest.readings import station_series, with_finite_measures
-from hazeline.plans.monitoring.gates import is_new_reading, last_trainings
+from hazeline.plans.ingest.readings import read_readings, station_series, with_finite_measures
+from hazeline.plans.monitoring.gates import is_new_reading, last_trainings, read_training_log
 from hazeline.schemas import MEASURES, PARTICLE_MASSES
-from hazeline.sources.inputs import read_input
 
 MIN_FROZEN_ROWS = 6
 
@@ -59,14 +58,16 @@ def drift_since_training(readings: DataFrame, training_log: DataFrame) -> DataFr
     )
 
 
-def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_rows: int = MIN_FROZEN_ROWS) -> DataFrame:
+def stuck_sensor_runs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_rows: int = MIN_FROZEN_ROWS
+) -> DataFrame:
     """Find stretches in which a station kept reporting identical particle values, enough to fill a forecast."""
-    return frozen_runs(read_input(spark, data_dir, "processed_readings"), min_rows)
+    return frozen_runs(read_readings(spark, data_dir, out_dir), min_rows)
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Measure how far each measure has shifted from what the station's model was trained on."""
-    return drift_since_training(*(read_input(spark, data_dir, name) for name in ("processed_readings", "training_log")))
+    return drift_since_training(read_readings(spark, data_dir, out_dir), read_training_log(spark, data_dir, out_dir))
 
 
 def _baseline(measure: str) -> Column:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from hazeline.functions.numbers import is_finite, tally, tally_mean, tally_over
 from hazeline.functions.times import date_of, hour_start, hours
 from hazeline.operators.median import exact_median
+from hazeline.plans.ingest.readings import read_readings
 from hazeline.plans.summaries.indices import with_aqi
 from hazeline.schemas import POLLUTANTS
-from hazeline.sources.inputs import read_input
 
 TRAILING_HOURS = 24
 MAX_BRIDGED_HOURS = 6
@@ -58,19 +58,21 @@ def profile_by_hour(readings: DataFrame, measure: str = "pm25") -> DataFrame:
     return profile.select(*keys, "readings", "day_count", f"mean_{measure}", f"median_{measure}", f"max_{measure}")
 
 
-def rolling_24h_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_24h_aqi(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rate each station every hour on its last 24 hours, without waiting for the day to end."""
-    return trailing_aqi(read_input(spark, data_dir, "processed_readings"))
+    return trailing_aqi(read_readings(spark, data_dir, out_dir))
 
 
-def hourly_resample(spark: SparkSession, data_dir: str, max_bridged_hours: int = MAX_BRIDGED_HOURS) -> DataFrame:
+def hourly_resample(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_bridged_hours: int = MAX_BRIDGED_HOURS
+) -> DataFrame:
     """Bring pm25 onto the hourly grid of the CSV history, interpolating over outages of up to six hours."""
-    return resample(read_input(spark, data_dir, "processed_readings"), max_bridged_hours=max_bridged_hours)
+    return resample(read_readings(spark, data_dir, out_dir), max_bridged_hours=max_bridged_hours)
 
 
-def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def diurnal_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Describe each station's pm25 for every hour of the day, to reveal rush hours and evening smoke."""
-    return profile_by_hour(read_input(spark, data_dir, "processed_readings"))
+    return profile_by_hour(read_readings(spark, data_dir, out_dir))
 
 
 def _per_hour(readings: DataFrame, *aggregates: Column) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.aqi import UNKNOWN_CATEGORY, banded_index, category, is_unbanded, ratio_index, sub_indices
 from hazeline.functions.columns import computed_once
+from hazeline.plans.ingest.readings import read_readings
 from hazeline.schemas import POLLUTANTS
-from hazeline.sources.inputs import read_input
 
 
 def with_aqi(rows: DataFrame, pm25: str = "pm25", pm10: str = "pm10") -> DataFrame:
@@ -29,12 +29,12 @@ def compare_scales(readings: DataFrame) -> DataFrame:
     )
 
 
-def reading_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_aqi(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rate every stored reading on the banded index, flagging those where a value fell outside all bands."""
-    readings = read_input(spark, data_dir, "processed_readings")
+    readings = read_readings(spark, data_dir, out_dir)
     return with_aqi(readings.select("id", "station_id", "measured_at", "pm25", "pm10")).drop("pm25", "pm10")
 
 
-def aqi_scale_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def aqi_scale_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cross-tabulate the banded index against the ratio index, to see where reports and forecasts would differ."""
-    return compare_scales(read_input(spark, data_dir, "processed_readings"))
+    return compare_scales(read_readings(spark, data_dir, out_dir))

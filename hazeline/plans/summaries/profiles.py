@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import is_finite, population_std, quantiles
-from hazeline.plans.ingest.readings import with_finite_measures
+from hazeline.plans.ingest.readings import read_readings, with_finite_measures
 from hazeline.schemas import MEASURES
-from hazeline.sources.inputs import read_input
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p98": 0.98}
 
@@ -57,19 +56,19 @@ def correlate_measures(readings: DataFrame) -> DataFrame:
     return moments.select("station_id", *named, "pair_rows", bounded.alias("correlation"))
 
 
-def measure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give the count, range, mean and deviation of every measure, per station and for the network."""
-    return describe_measures(read_input(spark, data_dir, "processed_readings"))
+    return describe_measures(read_readings(spark, data_dir, out_dir))
 
 
-def approx_measure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_measure_percentiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate the median and upper percentiles of every measure, as a guide for setting limits."""
-    return estimate_percentiles(read_input(spark, data_dir, "processed_readings"))
+    return estimate_percentiles(read_readings(spark, data_dir, out_dir))
 
 
-def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_correlations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Correlate the measures of each station, which exposes sensors that disagree or merely track humidity."""
-    return correlate_measures(read_input(spark, data_dir, "processed_readings"))
+    return correlate_measures(read_readings(spark, data_dir, out_dir))
 
 
 def _per_station_and_network(readings: DataFrame, aggregates: Callable[[str], list[Column]]) -> DataFrame:

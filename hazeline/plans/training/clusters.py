@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from hazeline.functions.columns import sum_of
 from hazeline.functions.numbers import all_finite, population_std
 from hazeline.operators.reuse import checkpointed
-from hazeline.plans.ingest.readings import with_finite_measures
+from hazeline.plans.ingest.readings import read_readings, with_finite_measures
 from hazeline.schemas import MEASURES
-from hazeline.sources.inputs import read_input
 
 CLUSTERS = 4
 SEED = 42
@@ -46,9 +45,11 @@ def assign_clusters(points: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     return assigned
 
 
-def cluster_stations(spark: SparkSession, data_dir: str, clusters: int = CLUSTERS) -> DataFrame:
+def cluster_stations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, clusters: int = CLUSTERS
+) -> DataFrame:
     """Sort the stations into four groups by their average conditions."""
-    points = station_points(read_input(spark, data_dir, "processed_readings"))
+    points = station_points(read_readings(spark, data_dir, out_dir))
     return assign_clusters(points, clusters).select("station_id", "readings", "cluster_no", "distance")
 
 

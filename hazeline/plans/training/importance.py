@@ -56,7 +56,7 @@ def forecast_feature_importance(spark: SparkSession, data_dir: str, out_dir: str
     saved = saved_network_models(Store(spark, out_dir))
     if saved.keys() >= set(ENSEMBLES):
         return explain_ensembles(spark, {algorithm: PipelineModel.load(saved[algorithm]) for algorithm in ENSEMBLES})
-    return feature_importances(training_samples(spark, data_dir))
+    return feature_importances(training_samples(spark, data_dir, out_dir))
 
 
 def _shares(algorithm: str, model: PipelineModel) -> Iterator[tuple]:

@@ -12,16 +12,15 @@ from hazeline.functions.times import date_of, instant, utc_now
 from hazeline.operators.least_squares import Factor, factorise
 from hazeline.operators.ranking import first_per_key
 from hazeline.operators.reuse import checkpointed
+from hazeline.plans.serving.forecasts import STATION_MODELS
 from hazeline.plans.training.samples import NEXT_STEP, TEST, TRAIN, target_names, training_samples
-from hazeline.schemas import INPUT_SCHEMAS, MEASURES, POLLUTANTS
+from hazeline.schemas import MEASURES, POLLUTANTS
 from hazeline.sources.inputs import literal_table
-from hazeline.sources.store import Store, TableSpec
+from hazeline.sources.store import Store
 
 # What the smallest station that may be trained, with 100 readings, has to train on.
 MIN_TRAIN_SAMPLES = 74
 
-STATION_MODELS = TableSpec("served_models", INPUT_SCHEMAS["served_models"], key=("station_id", "model_version"))
-
 _TARGETS = target_names(NEXT_STEP)
 _COEFFICIENTS = "pm25_coef array<double>, pm10_coef array<double>"
 _SCORES = "train_rows bigint, test_rows bigint, train_rmse double, test_rmse double"
@@ -94,16 +93,16 @@ def compare_lookbacks(samples: DataFrame) -> DataFrame:
 
 def fit_station_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit a linear forecast for each station on its own readings, and store the models in the form serving reads."""
-    fitted = checkpointed(fit_per_station(training_samples(spark, data_dir)))
+    fitted = checkpointed(fit_per_station(training_samples(spark, data_dir, out_dir)))
     publish_station_models(fitted, Store(spark, out_dir))
     return fitted
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show day by day how a linear forecast retrained every night would have done against no model at all."""
-    return backtest_nightly(training_samples(spark, data_dir))
+    return backtest_nightly(training_samples(spark, data_dir, out_dir))
 
 
-def lookback_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookback_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare linear forecasts from one to six past readings and mark the one with the lowest test error."""
-    return compare_lookbacks(training_samples(spark, data_dir))
+    return compare_lookbacks(training_samples(spark, data_dir, out_dir))

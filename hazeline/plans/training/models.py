@@ -39,11 +39,10 @@ class TreeSettings:
 
     trees: int = 100
     forest_depth: int = 6
-    forest_bins: int = 64
     boosting_rounds: int = 100
     boosting_depth: int = 3
-    boosting_bins: int = 128
     learning_rate: float = 0.1
+    bins: int = 128
     seed: int = 42
 
 
@@ -129,17 +128,17 @@ def fit_network_model(
 
 def fit_linear_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save a least-squares forecast for the whole network, and score it on each station's last fifth."""
-    return fit_network_model(LINEAR, training_samples(spark, data_dir), Store(spark, out_dir))
+    return fit_network_model(LINEAR, training_samples(spark, data_dir, out_dir), Store(spark, out_dir))
 
 
 def fit_forest_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save a random forest for the whole network, and score it on each station's last fifth."""
-    return fit_network_model(FOREST, training_samples(spark, data_dir), Store(spark, out_dir))
+    return fit_network_model(FOREST, training_samples(spark, data_dir, out_dir), Store(spark, out_dir))
 
 
 def fit_boosted_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and save boosted trees for the whole network, and score them on each station's last fifth."""
-    return fit_network_model(BOOSTED, training_samples(spark, data_dir), Store(spark, out_dir))
+    return fit_network_model(BOOSTED, training_samples(spark, data_dir, out_dir), Store(spark, out_dir))
 
 
 def _fit_linear(train: DataFrame, targets: Sequence[str]) -> PipelineModel:
@@ -159,7 +158,7 @@ def _fit_forest(train: DataFrame, targets: Sequence[str], trees: TreeSettings) -
         featuresCol=_VECTOR,
         numTrees=trees.trees,
         maxDepth=trees.forest_depth,
-        maxBins=trees.forest_bins,
+        maxBins=trees.bins,
         featureSubsetStrategy="all",
         maxMemoryInMB=_FOREST_STATISTICS_MB,
         seed=trees.seed,
@@ -180,7 +179,7 @@ def _boosting(target: str, trees: TreeSettings) -> GBTRegressor:
         predictionCol=prediction_column(target),
         maxIter=trees.boosting_rounds,
         maxDepth=trees.boosting_depth,
-        maxBins=trees.boosting_bins,
+        maxBins=trees.bins,
         stepSize=trees.learning_rate,
         seed=trees.seed,
     )

@@ -14,9 +14,9 @@ from hazeline.operators.reuse import checkpointed
 from hazeline.operators.series import SUM, Folded, Series, key_total
 from hazeline.operators.slices import Reach
 from hazeline.plans.ingest.observations import exported_history, exported_observations, open_exports
+from hazeline.plans.ingest.readings import read_readings
 from hazeline.plans.monitoring.gates import MIN_TRAINING_ROWS
 from hazeline.schemas import MEASURES
-from hazeline.sources.inputs import read_input
 
 TRAIN, TEST = "train", "test"
 SAMPLES_PER_TEST_SAMPLE = 5
@@ -95,9 +95,9 @@ def history_samples(history: DataFrame, targets: Sequence[Target], min_samples:
     return build_samples(history, ["measured_at"], targets, min_samples=min_samples)
 
 
-def training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pair each complete reading's pm25 and pm10 with the 36 measures of the six readings before it."""
-    return reading_samples(read_input(spark, data_dir, "processed_readings"))
+    return reading_samples(read_readings(spark, data_dir, out_dir))
 
 
 def horizon_samples(spark: SparkSession, data_dir: str, exports_dir: str | None = None) -> DataFrame:

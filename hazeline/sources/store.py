@@ -5,6 +5,7 @@ Each write is an ordinary Spark write into a new folder ``<table>/revision=<n>/l
 Spark has left its ``_SUCCESS`` marker there. A table has one writer at a time and any number of readers.
 """
 
+import logging
 import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -21,7 +22,9 @@ from hazeline.functions.times import ISO_FORMAT, date_of, instant, utc_now
 from hazeline.operators.ranking import first_per_key, with_ids_above
 from hazeline.operators.reuse import cached
 from hazeline.sources.folders import matching_paths, scratch_folder
-from hazeline.sources.inputs import literal_table
+from hazeline.sources.inputs import literal_table, read_input
+
+logger = logging.getLogger(__name__)
 
 _UNLABELLED, _SNAPSHOT = "none", "snapshot"
 _REVISION_PATH = re.compile(r"(.*/revision=(\d+)/label=([^/]+))/_SUCCESS")
@@ -163,6 +166,8 @@ class Table:
     def _write(self, rows: DataFrame, label: str | None) -> None:
         if label is None or all(revision.label != label for revision in self.revisions()):
             self._save(rows, label or _UNLABELLED)
+        else:
+            logger.info("%s has the write %s already.", self.path, label)
 
     def _save(self, rows: DataFrame, label: str) -> None:
         # Unfinished writes keep their numbers, so no folder is ever written twice.
@@ -174,6 +179,7 @@ class Table:
         if label == _SNAPSHOT and self.key:
             rows = rows.sortWithinPartitions(*partition, *self.key)
         rows.write.save(folder, self.spec.format, partitionBy=partition, **_FILE_OPTIONS)
+        logger.info("Wrote %s.", folder)
 
 
 class MutableTable(Table):
@@ -243,6 +249,13 @@ class Store:
         return "/".join([self.folder, *parts])
 
 
+def read_latest(spark: SparkSession, data_dir: str, out_dir: str | None, spec: TableSpec) -> DataFrame:
+    """A table as earlier jobs left it in ``out_dir``, or else the input table of the same name."""
+    if out_dir and (table := Store(spark, out_dir)[spec]).exists():
+        return table.read()
+    return read_input(spark, data_dir, spec.name)
+
+
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     """The dates on which a time column falls: one value per calendar day, however many rows there are."""
     return [day for (day,) in rows.select(date_of(column)).distinct().dropna().collect()]

@@ -6,16 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeline.functions.features import FEATURES, feature_names
-from hazeline.plans.serving.forecasts import resolve_production
+from hazeline.plans.serving.forecasts import STATION_MODELS, resolve_production
 from hazeline.plans.training.clusters import cluster_stations
 from hazeline.plans.training.early_warning import breach_early_warning
 from hazeline.plans.training.importance import ENSEMBLES, feature_importances, forecast_feature_importance
-from hazeline.plans.training.linear_studies import (
-    STATION_MODELS,
-    fit_station_models,
-    lookback_search,
-    walk_forward_backtest,
-)
+from hazeline.plans.training.linear_studies import fit_station_models, lookback_search, walk_forward_backtest
 from hazeline.plans.training.models import (
     ALGORITHMS,
     TreeSettings,

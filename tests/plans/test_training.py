@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from hazeline.plans.ingest.observations import EXPORT_PROBLEMS, open_exports
-from hazeline.plans.monitoring.gates import check_range, quality_gate, retrain_due
+from hazeline.plans.monitoring.gates import TRAINING_LOG, check_range, quality_gate, retrain_due
 from hazeline.plans.serving.forecasts import serving_features
 from hazeline.plans.serving.pipelines import promoted_forecast, promoted_pipelines
 from hazeline.plans.training.contest import SKIPPED_STATIONS, TRAINING_RUNS
@@ -20,7 +20,6 @@ from hazeline.plans.training.retraining import (
     HISTORY_TRAINING,
     HORIZON_TRAINING,
     RETRAINING,
-    TRAINING_LOG,
     backfill,
     retrain,
     retrain_models,

@@ -1,15 +1,16 @@
 """What can be checked of the connectors and the shared folder without a broker, a database or a cluster."""
 
 import json
+from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
 from hazeline.plans.ingest.messages import decode
-from hazeline.sources.folders import scratch_folder, shared_folder
+from hazeline.sources.folders import scratch_folder, shared_folder, temporary_folder
 from hazeline.sources.inputs import literal_table
-from hazeline.sources.jdbc import read_database_table
+from hazeline.sources.jdbc import append_database_table, read_database_table
 from hazeline.sources.kafka import as_message_log, as_records
 from tests.comparing import assert_same_rows
 from tests.rows import at, frame, reading
@@ -41,6 +42,21 @@ def test_a_database_table_is_read_in_ranges_of_its_ids():
     assert session.read.jdbc.call_args.args == ("jdbc:example", "readings", "id", 10, 90, 4)
 
 
+def test_rows_are_appended_to_a_database_over_a_limited_number_of_connections():
+    rows = MagicMock()
+    append_database_table(rows, "jdbc:example", "readings", connections=4)
+    *target, options = rows.write.jdbc.call_args.args
+    assert (*target, options["numPartitions"]) == ("jdbc:example", "readings", "append", "4")
+
+
+def test_a_temporary_folder_is_removed_after_its_block_and_nothing_else_is(spark):
+    lasting = scratch_folder(spark)
+    with temporary_folder(spark) as folder:
+        spark.range(3).write.parquet(f"{folder}/rows")
+    assert not Path(folder).exists()
+    assert Path(lasting).exists()
+
+
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 
