@@ -11,6 +11,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Tree fits shuffle large arrays of statistics.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "512m",
+    # Every micro-batch plans the same few hundred stages again, and should find them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression costs several round trips to the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams accept rows however late they are, so their state only grows and belongs on disk.
