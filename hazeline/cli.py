@@ -8,28 +8,31 @@ import pkgutil
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from hazeline import plans, streaming
 from hazeline.session import build_session
 
+_SENSOR_PACKAGES = (plans, streaming)
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(packages: Sequence[ModuleType] = _SENSOR_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name: the documented functions of ``(spark, data_dir, …)`` that return a DataFrame, readers aside."""
-    listings = (pkgutil.walk_packages(package.__path__, f"{package.__name__}.") for package in (plans, streaming))
+    listings = (pkgutil.walk_packages(package.__path__, f"{package.__name__}.") for package in packages)
     modules = [importlib.import_module(entry.name) for listing in listings for entry in listing]
     jobs = {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
-    return dict(sorted(jobs.items()))
+    homes = {module.__name__ for module in modules}
+    return {name: job for name, job in sorted(jobs.items()) if job.__module__ in homes}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[ModuleType] = _SENSOR_PACKAGES) -> argparse.ArgumentParser:
     """A subcommand per job, with an option for each of its parameters."""
-    parser = argparse.ArgumentParser(prog="hazeline", description="Spark jobs for a network of fine-dust sensors.")
+    parser = argparse.ArgumentParser(prog="hazeline", description="Run a Spark job on the tables of a data folder.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(packages).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -47,8 +50,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, packages: Sequence[ModuleType] = _SENSOR_PACKAGES) -> None:
+    arguments = vars(build_parser(packages).parse_args(argv))
     job, result_dir = arguments.pop("job"), arguments.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hazeline").setLevel(logging.INFO)
@@ -62,7 +65,5 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _is_job(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith(("_", "read_")) or not member.__doc__:
         return False
-    if not member.__module__.startswith((plans.__name__, streaming.__name__)):
-        return False
     signature = inspect.signature(member)
     return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame

@@ -46,19 +46,17 @@ def share_of(spark: SparkSession, total_rows: int) -> int:
     There are never more than ``MAX_SHARES`` shares. Anything that has one row per share is therefore small enough
     to broadcast, whatever the size of the data.
     """
-    shares = min(_SHARES_PER_PARTITION * _shuffle_partitions(spark), MAX_SHARES)
+    shares = min(_SHARES_PER_PARTITION * shuffle_partitions(spark), MAX_SHARES)
     return max(int(spark.conf.get(SPLIT_ROWS_SETTING, str(DEFAULT_SPLIT_ROWS))), math.ceil(total_rows / shares))
 
 
 def key_sizes(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
-    total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).collect()[0]
-    return KeySizes(largest or 0, share_of(rows.sparkSession, total or 0))
+    return _sizes_of(rows.groupBy(*keys).count())
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], share: int) -> DataFrame:
     """The keys larger than a share, with their number of shares as ``_salts``, ready to broadcast."""
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_salts"))
-    return F.broadcast(checkpointed(sizes.where(F.col("_salts") > 1)))
+    return _hot_among(rows.groupBy(*keys).count(), keys, share)
 
 
 def lookup_join(
@@ -66,16 +64,32 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key; ``how`` is ``inner``, ``left`` or ``left_semi``.
 
-    The lookup is measured and broadcast if it is small. Otherwise the rows of hot keys are salted by the hash of
-    ``spread_by``, and only those keys' lookup rows are copied.
+    The lookup is measured and broadcast if it is small. Otherwise this is a :func:`salted_join`.
     """
-    keys = list(keys)
     if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    sizes = key_sizes(rows, keys)
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how, spread_by)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: str = "id",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a table of any size with one row per key.
+
+    The rows of hot keys are salted by the hash of ``spread_by``, and only those keys' lookup rows are copied. A
+    caller that knows the ``count`` of rows per key passes it as ``counts``, which saves reading ``rows`` for it.
+    """
+    keys = list(keys)
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    sizes = _sizes_of(counts)
     if not sizes.skewed:
         return rows.join(lookup, keys, how)
-    hot = hot_keys(rows, keys, sizes.share)
+    hot = _hot_among(counts, keys, sizes.share)
     salted = rows.join(hot, keys, "left").withColumn("_salt", _one_salt(spread_by)).drop("_salts")
     copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(_all_salts())).drop("_salts")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -98,15 +112,25 @@ def fanout_join(left: DataFrame, right: DataFrame, key: str, output_rows: int) -
         own = F.when(F.col("_larger") == name, F.array(_one_salt(*side.columns))).otherwise(_all_salts())
         salted = side.join(hot, key, "left").select(*side.columns, F.explode(own).alias("_salt"))
         # A fixed count, because adaptive execution would merge partitions that are small only before the join.
-        return salted.repartition(_shuffle_partitions(side.sparkSession), key, "_salt")
+        return salted.repartition(shuffle_partitions(side.sparkSession), key, "_salt")
 
     return spread(left, "left").join(spread(right, "right"), [key, "_salt"]).drop("_salt")
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _sizes_of(counts: DataFrame) -> KeySizes:
+    total, largest = counts.agg(F.sum("count"), F.max("count")).collect()[0]
+    return KeySizes(largest or 0, share_of(counts.sparkSession, total or 0))
+
+
+def _hot_among(counts: DataFrame, keys: Sequence[str], share: int) -> DataFrame:
+    hot = counts.where(F.col("count") > share).select(*keys, F.ceil(F.col("count") / share).alias("_salts"))
+    return F.broadcast(checkpointed(hot))
+
+
 def _one_salt(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.coalesce("_salts", F.lit(1)))
 
