@@ -51,7 +51,7 @@ def name_words(text: Column) -> Column:
     titles, given = "|".join(TITLES), "|".join(chain(*GIVEN_NAMES.values()))
     opening = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}(?:(?:(?:{titles})\.? ){{1,3}}|(?=(?:{given}) ))"
     names = F.regexp_extract_all(text, F.lit(rf"{opening}({_CAPITALISED}(?: {_CAPITALISED}){{0,2}}){_END}"), 1)
-    return F.array_distinct(F.flatten(F.transform(names, lambda name: F.split(name, " "))))
+    return F.array_distinct(F.flatten(F.transform(names, lambda name: F.split(name, "[ -]"))))
 
 
 def mention_pattern(names: Column) -> Column:
