@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from hazeline import plans, streaming
 from hazeline.session import build_session
+from hazeline.sources.endpoints import SINK_SETTING, SOURCE_SETTING
 
 _SENSOR_PACKAGES = (plans, streaming)
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -37,6 +38,9 @@ def build_parser(packages: Sequence[ModuleType] = _SENSOR_PACKAGES) -> argparse.
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("--result-dir", help="write the result here as Parquet instead of showing its first rows")
+        for option, purpose in (("--input", "take an input from"), ("--output", "also send an output's new rows to")):
+            usage = f"{purpose} kafka://servers/topic, jdbc:url#table or a Parquet folder"
+            command.add_argument(option, action="append", default=[], metavar="TABLE=ENDPOINT", help=usage)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
             required = parameter.default is inspect.Parameter.empty
@@ -55,7 +59,12 @@ def main(argv: Sequence[str] | None = None, packages: Sequence[ModuleType] = _SE
     job, result_dir = arguments.pop("job"), arguments.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hazeline").setLevel(logging.INFO)
-    result = job(build_session(), **arguments)
+    endpoints = {
+        setting.format(table=table): endpoint
+        for option, setting in (("input", SOURCE_SETTING), ("output", SINK_SETTING))
+        for table, endpoint in (choice.split("=", 1) for choice in arguments.pop(option))
+    }
+    result = job(build_session(settings=endpoints), **arguments)
     if result_dir:
         result.write.parquet(result_dir)
     else:

@@ -6,15 +6,17 @@ and ``"8.4"`` differ.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt"}
+# Only for reads without variants: those are built by recursion, which the parser's usual limit on depth protects.
+_UNLIMITED = _STRICT | dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
 
 
-def parse_object(text: Column, fields: str) -> Column:
+def parse_object(text: Column, fields: str, options: Mapping[str, str] = _STRICT) -> Column:
     """The declared fields if ``text`` is exactly one well-formed JSON object of that shape, else null.
 
     The text is parsed between two seals that hold its hash. They only come out as its two neighbours if it is one
@@ -23,7 +25,7 @@ def parse_object(text: Column, fields: str) -> Column:
     digest = F.xxhash64(text).cast("string")
     seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
     sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-    parsed = F.from_json(sealed, f"items array<struct<{fields}, _seal string>>, _corrupt string", _STRICT)
+    parsed = F.from_json(sealed, f"items array<struct<{fields}, _seal string>>, _corrupt string", options)
 
     def is_intact(outcome: Column) -> Column:
         seals = outcome["items"]["_seal"]
@@ -37,7 +39,8 @@ def parse_record(text: Column, strings: Sequence[str], numbers: Sequence[str]) -
     """Like :func:`parse_object` for plain fields. One of ``numbers`` is null unless it is a finite JSON number.
 
     Nearly all records have one closing brace, at the end, and numbers that are numbers. Those need neither seals
-    nor variants, which halves the cost of reading them.
+    nor variants, which halves the cost of reading them. A very few are well-formed, yet too deep for a variant or hold
+    an object with a repeated key in place of a number. There, a field that is no number spoils only itself.
     """
 
     def fields(number_type: str) -> str:
@@ -53,7 +56,19 @@ def parse_record(text: Column, strings: Sequence[str], numbers: Sequence[str]) -
     is_flat = text.startswith("{") & (F.instr(text, "}") == F.length(text))
     plainly = F.from_json(text, f"{fields('double')}, _corrupt string", _STRICT)
     regular = F.when(is_flat, record(plainly, lambda found: found["_corrupt"].isNull(), in_range))
-    return F.coalesce(regular, record(parse_object(text, fields("variant")), F.isnotnull, json_number))
+    irregular = record(parse_object(text, fields("variant")), F.isnotnull, json_number)
+
+    def salvaged(views: Column) -> Column:
+        """A lenient read keeps an earlier value of a repeated key, so it has to agree with the last one's text."""
+        read, spelled = views["read"], views["spelled"]
+        is_last = {name: spelled.isNull() | (spelled[name].try_cast("double") == read[name]) for name in numbers}
+        values = [F.when(is_last[name], in_range(read[name])).alias(name) for name in numbers]
+        return F.struct(*[read[name].alias(name) for name in strings], *values)
+
+    read = F.from_json(text, fields("double"), _UNLIMITED).alias("read")
+    views = F.struct(read, parse_object(text, fields("string"), _UNLIMITED).alias("spelled"))
+    is_object = parse_object(text, "_unused string", _UNLIMITED).isNotNull()
+    return F.coalesce(regular, irregular, F.when(is_object, F.get(F.transform(F.array(views), salvaged), 0)))
 
 
 def parse_each(texts: Column, fields: str) -> Column:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 MEAN_PLACES = 4
 
-# Doubles from this size on no longer resolve four decimal places, so they are summed as doubles.
-_DECIMAL_LIMIT = "1e11"
-_TALLY_PARTS = ("count", "wholes", "millionths", "long_decimals", "outsized")
+# From the first size on, a value is summed in limbs of nine digits, and from the second on as a scaled-down double.
+_DECIMAL_LIMIT, _EXACT_LIMIT, _VAST_SCALE = "1e11", "1e36", "pow(2, 64)"
+_LIMBS = ("limb0", "limb1", "limb2", "limb3")
+_TALLY_PARTS = ("count", "wholes", "millionths", "long_decimals", *_LIMBS, "vast")
 _QUANTILE_ACCURACY = 1000
 
 
@@ -59,20 +60,32 @@ def quantiles(value: Column | str, fractions: Mapping[str, float]) -> list[Colum
 
 
 def tally(name: str) -> Column:
-    """Aggregate: the count and the exact decimal sum of a column's finite values, for :func:`tally_mean`.
+    """Aggregate: the count and the decimal sum of a column's finite values, for :func:`tally_mean`.
 
     Sensors report few digits. Such values are summed as two integers, which is much faster than Spark's decimals
-    and holds trillions of rows.
+    and holds trillions of rows. The sum is exact for all values below 1e36; larger ones keep a double's precision.
     """
     is_short = f"(abs({name}) < 1e6 AND rint({name} * 1e6) / 1e6 = {name})"
-    fits = f"abs({name}) < {_DECIMAL_LIMIT}"
+    is_large = f"(abs({name}) >= {_DECIMAL_LIMIT} AND abs({name}) < {_EXACT_LIMIT})"
+    whole = f"cast({name} AS decimal(36, 0))"
+    millionths = f"""CASE
+        WHEN {is_short} THEN bigint(rint({name} * 1e6)) % 1000000
+        WHEN {is_large} AND {name} <> rint({name})
+        THEN bigint((cast({name} AS decimal(23, 6)) - cast({name} AS decimal(17, 0))) * 1000000)
+        ELSE 0 END"""
+    limbs = (
+        f"sum(if({is_large}, ({whole} % {10 ** (9 * place + 9)}BD) div {10 ** (9 * place)}BD, 0)) AS {limb}"
+        for place, limb in enumerate(_LIMBS)
+    )
     return F.expr(
         f"""struct(
             count_if({finite_sql(name)}) AS count,
             sum(if({is_short}, bigint({name}), 0)) AS wholes,
-            sum(if({is_short}, bigint(rint({name} * 1e6)) % 1000000, 0)) AS millionths,
-            sum(if({fits} AND NOT {is_short}, cast({name} AS decimal(28, 17)), NULL)) AS long_decimals,
-            sum(if({finite_sql(name)} AND NOT {fits}, {name}, NULL)) AS outsized
+            sum({millionths}) AS millionths,
+            sum(if(abs({name}) < {_DECIMAL_LIMIT} AND NOT {is_short}, cast({name} AS decimal(28, 17)), NULL))
+                AS long_decimals,
+            {", ".join(limbs)},
+            sum(if(abs({name}) >= {_EXACT_LIMIT} AND {finite_sql(name)}, {name} / {_VAST_SCALE}, 0)) AS vast
         )"""
     )
 
@@ -83,14 +96,22 @@ def tally_over(name: str, window: WindowSpec) -> Column:
 
 
 def tally_mean(name: str) -> Column:
-    """The exact mean of a column's tally, rounded half away from zero to four places; null without values."""
-    count, wholes, millionths, long_decimals, outsized = (f"{name}.{part}" for part in _TALLY_PARTS)
-    total = f"({wholes} + {millionths} * 0.000001 + cast(coalesce({long_decimals}, 0) AS decimal(37, 17)))"
-    half_units = f"({total} div (nullif({count}, 0) * {0.5 / 10**MEAN_PLACES:f}))"
+    """The mean of a column's tally, rounded half away from zero to four places; null without values.
+
+    From 1e11 on a double no longer resolves four places, so such a mean is divided out in doubles.
+    """
+    count, wholes, millionths, long_decimals, *limbs, vast = (f"{name}.{part}" for part in _TALLY_PARTS)
+    low, high = (f"({upper} * {10**9}BD + {lower})" for lower, upper in (limbs[:2], limbs[2:]))
+    large = f"try_add(try_multiply({high}, {10**18}BD), {low})"
+    small = f"({wholes} + {millionths} * 0.000001 + cast(coalesce({long_decimals}, 0) AS decimal(37, 17)))"
+    total = f"(try_cast({small} AS decimal(37, 17)) + try_cast({large} AS decimal(37, 17)))"
+    half_units = f"({total} div ({count} * {0.5 / 10**MEAN_PLACES:f}))"
+    approximate = f"(double({small}) + coalesce(double({large}), {high} * 1e18 + {low}))"
     return F.expr(
-        f"""if(
-            {outsized} IS NULL,
-            round({half_units} / 2) / {10**MEAN_PLACES},
-            round((double({total}) + {outsized}) / {count}, {MEAN_PLACES})
-        )"""
+        f"""CASE
+            WHEN {count} = 0 THEN NULL
+            WHEN {vast} = 0 AND abs({total}) < {_DECIMAL_LIMIT} * {count}
+            THEN round({half_units} / 2) / {10**MEAN_PLACES}
+            ELSE round({approximate} / {count} + {vast} / {count} * {_VAST_SCALE}, {MEAN_PLACES})
+        END"""
     )

@@ -1,5 +1,6 @@
 """Arithmetic on zone-less UTC timestamps. Nothing here depends on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -24,6 +25,15 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def date_literal(day: date) -> Column:
+    """Spark's own conversion fails for years before 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
+def on_dates(day: Column | str, dates: Iterable[date]) -> Column:
+    return as_column(day).isin(list(map(date_literal, dates)))
+
+
 def parse_instant(text: Column) -> Column:
     """The UTC time named by ``YYYY-MM-DDTHH:MM:SS[.ffffff][Z|±HH:MM]``; null for any other text or unreal date."""
     local = F.regexp_extract(text, _ISO_INSTANT, 1).try_cast("timestamp_ntz")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.columns import all_of
 from hazeline.operators.ranking import with_ids_above
-from hazeline.operators.reuse import checkpointed, written
+from hazeline.operators.reuse import checkpointed
 from hazeline.operators.skew import fanout_join, hot_keys, key_sizes, lookup_join
+from hazeline.sources.folders import scratch_folder
 
 _STEPS_PER_CHECKPOINT = 3
 _SCRAMBLES = 6
@@ -25,8 +26,15 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     Each iteration extends the longest known paths by other known paths, which doubles the distance covered. Where
     that would produce far more candidates than there are paths, it takes a shorter stride, down to a single edge.
+    Each pair is written once, in the iteration that finds it.
     """
-    paths, reach = written(_without_loops(edges).withColumn("hops", F.lit(1))), 1
+    folder = scratch_folder(edges.sparkSession)
+
+    def extended_by(found: DataFrame) -> DataFrame:
+        found.write.parquet(folder, mode="append")
+        return edges.sparkSession.read.schema(found.schema).parquet(folder)
+
+    paths, reach = extended_by(_without_loops(edges).withColumn("hops", F.lit(1))), 1
     while True:
         tips = paths.where(F.col("hops") == reach).select("source", F.col("target").alias("via"))
         onward = paths.withColumnRenamed("source", "via")
@@ -35,7 +43,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             return paths
         joined = fanout_join(tips, onward.where(F.col("hops") <= stride), "via", candidates)
         longer = joined.select("source", "target", F.col("hops") + reach).where(F.col("source") != F.col("target"))
-        paths = written(paths.union(longer).groupBy("source", "target").agg(F.min("hops").alias("hops")))
+        shortest = longer.toDF(*paths.columns).groupBy("source", "target").agg(F.min("hops").alias("hops"))
+        paths = extended_by(shortest.join(paths, ["source", "target"], "left_anti"))
         reach += stride
 
 

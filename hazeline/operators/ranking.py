@@ -12,10 +12,17 @@ def top_per_key(
     """The first ``count`` rows of each key, numbered from 1 in ``rank``.
 
     Spark plans this as a ``WindowGroupLimit`` on both sides of the shuffle for counts up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    ``spark.sql.optimizer.windowGroupLimitThreshold``. For larger ones, each input partition's rows of a key are first
+    trimmed on their own.
     """
-    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col(rank) <= count)
+
+    def leading(candidates: DataFrame, *within: str) -> DataFrame:
+        ranked = candidates.withColumn(rank, F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
+        return ranked.where(F.col(rank) <= count)
+
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = leading(rows.withColumn("_part", F.spark_partition_id()), *keys, "_part").drop("_part")
+    return leading(rows, *keys)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

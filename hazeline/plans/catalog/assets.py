@@ -14,21 +14,33 @@ from hazeline.functions.numbers import finite
 from hazeline.functions.times import instant, seconds, utc_now
 from hazeline.operators.reuse import checkpointed, side_by_side
 from hazeline.plans.ingest.readings import read_readings
+from hazeline.plans.summaries.blocks import MEASURE_SUFFIXES
 from hazeline.sources.inputs import literal_table, read_input
 from hazeline.sources.store import Store, TableSpec
 
 
 class Asset(NamedTuple):
-    time_column: str
+    time_column: str | None
     description: str
+    source: str = "input table"
+    type: str = "table"
 
 
+OWNER = "data_analyst"
 ASSETS = {
-    "processed_readings": Asset("measured_at", "Stored wide readings, one per station and poll"),
+    "processed_readings": Asset("measured_at", "Stored wide readings, one per station and poll", "input table, ingest"),
     "raw_readings": Asset("measured_at", "Unfiltered observations, one value per row"),
-    "predictions": Asset("predicted_at", "Forecasts beside the readings that followed them"),
+    "predictions": Asset("predicted_at", "Forecasts beside the readings that followed them", "input table, serving"),
     "training_log": Asset("trained_at", "Finished trainings"),
 }
+# The columns that are never null.
+REQUIRED_COLUMNS = {
+    **dict.fromkeys(("processed_readings", "anomalies", "predictions"), ("id", "station_id", "measured_at")),
+    "raw_readings": ("id", "station_id", "loaded_at"),
+    "training_log": ("id", "station_id"),
+    "metrics_batch": ("station_id", "block_no", "first_at", "last_at"),
+    "thresholds": ("parameter", "warning_level", "danger_level"),
+}
 COLUMN_DESCRIPTIONS = {
     "id": "Number of the row, unique in its table",
     "station_id": "Station that the row belongs to",
@@ -50,16 +62,41 @@ COLUMN_DESCRIPTIONS = {
     "model_version": "Version of the model that made the forecast",
     "trained_at": "Time at which the training finished, in UTC",
     "rows_used": "Number of readings that the station had then",
+    "failed_parameter": "Measure that made the reading anomalous",
+    "threshold": "Level that the measure reached",
+    "severity": "Whether that is the warning or the danger level",
+    "warning_level": "Value from which a measure is a warning",
+    "danger_level": "Value from which a measure is a danger",
+    "units": "Unit of the measure",
+    "inserted": "Whether the levels are defaults, not an operator's",
+    "reading_id": "Newest reading that the forecast was made from",
+    "pm25_error": "Absolute error of the forecast of pm25",
+    "pm10_error": "Absolute error of the forecast of pm10",
+    "aqi": "Pollution index",
+    "aqi_predicted": "Pollution index of the forecast",
+    "aqi_actual": "Pollution index of the reading that followed",
+    "aqi_category": "Category of the pollution index",
+    "block_no": "Number of the block within its station, from 0",
+    "first_at": "Time of the block's first reading, in UTC",
+    "last_at": "Time of the block's last reading, in UTC",
+    **{
+        f"{prefix}_{suffix}": f"{statistic} of {measure} in the block"
+        for prefix, statistic in {"min": "Minimum", "max": "Maximum", "mean": "Mean", "std": "Deviation"}.items()
+        for measure, suffix in MEASURE_SUFFIXES.items()
+    },
 }
 FRESH_MINUTES = 60
 
 CATALOG_ASSETS = TableSpec(
-    "catalog_assets", "name string, type string, description string", key=("name",), stamp="created_at"
+    "catalog_assets",
+    "name string, type string, description string, owner string, source string",
+    key=("name",),
+    stamp="created_at",
 )
 CATALOG_COLUMNS = TableSpec(
     "catalog_columns",
     """asset_name string, column_name string, column_no int, data_type string, unit string, null_rows bigint,
-    description string""",
+    description string, nullable boolean""",
     key=("asset_name", "column_name"),
 )
 CATALOG_QUALITY = TableSpec(
@@ -74,17 +111,18 @@ CATALOG_QUALITY = TableSpec(
 def describe_columns(tables: Mapping[str, DataFrame], thresholds: DataFrame) -> DataFrame:
     """One row per table and column, from one aggregation per table."""
 
-    def description(number: int, field: StructField) -> Column:
+    def description(name: str, number: int, field: StructField) -> Column:
         return F.struct(
             F.lit(field.name).alias("column_name"),
             F.lit(number).alias("column_no"),
             F.lit(field.dataType.simpleString()).alias("data_type"),
             F.count_if(_is_missing(field)).alias("null_rows"),
             F.lit(COLUMN_DESCRIPTIONS.get(field.name, "")).alias("description"),
+            F.lit(field.name not in REQUIRED_COLUMNS.get(name, ())).alias("nullable"),
         )
 
     def columns_of(name: str, table: DataFrame) -> DataFrame:
-        described = F.array(*[description(number, field) for number, field in enumerate(table.schema, 1)])
+        described = F.array(*[description(name, number, field) for number, field in enumerate(table.schema, 1)])
         return table.agg(described.alias("all")).select(F.lit(name).alias("asset_name"), F.inline("all"))
 
     columns = reduce(DataFrame.union, (columns_of(name, table) for name, table in tables.items()))
@@ -92,6 +130,11 @@ def describe_columns(tables: Mapping[str, DataFrame], thresholds: DataFrame) ->
     return columns.join(units, "column_name", "left")
 
 
+def register_assets(assets: Mapping[str, Asset], store: Store) -> None:
+    entries = [(name, asset.type, asset.description, OWNER, asset.source) for name, asset in assets.items()]
+    store[CATALOG_ASSETS].insert_absent(literal_table(store.spark, entries, CATALOG_ASSETS.columns))
+
+
 def take_snapshot(tables: Mapping[str, DataFrame], checked_at: datetime, fresh_minutes: float) -> DataFrame:
     """One row per table and station, for every station that any of the tables knows."""
 
@@ -122,15 +165,14 @@ def take_snapshot(tables: Mapping[str, DataFrame], checked_at: datetime, fresh_m
 def register_catalog_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Enter the stored tables and their columns in the catalog, and return the columns with today's null counts."""
     store = Store(spark, out_dir)
-    assets = [(name, "table", asset.description) for name, asset in ASSETS.items()]
     described = describe_columns(_read_assets(spark, data_dir, out_dir), read_input(spark, data_dir, "thresholds"))
     columns, _ = side_by_side(
         spark,
         lambda: checkpointed(described.select(store[CATALOG_COLUMNS].columns)),
-        lambda: store[CATALOG_ASSETS].insert_absent(literal_table(spark, assets, CATALOG_ASSETS.columns)),
+        lambda: register_assets(ASSETS, store),
     )
     store[CATALOG_COLUMNS].insert_absent(columns)
-    return columns
+    return columns.drop("nullable")
 
 
 def quality_snapshot(

@@ -7,11 +7,12 @@ from hazeline.functions.measures import ANOMALOUS, CLEAN, INCOMPLETE, route
 from hazeline.operators.ranking import first_copies
 from hazeline.operators.reuse import checkpointed, side_by_side
 from hazeline.plans.ingest.polls import poll_readings, publish_polls, read_payloads
-from hazeline.plans.ingest.readings import READINGS, append_routed, seed_readings
+from hazeline.plans.ingest.readings import READINGS, append_routed, index_readings
 from hazeline.plans.ingest.routing import publish_routed
 from hazeline.plans.summaries.blocks import BLOCK_METRICS, refresh_blocks
 from hazeline.schemas import READING_KEY
 from hazeline.sources.inputs import read_input
+from hazeline.sources.shared_tables import catch_up
 from hazeline.sources.store import Store
 
 _COUNTS = ("polls", "rejected", "repeated", ANOMALOUS, CLEAN, INCOMPLETE, "stored_rows", "blocks")
@@ -26,7 +27,7 @@ def ingest_cycle(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     (polls, lists), _ = side_by_side(
         spark,
         lambda: read_payloads(spark, data_dir),
-        lambda: seed_readings(read_input(spark, data_dir, "processed_readings"), store),
+        lambda: catch_up(read_input(spark, data_dir, "processed_readings"), store[READINGS]),
     )
     readings = checkpointed(poll_readings(polls, lists))
     messages = readings.withColumnRenamed("poll_id", "message_id")
@@ -36,6 +37,7 @@ def ingest_cycle(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     def store_and_summarise() -> None:
         append_routed(routed, store)
+        index_readings(store)
         refresh_blocks(store)
 
     side_by_side(

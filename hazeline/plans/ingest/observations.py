@@ -37,7 +37,9 @@ def exported_observations(exports: Exports) -> DataFrame:
         .when(~F.col("parameter").isin(*FEED_NAMES).eqNullSafe(True), "unknown_parameter")
         .when(finite("value").isNull(), "bad_value")
     )
-    typed = exports.lines.withColumns({"measured_at": parse_instant(F.col("time")), "value": number})
+    time = F.col("time")
+    to_microseconds = F.when(time.contains("."), F.regexp_replace(time, r"(\.\d{6})\d+", "$1")).otherwise(time)
+    typed = exports.lines.withColumns({"measured_at": parse_instant(to_microseconds), "value": number})
     judged = typed.withColumn("problem", problem).drop("time")
     return judged.withColumn("line", F.when(F.col("problem").isNotNull(), F.col("line")))
 

@@ -18,7 +18,8 @@ RELAY_COUNTS = TableSpec(
 def relay_adults(messages: DataFrame, store: Store) -> DataFrame:
     """Publish the adults among the JSON messages in ``value``, each with a sentence, and record the flow counts.
 
-    Returns the output log. Equal messages are all passed on.
+    ``messages`` is the whole input log, and the whole output log is returned. Equal messages are all passed on, but a
+    rerun passes on only those that are new.
     """
     is_adult = F.col("age") >= ADULT_AGE
     sentence = F.concat("name", F.lit(" from "), "city", F.lit(" is an adult"))
@@ -27,9 +28,10 @@ def relay_adults(messages: DataFrame, store: Store) -> DataFrame:
         counts = people.agg(
             received.alias("input_count"), kept.alias("output_count"), (received - kept).alias("filtered_count")
         )
+        adults, output = people.where(is_adult).withColumn("message", sentence), store[ADULT_MESSAGES]
         side_by_side(
             store.spark,
-            lambda: store[ADULT_MESSAGES].append(people.where(is_adult).withColumn("message", sentence)),
+            lambda: output.append(adults.exceptAll(output.read()) if output.exists() else adults),
             lambda: store[RELAY_COUNTS].append(counts),
         )
     return store[ADULT_MESSAGES].read()

@@ -1,5 +1,7 @@
 """The stored readings and anomalies: appending to them, compacting them and reading back their recent part."""
 
+from collections.abc import Callable
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.measures import ANOMALOUS, CLEAN, is_complete
 from hazeline.functions.numbers import finite_columns
-from hazeline.functions.times import date_of
+from hazeline.functions.times import date_literal, date_of, day_start, instant
 from hazeline.operators.reuse import checkpointed, side_by_side
 from hazeline.operators.series import Series
 from hazeline.operators.skew import lookup_join
@@ -16,7 +18,8 @@ from hazeline.plans.ingest.messages import read_decoded, routed_readings
 from hazeline.plans.ingest.routing import ROUTE_LOGS
 from hazeline.schemas import INPUT_SCHEMAS, MEASURES, MEASURE_COLUMNS, READING_KEY
 from hazeline.sources.inputs import read_input
-from hazeline.sources.store import Store, Table, TableSpec, distinct_dates, read_latest
+from hazeline.sources.shared_tables import added_rows, catch_up, with_added_rows
+from hazeline.sources.store import Store, Table, TableSpec
 
 READINGS = TableSpec("processed_readings", INPUT_SCHEMAS["processed_readings"], READING_KEY, dated_by="measured_at")
 ANOMALIES = TableSpec(
@@ -33,15 +36,17 @@ COMPACTED_READINGS = TableSpec(
     dated_by="measured_at",
 )
 READING_DAYS = TableSpec(
-    "reading_days", "station_id bigint, date date, complete boolean", key=("station_id", "date", "complete")
+    "reading_days", "station_id bigint, date date, complete boolean", ("station_id", "date", "complete"), "date"
 )
 
 _TABLES = {CLEAN: READINGS, ANOMALOUS: ANOMALIES}
+_REST_OF_DAY = timedelta(days=1, microseconds=-1)
 
 
 def read_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The stored readings, including those that ingest has added in ``out_dir``."""
-    return read_latest(spark, data_dir, out_dir, READINGS)
+    """The readings of the input table, and those that ingest has added in ``out_dir``."""
+    given = read_input(spark, data_dir, "processed_readings")
+    return with_added_rows(given, Store(spark, out_dir)[READINGS]) if out_dir else given
 
 
 def station_series(readings: DataFrame, reach: Reach = NO_REACH) -> Series:
@@ -53,12 +58,6 @@ def with_finite_measures(readings: DataFrame) -> DataFrame:
     return readings.withColumns(finite_columns(MEASURES))
 
 
-def seed_readings(existing: DataFrame, store: Store) -> None:
-    """Start the readings table as a copy of ``existing``, unless it has been started."""
-    if not store[READINGS].exists():
-        store[READINGS].append(existing)
-
-
 def append_routed(readings: DataFrame, store: Store) -> None:
     """Append clean readings to the readings table and anomalous ones to the anomalies table; stored rows win."""
     writes = [partial(_append, store[spec], readings.where(F.col("route") == name)) for name, spec in _TABLES.items()]
@@ -76,8 +75,8 @@ def earliest_changes(added: DataFrame) -> DataFrame:
     return added.groupBy("station_id").agg(F.min("measured_at").alias("changed_from"))
 
 
-def reading_days(store: Store) -> DataFrame:
-    """The dates on which each station has stored readings, complete or not, kept as a small index."""
+def index_readings(store: Store) -> None:
+    """Extend the index of the dates on which each station has readings. Whoever stores readings does this next."""
     index = store[READING_DAYS]
 
     def extend(added: DataFrame, label: str) -> None:
@@ -86,18 +85,25 @@ def reading_days(store: Store) -> DataFrame:
         index.append(index.absent(days.distinct()), label)
 
     index.follow(store[READINGS], extend)
-    return index.read()
+
+
+def follow_readings(follower: Table, update: Callable[[DataFrame, str], None]) -> None:
+    """Let a table follow the readings as far as they are indexed. It may do so while more are being stored."""
+    readings, index = follower.store[READINGS], follower.store[READING_DAYS]
+    follower.follow(readings, update, upto=index.followed(readings))
 
 
 def readings_since(starts: DataFrame, store: Store) -> DataFrame:
-    """The stored readings of the stations in ``starts`` from their time ``since`` on; null means all of them.
+    """The indexed readings of the stations in ``starts`` from their time ``since`` on; null means all of them.
 
-    Only dates that hold such readings are opened, so a new station does not cause a scan of the whole table.
+    Only dates that hold such readings are opened, and on each only the files that reach the earliest such time.
     """
-    since = F.col("since")
-    days = reading_days(store).join(starts, "station_id").where(since.isNull() | (F.col("date") >= date_of(since)))
-    candidates = store[READINGS].read(distinct_dates(days, "date"))
-    return lookup_join(candidates, starts, ["station_id"]).where(since.isNull() | (F.col("measured_at") >= since))
+    since, midnight, readings = F.coalesce("since", instant(datetime.min)), day_start("date"), store[READINGS]
+    first_date = starts.agg(F.min(date_of(since))).first()[0] or date.max
+    days = store[READING_DAYS].read(F.col("date") >= date_literal(first_date)).join(starts, "station_id")
+    days = days.where(F.col("date") >= date_of(since))
+    candidates = readings.read(readings.during(days, F.greatest(since, midnight), midnight + _REST_OF_DAY))
+    return lookup_join(candidates, starts, ["station_id"]).where(F.col("measured_at") >= since)
 
 
 def without_repeats(readings: DataFrame) -> DataFrame:
@@ -117,19 +123,17 @@ def without_repeats(readings: DataFrame) -> DataFrame:
 def store_routed_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the log's clean and anomalous readings to their tables, never twice, and return the added rows."""
     store, existing = Store(spark, out_dir), read_input(spark, data_dir, "processed_readings")
-    readings, last_existing_id, _ = side_by_side(
+    readings, _ = side_by_side(
         spark,
         lambda: checkpointed(routed_readings(read_decoded(spark, data_dir))),
-        lambda: existing.agg(F.max("id")).collect()[0][0],
-        lambda: seed_readings(existing, store),
+        lambda: catch_up(existing, store[READINGS]),
     )
     append_routed(readings, store)
 
-    def listed(spec: TableSpec, after_id: int) -> DataFrame:
-        added = store[spec].read().where(F.col("id") > after_id)
+    def listed(added: DataFrame, spec: TableSpec) -> DataFrame:
         return added.select(*READING_KEY, F.lit(spec.name).alias("target_table"), *MEASURES)
 
-    return listed(READINGS, last_existing_id or 0).union(listed(ANOMALIES, 0))
+    return listed(added_rows(existing, store[READINGS]), READINGS).union(listed(store[ANOMALIES].read(), ANOMALIES))
 
 
 def compact_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.plans.catalog.assets import quality_snapshot
 from hazeline.plans.monitoring.gates import backfill_gate
+from hazeline.plans.summaries.daily import nightly_aqi
 from hazeline.plans.training.retraining import backfill_retrain
 
 CAMPAIGN_BACKFILL = {"start": date(2025, 3, 22), "end": date(2025, 3, 30)}
+CAMPAIGN_MIDDLE = date(2025, 3, 27)
 CAMPAIGN_CLOSE = datetime(2025, 4, 3)
 
 
@@ -25,3 +27,8 @@ def campaign_backfill(spark: SparkSession, data_dir: str, out_dir: str | None =
 def campaign_quality_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record the quality of the stored tables as of the start of 3 April 2025."""
     return quality_snapshot(spark, data_dir, out_dir, CAMPAIGN_CLOSE)
+
+
+def campaign_nightly_aqi(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compute and store the daily metrics of 27 March 2025 alone."""
+    return nightly_aqi(spark, data_dir, out_dir, CAMPAIGN_MIDDLE)

@@ -1,29 +1,31 @@
 """How good the stored forecasts were."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.aqi import category
 from hazeline.functions.errors import forecast_errors, is_scorable, pooled_mae, pooled_rmse
 from hazeline.functions.numbers import quantiles
 from hazeline.plans.ingest.readings import station_series
-from hazeline.plans.serving.predictions import with_errors
-from hazeline.plans.training.versions import SERVED_MODEL, model_versions
+from hazeline.plans.serving.predictions import read_predictions, with_errors
+from hazeline.plans.training.versions import MODEL_KEY, MODEL_VERSIONS, SERVED_MODEL, model_versions
 from hazeline.schemas import POLLUTANTS
 from hazeline.sources.inputs import read_input
+from hazeline.sources.store import Store
 
 ERROR_BAND = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 _VERSION = ["station_id", "model_version"]
 
 
-def accuracy_per_version(predictions: DataFrame) -> DataFrame:
+def accuracy_per_version(predictions: DataFrame, *extras: Column) -> DataFrame:
     errors, used = [F.when(is_scorable(), error) for error in forecast_errors()], F.count_if(is_scorable())
     return predictions.groupBy(*_VERSION).agg(
         used.alias("used_rows"),
         (F.count("*") - used).alias("skipped_rows"),
         pooled_rmse(errors).alias("rmse"),
         pooled_mae(errors).alias("mae"),
+        *extras,
     )
 
 
@@ -50,9 +52,13 @@ def category_confusion(predictions: DataFrame) -> DataFrame:
     return cells.withColumn("share_of_actual", F.col("forecasts") / with_same_actual)
 
 
-def live_against_holdout(predictions: DataFrame, runs: DataFrame) -> DataFrame:
+def live_against_holdout(predictions: DataFrame, runs: DataFrame, registered: DataFrame | None = None) -> DataFrame:
+    """A version is looked up among those that are ``registered``, and otherwise worked out from the ``runs``."""
+    versions = model_versions(runs)
+    if registered is not None:
+        versions = registered.unionByName(versions.join(registered, [*MODEL_KEY, "model_version"], "left_anti"))
     live = accuracy_per_version(predictions.where(is_scorable()).dropna(subset="model_version"))
-    tested = model_versions(runs.where(F.col("model_name") == SERVED_MODEL)).select(
+    tested = versions.where(F.col("model_name") == SERVED_MODEL).select(
         "station_id", F.col("model_version").cast("string"), "run_id", F.col("rmse").alias("holdout_rmse")
     )
     compared = live.select(*_VERSION, "used_rows", F.col("rmse").alias("live_rmse")).join(tested, _VERSION, "left")
@@ -66,26 +72,28 @@ def error_bands(predictions: DataFrame) -> DataFrame:
     return groups.agg(F.count("*").alias("forecasts"), *quantiles("residual", ERROR_BAND))
 
 
-def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give the root mean square and mean absolute error of each station's model versions in service."""
-    return accuracy_per_version(read_input(spark, data_dir, "predictions"))
+    return accuracy_per_version(read_predictions(spark, data_dir, out_dir))
 
 
-def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_skill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tell whether a station's forecasts were any better than assuming that nothing changes."""
-    return skill_over_persistence(read_input(spark, data_dir, "predictions"))
+    return skill_over_persistence(read_predictions(spark, data_dir, out_dir))
 
 
-def forecast_category_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_category_confusion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tabulate the index category that was forecast against the one that occurred."""
-    return category_confusion(read_input(spark, data_dir, "predictions"))
+    return category_confusion(read_predictions(spark, data_dir, out_dir))
 
 
-def live_vs_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_vs_holdout_error(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set each version's error in service against the test error that earned it its promotion."""
-    return live_against_holdout(read_input(spark, data_dir, "predictions"), read_input(spark, data_dir, "model_runs"))
+    registered = Store(spark, out_dir)[MODEL_VERSIONS].read() if out_dir else None
+    predictions, runs = read_predictions(spark, data_dir, out_dir), read_input(spark, data_dir, "model_runs")
+    return live_against_holdout(predictions, runs, registered)
 
 
-def approx_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_error_bands(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate the range that holds nine in ten forecast errors, per pollutant and forecast category."""
-    return error_bands(read_input(spark, data_dir, "predictions"))
+    return error_bands(read_predictions(spark, data_dir, out_dir))

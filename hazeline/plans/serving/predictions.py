@@ -9,13 +9,36 @@ from hazeline.functions.numbers import finite_columns
 from hazeline.operators.ranking import first_per_key
 from hazeline.schemas import POLLUTANTS
 from hazeline.sources.inputs import read_input
+from hazeline.sources.store import Store, TableSpec
 
 RECENT_LIMIT = 50
 
+LEDGER = TableSpec(
+    "prediction_ledger",
+    """reading_id bigint, station_id bigint, predicted_at timestamp_ntz, measured_at timestamp_ntz,
+    pm25_predicted double, pm10_predicted double, pm25_actual double, pm10_actual double, pm25_error double,
+    pm10_error double, aqi_predicted int, aqi_actual int, aqi_category string, model_version string""",
+    key=("reading_id",),
+    dated_by="predicted_at",
+    stamp="stored_at",
+    mutable=True,
+)
+
+# A ledger entry's id is its reading's with these bits flipped, which takes it far from those that a source counts up.
+_LEDGER_ID_BITS = 0x5A5A << 48
 _DERIVED = ("pm25_error", "pm10_error", "aqi_predicted", "aqi_actual", "aqi_category")
 _DETAILS = ("predicted_at", "measured_at", *FORECAST_VALUES, *_DERIVED, "model_version")
 
 
+def read_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The forecasts of the input table, and those in the ledger of ``out_dir``, which alone have a ``reading_id``."""
+    given = read_input(spark, data_dir, "predictions").withColumn("reading_id", F.lit(None).cast("bigint"))
+    if not out_dir:
+        return given
+    made = Store(spark, out_dir)[LEDGER].read().withColumn("id", F.col("reading_id").bitwiseXOR(_LEDGER_ID_BITS))
+    return given.union(made.select(given.columns))
+
+
 def with_errors(predictions: DataFrame) -> DataFrame:
     """Add the absolute errors, the ratio index of the forecast and of the actual, and the forecast's category."""
     errors = {f"{name}_error": F.abs(error) for name, error in zip(POLLUTANTS, forecast_errors())}
@@ -27,22 +50,24 @@ def with_errors(predictions: DataFrame) -> DataFrame:
     )
 
 
-def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_errors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Work out how far off each stored forecast was, and the pollution index it announced."""
-    return with_errors(read_input(spark, data_dir, "predictions")).select("id", "station_id", *_DERIVED)
+    return with_errors(read_predictions(spark, data_dir, out_dir)).select("id", "station_id", *_DERIVED)
 
 
-def recent_predictions(spark: SparkSession, data_dir: str, limit: int = RECENT_LIMIT) -> DataFrame:
+def recent_predictions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int = RECENT_LIMIT
+) -> DataFrame:
     """List the network's 50 most recently stored forecasts, newest first."""
-    newest = read_input(spark, data_dir, "predictions").orderBy(*_newest_first()).limit(limit)
+    newest = read_predictions(spark, data_dir, out_dir).orderBy(*_newest_first()).limit(limit)
     # Only the ``limit`` rows that are left get numbered in one task.
     numbered = newest.withColumn("recency", F.row_number().over(Window.orderBy(*_newest_first())))
     return with_errors(numbered).select("recency", "id", "station_id", *_DETAILS)
 
 
-def latest_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_prediction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Show the most recently stored forecast of every station."""
-    newest = first_per_key(read_input(spark, data_dir, "predictions"), ["station_id"], _newest_first())
+    newest = first_per_key(read_predictions(spark, data_dir, out_dir), ["station_id"], _newest_first())
     return with_errors(newest).select("station_id", "id", *_DETAILS)
 
 

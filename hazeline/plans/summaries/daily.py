@@ -57,6 +57,7 @@ def daily_aqi(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     """Compute and store the daily means, pollution index and category of every station and day."""
     metrics = Store(spark, out_dir)[DAILY_METRICS]
     metrics.upsert(summarise_days(read_input(spark, data_dir, "raw_readings")))
+    metrics.compact()
     return metrics.read()
 
 

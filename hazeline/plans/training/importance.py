@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.features import FEATURES, lagged_measures
-from hazeline.operators.reuse import checkpointed
+from hazeline.operators.reuse import written
 from hazeline.plans.training.models import (
     BOOSTED,
     DEFAULT_TREES,
     FOREST,
+    PARTITIONS,
     TreeSettings,
     fit_models,
     saved_network_models,
@@ -44,11 +45,13 @@ def explain_ensembles(spark: SparkSession, models: Mapping[str, PipelineModel])
 
 def feature_importances(samples: DataFrame, trees: TreeSettings = DEFAULT_TREES) -> DataFrame:
     """Fit both ensembles on next-step samples and explain them."""
-    models = fit_models(ENSEMBLES, checkpointed(samples), target_names(NEXT_STEP), trees)
+    models = fit_models(ENSEMBLES, written(samples, partition_by="split"), target_names(NEXT_STEP), trees)
     return explain_ensembles(samples.sparkSession, models)
 
 
-def forecast_feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def forecast_feature_importance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, partitions: int = PARTITIONS
+) -> DataFrame:
     """Rank the measures and lags that the network-wide forest and boosted trees use.
 
     The models saved in ``out_dir`` are explained if both are there. Otherwise they are fitted for the purpose.
@@ -56,12 +59,10 @@ def forecast_feature_importance(spark: SparkSession, data_dir: str, out_dir: str
     saved = saved_network_models(Store(spark, out_dir))
     if saved.keys() >= set(ENSEMBLES):
         return explain_ensembles(spark, {algorithm: PipelineModel.load(saved[algorithm]) for algorithm in ENSEMBLES})
-    return feature_importances(training_samples(spark, data_dir, out_dir))
+    return feature_importances(training_samples(spark, data_dir, out_dir), TreeSettings(partitions=partitions))
 
 
 def _shares(algorithm: str, model: PipelineModel) -> Iterator[tuple]:
-    for place, target in enumerate(NEXT_STEP, 1):
-        # The targets share the forest's splits, but each has boosted trees of its own.
-        ensemble = model.stages[1 if algorithm == FOREST else place]
+    for target, ensemble in zip(NEXT_STEP, model.stages[1:]):
         for feature, (measure, lag), share in zip(FEATURES, lagged_measures(), ensemble.featureImportances.toArray()):
             yield algorithm, target.measure, feature, measure, lag, float(share)

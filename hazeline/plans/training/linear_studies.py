@@ -12,8 +12,10 @@ from hazeline.functions.times import date_of, instant, utc_now
 from hazeline.operators.least_squares import Factor, factorise
 from hazeline.operators.ranking import first_per_key
 from hazeline.operators.reuse import checkpointed
-from hazeline.plans.serving.forecasts import STATION_MODELS
+from hazeline.operators.skew import lookup_join
+from hazeline.plans.serving.forecasts import STATION_MODELS, read_served_models
 from hazeline.plans.training.samples import NEXT_STEP, TEST, TRAIN, target_names, training_samples
+from hazeline.plans.training.versions import MODEL_VERSIONS, SERVED_MODEL, reserve_versions
 from hazeline.schemas import MEASURES, POLLUTANTS
 from hazeline.sources.inputs import literal_table
 from hazeline.sources.store import Store
@@ -42,23 +44,25 @@ def fit_per_station(samples: DataFrame, min_train_samples: int = MIN_TRAIN_SAMPL
     return factors.groupBy("station_id").applyInArrow(fit, schema)
 
 
-def publish_station_models(fitted: DataFrame, store: Store) -> None:
-    """Put fitted coefficients into production as each station's next version, unless they are there already."""
-    table = store[STATION_MODELS]
+def publish_station_models(fitted: DataFrame, served: DataFrame, store: Store) -> None:
+    """Put fitted coefficients into production after all ``served`` and trained versions, unless they serve already."""
     coefficients = F.struct("pm25_coef", "pm10_coef")
-    newest = first_per_key(table.read(), ["station_id"], [F.desc("model_version")])
+    newest = first_per_key(served, ["station_id"], [F.desc("model_version")])
     stored = newest.select("station_id", "model_version", coefficients.alias("stored"))
+    trained = store[MODEL_VERSIONS].read().where(F.col("model_name") == SERVED_MODEL).groupBy("station_id")
     changed = fitted.join(stored, "station_id", "left").where(~coefficients.eqNullSafe(F.col("stored")))
-    version = F.zeroifnull("model_version") + 1
+    changed = changed.join(trained.agg(F.max("model_version").alias("trained_version")), "station_id", "left")
+    version = F.greatest("model_version", "trained_version", F.lit(0)) + 1
     identity = {"model_id": F.xxhash64("station_id", version), "model_version": version}
-    table.append(changed.withColumns(identity).withColumn("promoted_at", instant(utc_now())))
+    store[STATION_MODELS].append(changed.withColumns(identity).withColumn("promoted_at", instant(utc_now())))
+    reserve_versions(store[STATION_MODELS].read(), store)
 
 
 def backtest_nightly(samples: DataFrame, min_train_samples: int = MIN_TRAIN_SAMPLES) -> DataFrame:
     """Per date, the errors of a model fitted on all earlier dates, beside those of repeating the last reading.
 
     One pass reduces the samples to a factor per date, from which every night's model follows, and one pass scores
-    them. Only those factors and models, a few kilobytes per calendar day, are collected and broadcast.
+    them. Only those factors and models, a few kilobytes per calendar day, are collected.
     """
     dated = samples.withColumn("date", date_of("measured_at"))
     factors = factorise(dated, ["date"], FEATURES, _TARGETS).toArrow()
@@ -66,7 +70,7 @@ def backtest_nightly(samples: DataFrame, min_train_samples: int = MIN_TRAIN_SAMP
     fits = [(day, past.samples, *past.solve().tolist()) for day, past in pasts if past.samples >= min_train_samples]
     models = literal_table(samples.sparkSession, fits, f"date date, train_rows bigint, {_COEFFICIENTS}")
     errors = {f"{name}_error": F.expr(f"{linear_formula(f'{name}_coef')} - {name}_next1") for name in POLLUTANTS}
-    scored = dated.join(F.broadcast(models), "date").withColumns(errors)
+    scored = lookup_join(dated, models, ["date"]).withColumns(errors)
     return scored.groupBy("date", "train_rows").agg(
         F.count("*").alias("test_rows"),
         pooled_rmse([F.col(name) for name in errors]).alias("rmse"),
@@ -94,7 +98,7 @@ def compare_lookbacks(samples: DataFrame) -> DataFrame:
 def fit_station_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit a linear forecast for each station on its own readings, and store the models in the form serving reads."""
     fitted = checkpointed(fit_per_station(training_samples(spark, data_dir, out_dir)))
-    publish_station_models(fitted, Store(spark, out_dir))
+    publish_station_models(fitted, read_served_models(spark, data_dir, out_dir), Store(spark, out_dir))
     return fitted
 
 

@@ -1,8 +1,7 @@
 """The three kinds of forecast model. Each is an MLlib pipeline that adds a ``<target>_predicted`` per target."""
 
-import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,37 +11,40 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.functions.columns import computed_once
 from hazeline.functions.features import FEATURES
-from hazeline.operators.forest import fit_shared_forest
 from hazeline.operators.least_squares import Factor, factorise
-from hazeline.operators.reuse import checkpointed, side_by_side
+from hazeline.operators.reuse import checkpointed, side_by_side, written
 from hazeline.plans.training.samples import NEXT_STEP, TEST, TRAIN, target_names, training_samples
 from hazeline.sources.inputs import literal_table
 from hazeline.sources.store import Store, TableSpec
 
 LINEAR, FOREST, BOOSTED = ALGORITHMS = ("linear", "forest", "boosted")
+PARTITIONS = 8
 
 NETWORK_MODELS = TableSpec(
     "network_models", "algorithm string, model_path string", key=("algorithm",), stamp="saved_at", mutable=True
 )
 
 _VECTOR = "feature_vector"
-_MOST_ROWS_PER_TASK = 500_000
-_FEWEST_ROWS_PER_BOOSTING_TASK = 40_000
-# Growing only a few trees per pass keeps their split statistics within the processor's cache.
-_FOREST_STATISTICS_MB = 16
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The size of the two ensembles. MLlib tries splits only at the edges of a feature's quantile ``bins``."""
+    """All that decides the two ensembles. MLlib tries splits only at the edges of a feature's quantile ``bins``.
+
+    MLlib draws its random numbers per partition, so the number of ``partitions`` of the train samples is as much part
+    of a model as the seed. It never follows the cluster; allow one per million samples or so.
+    """
 
     trees: int = 100
     forest_depth: int = 6
+    forest_memory_mb: int = 256
     boosting_rounds: int = 100
     boosting_depth: int = 3
     learning_rate: float = 0.1
     bins: int = 128
+    partitions: int = PARTITIONS
     seed: int = 42
 
 
@@ -53,13 +55,12 @@ def prediction_column(target: str) -> str:
     return f"{target}_predicted"
 
 
-def dealt_evenly(train: DataFrame, assembler: VectorAssembler, targets: Sequence[str]) -> DataFrame:
+def dealt_evenly(train: DataFrame, assembler: VectorAssembler, targets: Sequence[str], tasks: int) -> DataFrame:
     """Store the train samples' vectors and targets in evenly filled partitions and in a repeatable order.
 
     Iterative fits make hundreds of passes, each as slow as the fullest partition, and they draw their bootstrap
     weights by position, so a partition must hold the same rows in the same order when it is read again.
     """
-    tasks = max(train.sparkSession.sparkContext.defaultParallelism, math.ceil(train.count() / _MOST_ROWS_PER_TASK))
     dealt = train.select(F.xxhash64("*").alias("_place"), *FEATURES, *targets).repartition(tasks, "_place")
     return checkpointed(assembler.transform(dealt.sortWithinPartitions("_place")).select(_VECTOR, *targets))
 
@@ -77,7 +78,7 @@ def fit_models(
     if train.isEmpty():
         return {}
     assembler = VectorAssembler(inputCols=FEATURES, outputCol=_VECTOR)
-    vectors = dealt_evenly(train, assembler, targets) if set(algorithms) - {LINEAR} else None
+    vectors = dealt_evenly(train, assembler, targets, trees.partitions) if set(algorithms) - {LINEAR} else None
 
     def fit(algorithm: str) -> PipelineModel:
         if algorithm == LINEAR:
@@ -88,6 +89,14 @@ def fit_models(
     return dict(zip(algorithms, side_by_side(spark, *[partial(fit, algorithm) for algorithm in algorithms])))
 
 
+def with_all_forecasts(samples: DataFrame, models: Mapping[str, PipelineModel], targets: Sequence[str]) -> DataFrame:
+    """Add a struct per algorithm with its forecast of each target, so that one pass scores all models."""
+    forecasts = F.struct(*[F.col(prediction_column(target)).alias(target) for target in targets])
+    for algorithm, model in models.items():
+        samples = model.transform(samples).select(*samples.columns, computed_once(forecasts).alias(algorithm))
+    return samples
+
+
 def save_model(model: PipelineModel, store: Store, *name: str) -> str:
     """Save a model in a folder of its own and return the path, so that no saved model is ever overwritten."""
     path = store.path("models", *name, uuid.uuid4().hex)
@@ -110,7 +119,7 @@ def fit_network_model(
     algorithm: str, samples: DataFrame, store: Store, trees: TreeSettings = DEFAULT_TREES
 ) -> DataFrame:
     """Fit and save one next-step model for all stations, and return its forecasts for the test samples."""
-    samples, targets = checkpointed(samples), target_names(NEXT_STEP)
+    samples, targets = written(samples, partition_by="split"), target_names(NEXT_STEP)
     model = fit_models([algorithm], samples, targets, trees).get(algorithm)
     if model is None:
         scored = samples.limit(0).withColumns({prediction_column(target): F.lit(0.0) for target in targets})
@@ -131,14 +140,20 @@ def fit_linear_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
     return fit_network_model(LINEAR, training_samples(spark, data_dir, out_dir), Store(spark, out_dir))
 
 
-def fit_forest_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_forest_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, partitions: int = PARTITIONS
+) -> DataFrame:
     """Fit and save a random forest for the whole network, and score it on each station's last fifth."""
-    return fit_network_model(FOREST, training_samples(spark, data_dir, out_dir), Store(spark, out_dir))
+    samples = training_samples(spark, data_dir, out_dir)
+    return fit_network_model(FOREST, samples, Store(spark, out_dir), TreeSettings(partitions=partitions))
 
 
-def fit_boosted_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_boosted_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, partitions: int = PARTITIONS
+) -> DataFrame:
     """Fit and save boosted trees for the whole network, and score them on each station's last fifth."""
-    return fit_network_model(BOOSTED, training_samples(spark, data_dir, out_dir), Store(spark, out_dir))
+    samples = training_samples(spark, data_dir, out_dir)
+    return fit_network_model(BOOSTED, samples, Store(spark, out_dir), TreeSettings(partitions=partitions))
 
 
 def _fit_linear(train: DataFrame, targets: Sequence[str]) -> PipelineModel:
@@ -154,22 +169,33 @@ def _fit_linear(train: DataFrame, targets: Sequence[str]) -> PipelineModel:
 
 
 def _fit_forest(train: DataFrame, targets: Sequence[str], trees: TreeSettings) -> list[Transformer]:
-    forest = RandomForestRegressor(
+    """A forest per target. A last stage keeps rounding and overflow from carrying a mean past the train values."""
+    fits = [partial(_forest(target, trees).fit, train) for target in targets]
+    extremes = train.agg(*[F.array(F.min(target), F.max(target)) for target in targets])
+    *forests, ranges = side_by_side(train.sparkSession, *fits, extremes.first)
+    bounded = (
+        f"least(greatest({target}_mean, double('{low!r}')), double('{high!r}')) AS {prediction_column(target)}"
+        for target, (low, high) in zip(targets, ranges)
+    )
+    return [*forests, SQLTransformer(statement=f"SELECT *, {', '.join(bounded)} FROM __THIS__")]
+
+
+def _fit_boosted(train: DataFrame, targets: Sequence[str], trees: TreeSettings) -> list[Transformer]:
+    return side_by_side(train.sparkSession, *[partial(_boosting(target, trees).fit, train) for target in targets])
+
+
+def _forest(target: str, trees: TreeSettings) -> RandomForestRegressor:
+    return RandomForestRegressor(
         featuresCol=_VECTOR,
+        labelCol=target,
+        predictionCol=f"{target}_mean",
         numTrees=trees.trees,
         maxDepth=trees.forest_depth,
         maxBins=trees.bins,
         featureSubsetStrategy="all",
-        maxMemoryInMB=_FOREST_STATISTICS_MB,
+        maxMemoryInMB=trees.forest_memory_mb,
         seed=trees.seed,
     )
-    return fit_shared_forest(forest, train, {target: prediction_column(target) for target in targets})
-
-
-def _fit_boosted(train: DataFrame, targets: Sequence[str], trees: TreeSettings) -> list[Transformer]:
-    """One ensemble per target. Its hundreds of passes are light: starting a small task costs more than running it."""
-    train = train.coalesce(math.ceil(train.count() / _FEWEST_ROWS_PER_BOOSTING_TASK))
-    return side_by_side(train.sparkSession, *[partial(_boosting(target, trees).fit, train) for target in targets])
 
 
 def _boosting(target: str, trees: TreeSettings) -> GBTRegressor:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.columns import computed_once
 from hazeline.operators.reuse import checkpointed
 from hazeline.operators.skew import across_cores, lookup_join
+from hazeline.sources.inputs import literal_table
 
 # The header names of the three fields that are read.
 HEADER_NAMES = {"time": "datetimeUtc", "parameter": "parameter", "value": "value"}
@@ -35,7 +36,7 @@ class Exports:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Self:
-        """The files in the subfolders ``station_id=<n>`` of a folder. Spark passes over files of zero bytes."""
+        """The files in the subfolders ``station_id=<n>`` of a folder."""
         text = spark.read.schema("value string, station_id bigint").text(folder, lineSep="\n")
         lines = text.select(
             "station_id",
@@ -45,7 +46,7 @@ class Exports:
         )
         files = checkpointed(_headed_files(lines.where(F.col("block_start") == 0)))
         placed = lookup_join(lines.drop("block_start"), files.drop("station_id"), ["file"], spread_by="line")
-        return cls(files, _data_lines(placed))
+        return cls(files.unionByName(_without_lines(text, files), allowMissingColumns=True), _data_lines(placed))
 
     @classmethod
     def in_table(cls, history_files: DataFrame) -> Self:
@@ -85,6 +86,14 @@ def _headed_files(first_blocks: DataFrame) -> DataFrame:
     return candidates.groupBy("station_id", "file").agg(_places(F.min_by("line", "line_no")).alias("places"))
 
 
+def _without_lines(text: DataFrame, files: DataFrame) -> DataFrame:
+    """The files of zero bytes, which Spark lists but gives no row for."""
+    paths = [(path.replace(":///", ":/", 1),) for path in text.inputFiles()]
+    station = F.regexp_extract("file", r".*/station_id=([^/]+)/", 1).try_cast("bigint").alias("station_id")
+    listed = literal_table(text.sparkSession, paths, "file string")
+    return listed.join(files, "file", "left_anti").select(station, "file")
+
+
 def _data_lines(lines: DataFrame) -> DataFrame:
     cut = lines.where(F.col("places").isNotNull()).withColumn("fields", _fields(F.col("line")))
     picked = F.struct(*[_unquoted(F.get("fields", F.col("places")[field])).alias(field) for field in HEADER_NAMES])

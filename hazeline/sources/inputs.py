@@ -8,20 +8,29 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hazeline.schemas import INPUT_SCHEMAS
+from hazeline.sources.endpoints import DATABASE, TOPIC, fetch, servers_and_topic, source_of
+from hazeline.sources.kafka import stream_topic
+
+# A backlog of files is worked off in micro-batches of about this size, in the order in which the files landed.
+BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES = "spark.hazeline.maxBatchBytes", 256 << 30
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    """Read an input table with its declared schema, from the data folder unless the session names another source."""
+    return fetch(spark, source_of(spark, table) or f"{data_dir}/{table}.parquet", INPUT_SCHEMAS[table])
 
 
 def stream_input(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow an input table as a stream: first the files it has, then those that land in it later."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern may match a single file too.
-    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
+    source = source_of(spark, table) or f"{data_dir}/{{{table}.parquet}}"
+    if source.startswith(TOPIC):
+        return stream_topic(spark, *servers_and_topic(source))
+    if source.startswith(DATABASE):
+        raise ValueError(f"A stream cannot take {table} from a database.")
+    size = {"maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))}
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else size
+    return spark.readStream.schema(INPUT_SCHEMAS[table]).options(**limit).parquet(source)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

@@ -8,15 +8,20 @@ WRITE_BATCH_ROWS = 10_000
 
 
 def read_database_table(
-    spark: SparkSession, url: str, table: str, connections: int, properties: Mapping[str, str] | None = None
+    spark: SparkSession,
+    url: str,
+    table: str,
+    connections: int,
+    properties: Mapping[str, str] | None = None,
+    by: str = "id",
 ) -> DataFrame:
-    """Read a table over several connections, each taking one range of its ``id`` column."""
+    """Read a table over several connections, each taking one range of the integer column ``by``."""
     options = {"preferTimestampNTZ": "true", **(properties or {})}
-    bounds = f"(SELECT min(id) AS low, max(id) AS high FROM {table}) bounds"
+    bounds = f"(SELECT min({by}) AS low, max({by}) AS high FROM {table}) bounds"
     low, high = spark.read.jdbc(url, bounds, properties=options).first()
     if low is None:
         return spark.read.jdbc(url, table, properties=options)
-    return spark.read.jdbc(url, table, "id", low, high, connections, properties=options)
+    return spark.read.jdbc(url, table, by, low, high, connections, properties=options)
 
 
 def append_database_table(

@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from hazeline.functions.times import ISO_FORMAT
 
 MAX_PARTITIONS = 65_536
+NO_STATION = -1
 
 
-def read_topic(spark: SparkSession, servers: str, topic: str, default_station: int = 0) -> DataFrame:
+def read_topic(spark: SparkSession, servers: str, topic: str, default_station: int | None = None) -> DataFrame:
     """A whole topic, from its earliest to its latest record, in the shape of ``raw_messages``."""
     reader = spark.read.format("kafka").options(**_subscription(servers, topic), endingOffsets="latest")
     return as_message_log(reader.load(), default_station)
 
 
-def stream_topic(spark: SparkSession, servers: str, topic: str, default_station: int = 0) -> DataFrame:
+def stream_topic(spark: SparkSession, servers: str, topic: str, default_station: int | None = None) -> DataFrame:
     """A topic as a stream in the shape of ``raw_messages``."""
     reader = spark.readStream.format("kafka").options(**_subscription(servers, topic))
     return as_message_log(reader.load(), default_station)
@@ -25,22 +26,28 @@ def publish(rows: DataFrame, servers: str, topic: str) -> None:
     as_records(rows).write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
 
 
-def as_message_log(records: DataFrame, default_station: int = 0) -> DataFrame:
-    """Turn Kafka records into messages. The key names the station, and ids rise within each partition."""
-    station = F.col("key").cast("string").try_cast("bigint")
+def as_message_log(records: DataFrame, default_station: int | None = None) -> DataFrame:
+    """Turn Kafka records into messages. The key names the station, and ids rise within each partition.
+
+    Without a ``default_station``, a record whose key names none gets a note before its payload, which sends it to
+    quarantine.
+    """
+    key, value = F.col("key").cast("string"), F.col("value").cast("string")
+    station = F.coalesce(key.try_cast("bigint"), F.lit(default_station))
+    noted = F.concat_ws(": ", F.lit("no station in key"), key, value)
     since_epoch = F.col("timestamp") - F.timestamp_seconds(F.lit(0))
     return records.select(
         (F.col("offset") * MAX_PARTITIONS + F.col("partition")).alias("message_id"),
-        F.coalesce(station, F.lit(default_station)).alias("station_id"),
+        F.coalesce(station, F.lit(NO_STATION)).alias("station_id"),
         (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("appended_at"),
-        F.col("value").cast("string").alias("payload"),
+        F.when(station.isNull(), noted).otherwise(value).alias("payload"),
     )
 
 
 def as_records(rows: DataFrame) -> DataFrame:
     """Turn rows into Kafka records keyed by station, with ISO times and without null fields."""
     return rows.select(
-        F.col("station_id").cast("string").alias("key"),
+        (F.col("station_id") if "station_id" in rows.columns else F.lit(None)).cast("string").alias("key"),
         F.to_json(F.struct("*"), {"timestampNTZFormat": ISO_FORMAT}).alias("value"),
     )
 

@@ -3,9 +3,13 @@
 Plain files offer no ``MERGE``, and overwriting them loses rows if the job dies halfway. So nothing is overwritten.
 Each write is an ordinary Spark write into a new folder ``<table>/revision=<n>/label=<text>``, and it counts once
 Spark has left its ``_SUCCESS`` marker there. A table has one writer at a time and any number of readers.
+
+So that a stream's many small writes do not slow reads down, every sixteen revisions of one generation are merged into
+one of the next. Nothing is ever deleted.
 """
 
 import logging
+import math
 import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -13,23 +17,29 @@ from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazeline.functions.columns import all_of
-from hazeline.functions.times import ISO_FORMAT, date_of, instant, utc_now
+from hazeline.functions.columns import all_of, any_of
+from hazeline.functions.times import ISO_FORMAT, date_of, instant, on_dates, utc_now
 from hazeline.operators.ranking import first_per_key, with_ids_above
 from hazeline.operators.reuse import cached
+from hazeline.sources.endpoints import send, sink_of
 from hazeline.sources.folders import matching_paths, scratch_folder
-from hazeline.sources.inputs import literal_table, read_input
+from hazeline.sources.inputs import literal_table
 
 logger = logging.getLogger(__name__)
 
+# Rows that a job creates get ids from here on, far above those that a source counts up, and a range per revision.
+FIRST_MINTED_ID, _IDS_PER_REVISION = 4 * 10**18, 10**12
+
 _UNLABELLED, _SNAPSHOT = "none", "snapshot"
+_MERGE_LABEL = re.compile(r"generation-(\d+)-from-(\d+)")
 _REVISION_PATH = re.compile(r"(.*/revision=(\d+)/label=([^/]+))/_SUCCESS")
 _FILE_OPTIONS = {"timestampNTZFormat": ISO_FORMAT, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_REVISIONS_PER_SNAPSHOT = 30
+_REVISIONS_PER_MERGE = 16
+_MOST_PUSHED_PERIODS = 32
 
 
 @dataclass(frozen=True)
@@ -51,36 +61,90 @@ class TableSpec:
 
 
 class Revision(NamedTuple):
+    """A finished write. One of a later ``generation`` takes the place of all revisions from number ``first`` on."""
+
     number: int
     label: str
     path: str
+    generation: int
+    first: int
+
+
+class RevisionList:
+    """A table's finished writes. These never change, so the folder is listed once and then only probed for more."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._known: tuple[int, list[Revision]] | None = None
+
+    def refreshed(self) -> tuple[int, list[Revision]]:
+        """The highest number that a write has taken, finished or not, and the finished writes, oldest first."""
+        highest, finished = self._known or (max(self._taken("*"), default=0), self._finished("*"))
+        while True:
+            is_followed = bool(self._taken(highest + 1))
+            if highest > (finished[-1].number if finished else 0):
+                finished = finished + self._finished(highest)
+            if not is_followed:
+                self._known = highest, finished
+                return highest, finished
+            highest += 1
+
+    def _taken(self, number: int | str) -> list[int]:
+        return [int(path.rpartition("=")[2]) for path in matching_paths(self.spark, f"{self.path}/revision={number}")]
+
+    def _finished(self, number: int | str) -> list[Revision]:
+        return sorted(map(_revision, matching_paths(self.spark, f"{self.path}/revision={number}/label=*/_SUCCESS")))
 
 
 class Table:
     """An output that only gains rows."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
-        self.spark, self.path, self.spec = spark, path, spec
+    def __init__(self, store: "Store", spec: TableSpec):
+        self.store, self.spark, self.path, self.spec = store, store.spark, store.path(spec.name), spec
         self.key = list(spec.key)
         self._fields = StructType.fromDDL(spec.columns).fields
         self.columns = [field.name for field in self._fields]
+        self._list = store.revision_lists.setdefault(spec.name, RevisionList(self.spark, self.path))
 
     def revisions(self) -> list[Revision]:
         """The finished writes, oldest first."""
-        markers = matching_paths(self.spark, f"{self.path}/revision=*/label=*/_SUCCESS")
-        parts = (_REVISION_PATH.fullmatch(marker).groups() for marker in markers)
-        return sorted(Revision(int(number), label, path) for path, number, label in parts)
+        return self._list.refreshed()[1]
+
+    def live_revisions(self) -> list[Revision]:
+        """The revisions that a read opens: those whose place no later one has taken."""
+        live = []
+        for revision in reversed(self.revisions()):
+            if not live or revision.number < live[-1].first:
+                live.append(revision)
+        return live[::-1]
 
     def exists(self) -> bool:
         return bool(self.revisions())
 
-    def read(self, dates: Collection[date] | None = None, stamped: bool = False) -> DataFrame:
-        """The rows as of now, none if the table is missing. Given ``dates``, only their files are opened."""
-        rows = self._current(self._since_snapshot(), dates)
+    def read(self, dates: Collection[date] | Column | None = None, stamped: bool = False) -> DataFrame:
+        """The rows as of now, none if the table is missing. Given ``dates``, only their files are opened.
+
+        ``dates`` may also be a condition on the column ``date`` and on the one that dates the table.
+        """
+        if not isinstance(dates, Column):
+            dates = F.lit(True) if dates is None else on_dates("date", dates)
+        rows = self._current(self.live_revisions(), dates)
         return rows.select(*self.columns, *([self.spec.stamp] if stamped else []))
 
+    def during(self, rows: DataFrame, start: Column, end: Column) -> Column:
+        """A condition for :meth:`read` that covers each of ``rows`` from its ``start`` to its ``end`` on that date.
+
+        The bounds of each date reach the scan, so that files of other times are not read.
+        """
+        bounds = (bound.cast("timestamp_ntz") for bound in (F.min(start), F.max(end)))
+        periods = rows.groupBy(date_of(start)).agg(*bounds).toDF("date", "first", "last").dropna().collect()
+        wanted, time = on_dates("date", (period.date for period in periods)), F.col(self.spec.dated_by)
+        if 0 < len(periods) <= _MOST_PUSHED_PERIODS and self.spec.dated_by != "date":
+            wanted &= any_of(time.between(instant(period.first), instant(period.last)) for period in periods)
+        return wanted
+
     def stream(self) -> DataFrame:
-        """The rows as they are written. Those of a write that was cut off may appear, and then appear again."""
+        """The rows as they are written. They may appear twice, after a write was cut off or when it is merged."""
         reader = self.spark.readStream.schema(self.spec.columns).options(**_FILE_OPTIONS)
         return reader.load(f"{self.path}/revision=*/label=*", self.spec.format, recursiveFileLookup=True)
 
@@ -89,12 +153,12 @@ class Table:
         self._write(self._conform(rows), label)
 
     def absent(self, rows: DataFrame, *siblings: "Table") -> DataFrame:
-        """Those of ``rows`` whose key is neither here nor in ``siblings``. Only the dates they touch are read."""
+        """Those of ``rows`` whose key is neither here nor in ``siblings``. Only the times they touch are read."""
         tables = [table for table in (self, *siblings) if table.exists()]
         if not tables:
             return rows
-        dates = self._dates_of(rows)
-        stored = reduce(DataFrame.union, (table.read(dates).select(self.key) for table in tables))
+        wanted = self._times_of(rows)
+        stored = reduce(DataFrame.union, (table.read(wanted).select(self.key) for table in tables))
         return rows.join(stored.distinct(), self.key, "left_anti")
 
     def insert_absent(self, rows: DataFrame) -> None:
@@ -106,39 +170,40 @@ class Table:
             self.append(self.absent(rows))
 
     def insert_absent_with_ids(self, rows: DataFrame, label: str | None = None) -> None:
-        """Like :meth:`insert_absent`, giving each new row an ``id`` above all stored ones."""
+        """Like :meth:`insert_absent`, giving each new row an ``id`` of ``FIRST_MINTED_ID`` or more."""
+        floor = FIRST_MINTED_ID + self._next_number() * _IDS_PER_REVISION
         with cached(rows):
-            self.append(with_ids_above(self.absent(rows), self.key, self._highest_id()), label)
+            self.append(with_ids_above(self.absent(rows), self.key, floor), label)
+
+    def followed(self, source: "Table") -> int:
+        """The number of the last revision of ``source`` that this table has followed."""
+        prefix = _progress_label(source)
+        labels = (revision.label for revision in reversed(self.revisions()) if revision.label.startswith(prefix))
+        return int(next(labels, "0").removeprefix(prefix))
 
-    def follow(self, source: "Table", update: Callable[[DataFrame, str], None]) -> None:
+    def follow(self, source: "Table", update: Callable[[DataFrame, str], None], upto: float = math.inf) -> None:
         """Call ``update(added, label)`` with the rows that ``source`` has gained since this table last followed it.
 
         ``update`` must write to this table under the label, which records the progress along with the rows.
+        Revisions after ``upto`` are left for a later call.
         """
-        prefix = f"{source.spec.name}-upto-"
-        labels = (revision.label for revision in self.revisions() if revision.label.startswith(prefix))
-        seen = max((int(label.removeprefix(prefix)) for label in labels), default=0)
-        added = [revision for revision in source.revisions() if revision.number > seen and revision.label != _SNAPSHOT]
+        seen = self.followed(source)
+        added = [write for write in source.revisions() if seen < write.number <= upto and not write.generation]
         if added:
-            update(source._scan(added).select(source.columns), f"{prefix}{added[-1].number}")
+            update(source._scan(added).select(source.columns), f"{_progress_label(source)}{added[-1].number}")
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, sorted by key within each file. Earlier files stay but are not read."""
         self._save(self._conform(rows), _SNAPSHOT)
 
     def compact(self) -> None:
-        """Rewrite the current rows, stamps included, so that reads open one revision instead of many."""
-        self._save(self._current(self._since_snapshot(), None).drop("revision", "label"), _SNAPSHOT)
+        """Rewrite the current rows, stamps included, so that reads open one revision instead of several."""
+        if len(live := self.live_revisions()) > 1:
+            self._save(self._current(live, F.lit(True)), _SNAPSHOT)
 
-    def _highest_id(self) -> int:
-        """Ids rise from write to write, so the newest write that has rows holds the highest."""
-        tops = (self._scan([revision]).agg(F.max("id")).collect()[0][0] for revision in reversed(self.revisions()))
-        return next((top for top in tops if top is not None), 0)
-
-    def _since_snapshot(self) -> list[Revision]:
-        revisions = self.revisions()
-        start = max((place for place, revision in enumerate(revisions) if revision.label == _SNAPSHOT), default=0)
-        return revisions[start:]
+    def _next_number(self) -> int:
+        """Unfinished writes keep their numbers, so no folder is ever written twice."""
+        return self._list.refreshed()[0] + 1
 
     def _stored_columns(self) -> str:
         stamp = [f"{self.spec.stamp} timestamp_ntz"] if self.spec.stamp else []
@@ -151,12 +216,15 @@ class Table:
         reader = self.spark.read.schema(self._stored_columns()).options(basePath=self.path, **_FILE_OPTIONS)
         return reader.load([revision.path for revision in revisions], self.spec.format)
 
-    def _current(self, revisions: Sequence[Revision], dates: Collection[date] | None) -> DataFrame:
-        rows = self._scan(revisions)
-        return rows if dates is None else rows.where(F.col("date").isin(list(dates)))
+    def _newest(self, revisions: Sequence[Revision], wanted: Column) -> DataFrame:
+        """What some successive revisions amount to."""
+        return self._scan(revisions).where(wanted)
+
+    def _current(self, revisions: Sequence[Revision], wanted: Column) -> DataFrame:
+        return self._newest(revisions, wanted)
 
-    def _dates_of(self, rows: DataFrame) -> list[date] | None:
-        return distinct_dates(rows, self.spec.dated_by) if self.spec.dated_by else None
+    def _times_of(self, rows: DataFrame) -> Column | None:
+        return self.during(rows, *[F.col(self.spec.dated_by)] * 2) if self.spec.dated_by else None
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         stamp = {self.spec.stamp: instant(utc_now())} if self.spec.stamp else {}
@@ -168,11 +236,29 @@ class Table:
             self._save(rows, label or _UNLABELLED)
         else:
             logger.info("%s has the write %s already.", self.path, label)
+        self._merge_small_revisions()
+        if sink := sink_of(self.spark, self.spec.name):
+            self._forward(sink)
+
+    def _merge_small_revisions(self) -> None:
+        """The first revision, which holds the bulk of the rows, is left alone."""
+        while len(last := self.live_revisions()[1:][-_REVISIONS_PER_MERGE:]) == _REVISIONS_PER_MERGE:
+            if last[0].generation > last[-1].generation:
+                break
+            self._save(self._newest(last, F.lit(True)), f"generation-{last[-1].generation + 1}-from-{last[0].first}")
+
+    def _forward(self, sink: str) -> None:
+        """Send on what has not been sent. After a stop, the rows of one write may be sent a second time."""
+        receipts = self.store[TableSpec(f"{self.spec.name}_sent", "rows bigint", stamp="sent_at")]
+
+        def deliver(added: DataFrame, label: str) -> None:
+            send(added, sink)
+            receipts.append(added.agg(F.count("*").alias("rows")), label)
+
+        receipts.follow(self, deliver)
 
     def _save(self, rows: DataFrame, label: str) -> None:
-        # Unfinished writes keep their numbers, so no folder is ever written twice.
-        taken = (int(path.rpartition("=")[2]) for path in matching_paths(self.spark, f"{self.path}/revision=*"))
-        folder = f"{self.path}/revision={max(taken, default=0) + 1}/label={label}"
+        rows, folder = rows.drop("revision", "label"), f"{self.path}/revision={self._next_number()}/label={label}"
         partition = ["date"] if self.spec.dated_by else []
         if partition:
             rows = rows.withColumn("date", date_of(self.spec.dated_by)).hint("rebalance", "date")
@@ -195,7 +281,7 @@ class MutableTable(Table):
             self.upsert(rows, label)
             return
         with cached(rows):
-            self.upsert(self._differing(rows, self.read(self._dates_of(rows))), label)
+            self.upsert(self._differing(rows, self.read(self._times_of(rows))), label)
 
     def replace(self, stale: DataFrame, fresh: DataFrame, label: str | None = None) -> None:
         """Put ``fresh`` in the place of the stored rows ``stale``, in one step; stale keys it lacks are withdrawn."""
@@ -216,24 +302,20 @@ class MutableTable(Table):
     def _stored_columns(self) -> str:
         return f"{super()._stored_columns()}, withdrawn boolean"
 
-    def _current(self, revisions: Sequence[Revision], dates: Collection[date] | None) -> DataFrame:
-        rows = super()._current(revisions[:1], dates)
-        if len(revisions) > 1:
+    def _newest(self, revisions: Sequence[Revision], wanted: Column) -> DataFrame:
+        return first_per_key(super()._newest(revisions, wanted), self.key, [F.desc("revision")])
+
+    def _current(self, revisions: Sequence[Revision], wanted: Column) -> DataFrame:
+        rows = self._scan(revisions[:1]).where(wanted)
+        if changes := revisions[1:]:
             # The first revision holds the bulk of the rows. Only the changes since then need to be ranked.
-            changes = super()._current(revisions[1:], dates)
-            unchanged = rows.join(changes.select(self.key), self.key, "left_anti")
-            rows = unchanged.unionByName(first_per_key(changes, self.key, [F.desc("revision")]))
+            unchanged = rows.join(self._scan(changes).where(wanted).select(self.key), self.key, "left_anti")
+            rows = unchanged.unionByName(self._newest(changes, wanted))
         return rows.where(~F.col("withdrawn"))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return super()._conform(rows).withColumn("withdrawn", F.lit(False))
 
-    def _write(self, rows: DataFrame, label: str | None) -> None:
-        super()._write(rows, label)
-        # Without dates to prune by, every read would otherwise pay for the table's whole history of changes.
-        if not self.spec.dated_by and len(self._since_snapshot()) > _REVISIONS_PER_SNAPSHOT:
-            self.compact()
-
 
 class Store:
     """The folder that holds a deployment's outputs. Without one, outputs last only as long as the application."""
@@ -241,21 +323,21 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or scratch_folder(spark)
+        self.revision_lists: dict[str, RevisionList] = {}
 
     def __getitem__(self, spec: TableSpec) -> Table | MutableTable:
-        return (MutableTable if spec.mutable else Table)(self.spark, self.path(spec.name), spec)
+        return (MutableTable if spec.mutable else Table)(self, spec)
 
     def path(self, *parts: str) -> str:
         return "/".join([self.folder, *parts])
 
 
-def read_latest(spark: SparkSession, data_dir: str, out_dir: str | None, spec: TableSpec) -> DataFrame:
-    """A table as earlier jobs left it in ``out_dir``, or else the input table of the same name."""
-    if out_dir and (table := Store(spark, out_dir)[spec]).exists():
-        return table.read()
-    return read_input(spark, data_dir, spec.name)
+def _progress_label(source: Table) -> str:
+    return f"{source.spec.name}-upto-"
 
 
-def distinct_dates(rows: DataFrame, column: str) -> list[date]:
-    """The dates on which a time column falls: one value per calendar day, however many rows there are."""
-    return [day for (day,) in rows.select(date_of(column)).distinct().dropna().collect()]
+def _revision(marker: str) -> Revision:
+    path, number, label = _REVISION_PATH.fullmatch(marker).groups()
+    if merge := _MERGE_LABEL.fullmatch(label):
+        return Revision(int(number), label, path, *map(int, merge.groups()))
+    return Revision(int(number), label, path, *((1, 0) if label == _SNAPSHOT else (0, int(number))))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.functions.measures import ANOMALOUS
 from hazeline.functions.times import seconds
-from hazeline.operators.reuse import checkpointed
+from hazeline.operators.reuse import cached, checkpointed
 from hazeline.operators.series import Series
 from hazeline.operators.skew import lookup_join
 from hazeline.operators.slices import Reach
@@ -20,7 +20,7 @@ from hazeline.operators.spans import merge_spans, short_spans
 from hazeline.plans.ingest.messages import decode, routed_readings
 from hazeline.schemas import READING_KEY
 from hazeline.sources.inputs import stream_input
-from hazeline.sources.store import Store, Table, TableSpec
+from hazeline.sources.store import MutableTable, Store, TableSpec
 from hazeline.streaming.runner import start_batches
 
 EPISODE_GAP_MINUTES = 30
@@ -31,12 +31,16 @@ _SPAN_KEY = ("station_id", "started_at")
 _EPISODE_TOTALS = {"readings": F.sum, "max_pm25": F.max, "max_pm10": F.max}
 
 ANOMALY_EPISODES = TableSpec(
-    "anomaly_episodes", f"{_SPAN}, readings bigint, max_pm25 double, max_pm10 double", _SPAN_KEY, mutable=True
+    "anomaly_episodes",
+    f"{_SPAN}, readings bigint, max_pm25 double, max_pm10 double",
+    key=_SPAN_KEY,
+    dated_by="started_at",
+    mutable=True,
 )
 SEEN_READINGS = TableSpec(
     "episode_readings_seen", "station_id bigint, measured_at timestamp_ntz", READING_KEY, dated_by="measured_at"
 )
-ACTIVE_SPANS = TableSpec("active_spans", f"{_SPAN}, resumed_at timestamp_ntz", _SPAN_KEY, mutable=True)
+ACTIVE_SPANS = TableSpec("active_spans", f"{_SPAN}, resumed_at timestamp_ntz", _SPAN_KEY, "started_at", mutable=True)
 
 
 def start_episodes(messages: DataFrame, store: Store, gap: timedelta, every: str | None = None) -> StreamingQuery:
@@ -50,7 +54,7 @@ def start_episodes(messages: DataFrame, store: Store, gap: timedelta, every: str
         )
         new = checkpointed(short_spans(anomalous, ["station_id"], "measured_at", gap, _EPISODE_TOTALS))
         touched = _within_reach(episodes, new, F.col("ended_at") + gap)
-        episodes.replace(touched, merge_spans(new.unionByName(touched), ["station_id"], gap, _EPISODE_TOTALS), label)
+        _replace(episodes, touched, merge_spans(new.unionByName(touched), ["station_id"], gap, _EPISODE_TOTALS), label)
         # Last, so that a batch that is handled again finds the same readings new.
         seen.append(readings, label)
 
@@ -67,7 +71,7 @@ def start_silence_watch(messages: DataFrame, store: Store, gap: timedelta, every
         merged = merge_spans(new.unionByName(touched.drop("resumed_at")), ["station_id"], gap, {})
         in_turn = Series.of(merged, ["station_id"], ["started_at"], Reach(after=1))
         linked = in_turn.with_columns({"resumed_at": in_turn.shifted(F.col("started_at"), 1)})
-        spans.replace(touched, linked.rows, label)
+        _replace(spans, touched, linked.rows, label)
 
     return start_batches(messages.select("station_id", "appended_at"), store, "silent_stations", absorb, every)
 
@@ -107,10 +111,27 @@ def stream_silent_stations(
     return silences(store, gap)
 
 
-def _within_reach(stored: Table, new: DataFrame, reach: Column) -> DataFrame:
-    """The stored spans that ``new`` ones can change: those whose ``reach`` is open or not before them."""
+def _last_starts(spans: MutableTable) -> MutableTable:
+    columns = "station_id bigint, last_start timestamp_ntz"
+    return spans.store[TableSpec(f"{spans.spec.name}_last", columns, key=("station_id",), mutable=True)]
+
+
+def _within_reach(stored: MutableTable, new: DataFrame, reach: Column) -> DataFrame:
+    """The stored spans that ``new`` ones can change: those whose ``reach`` is open or not before them.
+
+    If all arrive in order, these can only be their stations' last spans, and no others are read.
+    """
     if not stored.exists():
         return stored.read()
-    earliest = new.groupBy("station_id").agg(F.min("started_at").alias("earliest"))
-    spans = lookup_join(stored.read(), earliest, ["station_id"], spread_by="started_at")
+    earliest, last_start = new.groupBy("station_id").agg(F.min("started_at").alias("earliest")), F.col("last_start")
+    known = checkpointed(earliest.join(_last_starts(stored).read(), "station_id", "left"))
+    in_order = known.where(F.col("earliest") <= last_start).isEmpty()
+    candidates = stored.read(stored.during(known, last_start, last_start) if in_order else None)
+    spans = lookup_join(candidates, known.drop("last_start"), ["station_id"], spread_by="started_at")
     return checkpointed(spans.where(reach.isNull() | (reach >= F.col("earliest"))).drop("earliest"))
+
+
+def _replace(stored: MutableTable, touched: DataFrame, merged: DataFrame, label: str) -> None:
+    with cached(merged):
+        stored.replace(touched, merged, label)
+        _last_starts(stored).upsert(merged.groupBy("station_id").agg(F.max("started_at").alias("last_start")), label)

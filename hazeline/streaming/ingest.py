@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeline.operators.reuse import cached, side_by_side
+from hazeline.operators.reuse import cached, checkpointed, side_by_side
 from hazeline.plans.ingest.messages import QUARANTINE, decode, invalid_messages, valid_messages
-from hazeline.plans.ingest.polls import POLLED_READINGS, parse_payloads, poll_readings, publish_polls
+from hazeline.plans.ingest.polls import POLLED_READINGS, parse_polls, poll_readings, publish_polls
 from hazeline.plans.ingest.routing import published_readings, route_and_publish
+from hazeline.plans.ingest.sensors import sensor_lists
 from hazeline.schemas import MEASURE_COLUMNS
-from hazeline.sources.inputs import read_input, stream_input
+from hazeline.sources.inputs import stream_input
 from hazeline.sources.store import Store, TableSpec
-from hazeline.streaming.runner import Lookup, start_batches
+from hazeline.streaming.runner import start_batches
 
 TYPED_MESSAGES = TableSpec(
     "typed_messages",
@@ -18,6 +19,9 @@ TYPED_MESSAGES = TableSpec(
     key=("message_id",),
     dated_by="measured_at",
 )
+SENSOR_LISTS = TableSpec(
+    "sensor_lists", "fetch_id bigint, station_id bigint, fetched_at timestamp_ntz, sensors map<bigint, string>"
+)
 
 
 def start_ingest(messages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -34,12 +38,24 @@ def start_ingest(messages: DataFrame, store: Store, every: str | None = None) ->
     return start_batches(messages, store, "ingest", write, every)
 
 
-def start_fetch(polls: DataFrame, location_payloads: Lookup, store: Store, every: str | None = None) -> StreamingQuery:
-    """The published log itself tells which polls were seen, so a copy is caught however late it comes."""
+def start_fetch(polls: DataFrame, answers: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+    """``answers`` is the stream of location payloads; each is parsed once, before the polls that follow it.
+
+    The published log itself tells which polls were seen, so a copy is caught however late it comes.
+    """
+    lists = store[SENSOR_LISTS]
+
+    def keep_lists(batch: DataFrame, label: str) -> None:
+        lists.append(sensor_lists(batch), label)
 
     def publish(batch: DataFrame, _: str) -> None:
-        parsed, lists = parse_payloads(batch, location_payloads())
-        publish_polls(parsed, poll_readings(parsed, lists), store)
+        parsed, _ = side_by_side(
+            store.spark,
+            lambda: checkpointed(parse_polls(batch)),
+            start_batches(answers, store, "sensor_lists", keep_lists).awaitTermination,
+        )
+        polled = lists.read().join(parsed.select("station_id").distinct(), "station_id", "left_semi")
+        publish_polls(parsed, poll_readings(parsed, checkpointed(polled)), store)
 
     return start_batches(polls, store, "fetch", publish, every)
 
@@ -63,7 +79,7 @@ def stream_fetch_readings(
 ) -> DataFrame:
     """Publish a wide reading for each poll that lands, using the sensors that the station had at the poll."""
     store, polls = Store(spark, out_dir), stream_input(spark, data_dir, "latest_payloads")
-    start_fetch(polls, lambda: read_input(spark, data_dir, "location_payloads"), store, every).awaitTermination()
+    start_fetch(polls, stream_input(spark, data_dir, "location_payloads"), store, every).awaitTermination()
     return store[POLLED_READINGS].read()
 
 

@@ -1,22 +1,21 @@
 """Results that depend on the order of a station's readings, corrected whenever a late reading arrives."""
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.operators.reuse import side_by_side
-from hazeline.plans.ingest.readings import READINGS
-from hazeline.plans.serving.ledger import LEDGER, linear_ledger, refresh_ledger, report_unloadable
+from hazeline.plans.ingest.readings import READINGS, index_readings
+from hazeline.plans.serving.forecasts import read_served_models
+from hazeline.plans.serving.ledger import linear_ledger, refresh_ledger, report_unloadable
+from hazeline.plans.serving.predictions import LEDGER
 from hazeline.plans.summaries.blocks import refresh_blocks, stored_blocks
-from hazeline.sources.inputs import read_input, stream_input
+from hazeline.sources.inputs import stream_input
+from hazeline.sources.shared_tables import receive
 from hazeline.sources.store import Store
 from hazeline.streaming.runner import Lookup, start_batches
 
-# Rows that come with their ids are told apart by id: repeats of a time count, but a redelivered row does not.
-_RECEIVED_READINGS = replace(READINGS, key=("id",))
-
 
 def start_block_metrics(readings: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     return _start_following(readings, store, "block_metrics", lambda: refresh_blocks(store), every)
@@ -48,7 +47,7 @@ def stream_forecast(
 ) -> DataFrame:
     """Enter each forecast in the ledger once its actual arrives, switching models as they are promoted."""
     store, readings = Store(spark, out_dir), stream_input(spark, data_dir, "processed_readings")
-    start_forecasts(readings, lambda: read_input(spark, data_dir, "served_models"), store, every).awaitTermination()
+    start_forecasts(readings, lambda: read_served_models(spark, data_dir, out_dir), store, every).awaitTermination()
     return store[LEDGER].read()
 
 
@@ -56,7 +55,12 @@ def _start_following(
     readings: DataFrame, store: Store, name: str, refresh: Callable[[], None], every: str | None
 ) -> StreamingQuery:
     def store_and_refresh(batch: DataFrame, _: str) -> None:
-        store[_RECEIVED_READINGS].insert_absent(batch)
+        receive(batch, store[READINGS])
+        index_readings(store)
         refresh()
 
+    if store[READINGS].exists():
+        # Another job may have stored readings since the last micro-batch.
+        index_readings(store)
+        refresh()
     return start_batches(readings, store, name, store_and_refresh, every)

@@ -93,6 +93,14 @@ def test_the_shortcut_for_flat_records_is_just_as_strict(spark):
     assert dict(zip(texts, map(tuple, results))) == {text: read_with_python(text) for text in texts}
 
 
+def test_a_field_that_no_variant_can_hold_spoils_only_itself(spark):
+    odd_values = ['{"x": 1, "x": 2}', "[" * 1200 + "]" * 1200, '{"x":' * 50_000 + "1" + "}" * 50_000]
+    texts = [f'{{"t": "now", "{key}": {value}, "b": 3, "c": "4"}}' for value in odd_values for key in ("a", "other")]
+    cut_off = texts[0][:-1]
+    records = evaluate(spark, lambda text: parse_record(text, ["t"], ["a", "b", "c"]), "string", [*texts, cut_off])
+    assert records == [("now", None, 3, None)] * len(texts) + [None]
+
+
 def test_an_integer_has_no_fraction_exponent_or_quotes(spark):
     texts = [f'{{"a": {value}}}' for value in ("17", "-17", "17.0", "1e1", '"17"', "true", "null", 2**63)]
     integers = evaluate(spark, lambda text: json_integer(parse_object(text, "a variant")["a"]), "string", texts)

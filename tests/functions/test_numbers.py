@@ -34,6 +34,19 @@ def test_means_skip_non_finite_values_and_survive_huge_ones(spark):
     assert means_per_key(spark, rows) == {1: 2.0, 2: None, 3: 5e299}
 
 
+def test_large_values_cancel_exactly_and_the_largest_do_not_overflow(spark):
+    groups = {
+        1e11: [1e30, 3e11, -1e30],
+        1.7e308: [1.7e308, 1.7e308],
+        0.25: [1.5e35, -1.4e35, -1e34, 1.0],
+        0.0313: [123456789012.5625, -123456789012.5],
+        -0.1: [1e300, -1e300, -0.3],
+        9e35: [9e35] * 256,
+    }
+    rows = [(key, value) for key, values in enumerate(groups.values()) for value in values]
+    assert means_per_key(spark, rows) == dict(enumerate(groups))
+
+
 def test_percentages_round_the_exact_fraction_half_up(spark):
     counts = literal_table(spark, [(1, 800), (1, 3), (2, 3), (0, 5), (0, 0)], "part bigint, whole bigint")
     percentages = counts.select(rounded_percent(counts.part, counts.whole)).collect()

@@ -8,7 +8,8 @@ from hazeline.plans.catalog.assets import (
     quality_snapshot,
     register_catalog_columns,
 )
-from hazeline.plans.catalog.lineage import load_lineage
+from hazeline.plans.catalog.lineage import LINEAGE, load_lineage
+from hazeline.plans.catalog.outputs import FLOWS, OUTPUTS, catalog_outputs, catalog_store
 from tests.comparing import assert_matches_statement, assert_same_rows
 from tests.rows import at, deliver, listed, stored_rows
 
@@ -27,7 +28,7 @@ def test_columns_are_described_and_registered_once(spark, odd_dir, out_dir, stor
     for _ in range(2):
         described = register_catalog_columns(spark, odd_dir, out_dir)
     assert listed(described, *described.columns[:-1]) == sorted(expected)
-    assert_same_rows(store[CATALOG_COLUMNS].read(), described)
+    assert_same_rows(store[CATALOG_COLUMNS].read().drop("nullable"), described)
     assert store[CATALOG_ASSETS].read().count() == len(ASSETS)
 
 
@@ -43,3 +44,16 @@ def test_the_edges_do_not_depend_on_how_the_loads_are_cut(spark, odd_dir, data_d
         deliver(data_dir, "catalog_lineage", load)
         loaded = load_lineage(spark, data_dir, out_dir)
     assert_matches_statement(loaded, "lineage_edges", odd_dir)
+
+
+def test_the_outputs_are_catalogued_once_with_their_sizes_columns_and_flows(spark, small_dir, out_dir, store):
+    catalogued = catalog_outputs(spark, small_dir, out_dir).toArrow()
+    assert_matches_statement(catalogued.select(["asset_name", "row_count", "newest_at"]), "asset_sizes", small_dir)
+    columns = store[CATALOG_COLUMNS].read().toArrow()
+    assert all(columns["description"].to_pylist())
+
+    assert_same_rows(catalog_store(spark, small_dir, out_dir), catalogued)
+    assert_same_rows(store[CATALOG_COLUMNS].read(), columns)
+    assert (store[CATALOG_ASSETS].read().count(), store[LINEAGE].read().count()) == (len(OUTPUTS), len(FLOWS))
+    required = store[CATALOG_COLUMNS].read().where("asset_name = 'anomalies' AND NOT nullable")
+    assert listed(required, "column_name") == [("id",), ("measured_at",), ("station_id",)]

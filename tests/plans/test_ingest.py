@@ -93,3 +93,5 @@ def test_the_relay_keeps_adults_and_counts_the_rest(spark, data_dir, out_dir, st
     sentence = 'Å "B" from Lyon is an adult'
     assert listed(filter_enrich_messages(spark, data_dir, out_dir), "message") == [(None,), (sentence,), (sentence,)]
     assert tuple(store[RELAY_COUNTS].read().first()) == (5, 3, 2)
+    (log / "later.json").write_text(json.dumps(people[0]))
+    assert listed(filter_enrich_messages(spark, data_dir, out_dir), "message") == [(None,), *[(sentence,)] * 3]

@@ -1,8 +1,11 @@
 """Fitted models against numpy's solver where the fit is unique, and by held-out accuracy where it is not."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from hazeline.functions.features import FEATURES, feature_names
@@ -21,6 +24,7 @@ from hazeline.plans.training.models import (
     fit_network_model,
     load_network_model,
     prediction_column,
+    with_all_forecasts,
 )
 from hazeline.plans.training.samples import training_samples
 from hazeline.schemas import MEASURES
@@ -78,7 +82,9 @@ def test_station_models_have_the_least_error_and_can_be_served(spark, tables, ou
         test_errors = design(test) @ np.transpose([row.pm25_coef, row.pm10_coef]) - test[TARGETS].to_numpy()
         expected = len(train), len(test), rms(errors_of_fit(train, train)), rms(test_errors)
         assert row[1:5] == pytest.approx(expected, abs=1e-8, rel=1e-6)
-    assert listed(resolve_production(store[STATION_MODELS].read()), "serving_version") == [(1,)] * len(fitted)
+    given = pd.DataFrame(stored_rows(tables, "served_models")).groupby("station_id").model_version.max()
+    serving = listed(resolve_production(store[STATION_MODELS].read()), "station_id", "serving_version")
+    assert serving == sorted((row.station_id, given.get(row.station_id, 0) + 1) for row in fitted)
 
 
 def test_the_backtest_fits_each_date_on_the_earlier_ones(spark, tables):
@@ -113,7 +119,7 @@ def test_ensembles_beat_the_mean_and_forecast_the_same_when_loaded(spark, medium
     loaded = load_network_model(store, algorithm)
     again = loaded.transform(training_samples(spark, medium_dir).where("split = 'test'")).orderBy("id")
     sizes = [stage.getNumTrees for stage in loaded.stages if hasattr(stage, "getNumTrees")]
-    assert sizes == {"forest": [100], "boosted": [100, 100]}[algorithm]
+    assert sizes == [100, 100]
     assert again.select(*map(prediction_column, TARGETS)).toPandas().to_numpy() == pytest.approx(forecasts)
 
 
@@ -128,6 +134,25 @@ def test_test_samples_never_influence_a_fit(spark, odd_dir):
         assert_same_rows(*(models[algorithm].transform(samples).select(columns) for models in (sound, other)))
 
 
+def test_the_ensembles_depend_neither_on_the_cores_nor_on_the_partitions_of_their_input(spark, small_dir):
+    samples, forecasts = training_samples(spark, small_dir).checkpoint(), []
+    for cores in (2, 5):
+        with patch.object(SparkContext, "defaultParallelism", cores):
+            models = fit_models(ENSEMBLES, samples.repartition(cores), TARGETS, FEW_TREES)
+        scored = with_all_forecasts(samples, models, TARGETS)
+        forecasts.append(scored.select("id", *[scored[name][target] for name in ENSEMBLES for target in TARGETS]))
+    assert_same_rows(*(rows.toDF("id", *"abcd") for rows in forecasts))
+
+
+def test_a_forest_follows_targets_that_move_in_opposite_directions(spark, data_dir):
+    waves = 5 * np.sin(np.arange(400) / 9)
+    deliver(data_dir, "processed_readings", [reading(no, no, pm25=wave, pm10=-wave) for no, wave in enumerate(waves)])
+    samples = training_samples(spark, data_dir)
+    scored = fit_models(["forest"], samples, TARGETS, FEW_TREES)["forest"].transform(samples)
+    errors = [F.avg(F.abs(F.col(name) - F.col(prediction_column(name)))) for name in TARGETS]
+    assert max(scored.agg(*errors).first()) < 1
+
+
 def test_importance_finds_the_only_feature_that_matters(spark, data_dir):
     noise = np.random.default_rng(0).uniform(1, 20, size=(600, len(MEASURES)))
     rows = [reading(no, no, **dict(zip(MEASURES, values))) for no, values in enumerate(noise)]

@@ -1,10 +1,15 @@
 import math
+from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from hazeline.plans.serving.accuracy import accuracy_per_version
-from hazeline.plans.serving.forecasts import roll_forward
+from hazeline.plans.serving.forecasts import roll_forward, serving_features
 from hazeline.plans.serving.ledger import UNLOADABLE_MODELS, next_actual, prediction_ledger
+from hazeline.plans.serving.pipelines import UNLOADABLE_PIPELINES, PipelineServer
+from hazeline.plans.training.retraining import RETRAINING, retrain
 from tests.rows import at, deliver, frame, listed, reading
 
 # The weights that add one to the newest reading's pm25.
@@ -43,3 +48,23 @@ def test_errors_are_pooled_over_both_targets(spark):
     values = {"pm25_predicted": 3.0, "pm10_predicted": 0.0, "pm25_actual": 0.0, "pm10_actual": 4.0}
     accuracy = accuracy_per_version(frame(spark, "predictions", [{"id": 1, "station_id": 1, **values}])).first()
     assert (accuracy.rmse, accuracy.mae) == pytest.approx((math.sqrt(12.5), 3.5))
+
+
+def test_a_pipeline_that_cannot_be_loaded_is_reported_while_the_one_before_it_serves(spark, data_dir, store):
+    def train(noise: float, minutes: int) -> None:
+        rows = [reading(no, no, pm25=10 + math.sin(no / 3) + noise * math.sin(no**2)) for no in range(130)]
+        history = frame(spark, "training_log", []), frame(spark, "model_runs", [])
+        contest = replace(RETRAINING, algorithms=["linear"], started_at=at(minutes))
+        assert retrain(frame(spark, "processed_readings", rows), *history, store, contest).first().promoted
+
+    train(noise=1, minutes=0)
+    with patch.object(PipelineModel, "save"):
+        train(noise=0, minutes=1)
+    recent = [reading(no, no) for no in range(10, 18)]
+    deliver(data_dir, "processed_readings", recent)
+    with patch.object(PipelineModel, "load", side_effect=PipelineModel.load) as load:
+        server = PipelineServer(store)
+        assert listed(server.next_readings(serving_features(spark, data_dir)), "model_version") == [(1,)]
+        assert listed(server.ledger(frame(spark, "processed_readings", recent)), "model_version") == [("1",)] * 2
+    ((broken,),) = listed(store[UNLOADABLE_PIPELINES].read(), "model_path")
+    assert sum(call.args != (broken,) for call in load.call_args_list) == 1

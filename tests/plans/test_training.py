@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -10,10 +11,10 @@ from pyspark.ml import PipelineModel
 
 from hazeline.plans.ingest.observations import EXPORT_PROBLEMS, open_exports
 from hazeline.plans.monitoring.gates import TRAINING_LOG, check_range, quality_gate, retrain_due
-from hazeline.plans.serving.forecasts import serving_features
-from hazeline.plans.serving.pipelines import promoted_forecast, promoted_pipelines
-from hazeline.plans.training.contest import SKIPPED_STATIONS, TRAINING_RUNS
-from hazeline.plans.training.models import ALGORITHMS
+from hazeline.plans.serving.forecasts import current_forecast, serving_features
+from hazeline.plans.serving.pipelines import PipelineServer, promoted_forecast, promoted_pipelines, served_forecast
+from hazeline.plans.training.contest import SKIPPED_STATIONS, TRAINING_RUNS, Contest
+from hazeline.plans.training.models import ALGORITHMS, TreeSettings
 from hazeline.plans.training.retraining import (
     BACKFILL,
     BACKFILL_LOG,
@@ -25,7 +26,7 @@ from hazeline.plans.training.retraining import (
     retrain_models,
     train_on_exports,
 )
-from hazeline.plans.training.samples import NEXT_STEP, PM25_HORIZON, history_samples
+from hazeline.plans.training.samples import NEXT_STEP, PM25_HORIZON, history_samples, target_names
 from hazeline.plans.training.versions import (
     MODEL_REGISTRY,
     MODEL_VERSIONS,
@@ -34,6 +35,7 @@ from hazeline.plans.training.versions import (
     promote_models,
 )
 from hazeline.sources.inputs import read_input
+from tests.comparing import assert_same_rows
 from tests.odd_tables import BUSY_STATION
 from tests.plans.test_models import FEW_TREES, errors_of_fit, rms, splits, stated_samples
 from tests.rows import at, deliver, frame, listed, reading, stored_rows
@@ -112,7 +114,7 @@ def test_a_retraining_that_stops_at_any_stage_registers_and_logs_once(spark, odd
     registry = listed(store[MODEL_REGISTRY].read(), "station_id", "model_version", "is_active")
     assert registry == [(1, 1, True), (1, 2, False), (BUSY_STATION, 1, False), (BUSY_STATION, 2, True)]
 
-    (forecast,) = promoted_forecast(spark, odd_dir, out_dir).collect()
+    (forecast,) = PipelineServer(store).next_readings(serving_features(spark, odd_dir)).collect()
     features = serving_features(spark, odd_dir).where(f"station_id = {BUSY_STATION}")
     by_hand = PipelineModel.load(promoted_pipelines(store).first().model_path).transform(features).first()
     assert (forecast.model_version, forecast.pm25_predicted) == (2, by_hand.pm25_next1_predicted)
@@ -143,6 +145,56 @@ def test_training_on_exports_keeps_one_version_in_production(spark, odd_dir, sto
     assert not store[TRAINING_LOG].exists()
 
 
+@pytest.mark.parametrize("name", ["retraining", "backfill", "history", "horizon"])
+def test_every_candidate_beats_predicting_the_train_means(spark, medium_dir, large_dir, store, name):
+    trees = TreeSettings(trees=5, boosting_rounds=5)
+    readings = read_input(spark, medium_dir, "processed_readings")
+    log, runs = frame(spark, "training_log", []), frame(spark, "model_runs", [])
+    with patch.object(Contest, "run", autospec=True, side_effect=Contest.run) as held:
+        if name == "retraining":
+            report = retrain(readings, log, runs, store, replace(RETRAINING, trees=trees))
+        elif name == "backfill":
+            report = backfill(readings, runs, store, at(0).date(), date(2025, 3, 30), replace(BACKFILL, trees=trees))
+        else:
+            contest = HISTORY_TRAINING if name == "history" else HORIZON_TRAINING
+            report = train_on_exports(open_exports(spark, large_dir), runs, store, replace(contest, trees=trees))
+    contest, samples, *_ = held.call_args.args
+    targets = target_names(contest.targets)
+    train, test = splits(samples.select("split", *targets).toPandas())
+    error_of_means = (test[targets] - train[targets].mean()).abs().to_numpy().mean()
+    for _, own in report.toPandas().groupby("algorithm"):
+        assert own.test_rows.sum() == len(test) >= 1000
+        assert np.average(own.mae, weights=own.test_rows) < error_of_means
+
+
+def test_new_rows_that_add_no_sample_still_make_a_new_training(spark, store):
+    rows = [reading(no, no) for no in range(120)]
+    history = frame(spark, "training_log", []), frame(spark, "model_runs", [])
+    for minute in (200, 300):
+        contest = replace(RETRAINING, algorithms=["linear"], started_at=at(minute))
+        retrain(frame(spark, "processed_readings", rows), *history, store, contest)
+        rows += [reading(minute + no, minute + no, pm1=None) for no in (1, 2)]
+    assert listed(store[TRAINING_LOG].read(), "trained_at", "rows_used") == [(at(200), 120), (at(300), 122)]
+
+
+def test_promoted_winners_forecast_and_all_other_stations_keep_their_model(spark, small_dir, out_dir):
+    result = promoted_forecast(spark, small_dir, out_dir).toArrow()
+    assert_same_rows(served_forecast(spark, small_dir, out_dir), result)
+    before = {row.station_id: row.asDict() for row in current_forecast(spark, small_dir).collect()}
+    versions = promote_models(spark, small_dir).where("model_name = 'next_step'")
+    taken = stored_rows(small_dir, "served_models") + versions.toArrow().to_pylist()
+    runs = pd.DataFrame(stored_rows(small_dir, "model_runs")).query("model_name == 'next_step'").dropna(subset="rmse")
+    assert {*result["promoted"].to_pylist()} == {True, False}
+    for row in result.to_pylist():
+        station, best, bar = row["station_id"], row["best_rmse"], row["rmse_to_beat"]
+        assert bar == min(runs.rmse[runs.station_id == station], default=None)
+        assert row["promoted"] == (best is not None and (bar is None or best < bar)) == (row["algorithm"] is not None)
+        if row["promoted"]:
+            assert all(row["model_version"] > one["model_version"] for one in taken if one["station_id"] == station)
+        else:
+            assert row == row | before.get(station, {"model_version": None, "pm25_predicted": None})
+
+
 def test_an_unknown_source_is_refused(spark, small_dir):
     with pytest.raises(ValueError, match="source"):
         retrain_models(spark, small_dir, source="ftp")

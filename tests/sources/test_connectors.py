@@ -2,18 +2,21 @@
 
 import json
 from pathlib import Path
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from hazeline.plans.ingest.messages import decode
+from hazeline.plans.ingest.readings import store_routed_readings
+from hazeline.sources import jdbc, kafka
 from hazeline.sources.folders import scratch_folder, shared_folder, temporary_folder
 from hazeline.sources.inputs import literal_table
 from hazeline.sources.jdbc import append_database_table, read_database_table
 from hazeline.sources.kafka import as_message_log, as_records
 from tests.comparing import assert_same_rows
-from tests.rows import at, frame, reading
+from tests.rows import at, deliver, frame, listed, message, reading
+from tests.settings import changed_settings
 
 
 def test_published_records_decode_to_the_same_readings(spark):
@@ -35,6 +38,32 @@ def test_records_get_distinct_ids_a_station_and_a_utc_time(spark):
     assert set(times) == {at(0)}
 
 
+def test_a_record_that_names_no_station_is_not_taken_for_a_reading(spark):
+    payload = message(1, 0)["payload"]
+    records = literal_table(spark, [("8", payload), ("eight", payload), (None, payload)], "key string, value string")
+    received = records.withColumns({"partition": F.lit(0), "offset": F.lit(0), "timestamp": F.current_timestamp()})
+    assert listed(decode(as_message_log(received)), "station_id", "status") == [*[(-1, "malformed")] * 2, (8, "valid")]
+
+
+def test_a_job_reads_and_writes_the_endpoints_that_the_session_names(spark, data_dir):
+    deliver(data_dir, "raw_messages", [message(1, 0), message(2, 2), message(3, 4, pm25=99)])
+    endpoints = {
+        "spark.hazeline.source.raw_messages": f"{data_dir}/raw_messages.parquet",
+        "spark.hazeline.source.processed_readings": "jdbc:example#readings",
+        "spark.hazeline.sink.anomalies": "kafka://broker.example:9092/alerts",
+    }
+    in_database = frame(spark, "processed_readings", [reading(1, 0)])
+    with (
+        changed_settings(spark, endpoints),
+        patch.object(jdbc, "read_database_table", return_value=in_database) as read,
+        patch.object(kafka, "publish") as publish,
+    ):
+        assert listed(store_routed_readings(spark, "nowhere"), "measured_at") == [(at(2),), (at(4),)]
+    assert read.call_args.args[1:3] == ("jdbc:example", "readings")
+    sent, *topic = publish.call_args.args
+    assert (listed(sent, "pm25"), topic) == ([(99,)], ["broker.example:9092", "alerts"])
+
+
 def test_a_database_table_is_read_in_ranges_of_its_ids():
     session = MagicMock()
     session.read.jdbc.return_value.first.return_value = (10, 90)

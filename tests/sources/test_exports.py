@@ -25,8 +25,10 @@ def test_each_file_is_read_by_its_own_header_and_problems_are_reported(spark, tm
         f'datetimeUtc,parameter,value\n2025-03-22T13:00:00+01:00,"pm25","7"\n"cut off\n{NOON},o3,1\n{NOON},um003,3',
         f"datetimeUtc,parameter\n{NOON},pm25",
         f"a preamble\ndatetimeUtc,parameter,value\n{NOON},pm25,100",
+        "",
+        f"datetimeUtc,parameter,value\n{NOON}.0000004Z,pm25,6",
     ]
-    exports = Exports.in_folder(spark, write_exports(tmp_path / "exports", [(4, content) for content in files]))
+    exports = Exports.in_folder(spark, write_exports(tmp_path / "all exports", [(4, content) for content in files]))
     assert listed(load_history(exports, store), "station_id", "measured_at", "pm25", "pm003") == [(4, at(720), 6, 3)]
     problems = listed(store[EXPORT_PROBLEMS].read(), "file", "problem", "lines")
     assert [(Path(file).name, *rest) for file, *rest in problems] == [
@@ -35,6 +37,7 @@ def test_each_file_is_read_by_its_own_header_and_problems_are_reported(spark, tm
         ("1.csv", "unknown_parameter", 1),
         ("2.csv", "unreadable_file", None),
         ("3.csv", "unreadable_file", None),
+        ("4.csv", "unreadable_file", None),
     ]
 
 

@@ -5,10 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from hazeline.sources.endpoints import SINK_SETTING
 from hazeline.sources.inputs import literal_table
-from hazeline.sources.store import TableSpec
+from hazeline.sources.store import Store, TableSpec
 from tests.comparing import physical_plan
 from tests.rows import at, listed
+from tests.settings import changed_settings
 
 COLUMNS = "id bigint, seen_at timestamp_ntz, value double"
 LOG = TableSpec("log", COLUMNS, key=("id",), dated_by="seen_at")
@@ -105,6 +107,31 @@ def test_a_follower_sees_each_row_once(store, rows):
     assert seen == [[(1,)], [(2,), (3,)]]
 
 
+def test_a_read_after_a_hundred_writes_opens_few_revisions(spark, store, rows):
+    spec, expected, seen = replace(BOARD, dated_by="seen_at"), {}, []
+    board = store[spec]
+    for number in range(100):
+        if number == 9:
+            board.replace(stale=rows({0: expected.pop(0)}), fresh=rows({}))
+        else:
+            expected |= (change := {number and number % 7 + 1: float(number)})
+            board.upsert(rows(change), f"batch-{number}")
+    board.upsert(rows({2: -1.0}), "batch-1")
+    reopened = Store(spark, store.folder)[spec]
+    assert contents(board) == contents(reopened) == expected
+    assert len({Path(file).parents[2] for file in reopened.read().inputFiles()}) == 10
+    store[LOG].follow(reopened, lambda added, _: seen.append(added.count()))
+    assert seen == [100]
+
+
+def test_a_sink_receives_each_row_once_also_those_written_before_it_was_named(spark, store, rows, tmp_path):
+    store[LOG].append(rows({1: 1.0}))
+    with changed_settings(spark, {SINK_SETTING.format(table=LOG.name): str(tmp_path / "sink")}):
+        for _ in range(2):
+            store[LOG].insert_absent(rows({1: 9.0, 2: 2.0}))
+    assert listed(spark.read.parquet(str(tmp_path / "sink")), "id", "value") == [(1, 1), (2, 2)]
+
+
 def test_reading_some_dates_prunes_the_others(store, rows):
     store[LOG].append(rows({1: 1.0, 2: 2.0}))
     one_day = store[LOG].read([at(1440).date()])

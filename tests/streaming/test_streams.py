@@ -1,6 +1,8 @@
 """However the odd tables are cut into deliveries, and wherever a run dies, a stream ends with the batch result."""
 
+import os
 from collections.abc import Callable
+from pathlib import Path
 from random import Random
 from typing import NamedTuple
 
@@ -9,16 +11,16 @@ import pytest
 from hazeline.plans.ingest.messages import QUARANTINE
 from hazeline.plans.ingest.polls import REJECTED_POLLS
 from hazeline.plans.ingest.routing import ROUTE_LOGS
-from hazeline.plans.serving.ledger import LEDGER
+from hazeline.plans.serving.predictions import LEDGER
 from hazeline.plans.summaries.blocks import BLOCK_METRICS
 from hazeline.plans.summaries.daily import DAILY_METRICS
-from hazeline.sources.inputs import read_input, stream_input
+from hazeline.sources.inputs import BATCH_BYTES_SETTING, read_input, stream_input
 from hazeline.sources.store import TableSpec
 from hazeline.streaming import aggregates, episodes, ingest, ordered, retrain_trigger
 from hazeline.streaming.retrain_trigger import RETRAIN_REQUESTS
 from tests.comparing import assert_matches_statement
 from tests.rows import at, deliver, listed, message, reading, stored_rows
-from tests.settings import stopping_before
+from tests.settings import changed_settings, stopping_before
 from tests.test_statements import STREAM_STATEMENTS
 
 
@@ -72,6 +74,17 @@ def test_ordered_results_are_right_after_every_delivery(spark, odd_dir, data_dir
         assert_matches_statement(job(spark, data_dir, out_dir), STREAM_STATEMENTS[job], data_dir)
 
 
+@pytest.mark.parametrize("stream", [STREAMS[0], STREAMS[2], STREAMS[5]], ids=lambda stream: stream.job.__name__)
+def test_a_backlog_is_worked_off_in_several_batches_with_the_same_result(spark, odd_dir, data_dir, out_dir, stream):
+    rows = stored_rows(odd_dir, stream.table)
+    for number, part in enumerate((rows[:40], rows[40:-40], rows[-40:])):
+        deliver(data_dir, stream.table, part)
+        os.utime(f"{data_dir}/{stream.table}.parquet/part-{number:04}.parquet", (number + 1, number + 1))
+    with changed_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        assert_matches_statement(stream.job(spark, data_dir, out_dir), STREAM_STATEMENTS[stream.job], odd_dir)
+    assert len(list(Path(out_dir).glob("checkpoints/*/commits/[0-9]"))) == 3
+
+
 def test_a_late_reading_merges_two_episodes_and_a_repeat_does_not(spark, data_dir, out_dir):
     def after(*messages: dict) -> list[tuple]:
         deliver(data_dir, "raw_messages", messages)

@@ -1,17 +1,23 @@
-"""Batch jobs that share an output folder build on each other's results."""
+"""Jobs that share an output folder build on each other's results."""
 
 import math
 from dataclasses import replace
 
 import pytest
 
-from hazeline.plans.ingest.readings import read_readings, store_routed_readings
-from hazeline.plans.monitoring.gates import retrain_due
-from hazeline.plans.serving.forecasts import current_forecast
-from hazeline.plans.serving.pipelines import promoted_forecast
+from hazeline.plans.ingest.readings import READINGS, read_readings, store_routed_readings
+from hazeline.plans.monitoring.gates import quality_gate, retrain_due
+from hazeline.plans.serving import accuracy, predictions
+from hazeline.plans.serving.forecasts import current_forecast, production_model
+from hazeline.plans.serving.ledger import prediction_ledger
+from hazeline.plans.serving.loop import PREDICTIONS, ingest_serve_report
+from hazeline.plans.serving.pipelines import served_forecast
 from hazeline.plans.summaries.blocks import block_metrics
 from hazeline.plans.training.linear_studies import fit_station_models
 from hazeline.plans.training.retraining import RETRAINING, retrain
+from hazeline.streaming.ordered import stream_block_metrics, stream_forecast
+from tests.comparing import assert_matches_statement
+from tests.plans.test_serving import ONE_MORE, model
 from tests.rows import at, deliver, frame, listed, message, reading
 
 
@@ -22,7 +28,8 @@ def wave(minute: int) -> float:
 def test_ingested_readings_reach_summaries_trainings_and_forecasts(spark, data_dir, out_dir, store):
     deliver(data_dir, "processed_readings", [reading(no, no, pm25=wave(no)) for no in range(20)])
     deliver(data_dir, "raw_messages", [message(no, no, pm25=wave(no)) for no in range(10, 130)])
-    deliver(data_dir, "training_log", [])
+    for table in ("training_log", "model_runs", "served_models"):
+        deliver(data_dir, table, [])
     store_routed_readings(spark, data_dir, out_dir)
     assert listed(block_metrics(spark, data_dir, out_dir), "last_at") == [(at(59),), (at(119),)]
     assert listed(retrain_due(spark, data_dir), "new_rows") == [(20,)]
@@ -33,6 +40,56 @@ def test_ingested_readings_reach_summaries_trainings_and_forecasts(spark, data_d
     assert listed(retrain_due(spark, data_dir, out_dir), "due") == [(False,)]
 
     fit_station_models(spark, data_dir, out_dir)
-    for job in (promoted_forecast, current_forecast):
+    for job in (served_forecast, current_forecast):
         forecasts = listed(job(spark, data_dir, out_dir), "predicted_at", "pm25_predicted")
         assert forecasts == [(at(129), pytest.approx(wave(130)))]
+
+
+@pytest.mark.parametrize("first_id", [0, 2**63 - 100])
+def test_readings_that_land_after_ingest_has_run_count_everywhere(spark, data_dir, out_dir, store, first_id):
+    deliver(data_dir, "processed_readings", [reading(first_id + no, no) for no in range(10)])
+    deliver(data_dir, "raw_messages", [message(no, no) for no in range(10, 18)])
+    assert store_routed_readings(spark, data_dir, out_dir).count() == 8
+    deliver(data_dir, "processed_readings", [reading(first_id + no, no + 8) for no in range(10, 60)])
+    assert listed(quality_gate(spark, data_dir, out_dir), "total_rows") == [(68,)]
+    assert listed(stream_block_metrics(spark, data_dir, out_dir), "last_at") == [(at(59),)]
+    assert listed(store[READINGS].read(), "measured_at") == [(at(no),) for no in range(68)]
+    assert listed(quality_gate(spark, data_dir, out_dir), "total_rows") == [(68,)]
+
+
+def test_new_station_models_join_the_served_ones_as_later_versions(spark, small_dir, out_dir):
+    before = dict(listed(production_model(spark, small_dir), "station_id", "serving_version"))
+    fitted = {station for (station,) in listed(fit_station_models(spark, small_dir, out_dir), "station_id")}
+    after = dict(listed(production_model(spark, small_dir, out_dir), "station_id", "serving_version"))
+    assert after.keys() == before.keys() | fitted
+    assert {station for station in after if (after[station] or 0) > (before.get(station) or 0)} == fitted
+    assert_matches_statement(prediction_ledger(spark, small_dir, out_dir), "prediction_ledger", small_dir)
+
+
+def test_every_report_on_forecasts_shows_those_that_the_stream_made(spark, data_dir, out_dir):
+    deliver(data_dir, "processed_readings", [reading(no, no, pm25=float(no)) for no in range(9)])
+    deliver(data_dir, "served_models", [model(1, 0, ONE_MORE)])
+    for table in ("predictions", "model_runs"):
+        deliver(data_dir, table, [])
+    stream_forecast(spark, data_dir, out_dir)
+    for job, column, values in [
+        (predictions.prediction_errors, "pm25_error", [0, 0, 0]),
+        (predictions.recent_predictions, "predicted_at", [at(5), at(6), at(7)]),
+        (predictions.latest_prediction, "pm25_predicted", [8]),
+        (accuracy.forecast_metrics, "used_rows", [3]),
+        (accuracy.forecast_skill, "used_rows", [2]),
+        (accuracy.forecast_category_confusion, "forecasts", [3]),
+        (accuracy.live_vs_holdout_error, "used_rows", [3]),
+        (accuracy.approx_error_bands, "forecasts", [3, 3]),
+    ]:
+        assert listed(job(spark, data_dir, out_dir), column) == list(zip(values))
+
+
+def test_readings_that_reach_either_input_count_in_the_next_report(spark, data_dir, out_dir, store):
+    deliver(data_dir, "served_models", [model(1, 0, ONE_MORE)])
+    deliver(data_dir, "predictions", [{"id": 5, "station_id": 1, "measured_at": at(6), "model_version": "1"}])
+    for stored, sent, forecasts in [(range(6), [6], 1), ([7], [7, 8], 3), ([], [], 3)]:
+        deliver(data_dir, "processed_readings", [reading(no, no) for no in stored])
+        deliver(data_dir, "raw_messages", [message(no, no) for no in sent])
+        assert listed(ingest_serve_report(spark, data_dir, out_dir), "earlier_rows", "new_rows") == [(1, forecasts)]
+    assert len(set(listed(store[PREDICTIONS].read(), "id"))) == 4

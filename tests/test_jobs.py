@@ -31,6 +31,7 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.mark.parametrize("name", list(JOBS))
 def test_a_job_ends_normally_on_empty_tables(spark, empty_dir, out_dir, name):
     fixed_rows = {"seed_thresholds": 6, "limit_comparison": 6, "measure_stats": 6, "register_catalog_columns": 28}
+    fixed_rows |= {"catalog_outputs": 10, "catalog_store": 10}
     offered = {"out_dir": out_dir, "start": date(2025, 3, 22), "end": date(2025, 3, 30)}
     options = {option: offered[option] for option in offered.keys() & inspect.signature(JOBS[name]).parameters}
     assert len(JOBS[name](spark, empty_dir, **options).collect()) == fixed_rows.get(name, 0)
