@@ -1,74 +1,98 @@
 """Token ids from a ``tokenizers`` file, for many texts at once."""
 
 import json
-from itertools import chain
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from hazeline.llm.common.arrays import Words, as_lists, as_strings, bytes_of, offsets_of
 
+# How a byte-level tokenizer splits text, and the bytes that its vocabulary spells as themselves.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
 _WORDS_PER_STRING = 256
-_STRINGS_PER_CALL = 64
+# The pattern engine of tiktoken runs out of stack on very long runs of white space.
+_MOST_CHARACTERS_BY_RANK = 100_000
 
 
 class Encoder:
-    """Gives exactly the library's ids, without added special tokens, truncation or padding.
+    """Gives the ids of the ``tokenizers`` library, without added special tokens, truncation or padding.
 
-    A byte-level tokenizer never merges across a space that follows a visible character. For one, each distinct word
-    of a batch is encoded only once, which is several times faster. Any other tokenizer is handed the whole texts.
+    A plain byte-level tokenizer never merges across a space that follows a visible character, and its ids are the
+    ranks of its merges. For one, each distinct word of a batch is encoded only once, by tiktoken from the same
+    vocabulary, which takes a fraction of the time and memory. Any other tokenizer is handed the whole texts.
     """
 
     def __init__(self, definition: bytes):
-        self._library = Tokenizer.from_buffer(definition)
-        self._library.no_truncation()
-        self._library.no_padding()
-        self._token_bytes = _token_bytes(json.loads(definition))
+        self._definition = definition
+        parsed = json.loads(definition)
+        self._added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+        self._ranks = _ranks(parsed["model"]["vocab"], self._added) if _is_plain_byte_level(parsed) else None
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts as a ragged array."""
-        if self._token_bytes is None:
-            return self._encode(texts)
+        if self._ranks is None:
+            encoded = list(map(self._encode, texts.to_pylist()))
+            return np.concatenate(encoded), offsets_of(list(map(len, encoded)))
         data, offsets = bytes_of(texts)
         words = Words.cut(data, offsets, np.flatnonzero(_is_word_edge(data[:-1], data[1:])) + 1)
         ids = self._encode_words(words.vocabulary).take(words.codes)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets].astype(np.int64)
 
-    def _encode(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.zeros(0, np.uint32)], []
-        for first in range(0, len(strings), _STRINGS_PER_CALL):
-            batch = strings[first : first + _STRINGS_PER_CALL].to_pylist()
-            encoded = [encoding.ids for encoding in self._library.encode_batch_fast(batch, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            lengths += map(len, encoded)
-        return np.concatenate(ids), offsets_of(lengths)
+    def _encode(self, text: str) -> np.ndarray:
+        if self._ranks is None or len(text) > _MOST_CHARACTERS_BY_RANK:
+            return np.array(self._library.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self._by_rank.encode_to_numpy(text, allowed_special="all", disallowed_special=())
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode many words per string, where they would not merge, and tell their tokens apart by their bytes."""
         data, offsets = bytes_of(words)
         inner = offsets[1:-1]
         apart = ~_is_word_edge(data[inner - 1], data[inner]) | (np.arange(len(inner)) % _WORDS_PER_STRING == 0)
-        ids, _ = self._encode(as_strings(data, np.concatenate([[0], inner[apart], [len(data)]])))
+        strings = as_strings(data, np.concatenate([[0], inner[apart], [len(data)]]))
+        ids = np.concatenate(list(map(self._encode, strings.to_pylist())))
         return as_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
+    @cached_property
+    def _library(self) -> Tokenizer:
+        library = Tokenizer.from_buffer(self._definition)
+        library.no_truncation()
+        library.no_padding()
+        return library
+
+    @cached_property
+    def _by_rank(self) -> Encoding:
+        return Encoding("byte_level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens=self._added)
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        ids = self._ranks | {token.encode(): number for token, number in self._added.items()}
+        return np.bincount(list(ids.values()), list(map(len, ids))).astype(np.int32)
+
 
 def _is_word_edge(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     return (before >= ord("!")) & (before <= ord("~")) & (after == ord(" "))
 
 
-def _token_bytes(definition: dict) -> np.ndarray | None:
-    """How many bytes of text each id stands for, if the tokenizer is a plain byte-level one."""
+def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
-    is_plain = (
+    merged = [model["vocab"].get("".join(merge).replace(" ", ""), -1) for merge in model.get("merges", ())]
+    return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or definition["normalizer"])
-        and not (model.get("end_of_word_suffix") or model.get("continuing_subword_prefix"))
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        and not any(" " in one["content"] or one["lstrip"] or one["rstrip"] or one["single_word"] for one in added)
+        and len(set(model["vocab"]) - {one["content"] for one in added}) == 256 + len(merged)
+        and all(earlier < later for earlier, later in pairwise(merged))
     )
-    if not is_plain:
-        return None
-    lengths = {number: len(token) for token, number in model["vocab"].items()}
-    lengths |= {token["id"]: len(token["content"].encode()) for token in added}
-    return np.bincount(list(lengths), list(lengths.values())).astype(np.int32)
+
+
+def _ranks(vocabulary: dict[str, int], added: dict[str, int]) -> dict[bytes, int]:
+    """The tokens as bytes. The vocabulary spells the invisible bytes, in their order, as characters from U+0100 on."""
+    invisible = dict(enumerate(sorted(set(range(256)) - set(VISIBLE_BYTES)), 0x100))
+    return {token.translate(invisible).encode("latin-1"): no for token, no in vocabulary.items() if token not in added}

@@ -49,13 +49,12 @@ def pack_sequences(docs: DataFrame, packing: Packing = Packing()) -> DataFrame:
     with ``end_id``, so a null or empty text is that one id. Rows that repeat are each packed, and ``doc_no`` tells
     them apart, as it does rows without an id. Other columns are not returned.
     """
-    definition = read_vocabulary(packing.tokenizer_file)
+    encode = Encoder(read_vocabulary(packing.tokenizer_file))
     texts = docs.select(document_id().alias("doc_id"), whole_text().alias("text"))
     total = texts.agg(F.sum(F.octet_length("text").cast("bigint") + _ROW_BYTES)).first()[0] or 1
     shards = math.ceil(total / packing.shard_bytes)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(definition)
         rows = (row for batch in batches for row in batch.to_pylist())
         for shard, of_shard in groupby(rows, key=lambda row: row["shard"]):
             next_document = next_sequence = shard << 32
