@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.llm.common.documents import let, read_corpus
-from hazeline.operators.skew import across_cores
 
 # Thai, Lao and the East Asian scripts set no spaces, so there each character is a token.
 _UNSPACED = r"฀-໿⺀-鿿"
@@ -101,7 +100,7 @@ def with_fingerprints(
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document a fingerprint by which its versions can be compared without their texts."""
-    return with_fingerprints(across_cores(read_corpus(spark, data_dir))).select("doc_id", "fingerprint")
+    return with_fingerprints(read_corpus(spark, data_dir)).select("doc_id", "fingerprint")
 
 
 def count_below(ascending: Column, value: Column) -> Column:

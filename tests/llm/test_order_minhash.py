@@ -7,7 +7,7 @@ from xxhash import xxh64_intdigest
 from hazeline.llm.dedup.order_minhash import OrderMinHash, document_fingerprints, with_fingerprints
 from hazeline.sources.inputs import literal_table
 from tests.comparing import physical_plan
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
+from tests.llm.corpus import ODD_TEXTS, edited, prose
 from tests.rows import evaluate
 
 SKETCH = OrderMinHash()
@@ -67,6 +67,6 @@ def test_the_same_content_in_another_order_or_number_is_less_alike(spark):
     assert 0.1 < repeated < 0.4
 
 
-def test_no_python_runs_and_a_partitioned_table_is_not_shuffled(spark, small_dir):
-    assert "Python" not in physical_plan(document_fingerprints(spark, small_dir))
-    assert "Exchange" not in physical_plan(with_fingerprints(documents(spark, [(1, "a")])))
+def test_no_python_runs_and_nothing_is_shuffled(spark, small_dir):
+    plan = physical_plan(document_fingerprints(spark, small_dir))
+    assert "Python" not in plan and "Exchange" not in plan
