@@ -25,12 +25,12 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def date_literal(day: date) -> Column:
-    """Spark's own conversion fails for years before 1000."""
-    return F.lit(day.isoformat()).cast("date")
+def date_literal(day: date | str) -> Column:
+    """By way of text, because Spark's own conversion fails for years before 1000."""
+    return F.lit(str(day)).cast("date")
 
 
-def on_dates(day: Column | str, dates: Iterable[date]) -> Column:
+def on_dates(day: Column | str, dates: Iterable[date | str]) -> Column:
     return as_column(day).isin(list(map(date_literal, dates)))
 
 

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
@@ -27,6 +27,7 @@ NETWORK_MODELS = TableSpec(
 )
 
 _VECTOR = "feature_vector"
+_BYTES_PER_VALUE, _LEAST_FOREST_MEMORY_MB = 4, 16
 
 
 @dataclass(frozen=True)
@@ -169,10 +170,14 @@ def _fit_linear(train: DataFrame, targets: Sequence[str]) -> PipelineModel:
 
 
 def _fit_forest(train: DataFrame, targets: Sequence[str], trees: TreeSettings) -> list[Transformer]:
-    """A forest per target. A last stage keeps rounding and overflow from carrying a mean past the train values."""
-    fits = [partial(_forest(target, trees).fit, train) for target in targets]
-    extremes = train.agg(*[F.array(F.min(target), F.max(target)) for target in targets])
-    *forests, ranges = side_by_side(train.sparkSession, *fits, extremes.first)
+    """A forest per target. A last stage keeps rounding and overflow from carrying a mean past the train values.
+
+    More split statistics per pass save passes, but not time once they outgrow the partition. The trees are the same.
+    """
+    rows, *ranges = train.agg(F.count("*"), *[F.array(F.min(target), F.max(target)) for target in targets]).first()
+    partition_mb = rows // trees.partitions * (len(FEATURES) + trees.trees) * _BYTES_PER_VALUE >> 20
+    trees = replace(trees, forest_memory_mb=min(trees.forest_memory_mb, max(partition_mb, _LEAST_FOREST_MEMORY_MB)))
+    forests = side_by_side(train.sparkSession, *[partial(_forest(target, trees).fit, train) for target in targets])
     bounded = (
         f"least(greatest({target}_mean, double('{low!r}')), double('{high!r}')) AS {prediction_column(target)}"
         for target, (low, high) in zip(targets, ranges)

@@ -136,11 +136,11 @@ class Table:
 
         The bounds of each date reach the scan, so that files of other times are not read.
         """
-        bounds = (bound.cast("timestamp_ntz") for bound in (F.min(start), F.max(end)))
-        periods = rows.groupBy(date_of(start)).agg(*bounds).toDF("date", "first", "last").dropna().collect()
-        wanted, time = on_dates("date", (period.date for period in periods)), F.col(self.spec.dated_by)
+        periods = rows.groupBy(date_of(start)).agg(F.min(start), F.max(end)).toDF("date", "first", "last").dropna()
+        periods = periods.select(*[F.col(name).cast("string") for name in periods.columns]).collect()
+        wanted, time = on_dates("date", (day for day, _, _ in periods)), F.col(self.spec.dated_by)
         if 0 < len(periods) <= _MOST_PUSHED_PERIODS and self.spec.dated_by != "date":
-            wanted &= any_of(time.between(instant(period.first), instant(period.last)) for period in periods)
+            wanted &= any_of(time.between(*[F.lit(end).cast("timestamp_ntz") for end in ends]) for _, *ends in periods)
         return wanted
 
     def stream(self) -> DataFrame:

@@ -10,7 +10,7 @@ from random import Random
 
 from hazeline.functions.measures import FEED_NAMES, ROUTING_LIMITS
 from hazeline.schemas import MEASURES
-from tests.rows import at, deliver
+from tests.rows import at, deliver, observation
 
 BUSY_STATION = 7
 
@@ -45,6 +45,7 @@ def write_odd_tables(data_dir: str) -> None:
     for table, (make, count) in makers.items():
         rows = [make(number) for number in range(-5, count - 5)]
         deliver(data_dir, table, rows + (rows[::9] if table == "latest_payloads" else []))
+    deliver(data_dir, "raw_readings", [observation(1000 + no, 5 * 1440 + no * 720, "pm25", no) for no in range(3)])
     levels = [("pm25", 9.0, 20.0, None), ("rh", 70.0, 60.0, "%"), ("PM1", 0.0, 0.0, ""), ("value", 1.0, 2.0, "any")]
     names = "parameter", "warning_level", "danger_level", "units"
     deliver(data_dir, "thresholds", [dict(zip(names, row)) for row in levels])
