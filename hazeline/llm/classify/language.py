@@ -26,11 +26,12 @@ from hazeline.llm.common.arrays import (
     scramble,
 )
 from hazeline.llm.common.documents import in_fold, map_texts, read_corpus, unwrapped, whole_text, wrapped
-from hazeline.operators.ranking import top_per_key
 from hazeline.operators.skew import across_cores
+from hazeline.sources.inputs import literal_table
 
 UNDETERMINED = "und"
 
+_OVERSAMPLING = 2
 _LEXICON_WORDS = 500
 _RUNS_PER_STEP, _MEAN_RUN_WORDS, _RUNS_PER_SEQUENCE = 160, 12, 2
 _WEIGHT_RATE, _TRANSITION_RATE = 0.05, 0.3
@@ -39,7 +40,7 @@ _VERDICT = "struct<lang_pred: string, score: double, spans: array<struct<start:
 
 @dataclass(frozen=True)
 class LanguageTraining:
-    """The bounds of a training: an excerpt from each of so many documents per language, and so many gradient steps.
+    """The bounds of a training: an excerpt from each of so many documents per language on average, and so many steps.
 
     A corpus with more than ``max_languages`` labels is refused.
     """
@@ -132,16 +133,25 @@ def _has_letter() -> Column:
 
 
 def _excerpts(labelled: DataFrame, training: LanguageTraining) -> pa.Table:
-    """The bounded sample: the texts with the lowest hashes in each language, each from a place that its hash gives."""
-    labelled = labelled.where(F.col("lang").isNotNull())
-    if labelled.select("lang").distinct().count() > training.max_languages:
+    """The bounded sample: the texts with the lowest hashes in each language, each from a place that its hash gives.
+
+    The size of a language tells how low a hash must be to stand a chance, so only about twice the sample is ranked.
+    """
+    text = F.col("text")
+    labelled = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna(subset="lang")
+    sizes = labelled.groupBy("lang").count().limit(training.max_languages + 1).collect()
+    if len(sizes) > training.max_languages:
         raise ValueError(f"The corpus has more than {training.max_languages} language labels.")
-    text, lot = whole_text(), F.xxhash64(whole_text(), F.lit(training.seed))
-    start = F.pmod(lot, F.greatest(F.length(text) - training.excerpt_chars, F.lit(0)) + 1).cast("int") + 1
+    chances = [(language, _OVERSAMPLING * training.documents_per_language / size) for language, size in sizes]
+    chances = literal_table(labelled.sparkSession, chances, "lang string, chance double")
+    rows = labelled.join(F.broadcast(chances), "lang")
+
+    lot = F.shiftrightunsigned(F.xxhash64(text, F.lit(training.seed)), 1)
+    start = (lot % (F.greatest(F.length(text) - training.excerpt_chars, F.lit(0)) + 1)).cast("int") + 1
     excerpt = text.substr(start, F.lit(training.excerpt_chars)).alias("excerpt")
-    rows = labelled.where(_has_letter()).select(F.col("lang").cast("string"), lot.alias("lot"), excerpt)
-    sample = top_per_key(rows, ["lang"], ["lot"], training.documents_per_language).toArrow()
-    return sample.sort_by([("lang", "ascending"), ("rank", "ascending")])
+    place = (lot / 2.0**63 / F.col("chance")).alias("place")
+    drawn = rows.where((place < 1) & _has_letter()).select("lang", place, excerpt).distinct()
+    return drawn.orderBy("place", "lang").limit(training.documents_per_language * len(sizes)).toArrow()
 
 
 def _letter_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
