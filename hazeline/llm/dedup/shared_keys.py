@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from hazeline.llm.common.arrays import as_lists, run_offsets, scramble, text_slices
 from hazeline.operators.skew import across_cores, shuffle_partitions
@@ -22,6 +22,8 @@ from hazeline.operators.skew import across_cores, shuffle_partitions
 # Takes texts and gives, per key, the number of its text, the key, and a value for each detail.
 KeyExtractor = Callable[[pa.Array], tuple[np.ndarray, ...]]
 
+_MOST_TASKS = 100_000
+
 
 def shared_keys(
     texts: DataFrame,
@@ -43,7 +45,7 @@ def shared_keys(
         strides.insert(0, strides[0] * fan_out)
     columns = {"key": "bigint", "owner": "bigint"} | dict.fromkeys(details, "int")
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in columns.items())
-    packet = f"shard bigint, {arrays}, shared array<boolean>"
+    packet = f"shard int, {arrays}, shared array<boolean>"
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _distinct_slices(batches):
@@ -59,11 +61,14 @@ def shared_keys(
         entries = _unpacked(packets)
         return entries.drop_columns("shared").filter(_compare_owners(entries)[1])
 
+    def by_shard(packets: DataFrame) -> GroupedData:
+        return packets.repartitionById(min(shards, _MOST_TASKS), "shard").groupBy("shard")
+
     # Sorting brings copies together, and makes a retried task send the same packets.
     packets = across_cores(texts.select("owner", "text")).sortWithinPartitions("owner").mapInArrow(send, packet)
     for stride in strides[1:]:
-        packets = packets.groupBy("shard").applyInArrow(relay(stride), packet)
-    return packets.groupBy("shard").applyInArrow(receive, ", ".join(map(" ".join, columns.items())))
+        packets = by_shard(packets).applyInArrow(relay(stride), packet)
+    return by_shard(packets).applyInArrow(receive, ", ".join(map(" ".join, columns.items())))
 
 
 def _distinct_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +99,7 @@ def _packed(entries: pa.Table, shards: int, stride: int) -> pa.Table:
     offsets = run_offsets(addresses[order])
     entries = entries.drop_columns("shared").append_column("shared", pa.array(shared)).take(order)
     arrays = {name: as_lists(entries[name].combine_chunks(), offsets) for name in entries.column_names}
-    return pa.table({"shard": addresses[order[offsets[:-1]]], **arrays})
+    return pa.table({"shard": addresses[order[offsets[:-1]]].astype(np.int32), **arrays})
 
 
 def _unpacked(packets: pa.Table) -> pa.Table:
