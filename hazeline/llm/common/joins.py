@@ -43,8 +43,8 @@ def with_keepers(rows: DataFrame, group: str, preference: Column) -> DataFrame:
     The row with the highest ``preference`` stays, null being the lowest. ``row_no`` settles ties.
     """
     keeper = F.max(F.struct(preference.alias("preference"), "row_no", "doc_id")).alias("keeper")
-    groups = rows.groupBy(group).agg(keeper, F.count("*").alias("count"))
-    joined = salted_join(rows, groups, [group], spread_by="row_no")
+    groups = stored(rows.groupBy(group).agg(keeper, F.count("*").alias("count")))
+    joined = salted_join(rows, groups, [group], spread_by="row_no", counts=groups)
     outcome = {"keep_id": F.col("keeper.doc_id"), "kept": F.col("row_no") == F.col("keeper.row_no")}
     return joined.withColumns(outcome).withColumnRenamed("count", "group_size")
 
