@@ -29,9 +29,6 @@ ALPHABETS = {
 KEPT_STARTS = {CARD: r"^\d", SECRET: "^(?:AKIA|gh[pos]_)"}
 GENDER_ENDINGS = "(?<=..)(?:ski|ska|ová|[ое]ва?|ина?|ский|ская|ος|ης|ας|ου)$"
 
-# After so many collisions an entity's surrogates grow by a character per attempt, so that a free one is always found.
-FAITHFUL_ATTEMPTS = 6
-
 _HEX_LETTERS = "abcdef"
 _HMAC_BLOCK = 64
 
@@ -52,9 +49,8 @@ def keyed_digest(key: bytes, message: Column) -> Column:
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
 
 
-def lookalike(kind: Column, entity: Column, key: bytes, attempt: int) -> Column:
-    """Another entity of the same kind, script and format. It depends on nothing but the four arguments."""
-    longer = max(attempt + 1 - FAITHFUL_ATTEMPTS, 0)
+def lookalike(kind: Column, entity: Column, key: bytes, attempt: Column, longer: int = 0) -> Column:
+    """Another entity of the same kind, script and format, or ``longer`` by some characters; a pure function."""
 
     def draw(seed: Column) -> Column:
         starts = [F.when(kind == own, F.regexp_extract(entity, form, 0)) for own, form in KEPT_STARTS.items()]
@@ -71,7 +67,7 @@ def lookalike(kind: Column, entity: Column, key: bytes, attempt: int) -> Column:
             .otherwise(F.concat(drawn, ending))
         )
 
-    return let(keyed_digest(key, F.concat_ws("/", kind, F.lit(str(attempt)), entity)), draw)
+    return let(keyed_digest(key, F.concat_ws("/", kind, attempt.cast("string"), entity)), draw)
 
 
 def spelled_like(mention: Column, kind: Column, surrogate: Column) -> Column:

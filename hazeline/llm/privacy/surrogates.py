@@ -4,7 +4,6 @@ Only the mentions are shuffled to settle the surrogates, and only the texts that
 runs on the executors.
 """
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +15,15 @@ from hazeline.llm.common.joins import set_apart
 from hazeline.llm.common.staging import Stage, staging
 from hazeline.llm.privacy.entities import NAME, entity_of, kind_of, mention_pattern, name_words
 from hazeline.llm.privacy.lookalikes import given_name_swaps, interleaved, lookalike, spelled_like
-from hazeline.operators.skew import across_cores, salted_join
+from hazeline.operators.skew import salted_join
 from hazeline.sources.inputs import literal_table
 
 KEY_SETTING = "spark.hazeline.surrogateSecret"
 
+_DRAWS_PER_TURN = 3
+# An entity that is still without a surrogate after so many turns draws ever longer ones, so it always finds one.
+_FAITHFUL_TURNS = 3
+
 
 def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFrame:
     """Put surrogates into ``text``, list them in order as ``surrogates``, and count them as ``n_replaced``.
@@ -69,7 +72,7 @@ def _texts_with_mentions(docs: DataFrame) -> DataFrame:
             names.alias("names"), F.regexp_extract_all(text, mention_pattern(names), 0).alias("mentions")
         ),
     )
-    searched = across_cores(docs.select(whole_text().alias("text"))).withColumn("found", computed_once(found))
+    searched = docs.select(whole_text().alias("text")).withColumn("found", computed_once(found))
     private = searched.where(F.size("found.mentions") > 0).select(digest_of(text).alias("digest"), "found.*")
     return private.groupBy("digest", "names", "mentions").count()
 
@@ -81,16 +84,23 @@ def _derived_key(texts: DataFrame) -> bytes:
 
 
 def _assign(entities: DataFrame, key: bytes, stage: Stage) -> DataFrame:
-    """Add a ``surrogate`` to each ``kind`` and ``entity``. Whoever draws one that is taken draws again."""
+    """Add a ``surrogate`` to each ``kind`` and ``entity``.
+
+    In a turn, every waiting entity draws a few. Each that is neither real nor assigned goes to the earliest draw of
+    it, and an entity keeps the first that it wins.
+    """
     swaps = [(NAME, *swap) for swap in given_name_swaps(key).items()]
-    settled = [literal_table(entities.sparkSession, swaps, "kind string, entity string, surrogate string")]
-    waiting = entities
-    for attempt in count():
-        assigned = reduce(DataFrame.unionByName, settled)
-        waiting = stage(waiting.join(settled[-1], ["kind", "entity"], "left_anti"))
+    assigned = literal_table(entities.sparkSession, swaps, "kind string, entity string, surrogate string")
+    waiting = entities.join(F.broadcast(assigned), ["kind", "entity"], "left_anti")
+    for turn in count():
+        attempts = F.explode(F.sequence(F.lit(turn * _DRAWS_PER_TURN), F.lit((turn + 1) * _DRAWS_PER_TURN - 1)))
+        draw = lookalike(F.col("kind"), F.col("entity"), key, F.col("attempt"), max(turn + 1 - _FAITHFUL_TURNS, 0))
+        drawn = waiting.withColumn("attempt", attempts).withColumn("surrogate", computed_once(draw))
+        taken = assigned.select("kind", "surrogate").union(entities).withColumn("attempt", F.lit(-1))
+        claims = drawn.unionByName(taken, allowMissingColumns=True).groupBy("kind", "surrogate")
+        won = claims.agg(F.min(F.struct("attempt", "entity")).alias("first")).select("kind", "surrogate", "first.*")
+        bids = won.dropna(subset="entity").unionByName(waiting, allowMissingColumns=True).groupBy("kind", "entity")
+        outcome = stage(bids.agg(F.min_by("surrogate", "attempt").alias("surrogate")))
+        assigned, waiting = assigned.union(outcome.dropna()), outcome.where(F.isnull("surrogate")).drop("surrogate")
         if waiting.isEmpty():
             return assigned
-        taken = assigned.select("kind", "surrogate").union(entities)
-        drawn = waiting.withColumn("surrogate", computed_once(lookalike(F.col("kind"), F.col("entity"), key, attempt)))
-        free = drawn.join(taken, ["kind", "surrogate"], "left_anti")
-        settled.append(stage(free.groupBy("kind", "surrogate").agg(F.min("entity").alias("entity"))))
