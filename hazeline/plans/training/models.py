@@ -62,7 +62,9 @@ def dealt_evenly(train: DataFrame, assembler: VectorAssembler, targets: Sequence
     Iterative fits make hundreds of passes, each as slow as the fullest partition, and they draw their bootstrap
     weights by position, so a partition must hold the same rows in the same order when it is read again.
     """
-    dealt = train.select(F.xxhash64("*").alias("_place"), *FEATURES, *targets).repartition(tasks, "_place")
+    # As a plain alias, the hash would have the optimizer derive a constraint for every subset of computed features.
+    place = computed_once(F.xxhash64(*train.columns)).alias("_place")
+    dealt = train.select(place, *FEATURES, *targets).repartition(tasks, "_place")
     return checkpointed(assembler.transform(dealt.sortWithinPartitions("_place")).select(_VECTOR, *targets))
 
 

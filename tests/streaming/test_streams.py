@@ -77,9 +77,9 @@ def test_ordered_results_are_right_after_every_delivery(spark, odd_dir, data_dir
 @pytest.mark.parametrize("stream", [STREAMS[0], STREAMS[2], STREAMS[5]], ids=lambda stream: stream.job.__name__)
 def test_a_backlog_is_worked_off_in_several_batches_with_the_same_result(spark, odd_dir, data_dir, out_dir, stream):
     rows = stored_rows(odd_dir, stream.table)
-    for number, part in enumerate((rows[:40], rows[40:-40], rows[-40:])):
+    for number, part in enumerate((rows[:40], rows[40:-40], rows[-40:]), 1):
         deliver(data_dir, stream.table, part)
-        os.utime(f"{data_dir}/{stream.table}.parquet/part-{number:04}.parquet", (number + 1, number + 1))
+        os.utime(f"{data_dir}/{stream.table}.parquet/part-{number:04}.parquet", (number, number))
     with changed_settings(spark, {BATCH_BYTES_SETTING: "1"}):
         assert_matches_statement(stream.job(spark, data_dir, out_dir), STREAM_STATEMENTS[stream.job], odd_dir)
     assert len(list(Path(out_dir).glob("checkpoints/*/commits/[0-9]"))) == 3
