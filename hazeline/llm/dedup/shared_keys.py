@@ -40,9 +40,8 @@ def shared_keys(
     shards, the packets reach them in several hops.
     """
     shards = max(math.ceil(expected_keys / keys_per_shard), min(shuffle_partitions(texts.sparkSession), fan_out))
-    strides = [1]
-    while strides[0] * fan_out < shards:
-        strides.insert(0, strides[0] * fan_out)
+    hops = max(1, math.ceil(math.log(shards, fan_out)))
+    strides = [math.ceil(shards ** (1 / hops)) ** hop for hop in reversed(range(hops))]
     columns = {"key": "bigint", "owner": "bigint"} | dict.fromkeys(details, "int")
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in columns.items())
     packet = f"shard int, {arrays}, shared array<boolean>"
@@ -95,7 +94,8 @@ def _packed(entries: pa.Table, shards: int, stride: int) -> pa.Table:
     keys = entries["key"].to_numpy()
     arbitrary = int(scramble(keys ^ entries["owner"].to_numpy()).sum()) >> 1
     addresses = np.where(is_lowest, keys, arbitrary) % shards // stride * stride + arbitrary % stride
-    order = np.argsort(addresses)
+    # A stable order keeps the entries of a text together, so its owner and details compress well.
+    order = np.argsort((addresses // stride).astype(np.min_scalar_type(shards // stride)), kind="stable")
     offsets = run_offsets(addresses[order])
     entries = entries.drop_columns("shared").append_column("shared", pa.array(shared)).take(order)
     arrays = {name: as_lists(entries[name].combine_chunks(), offsets) for name in entries.column_names}
