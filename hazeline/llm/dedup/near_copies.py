@@ -100,7 +100,7 @@ def _candidate_groups(
     rank = F.dense_rank().over(Window.partitionBy("owner", "band").orderBy(F.desc("count"), "key"))
     ranked = salted_join(shared, buckets, ["key"], spread_by="owner", counts=buckets).withColumn("rank", rank)
     led = stage(ranked.where(F.col("rank") >= F.col("quorum")).select("owner", "leader").distinct())
-    homes = led.groupBy("owner").agg(F.min("leader")).toDF("leader", "home")
+    homes = stage(led.groupBy("owner").agg(F.min("leader")).toDF("leader", "home"))
     followed = salted_join(led, homes, ["leader"], "left", spread_by="owner")
     return followed.select("owner", F.coalesce("home", "leader").alias("group")).distinct()
 
