@@ -11,9 +11,14 @@ from hazeline.operators.series import Series
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """One row per key with the median of its non-null values: the mean of the middle two for an even count."""
     histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_times"))
-    counted = Series.of(histogram, keys, [value]).numbered("_through", "_all", weight=F.col("_times")).rows
+    return histogram_median(histogram, keys, value, "_times", name)
+
+
+def histogram_median(histogram: DataFrame, keys: Sequence[str], value: str, times: str, name: str) -> DataFrame:
+    """Like :func:`exact_median`, from one row per key and value with the number of ``times`` that it occurs."""
+    counted = Series.of(histogram, keys, [value]).numbered("_through", "_all", weight=F.col(times)).rows
     through, half = F.col("_through"), F.col("_all") / 2
-    middle = counted.where((through >= half) & (through - F.col("_times") <= half))
+    middle = counted.where((through >= half) & (through - F.col(times) <= half))
     return middle.groupBy(*keys).agg(_midpoint(F.min(value), F.max(value)).alias(name))
 
 

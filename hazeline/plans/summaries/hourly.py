@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.numbers import is_finite, tally, tally_mean, tally_over
 from hazeline.functions.times import date_of, hour_start, hours
-from hazeline.operators.median import exact_median
+from hazeline.operators.median import histogram_median
+from hazeline.operators.reuse import written
 from hazeline.plans.ingest.readings import read_readings
 from hazeline.plans.summaries.indices import with_aqi
 from hazeline.schemas import POLLUTANTS
@@ -46,15 +47,21 @@ def resample(readings: DataFrame, measure: str = "pm25", max_bridged_hours: int
 
 
 def profile_by_hour(readings: DataFrame, measure: str = "pm25") -> DataFrame:
+    """A measure per station and hour of the day. One scan counts its values and dates, and all else follows."""
     keys = ["station_id", "hour_of_day"]
-    values = readings.where(is_finite(measure)).withColumn("hour_of_day", F.hour("measured_at"))
-    summary = values.groupBy(*keys).agg(
-        F.count("*").alias("readings"),
-        F.count_distinct(date_of("measured_at")).alias("day_count"),
-        F.avg(measure).alias(f"mean_{measure}"),
+    calendar = {"hour_of_day": F.hour("measured_at"), "date": date_of("measured_at")}
+    values = readings.where(is_finite(measure)).withColumns(calendar)
+    counts = written(values.groupingSets([[*keys, measure], [*keys, "date"]], *keys, measure, "date").count())
+    has_value = F.col(measure).isNotNull()
+    total = F.sum(F.when(has_value, F.col("count")))
+    summary = counts.groupBy(*keys).agg(
+        total.alias("readings"),
+        F.count("date").alias("day_count"),
+        (F.sum(F.col(measure) * F.col("count")) / total).alias(f"mean_{measure}"),
         F.max(measure).alias(f"max_{measure}"),
     )
-    profile = summary.join(exact_median(values, keys, measure, f"median_{measure}"), keys)
+    histogram = counts.where(has_value).drop("date")
+    profile = summary.join(histogram_median(histogram, keys, measure, "count", f"median_{measure}"), keys)
     return profile.select(*keys, "readings", "day_count", f"mean_{measure}", f"median_{measure}", f"max_{measure}")
 
 

@@ -18,7 +18,7 @@ def describe_measures(readings: DataFrame) -> DataFrame:
 
     def statistics(measure: str) -> list[Column]:
         return [
-            F.count("*").alias("row_count"),
+            F.count("is_reading").alias("row_count"),
             F.count(measure).alias("value_count"),
             F.min(measure).alias("min_value"),
             F.max(measure).alias("max_value"),
@@ -72,8 +72,10 @@ def measure_correlations(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _per_station_and_network(readings: DataFrame, aggregates: Callable[[str], list[Column]]) -> DataFrame:
-    """Aggregate the finite values of all measures side by side, and only then make a row of each."""
+    """Aggregate the finite values of all measures side by side in one scan, and only then make a row of each."""
     measures = F.array(*[F.struct(F.lit(name).alias("measure"), *aggregates(name)) for name in MEASURES]).alias("all")
-    values = with_finite_measures(readings)
-    scopes = values.groupBy("station_id").agg(measures).unionByName(values.agg(measures), allowMissingColumns=True)
-    return scopes.select("station_id", F.inline("all"))
+    scopes = F.explode(F.array("station_id", F.lit(None))).alias("station_id")
+    values = with_finite_measures(readings).select(scopes, *MEASURES, F.lit(True).alias("is_reading"))
+    # A row of nulls gives the network its result even without readings, which a rollup would not.
+    padded = values.unionByName(readings.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+    return padded.groupBy("station_id").agg(measures).select("station_id", F.inline("all"))

@@ -5,6 +5,9 @@ import pytest
 from hazeline.functions.times import utc_now
 from hazeline.plans.summaries.blocks import BLOCK_METRICS, block_metrics, summarise_blocks
 from hazeline.plans.summaries.daily import DAILY_METRICS, daily_aqi, daily_metrics_upsert, nightly_aqi
+from hazeline.plans.summaries.hourly import diurnal_profile
+from hazeline.plans.summaries.profiles import approx_measure_percentiles, describe_measures, measure_stats
+from hazeline.schemas import MEASURES
 from tests.comparing import assert_same_rows
 from tests.rows import at, deliver, frame, listed, observation, reading
 
@@ -56,3 +59,22 @@ def test_a_repair_touches_only_the_days_with_late_rows(spark, data_dir, out_dir,
     ]
     stamps = dict(listed(store[DAILY_METRICS].read(stamped=True), "station_id", "computed_at"))
     assert stamps[1] < stamps[2] == stamps[3]
+
+
+@pytest.mark.parametrize("job", [measure_stats, approx_measure_percentiles])
+def test_one_scan_describes_the_stations_and_the_network(spark, small_dir, capsys, job):
+    job(spark, small_dir).explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+
+def test_a_network_without_readings_is_still_described(spark):
+    described = describe_measures(frame(spark, "processed_readings", []))
+    assert listed(described, "station_id", "row_count", "mean_value") == [(None, 0, None)] * len(MEASURES)
+
+
+def test_the_diurnal_profile_comes_from_counts_that_weigh_repeated_values(spark, data_dir):
+    minutes_and_values = [(0, 1.0), (1, 1.0), (1440, 1.0), (1441, 9.0), (2880, float("nan"))]
+    deliver(data_dir, "processed_readings", [reading(no, no, pm25=value) for no, value in minutes_and_values])
+    profile = diurnal_profile(spark, data_dir)
+    assert listed(profile, "readings", "day_count", "mean_pm25", "median_pm25", "max_pm25") == [(4, 2, 3.0, 1.0, 9.0)]
+    assert not any("processed_readings" in path for path in profile.inputFiles())
