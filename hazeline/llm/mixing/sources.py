@@ -50,19 +50,21 @@ class Mix:
         return np.resize(np.array(self.weights, float), len(sources))
 
 
-def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
+def plan_mix(docs: DataFrame, mix: Mix = Mix(), with_text: bool = True) -> DataFrame:
     """Add a document's ``size`` in words, its ``source_size`` and ``target``, and what the mix takes of it.
 
     ``spans`` lists each draw as its shard and word positions from 0, stop excluded; ``taken`` is their sum. A source
     comes within about a block of its target, and gets a block even for the smallest target. Null is a source like any
     other. Of a text without words nothing is taken, and repeated rows are drawn separately. The result depends on the
-    rows and the seed only.
+    rows and the seed only. Unless ``with_text`` is set it lacks ``text``, which is then read once and never shuffled.
     """
     source = F.coalesce(F.concat(F.lit(_NAMED), F.col("source").cast("string")), F.lit(_UNNAMED))
     order = F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), "doc_id", whole_text()), 1)
     # A source is summed in slices of its order, so that no task sees more than the root of the number of rows.
     slice_bits = 63 - math.isqrt(docs.count()).bit_length()
     rows = wrapped(docs, source=source, order=order, size=word_count(whole_text()))
+    if not with_text:
+        rows = stored(rows.withColumn("row", F.col("row").dropFields("text")))
     rows = rows.withColumn("slice", F.shiftright("order", slice_bits))
 
     slices = stored(rows.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")))
@@ -89,7 +91,7 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix(), shard_column: str | None = "s
 
 def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Draw 150% of the corpus's words from sources that weigh 3, 1, 2 in turn, and no word more than twice."""
-    planned = plan_mix(read_corpus(spark, data_dir), Mix(seed=seed))
+    planned = plan_mix(read_corpus(spark, data_dir), Mix(seed=seed), with_text=False)
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source", "spans")
 
 

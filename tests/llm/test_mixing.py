@@ -76,6 +76,13 @@ def test_odd_and_repeated_rows_are_sized_and_drawn_separately(spark):
     assert dict(planned.groupby("source").taken.sum()[["tiny", "void"]]) == {"tiny": 6, "void": 0}
 
 
+@pytest.mark.parametrize("rows", [[*ROWS, *ODD_ROWS], []], ids=["odd", "empty"])
+def test_a_plan_without_texts_draws_the_same_words(spark, rows):
+    full, lean = (plan_mix(documents(spark, rows), with_text=with_text) for with_text in (True, False))
+    assert lean.columns == full.drop("text").columns
+    assert Counter(map(repr, lean.collect())) == Counter(map(repr, full.drop("text").collect()))
+
+
 def test_a_corpus_is_drawn_to_one_and_a_half_times_its_size(spark, medium_dir):
     planned = source_mix(spark, medium_dir).toPandas()
     totals = planned.groupby("source").agg({"size": "sum", "source_size": "first", "target": "first", "taken": "sum"})
