@@ -14,10 +14,11 @@ from hazeline.operators.reuse import checkpointed, side_by_side
 from hazeline.operators.series import Series
 from hazeline.operators.skew import lookup_join
 from hazeline.operators.slices import NO_REACH, Reach
-from hazeline.plans.ingest.messages import read_decoded, routed_readings
+from hazeline.plans.ingest.messages import decode, routed_readings
 from hazeline.plans.ingest.routing import ROUTE_LOGS
 from hazeline.schemas import INPUT_SCHEMAS, MEASURES, MEASURE_COLUMNS, READING_KEY
 from hazeline.sources.inputs import read_input
+from hazeline.sources.progress import unhandled
 from hazeline.sources.shared_tables import added_rows, catch_up, with_added_rows
 from hazeline.sources.store import Store, Table, TableSpec
 
@@ -38,6 +39,8 @@ COMPACTED_READINGS = TableSpec(
 READING_DAYS = TableSpec(
     "reading_days", "station_id bigint, date date, complete boolean", ("station_id", "date", "complete"), "date"
 )
+# Every reading that a message has brought, whatever its route, so that a repeat with other values takes none.
+ROUTED_KEYS = TableSpec("routed_keys", "station_id bigint, measured_at timestamp_ntz", READING_KEY, "measured_at")
 
 _TABLES = {CLEAN: READINGS, ANOMALOUS: ANOMALIES}
 _REST_OF_DAY = timedelta(days=1, microseconds=-1)
@@ -123,12 +126,13 @@ def without_repeats(readings: DataFrame) -> DataFrame:
 def store_routed_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the log's clean and anomalous readings to their tables, never twice, and return the added rows."""
     store, existing = Store(spark, out_dir), read_input(spark, data_dir, "processed_readings")
-    readings, _ = side_by_side(
-        spark,
-        lambda: checkpointed(routed_readings(read_decoded(spark, data_dir))),
-        lambda: catch_up(existing, store[READINGS]),
-    )
-    append_routed(readings, store)
+    with unhandled(read_input(spark, data_dir, "raw_messages"), "message_id", store, "storing") as messages:
+        readings, _ = side_by_side(
+            spark, lambda: checkpointed(routed_readings(decode(messages))), lambda: catch_up(existing, store[READINGS])
+        )
+        fresh = store[ROUTED_KEYS].absent(readings)
+        append_routed(fresh, store)
+        store[ROUTED_KEYS].append(fresh)
 
     def listed(added: DataFrame, spec: TableSpec) -> DataFrame:
         return added.select(*READING_KEY, F.lit(spec.name).alias("target_table"), *MEASURES)

@@ -68,6 +68,17 @@ def test_storing_resumes_after_a_stop_and_stored_rows_win(spark, data_dir, out_d
     assert listed(store[ANOMALIES].read(), "pm25", "rh", "failed_parameter", "severity") == [(99, None, None, None)]
 
 
+def test_a_repeat_far_down_the_log_takes_no_route_and_an_idle_run_changes_nothing(spark, data_dir, out_dir):
+    deliver(data_dir, "processed_readings", [])
+    first = [message(1, 0, rh=None), message(2, 2, pm25=99)]
+    later = [message(10**9 + minutes, minutes) for minutes in (0, 2, 4)]
+    for messages in (first, later, []):
+        deliver(data_dir, "raw_messages", messages)
+        stored, routed = (job(spark, data_dir, out_dir) for job in (store_routed_readings, route_messages))
+    assert listed(stored, "measured_at", "target_table") == [(at(2), "anomalies"), (at(4), "processed_readings")]
+    assert listed(routed, "measured_at", "route") == [(at(0), "incomplete"), (at(2), "anomalous"), (at(4), "clean")]
+
+
 def test_a_cycle_that_stops_at_any_stage_is_finished_by_the_next(spark, small_dir, out_dir, store):
     for stage in (READINGS, ANOMALIES, BLOCK_METRICS, POLLED_READINGS):
         with stopping_before(stage):
