@@ -41,7 +41,7 @@ FORMS = {
     PHONE: r"(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,14})(?!\d)",
 }
 # A secret is a long value assigned to a telling name, a long hex string in quotes, or a key with a known prefix.
-_ASSIGNED = r"""(?<=(?i:token|secret|password|key)["']?\s?[=:]\s?["']?)[\w+/-]{20,1024}+"""
+_ASSIGNED = r"""(?<=(?i:token|secret|password|key)["']?\s?[=:]\s?["']?)[\w+/-]{20,}+"""
 _QUOTED_HEX = r'(?<=")\p{XDigit}{32,128}+(?=")'
 _SECRET = rf"(?=[\w+/-]{{20}})(?:{_ASSIGNED}|{_QUOTED_HEX}|AKIA[0-9A-Z]{{16}}|gh[pos]_\w{{36}})"
 

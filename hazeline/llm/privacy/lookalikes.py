@@ -59,7 +59,7 @@ def lookalike(kind: Column, entity: Column, key: bytes, attempt: Column, longer:
         middle = F.lower(entity.substr(F.length(start) + 1, F.length(entity) - F.length(start) - F.length(ending)))
         middle = F.concat(middle, F.when(kind.isin(*NUMBERS), "0" * longer).otherwise(("ab" * longer)[:longer]))
         is_hex = kind.isin(SECRET, IPV6) & entity.rlike(r"^[\p{XDigit}:]+$")
-        drawn = F.concat(F.lower(start), _reshaped(middle, seed, is_hex))
+        drawn = F.concat(F.lower(start), let(is_hex, lambda in_hex: _reshaped(middle, seed, in_hex)))
         return (
             F.when(kind == IPV4, _address(entity, seed, longer))
             .when(kind == CARD, _with_check_digit_like(drawn, entity))

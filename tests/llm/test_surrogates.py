@@ -1,8 +1,10 @@
 """All people, addresses, numbers and secrets here are made up for the tests."""
 
+import base64
 import hmac
 import ipaddress
 import re
+from random import Random
 
 import pytest
 
@@ -89,6 +91,16 @@ def test_names_keep_their_gender_script_and_coreference(by_id):
     assert set(by_id[3].text.split()).isdisjoint(TEXTS[3].split())
 
 
+def test_an_assigned_secret_is_replaced_to_its_end_however_long(spark):
+    # Random bytes, made up for the test, in the form of one-line private keys.
+    secrets = [base64.b64encode(Random(size).randbytes(size)).decode() for size in (1200, 30_000)]
+    docs = documents(spark, enumerate(f"key={secret} stays" for secret in secrets))
+    for row, secret in zip(replace_personal_data(docs, b"a key").orderBy("doc_id").collect(), secrets, strict=True):
+        ((kind, surrogate),) = row.surrogates
+        assert (kind, len(surrogate), row.text) == ("secret", len(secret), f"key={surrogate} stays")
+        assert not any(secret[at : at + 20] in row.text for at in range(0, len(secret), 20))
+
+
 def test_texts_without_personal_data_stay_as_they_are(by_id):
     for doc_id, text in enumerate(HARMLESS, 100):
         assert (by_id[doc_id].text, by_id[doc_id].n_replaced, by_id[doc_id].surrogates) == (text, 0, [])
