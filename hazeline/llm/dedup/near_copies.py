@@ -94,7 +94,7 @@ def _candidate_groups(
         return signatures(*shingle_sets(batch, width), threshold)
 
     words = (register.agg(F.sum("bytes")).first()[0] or 0) / _BYTES_PER_WORD
-    shared = stage(shared_keys(texts, sign, ["band", "quorum"], words * signatures_per_shingle(threshold)))
+    shared = shared_keys(texts, sign, ["band", "quorum"], words * signatures_per_shingle(threshold), stage=stage)
     buckets = stage(shared.groupBy("key").agg(F.count("*").alias("count"), F.min("owner").alias("leader")))
     # All texts rank the signatures alike, so two partners both keep the rarest that they share.
     rank = F.dense_rank().over(Window.partitionBy("owner", "band").orderBy(F.desc("count"), "key"))

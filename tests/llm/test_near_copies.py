@@ -111,3 +111,17 @@ def test_components_close_long_paths_stars_and_tangles(spark):
     with staging(spark) as stage:
         found = connected_components(literal_table(spark, edges, "a bigint, b bigint"), stage).toPandas()
     assert set(found.groupby("component").vertex.agg(frozenset)) == {group for group in expected if len(group) > 1}
+
+
+def test_keys_are_shuffled_in_turns_that_each_take_a_share_of_them(spark):
+    def every_number(texts):
+        return np.repeat(np.arange(len(texts)), 1000), np.tile(np.arange(1000), len(texts))
+
+    def noting(rows):
+        turns.append(rows.checkpoint())
+        return turns[-1]
+
+    texts, turns = literal_table(spark, [(1, "one"), (2, "other")], "owner bigint, text string"), []
+    found = shared_keys(texts, every_number, [], 2000, stage=noting).collect()
+    assert sorted(map(tuple, found)) == [(key, owner) for key in range(1000) for owner in (1, 2)]
+    assert max(turn.count() for turn in turns) < 0.6 * len(found)
