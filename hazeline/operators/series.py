@@ -90,10 +90,14 @@ class Series:
     def drop(self, *names: str) -> Self:
         return replace(self, frame=self.frame.drop(*names))
 
-    def with_columns(self, columns: Mapping[str, Column | Folded]) -> Self:
-        """Add columns. Those of one call share their window and their correction."""
+    def with_columns(self, columns: Mapping[str, Column | Folded], shuffle_first: bool = False) -> Self:
+        """Add columns. Those of one call share their window and their correction.
+
+        Spark computes a window's inputs before its shuffle. If they are wide, ``shuffle_first`` keeps them out of it.
+        """
+        rows = self.frame.repartition(*self._partition()) if shuffle_first else self.frame
         folds = {name: column for name, column in columns.items() if isinstance(column, Folded)}
-        frame = self.frame.withColumns({**columns, **{name: self._within_slice(fold) for name, fold in folds.items()}})
+        frame = rows.withColumns({**columns, **{name: self._within_slice(fold) for name, fold in folds.items()}})
         if self.sliced and folds:
             joined = frame.join(F.broadcast(checkpointed(self._corrections(folds))), [*self.keys, SLICE], "left")
             corrected = {name: _corrected(name, fold) for name, fold in folds.items()}
@@ -136,7 +140,7 @@ class Series:
         timed = F.when(value.isNotNull(), F.struct(time.alias("time"), value.alias("value")))
         # Rows that share a time all take the value that the outermost of them sees next to it.
         at_other_time = F.when(F.col("_adjacent.time") != time, F.col("_adjacent.value"))
-        adjacent = self.running(NEAREST, {"_adjacent": timed}, backward=ahead, inclusive=False)
+        adjacent = self.with_columns({"_adjacent": Folded(NEAREST, timed, ahead, offset=-1)}, shuffle_first=True)
         return adjacent.running(NEAREST, {name: at_other_time}, backward=ahead).drop("_adjacent")
 
     def runs(self, name: str, columns: Sequence[str]) -> Self:
@@ -151,9 +155,11 @@ class Series:
     def _counted(self, folded: Folded) -> Column:
         return F.when(self._is_own(), folded.value)
 
+    def _partition(self) -> list[str]:
+        return [*self.keys, SLICE] if self.sliced else self.keys
+
     def _within(self, backward: bool = False) -> WindowSpec:
-        partition = [*self.keys, SLICE] if self.sliced else self.keys
-        return Window.partitionBy(*partition).orderBy(*_directed(self.order, backward))
+        return Window.partitionBy(*self._partition()).orderBy(*_directed(self.order, backward))
 
     def _within_slice(self, folded: Folded) -> Column:
         frame = self._within(folded.backward).rowsBetween(Window.unboundedPreceding, folded.offset)

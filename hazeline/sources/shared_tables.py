@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from hazeline.functions.times import date_of, on_dates
 from hazeline.sources.store import FIRST_MINTED_ID, Table
 
+_ROWS_PER_FILE = 10_000
+
 
 def added_rows(given: DataFrame, table: Table) -> DataFrame:
     """The rows that jobs have added to ``table``, as opposed to those that were copied from ``given``."""
@@ -26,10 +28,10 @@ def receive(delivered: DataFrame, table: Table) -> None:
 
 def catch_up(given: DataFrame, table: Table) -> None:
     """Copy the rows of ``given`` that ``table`` lacks. Only dates on which the ids differ are compared row by row."""
+    day = date_of(table.spec.dated_by)
     if not table.exists():
-        table.append(given)
+        table.store[replace(table.spec, gathered=_is_scattered(given, day))].append(given)
         return
-    day = date_of(table.spec.dated_by)
 
     def checksums(rows: DataFrame) -> DataFrame:
         return rows.groupBy(day).agg(F.count("*"), F.bit_xor(F.xxhash64("id")))
@@ -38,5 +40,11 @@ def catch_up(given: DataFrame, table: Table) -> None:
         receive(given.where(on_dates(day, (checksum[0] for checksum in behind))), table)
 
 
+def _is_scattered(rows: DataFrame, day: Column) -> bool:
+    """Whether a file per partition and date would be small on average."""
+    files = rows.select(F.spark_partition_id().alias("part"), day.alias("day")).groupBy("part", "day").count()
+    return (files.agg(F.avg("count")).first()[0] or 0) < _ROWS_PER_FILE
+
+
 def _is_minted() -> Column:
     return F.col("id") >= FIRST_MINTED_ID

@@ -38,6 +38,8 @@ _UNLABELLED, _SNAPSHOT = "none", "snapshot"
 _MERGE_LABEL = re.compile(r"generation-(\d+)-from-(\d+)")
 _REVISION_PATH = re.compile(r"(.*/revision=(\d+)/label=([^/]+))/_SUCCESS")
 _FILE_OPTIONS = {"timestampNTZFormat": ISO_FORMAT, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Parquet's second version stores ids and times as differences.
+_ENCODINGS = {"parquet": {"compression": "zstd", "parquet.writer.version": "v2"}}
 _REVISIONS_PER_MERGE = 16
 _MOST_PUSHED_PERIODS = 32
 
@@ -48,7 +50,8 @@ class TableSpec:
 
     ``dated_by`` names the time column whose date partitions the files; it must not change for a key. ``stamp``
     names an extra column for the time of writing. Rows of a ``mutable`` table can be replaced and withdrawn. The
-    format ``json`` makes a message log: one object per line, with ISO times and without null fields.
+    format ``json`` makes a message log: one object per line, with ISO times and without null fields. A write
+    that is ``gathered`` first shuffles the rows of a date together, so that they make few files.
     """
 
     name: str
@@ -58,6 +61,7 @@ class TableSpec:
     stamp: str | None = None
     mutable: bool = False
     format: str = "parquet"
+    gathered: bool = True
 
 
 class Revision(NamedTuple):
@@ -261,10 +265,12 @@ class Table:
         rows, folder = rows.drop("revision", "label"), f"{self.path}/revision={self._next_number()}/label={label}"
         partition = ["date"] if self.spec.dated_by else []
         if partition:
-            rows = rows.withColumn("date", date_of(self.spec.dated_by)).hint("rebalance", "date")
+            rows = rows.withColumn("date", date_of(self.spec.dated_by))
+            rows = rows.hint("rebalance", "date") if self.spec.gathered else rows
         if label == _SNAPSHOT and self.key:
             rows = rows.sortWithinPartitions(*partition, *self.key)
-        rows.write.save(folder, self.spec.format, partitionBy=partition, **_FILE_OPTIONS)
+        options = _FILE_OPTIONS | _ENCODINGS.get(self.spec.format, {})
+        rows.write.save(folder, self.spec.format, partitionBy=partition, **options)
         logger.info("Wrote %s.", folder)
 
 

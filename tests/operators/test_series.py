@@ -10,6 +10,7 @@ from hazeline.operators.asof import asof_join
 from hazeline.operators.series import MAX, MIN, NEAREST, SUM, Series
 from hazeline.operators.slices import Reach
 from hazeline.sources.inputs import literal_table
+from tests.comparing import physical_plan
 from tests.rows import listed
 from tests.settings import changed_settings
 
@@ -148,3 +149,9 @@ def test_asof_join_takes_the_newest_state_up_to_and_at_the_event(spark, either_s
     states = literal_table(spark, changes, "key int, t int, id int, state string")
     joined = listed(asof_join(events, states, ["key"], "t", "id", "state"), "key", "t", "state")
     assert [state for *_, state in joined] == [None] * 5 + ["old"] * 4 + ["new"] * 11 + [None] * 20
+
+
+def test_the_value_of_another_time_is_not_shuffled_beside_the_row_it_comes_from(spark):
+    series = Series.of(literal_table(spark, random_rows(), COLUMNS), ["key"], ["time", "id"])
+    _, shuffled = physical_plan(series.nearest_at_other_time("later", F.struct("id", "value")).rows).split("Exchange")
+    assert "_w0" not in shuffled

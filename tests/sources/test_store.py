@@ -2,11 +2,13 @@ import json
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from hazeline.sources.endpoints import SINK_SETTING
 from hazeline.sources.inputs import literal_table
+from hazeline.sources.shared_tables import catch_up
 from hazeline.sources.store import Store, TableSpec
 from tests.comparing import physical_plan
 from tests.rows import at, listed
@@ -144,3 +146,13 @@ def test_messages_have_iso_times_and_no_null_fields(store, rows):
     log.append(rows({1: None}))
     (file,) = Path(log.path).rglob("*.json")
     assert json.loads(file.read_text()) == {"id": 1, "seen_at": "2025-03-23T00:00:00.000000"}
+
+
+@pytest.mark.parametrize(("count", "files"), [(30, 1), (30_000, 3)])
+def test_a_first_copy_is_shuffled_only_if_its_files_would_be_small(spark, store, count, files):
+    columns = "id", "timestamp_ntz'2025-03-22 12:00:00' AS seen_at", "1.5D AS value"
+    catch_up(spark.range(count, numPartitions=3).selectExpr(*columns), store[LOG])
+    written = list(Path(store[LOG].path).rglob("*.parquet"))
+    assert len(written) == files
+    assert pq.read_metadata(written[0]).row_group(0).column(0).compression == "ZSTD"
+    assert contents(store[LOG]) == dict.fromkeys(range(count), 1.5)
