@@ -45,7 +45,7 @@ def explain_ensembles(spark: SparkSession, models: Mapping[str, PipelineModel])
 
 def feature_importances(samples: DataFrame, trees: TreeSettings = DEFAULT_TREES) -> DataFrame:
     """Fit both ensembles on next-step samples and explain them."""
-    models = fit_models(ENSEMBLES, written(samples, partition_by="split"), target_names(NEXT_STEP), trees)
+    models = fit_models(ENSEMBLES, written(samples), target_names(NEXT_STEP), trees)
     return explain_ensembles(samples.sparkSession, models)
 
 

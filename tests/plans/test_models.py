@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark import SparkContext
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hazeline.functions.features import FEATURES, feature_names
@@ -72,6 +73,12 @@ def test_the_network_wide_linear_fit_is_the_least_squares_solution(spark, tables
     assert errors == pytest.approx(errors_of_fit(train, test), rel=1e-5, abs=1e-6)
 
 
+def test_the_wide_samples_are_stored_without_being_sorted_into_folders(spark, odd_dir):
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as writes:
+        fit_linear_forecast(spark, odd_dir)
+    assert [write.kwargs.get("partitionBy") for write in writes.call_args_list] == [None]
+
+
 def test_station_models_have_the_least_error_and_can_be_served(spark, tables, out_dir, store):
     stations = {station: splits(own) for station, own in stated_samples(tables).groupby("station_id")}
     for _ in range(2):
