@@ -22,7 +22,6 @@ from hazeline.operators.skew import key_sizes
 from hazeline.operators.slices import (
     BORROWED,
     NO_REACH,
-    OVERSIZED,
     SLICE,
     SLICE_COLUMNS,
     Reach,
@@ -179,7 +178,9 @@ class Series:
             frame = across.rowsBetween(Window.unboundedPreceding, folded.offset if folded.offset > 0 else -1)
             return folded.fold.aggregate(F.col(name)).over(frame).alias(f"_outside_{name}")
 
-        valued = self.frame.where(F.col(OVERSIZED) & any_of(folded.value.isNotNull() for folded in folds.values()))
+        # Only oversized keys have a slice. Windows are partitioned by it, so the others drop out before the shuffle.
+        oversized = self.frame.where(F.col(SLICE).isNotNull())
+        valued = oversized.where(any_of(folded.value.isNotNull() for folded in folds.values()))
         # A slice without any value still needs its correction.
         slices = valued.unionByName(self.slices, allowMissingColumns=True).groupBy(*self.keys, SLICE)
         totals = slices.agg(*[self._slice_total(folded).alias(name) for name, folded in folds.items()])

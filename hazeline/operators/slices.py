@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hazeline.operators.reuse import checkpointed
 from hazeline.operators.skew import KeySizes
 
-OVERSIZED, SLICE, BORROWED = SLICE_COLUMNS = ("_oversized", "_slice", "_borrowed")
+SLICE, BORROWED = SLICE_COLUMNS = ("_slice", "_borrowed")
 
 _SAMPLES_PER_SLICE = 100
 _MARKS_PER_CUT = 3
@@ -40,7 +40,7 @@ def neighbour(value: Column, distance: int, window: WindowSpec, among: Column |
 def cut_into_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: KeySizes, reach: Reach
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows, those of ``OVERSIZED`` keys with a ``SLICE`` of about one share, and a list of all slices.
+    """The rows, those of oversized keys with a ``SLICE`` of about one share, and a list of all slices.
 
     Slices overlap by at least ``reach``: a row near a cut appears again, marked ``BORROWED``, on its other side.
 
@@ -59,9 +59,8 @@ def cut_into_slices(
     own = F.col("_own")
     reached = F.when(counts, F.sequence("_first", "_last")).otherwise(F.array(own))
     copies = located.withColumn(SLICE, F.explode_outer(reached) if reach.before or reach.after else own)
-    flags = {OVERSIZED: F.col("_places").isNotNull(), BORROWED: ~F.col(SLICE).eqNullSafe(own)}
     return (
-        copies.withColumns(flags).select(*rows.columns, *SLICE_COLUMNS),
+        copies.withColumn(BORROWED, ~F.col(SLICE).eqNullSafe(own)).select(*rows.columns, *SLICE_COLUMNS),
         marks.select(*keys, F.explode(F.array_distinct("_slices.own")).alias(SLICE)),
     )
 

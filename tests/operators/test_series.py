@@ -2,11 +2,13 @@
 
 from itertools import groupby
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from hazeline.operators.asof import asof_join
+from hazeline.operators.reuse import checkpointed
 from hazeline.operators.series import MAX, MIN, NEAREST, SUM, Series
 from hazeline.operators.slices import Reach
 from hazeline.sources.inputs import literal_table
@@ -155,3 +157,13 @@ def test_the_value_of_another_time_is_not_shuffled_beside_the_row_it_comes_from(
     series = Series.of(literal_table(spark, random_rows(), COLUMNS), ["key"], ["time", "id"])
     _, shuffled = physical_plan(series.nearest_at_other_time("later", F.struct("id", "value")).rows).split("Exchange")
     assert "_w0" not in shuffled
+
+
+def test_a_correction_drops_the_ordinary_keys_before_its_shuffle(spark, as_if_huge):
+    series = Series.of(literal_table(spark, random_rows(), COLUMNS), ["key"], ["time", "id"], Reach(before=1))
+    lagged = series.with_columns({"last": series.shifted(F.col("value"), -1)})
+    with patch("hazeline.operators.series.checkpointed", side_effect=checkpointed) as computed:
+        lagged.running(SUM, {"total": F.col("last")})
+    plan = physical_plan(computed.call_args.args[0])
+    before_shuffle = plan.rpartition("Exchange hashpartitioning")[2]
+    assert "isnotnull(_slice" in before_shuffle
