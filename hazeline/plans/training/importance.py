@@ -17,7 +17,7 @@ from hazeline.plans.training.models import (
     fit_models,
     saved_network_models,
 )
-from hazeline.plans.training.samples import NEXT_STEP, target_names, training_samples
+from hazeline.plans.training.samples import NEXT_STEP, TRAIN, target_names, training_samples
 from hazeline.sources.inputs import literal_table
 from hazeline.sources.store import Store
 
@@ -44,8 +44,8 @@ def explain_ensembles(spark: SparkSession, models: Mapping[str, PipelineModel])
 
 
 def feature_importances(samples: DataFrame, trees: TreeSettings = DEFAULT_TREES) -> DataFrame:
-    """Fit both ensembles on next-step samples and explain them."""
-    models = fit_models(ENSEMBLES, written(samples), target_names(NEXT_STEP), trees)
+    """Fit both ensembles on next-step samples and explain them. Nothing is scored, so no test sample is stored."""
+    models = fit_models(ENSEMBLES, written(samples.where(F.col("split") == TRAIN)), target_names(NEXT_STEP), trees)
     return explain_ensembles(samples.sparkSession, models)
 
 

@@ -214,3 +214,10 @@ def test_there_are_no_more_clusters_than_distinct_stations(spark, data_dir, leve
     assert sorted(clusters.station_id) == list(range(6))
     assert set(clusters.cluster_no) == set(range(len(levels)))
     assert (clusters.distance == 0).all()
+
+
+def test_explaining_stores_every_train_sample_and_no_other(spark, odd_dir):
+    train, _ = splits(stated_samples(odd_dir))
+    with patch("hazeline.plans.training.importance.fit_models", return_value={}) as fit:
+        feature_importances(training_samples(spark, odd_dir))
+    assert listed(spark.read.parquet(*fit.call_args.args[1].inputFiles()), "id") == [(no,) for no in train.index]
