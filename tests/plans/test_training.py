@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from threading import Event
 from unittest.mock import patch
 
 import numpy as np
@@ -9,12 +10,13 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
+from hazeline.operators.ensembles import fit_boosted
 from hazeline.plans.ingest.observations import EXPORT_PROBLEMS, open_exports
 from hazeline.plans.monitoring.gates import TRAINING_LOG, check_range, quality_gate, retrain_due
 from hazeline.plans.serving.forecasts import current_forecast, serving_features
 from hazeline.plans.serving.pipelines import PipelineServer, promoted_forecast, promoted_pipelines, served_forecast
 from hazeline.plans.training.contest import SKIPPED_STATIONS, TRAINING_RUNS, Contest
-from hazeline.plans.training.models import ALGORITHMS, TreeSettings
+from hazeline.plans.training.models import ALGORITHMS, TreeSettings, save_model
 from hazeline.plans.training.retraining import (
     BACKFILL,
     BACKFILL_LOG,
@@ -198,3 +200,25 @@ def test_promoted_winners_forecast_and_all_other_stations_keep_their_model(spark
 def test_an_unknown_source_is_refused(spark, small_dir):
     with pytest.raises(ValueError, match="source"):
         retrain_models(spark, small_dir, source="ftp")
+
+
+def test_a_finished_candidate_is_saved_while_the_others_still_grow(spark, store):
+    saved = Event()
+
+    def save(*arguments) -> str:
+        saved.set()
+        return save_model(*arguments)
+
+    def boost(*arguments) -> list:
+        assert saved.wait(120)
+        return fit_boosted(*arguments)
+
+    readings = frame(spark, "processed_readings", [reading(no, no, pm25=float(no % 7)) for no in range(120)])
+    history = frame(spark, "training_log", []), frame(spark, "model_runs", [])
+    with (
+        patch("hazeline.plans.training.contest.save_model", save),
+        patch("hazeline.plans.training.models.fit_boosted", boost),
+    ):
+        retrain(readings, *history, store, replace(RETRAINING, algorithms=["linear", "boosted"], trees=FEW_TREES))
+    runs = listed(store[TRAINING_RUNS].read(), "algorithm", "model_path")
+    assert [(name, len(PipelineModel.load(path).stages)) for name, path in runs] == [("boosted", 3), ("linear", 1)]
