@@ -18,6 +18,8 @@ from hazeline.sources.inputs import literal_table
 # The header names of the three fields that are read.
 HEADER_NAMES = {"time": "datetimeUtc", "parameter": "parameter", "value": "value"}
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTINGS_PER_CORE = 4
 _BYTE_ORDER_MARK = "\ufeff"
 _FIELD_AFTER_COMMA = r',((?:"[^"]*+(?:""[^"]*+)*+"?)?[^,]*+)'
 
@@ -37,7 +39,7 @@ class Exports:
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Self:
         """The files in the subfolders ``station_id=<n>`` of a folder."""
-        text = spark.read.schema("value string, station_id bigint").text(folder, lineSep="\n")
+        text = _listed_text(spark, folder)
         lines = text.select(
             "station_id",
             F.col("_metadata.file_path").alias("file"),
@@ -59,6 +61,16 @@ class Exports:
         return cls(files.drop("content"), _data_lines(lines.drop("content")))
 
 
+def _listed_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files. Left alone, Spark would start a task for each station just to list its few files."""
+    before = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, min(int(before), _LISTINGS_PER_CORE * spark.sparkContext.defaultParallelism))
+    try:
+        return spark.read.schema("value string, station_id bigint").text(folder, lineSep="\n")
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)
+
+
 def _fields(line: Column) -> Column:
     line = F.rtrim(line, F.lit("\r"))
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))

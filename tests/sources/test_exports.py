@@ -46,3 +46,16 @@ def test_files_that_are_split_over_tasks_give_the_same_history(spark, tmp_path,
     folder = write_exports(tmp_path / "exports", files)
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         assert_matches_statement(load_history(Exports.in_folder(spark, folder), store), "exported_history", odd_dir)
+
+
+def test_the_folders_of_many_stations_are_listed_by_a_few_tasks(spark, tmp_path):
+    files = [(station, f"datetimeUtc,parameter,value\n{NOON},pm25,1") for station in range(100)]
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        exports = Exports.in_folder(spark, write_exports(tmp_path / "exports", files))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert listed(exports.lines, "station_id") == [(station,) for station in range(100)]
+    (listing,) = tracker.getJobInfo(min(tracker.getJobIdsForGroup("listing"))).stageIds
+    assert tracker.getStageInfo(listing).numTasks == 4 * context.defaultParallelism
