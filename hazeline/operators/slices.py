@@ -33,7 +33,8 @@ def neighbour(value: Column, distance: int, window: WindowSpec, among: Column |
         return value
     if among is None:
         return F.lead(value, distance).over(window)
-    boxed, skip_nulls = F.when(among, F.struct(value.alias("value"))), F.lit(True)
+    # Without an alias in it, Spark sees one expression for all distances, and a sorted row carries it only once.
+    boxed, skip_nulls = F.when(among, F.named_struct(F.lit("value"), value)), F.lit(True)
     return F.call_function("lead", boxed, F.lit(distance), F.lit(None), skip_nulls).over(window)["value"]
 
 

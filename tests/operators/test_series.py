@@ -1,5 +1,6 @@
 """Ordered calculations against plain loops, with the hot key whole and cut into slices."""
 
+import re
 from itertools import groupby
 from random import Random
 from unittest.mock import patch
@@ -159,6 +160,13 @@ def test_the_value_of_another_time_is_not_shuffled_beside_the_row_it_comes_from(
     assert "_w0" not in shuffled
 
 
+def test_shifts_of_one_value_share_one_copy_of_it(spark):
+    reach = Reach(before=5, among=F.col("id") % 2 == 0)
+    series = Series.of(literal_table(spark, random_rows(), COLUMNS), ["key"], ["time", "id"], reach)
+    lagged = series.with_columns({f"lag{lag}": series.shifted(F.col("value"), -lag) for lag in range(1, 6)})
+    assert set(re.findall(r"_w\d", physical_plan(lagged.rows))) == {"_w0"}
+
+
 def test_a_correction_drops_the_ordinary_keys_before_its_shuffle(spark, as_if_huge):
     series = Series.of(literal_table(spark, random_rows(), COLUMNS), ["key"], ["time", "id"], Reach(before=1))
     lagged = series.with_columns({"last": series.shifted(F.col("value"), -1)})

@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 
 from hazeline.plans.serving.accuracy import accuracy_per_version
 from hazeline.plans.serving.forecasts import roll_forward, serving_features
-from hazeline.plans.serving.ledger import UNLOADABLE_MODELS, next_actual, prediction_ledger
+from hazeline.plans.serving.ledger import UNLOADABLE_MODELS, linear_ledger, next_actual, prediction_ledger
 from hazeline.plans.serving.pipelines import UNLOADABLE_PIPELINES, PipelineServer
 from hazeline.plans.training.retraining import RETRAINING, retrain
 from tests.rows import at, deliver, frame, listed, reading
@@ -31,6 +31,18 @@ def test_a_broken_model_is_reported_and_its_predecessor_keeps_serving(spark, dat
     assert listed(store[UNLOADABLE_MODELS].read(), "model_version") == [(2,)]
 
 
+def test_the_ledger_of_readings_with_gaps_repeats_and_no_station(spark, either_size):
+    gaps = {7: {"pm1": None}, 9: {"pm10": math.nan}, 12: {"rh": None}}
+    rows = [reading(no, no, pm25=float(no), **gaps.get(no, {})) for no in [*range(1, 20), 10]]
+    rows += [reading(100 + no, no, station=None, pm25=float(no)) for no in range(1, 8)]
+    oldest = [0.0, 0.0, 0.0, 1.0] + [0.0] * 33
+    models = frame(spark, "served_models", [model(1, 0, oldest), model(2, 0, oldest) | {"station_id": None}])
+    ledger = linear_ledger(frame(spark, "processed_readings", rows), models)
+    entries = listed(ledger, "reading_id", "pm25_predicted", "pm25_actual")
+    assert entries == [(6, 1, 7), (8, 2, 10), (10, 3, 11), (10, 4, 11), (11, 5, 12), (18, 13, 19), (106, 1, 7)]
+    assert linear_ledger(frame(spark, "processed_readings", []), models).isEmpty()
+
+
 def test_each_step_builds_on_the_forecast_before_it(spark):
     readings = frame(spark, "processed_readings", [reading(no, no, pm25=float(no)) for no in range(7)])
     rolled = roll_forward(readings, frame(spark, "served_models", [model(1, 99, ONE_MORE)]), steps=8)
