ingest_serve_report: sort the readings once, before widening them

Symptom: The tasks that make the forecasts of ingest_serve_report hold their readings twice, so they spill early as the readings grow.
Evidence: The stage sorts newest first to find each actual, then oldest first for the lags and the model. Both sorts are in memory together, and both carry computed structs beside the measures.
Fix: Sort the plain rows once, oldest first, and find the actual with a lead that skips nulls. Window inputs are computed after that sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1231 -> 1147 s, shuffle 4.08 -> 4.08 GB, spill 1.80 -> 0.00 GB, read 4.89 -> 4.89 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 1510 -> 344 MB; at 6 GB of input CPU 4532 -> 4362 s, shuffle 24.65 -> 24.60 GB, spill 8.26 -> 0.00 GB, read 29.32 -> 29.33 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 1409 -> 587 MB; with hot keys, at 1 GB of input CPU 1439 -> 1235 s, shuffle 4.21 -> 4.21 GB, spill 2.34 -> 0.00 GB, read 4.87 -> 4.87 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 1510 -> 344 MB.

@@ -27,6 +27,7 @@ from hazeline.operators.slices import (
     Reach,
     cut_into_slices,
     neighbour,
+    non_null_neighbour,
 )
 
 
@@ -66,6 +67,7 @@ class Series:
     order: list[str]
     reach: Reach
     slices: DataFrame | None
+    is_sorted: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: Reach = NO_REACH) -> Self:
@@ -89,19 +91,20 @@ class Series:
     def drop(self, *names: str) -> Self:
         return replace(self, frame=self.frame.drop(*names))
 
-    def with_columns(self, columns: Mapping[str, Column | Folded], shuffle_first: bool = False) -> Self:
+    def with_columns(self, columns: Mapping[str, Column | Folded], sort_first: bool = False) -> Self:
         """Add columns. Those of one call share their window and their correction.
 
-        Spark computes a window's inputs before its shuffle. If they are wide, ``shuffle_first`` keeps them out of it.
+        Spark computes a window's inputs before its shuffle and its sort. ``sort_first`` keeps wide ones out of both.
         """
-        rows = self.frame.repartition(*self._partition()) if shuffle_first else self.frame
+        series = self._sorted() if sort_first else self
         folds = {name: column for name, column in columns.items() if isinstance(column, Folded)}
-        frame = rows.withColumns({**columns, **{name: self._within_slice(fold) for name, fold in folds.items()}})
+        windowed = {name: series._within_slice(fold) for name, fold in folds.items()}
+        frame = series.frame.withColumns({**columns, **windowed})
         if self.sliced and folds:
             joined = frame.join(F.broadcast(checkpointed(self._corrections(folds))), [*self.keys, SLICE], "left")
             corrected = {name: _corrected(name, fold) for name, fold in folds.items()}
             frame = joined.withColumns(corrected).select(frame.columns)
-        return replace(self, frame=frame)
+        return replace(series, frame=frame)
 
     def shifted(self, value: Column, distance: int) -> Column:
         """The ``value`` of the row ``distance`` rows on, or back if negative. It must follow from that row alone."""
@@ -139,7 +142,7 @@ class Series:
         timed = F.when(value.isNotNull(), F.struct(time.alias("time"), value.alias("value")))
         # Rows that share a time all take the value that the outermost of them sees next to it.
         at_other_time = F.when(F.col("_adjacent.time") != time, F.col("_adjacent.value"))
-        adjacent = self.with_columns({"_adjacent": Folded(NEAREST, timed, ahead, offset=-1)}, shuffle_first=True)
+        adjacent = self.with_columns({"_adjacent": Folded(NEAREST, timed, ahead, offset=-1)}, sort_first=True)
         return adjacent.running(NEAREST, {name: at_other_time}, backward=ahead).drop("_adjacent")
 
     def runs(self, name: str, columns: Sequence[str]) -> Self:
@@ -157,12 +160,21 @@ class Series:
     def _partition(self) -> list[str]:
         return [*self.keys, SLICE] if self.sliced else self.keys
 
+    def _sorted(self) -> Self:
+        dealt = self.frame.repartition(*self._partition())
+        return replace(self, frame=dealt.sortWithinPartitions(*self._partition(), *self.order), is_sorted=True)
+
     def _within(self, backward: bool = False) -> WindowSpec:
         return Window.partitionBy(*self._partition()).orderBy(*_directed(self.order, backward))
 
     def _within_slice(self, folded: Folded) -> Column:
+        value = self._counted(folded)
+        if self.is_sorted and folded.fold is NEAREST and folded.backward and folded.offset in (0, -1):
+            # A lead finds the next value in ascending order, which saves a second sort in the other direction.
+            following = non_null_neighbour(value, 1, self._within())
+            return following if folded.offset else F.coalesce(value, following)
         frame = self._within(folded.backward).rowsBetween(Window.unboundedPreceding, folded.offset)
-        return folded.fold.aggregate(self._counted(folded)).over(frame)
+        return folded.fold.aggregate(value).over(frame)
 
     def _slice_total(self, folded: Folded) -> Column:
         value = self._counted(folded)

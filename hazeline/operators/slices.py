@@ -34,8 +34,14 @@ def neighbour(value: Column, distance: int, window: WindowSpec, among: Column |
     if among is None:
         return F.lead(value, distance).over(window)
     # Without an alias in it, Spark sees one expression for all distances, and a sorted row carries it only once.
-    boxed, skip_nulls = F.when(among, F.named_struct(F.lit("value"), value)), F.lit(True)
-    return F.call_function("lead", boxed, F.lit(distance), F.lit(None), skip_nulls).over(window)["value"]
+    boxed = F.when(among, F.named_struct(F.lit("value"), value))
+    return non_null_neighbour(boxed, distance, window)["value"]
+
+
+def non_null_neighbour(value: Column, distance: int, window: WindowSpec) -> Column:
+    """Like :func:`neighbour`, counting only the rows whose ``value`` is not null."""
+    skip_nulls = F.lit(True)
+    return F.call_function("lead", value, F.lit(distance), F.lit(None), skip_nulls).over(window)
 
 
 def cut_into_slices(

@@ -10,6 +10,7 @@ from hazeline.plans.serving.forecasts import roll_forward, serving_features
 from hazeline.plans.serving.ledger import UNLOADABLE_MODELS, linear_ledger, next_actual, prediction_ledger
 from hazeline.plans.serving.pipelines import UNLOADABLE_PIPELINES, PipelineServer
 from hazeline.plans.training.retraining import RETRAINING, retrain
+from tests.comparing import physical_plan
 from tests.rows import at, deliver, frame, listed, reading
 
 # The weights that add one to the newest reading's pm25.
@@ -43,6 +44,22 @@ def test_the_ledger_of_readings_with_gaps_repeats_and_no_station(spark, either_s
     assert linear_ledger(frame(spark, "processed_readings", []), models).isEmpty()
 
 
+def test_the_ledger_sorts_the_readings_once_and_as_they_were_shuffled(spark, either_size):
+    readings = frame(spark, "processed_readings", [reading(no, no) for no in range(20)])
+    plan = physical_plan(linear_ledger(readings, frame(spark, "served_models", [model(1, 0, ONE_MORE)])))
+    steps = [line.lstrip(" :+-").partition(" ")[0] for line in plan.splitlines()]
+    assert steps.count("Sort") == 1
+    assert steps[steps.index("Sort") + 1] == "Exchange"
+
+
+def test_thousands_of_repeats_of_a_time_share_the_next_actual(spark, data_dir):
+    repeats = [reading(no // 2, 0) for no in range(5_000)]
+    later = [reading(9_002, 1), reading(9_001, 1), reading(9_001, 1), reading(9_000, 1, pm25=None)]
+    deliver(data_dir, "processed_readings", repeats + later)
+    matches = next_actual(spark, data_dir).groupBy("actual_id").count()
+    assert listed(matches, "actual_id", "count") == [(None, 3), (9_001, 5_000)]
+
+
 def test_each_step_builds_on_the_forecast_before_it(spark):
     readings = frame(spark, "processed_readings", [reading(no, no, pm25=float(no)) for no in range(7)])
     rolled = roll_forward(readings, frame(spark, "served_models", [model(1, 99, ONE_MORE)]), steps=8)
