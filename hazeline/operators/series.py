catalog_outputs: give more readings more sort tasks, not larger ones

Symptom: In catalog_outputs the tasks of the ledger and of the block metrics grow with the readings until they spill.
Evidence: Both stages sort all readings in a fixed number of partitions, and a busy station's slices grow with those. With memory made scarce, these two stages still spilled the most after the ledger's rows were narrowed.
Fix: Take their partition count and slice size from the row count that the series already has. The new setting spark.hazeline.rowsPerSort gives the average rows per task; small inputs keep their plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1802 -> 1543 s, shuffle 6.20 -> 6.21 GB, spill 2.35 -> 0.00 GB, read 10.75 -> 10.80 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 1342 -> 344 MB; at 6 GB of input CPU 5961 -> 5915 s, shuffle 37.40 -> 37.30 GB, spill 7.95 -> 0.00 GB, read 64.28 -> 64.28 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 1510 -> 587 MB; with hot keys, at 1 GB of input CPU 1844 -> 1877 s, shuffle 6.34 -> 6.35 GB, spill 1.80 -> 0.00 GB, read 10.71 -> 10.25 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 1510 -> 344 MB.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.columns import any_of
 from hazeline.operators.reuse import checkpointed
-from hazeline.operators.skew import key_sizes
+from hazeline.operators.skew import key_sizes, share_of, sort_partitions
 from hazeline.operators.slices import (
     BORROWED,
     NO_REACH,
@@ -67,14 +67,23 @@ class Series:
     order: list[str]
     reach: Reach
     slices: DataFrame | None
+    partitions: int | None = None
     is_sorted: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: Reach = NO_REACH) -> Self:
-        """Count the keys and slice the oversized ones. This reads ``rows``, so store costly input first."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: Reach = NO_REACH, scaled: bool = False
+    ) -> Self:
+        """Count the keys and slice the oversized ones. This reads ``rows``, so store costly input first.
+
+        In a ``scaled`` series more rows make more partitions and slices instead of larger ones.
+        """
         sizes = key_sizes(rows, keys)
+        partitions = sort_partitions(rows.sparkSession, sizes.total) if scaled else None
+        if partitions:
+            sizes = sizes._replace(share=share_of(rows.sparkSession, sizes.total, partitions))
         frame, slices = cut_into_slices(rows, keys, order, sizes, reach) if sizes.skewed else (rows, None)
-        return cls(frame, list(keys), list(order), reach, slices)
+        return cls(frame, list(keys), list(order), reach, slices, partitions)
 
     @property
     def sliced(self) -> bool:
@@ -96,7 +105,7 @@ class Series:
 
         Spark computes a window's inputs before its shuffle and its sort. ``sort_first`` keeps wide ones out of both.
         """
-        series = self._sorted() if sort_first else self
+        series = self._sorted() if sort_first or self.partitions else self
         folds = {name: column for name, column in columns.items() if isinstance(column, Folded)}
         windowed = {name: series._within_slice(fold) for name, fold in folds.items()}
         frame = series.frame.withColumns({**columns, **windowed})
@@ -161,8 +170,11 @@ class Series:
         return [*self.keys, SLICE] if self.sliced else self.keys
 
     def _sorted(self) -> Self:
-        dealt = self.frame.repartition(*self._partition())
-        return replace(self, frame=dealt.sortWithinPartitions(*self._partition(), *self.order), is_sorted=True)
+        if self.is_sorted:
+            return self
+        by = self._partition()
+        dealt = self.frame.repartition(self.partitions, *by) if self.partitions else self.frame.repartition(*by)
+        return replace(self, frame=dealt.sortWithinPartitions(*by, *self.order), is_sorted=True)
 
     def _within(self, backward: bool = False) -> WindowSpec:
         return Window.partitionBy(*self._partition()).orderBy(*_directed(self.order, backward))

@@ -12,6 +12,8 @@ from hazeline.operators.reuse import checkpointed
 # Session settings and their defaults: the size up to which a key is never split, and the largest broadcast.
 SPLIT_ROWS_SETTING, DEFAULT_SPLIT_ROWS = "spark.hazeline.minSplitRows", 50_000
 BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES = "spark.hazeline.maxBroadcastBytes", 32 * 1024 * 1024
+# The average number of rows per task in a sort whose tasks grow in number with the data.
+SORT_ROWS_SETTING, DEFAULT_SORT_ROWS = "spark.hazeline.rowsPerSort", 500_000
 
 MAX_SHARES = 100_000
 
@@ -20,10 +22,11 @@ _MOST_TASKS_PER_SPLIT = 8
 
 
 class KeySizes(NamedTuple):
-    """The rows of the ``largest`` key, and the ``share`` of one key's rows that a task should take."""
+    """The rows of the ``largest`` key, the ``share`` of one key's rows that a task should take, and the ``total``."""
 
     largest: int
     share: int
+    total: int
 
     @property
     def skewed(self) -> bool:
@@ -40,13 +43,24 @@ def across_cores(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(min(cores, splits * _MOST_TASKS_PER_SPLIT)) if 0 < 2 * splits <= cores else scanned
 
 
-def share_of(spark: SparkSession, total_rows: int) -> int:
-    """How many rows of one key a task should take: a quarter of an average shuffle partition.
+def sort_partitions(spark: SparkSession, total_rows: int) -> int | None:
+    """Enough partitions to keep each task's sort small, and no fewer than the session's.
+
+    None if the rows are so few that adaptive execution may as well merge them into one partition per core.
+    """
+    needed = math.ceil(total_rows / int(spark.conf.get(SORT_ROWS_SETTING, str(DEFAULT_SORT_ROWS))))
+    if needed <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return None
+    return max(shuffle_partitions(spark), needed)
+
+
+def share_of(spark: SparkSession, total_rows: int, partitions: int | None = None) -> int:
+    """How many rows of one key a task should take: a quarter of an average partition, by default of the session's.
 
     There are never more than ``MAX_SHARES`` shares. Anything that has one row per share is therefore small enough
     to broadcast, whatever the size of the data.
     """
-    shares = min(_SHARES_PER_PARTITION * shuffle_partitions(spark), MAX_SHARES)
+    shares = min(_SHARES_PER_PARTITION * (partitions or shuffle_partitions(spark)), MAX_SHARES)
     return max(int(spark.conf.get(SPLIT_ROWS_SETTING, str(DEFAULT_SPLIT_ROWS))), math.ceil(total_rows / shares))
 
 
@@ -123,7 +137,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def _sizes_of(counts: DataFrame) -> KeySizes:
     total, largest = counts.agg(F.sum("count"), F.max("count")).collect()[0]
-    return KeySizes(largest or 0, share_of(counts.sparkSession, total or 0))
+    return KeySizes(largest or 0, share_of(counts.sparkSession, total or 0), total or 0)
 
 
 def _hot_among(counts: DataFrame, keys: Sequence[str], share: int) -> DataFrame:

@@ -52,9 +52,9 @@ def read_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return with_added_rows(given, Store(spark, out_dir)[READINGS]) if out_dir else given
 
 
-def station_series(readings: DataFrame, reach: Reach = NO_REACH) -> Series:
+def station_series(readings: DataFrame, reach: Reach = NO_REACH, scaled: bool = False) -> Series:
     """Each station's readings in time order; the id orders repeats of a time."""
-    return Series.of(readings, ["station_id"], ["measured_at", "id"], reach)
+    return Series.of(readings, ["station_id"], ["measured_at", "id"], reach, scaled)
 
 
 def with_finite_measures(readings: DataFrame) -> DataFrame:
